@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from tidewell.analyses import ANALYSES, Scope
+from tidewell.session import side_by_side
 from tidewell.sources import storage
 from tidewell.sources.table import Table
 
@@ -42,6 +41,5 @@ def run_analyses(
         number = list(ANALYSES).index(name) + 1
         return outcome.select(F.lit(number), F.lit(name), "*").toDF("query_no", "analysis", "row_count", "error")
 
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(run), name) for name in dict.fromkeys(names)]
-    return reduce(DataFrame.unionByName, [analysis.result() for analysis in running])
+    outcomes = side_by_side(spark, *[partial(run, name) for name in dict.fromkeys(names)], at_once=at_once)
+    return reduce(DataFrame.unionByName, outcomes)

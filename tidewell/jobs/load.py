@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.columns import spread_maps
+from tidewell.session import side_by_side
 from tidewell.sources import storage
 from tidewell.sources.records import Parsed
 from tidewell.sources.table import Batch, Table
@@ -35,8 +36,11 @@ def load(parsed: Parsed, table: Table, quarantine: Table, batch: Batch | None =
     With a ``batch``, repeating the load writes only what an earlier attempt did not.
     """
     with storage.cached(parsed.rows):
-        rejected = quarantine.append(parsed.rejects, batch)
-        written = table.append(spread_maps(parsed.records, table.schema), batch)
+        written, rejected = side_by_side(
+            table.spark,
+            lambda: table.append(spread_maps(parsed.records, table.schema), batch),
+            lambda: quarantine.append(parsed.rejects, batch),
+        )
     log.info("wrote %d records to %s and quarantined %d", written, table.path, rejected)
     return LoadReport(written, rejected)
 

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 EXPORT_SPAN = 2 * DAY
 
 # The tables that serve a table ``t`` are named ``t_<suffix>``.
-COMPANIONS = ("quarantine", "rejects", "ledger")
+COMPANIONS = ("quarantine", "rejects", "ledger", "holdings", "problems")
 
 
 def create(

@@ -34,11 +34,13 @@ class Retention:
             raise ValueError("the hot period must be positive and no longer than the cold one")
 
     @classmethod
-    def of(cls, table: Table) -> "Retention":
-        """The periods recorded in the table."""
-        if "retention" not in table.properties:
+    def of(cls, table: Table, default: "Retention | None" = None) -> "Retention":
+        """The periods recorded in the table. Without a ``default``, it must have some."""
+        if "retention" in table.properties:
+            return cls(**table.properties["retention"])
+        if default is None:
             raise ValueError(f"the table at {table.path} has no retention periods")
-        return cls(**table.properties["retention"])
+        return default
 
     def as_properties(self) -> dict:
         """The periods as table properties."""

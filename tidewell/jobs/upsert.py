@@ -12,6 +12,7 @@ from tidewell.operators import selection, versions
 from tidewell.operators.columns import spread_columns, spread_maps
 from tidewell.operators.keyed import join_on
 from tidewell.operators.versions import CORRECTION_RULES, WriteRules
+from tidewell.session import side_by_side
 from tidewell.sources import storage, write_requests
 from tidewell.sources.table import Batch, Table
 
@@ -52,8 +53,11 @@ def apply_requests(
     """
     parsed = write_requests.parse(requests)
     with storage.cached(parsed.rows):
-        quarantine.append(parsed.rejects, batch)
-        records = spread_maps(parsed.records, table.schema)
+        records, _ = side_by_side(
+            table.spark,
+            lambda: spread_maps(parsed.records, table.schema),
+            lambda: quarantine.append(parsed.rejects, batch),
+        )
         identity = ["time", "measure_name", *spread_columns(records.schema, "dimensions")]
         rules = WriteRules(identity, VALUE_COLUMNS, write_requests.SENDING_ORDER)
         return _merge(versions.judge_writes(_rows_near(table, records), records, rules), rules, table, rejects, batch)
@@ -72,9 +76,10 @@ def _rows_in(table: Table, periods: set[int] | None, writes: DataFrame) -> DataF
 def _merge(judged: DataFrame, rules: WriteRules, table: Table, rejects: Table, batch: Batch | None) -> DataFrame:
     """Rejects are stored first: after a stop they can be judged again only against the unchanged table."""
     judged = storage.materialize(judged)
-    rejects.append(versions.refused(judged), batch)
     taken, winners = versions.taken(judged), versions.last_taken(judged, rules)
-    periods = table.periods_of(taken)
+    periods, _ = side_by_side(
+        table.spark, lambda: table.periods_of(taken), lambda: rejects.append(versions.refused(judged), batch)
+    )
     untouched = join_on(_rows_in(table, periods, winners), taken.select(*rules.identity), rules.identity, "left_anti")
     table.overwrite(winners.unionByName(untouched, allowMissingColumns=True), periods, batch)
     return judged

@@ -55,8 +55,9 @@ def cluster_profiles(
 
 
 def _distance(centre: Sequence[float]) -> Column:
-    squares = (f"pow(profile[{position}] - double('{value!r}'), 2)" for position, value in enumerate(centre))
-    return F.expr(" + ".join(squares)).alias("distance")
+    point = ", ".join(f"double('{value!r}')" for value in centre)
+    squares = f"zip_with(profile, array({point}), (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)").alias("distance")
 
 
 def _step(rows: DataFrame, before: Column, after: Column, length: int) -> tuple[dict[int, list[float]], int]:

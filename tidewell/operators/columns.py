@@ -12,10 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from tidewell.sources.table import RESERVED_COLUMNS
+from tidewell.functions.values import VALUE_COLUMNS
+from tidewell.sources.table import FOLDER_NO, PERIOD
 
 MAX_COLUMNS = 256
 
+# Names that the data cannot claim for a column, because some job that writes to the table may add them.
+RESERVED_COLUMNS = {
+    *(PERIOD, FOLDER_NO, "version", *VALUE_COLUMNS),
+    *("file_id", "line_no", "text_names", "number_name", "request_id", "record_index", "correction_id", "sent_at"),
+    *("outcome", "held", "reason", "existing_version"),
+}
+
 
 def spread_maps(rows: DataFrame, stored: StructType, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Replace every map column by one column per key, continuing the table schema ``stored``.
@@ -27,36 +35,38 @@ def spread_maps(rows: DataFrame, stored: StructType, max_columns: int = MAX_COLU
     layout = _layout(stored)
     taken = {name.lower() for name in (*rows.columns, *stored.names, *RESERVED_COLUMNS)}
     taken |= {f"other_{name}" for name in maps}
-    for source, key in _commonest_keys(rows, maps, max_columns):
+    found = _commonest_keys(rows, maps, max_columns + 1)
+    for source, key in found:
         if (source, key) not in layout and len(layout) < max_columns:
             layout[source, key] = _free_name(key, taken)
             taken.add(layout[source, key])
 
     def leftovers(source: str) -> Column:
+        if layout.keys() >= set(found):
+            value_type = rows.schema[source].dataType.valueType.simpleString()
+            return F.array().cast(f"array<struct<key:string,value:{value_type}>>")
         keys = [key for owner, key in layout if owner == source]
-        rest = F.map_filter(source, lambda key, value: value.isNotNull() & ~key.isin(keys))
-        return F.sort_array(F.map_entries(rest)).alias(f"other_{source}", metadata={"map": source})
+        return F.sort_array(F.map_entries(F.map_filter(source, lambda key, value: value.isNotNull() & ~key.isin(keys))))
 
-    spread = [
-        F.col(source)[key].alias(name, metadata={"map": source, "key": key})
-        for (source, key), name in layout.items()
-        if source in maps
-    ]
-    return rows.select(*[name for name in rows.columns if name not in maps], *spread, *map(leftovers, maps))
+    return rows.select(
+        *[name for name in rows.columns if name not in maps],
+        *[
+            F.col(source)[key].alias(name, metadata={"map": source, "key": key})
+            for (source, key), name in layout.items()
+            if source in maps
+        ],
+        *[leftovers(source).alias(f"other_{source}", metadata={"map": source}) for source in maps],
+    )
 
 
 def gather_maps(rows: DataFrame) -> DataFrame:
-    """Undo ``spread_maps``. Null values are left out of the maps."""
+    """Undo ``spread_maps``. A key that has a column but not in this row maps to null."""
     layout = _layout(rows.schema)
 
     def gathered(source: str) -> Column:
-        entries = [
-            F.struct(F.lit(key).alias("key"), F.col(name).alias("value"))
-            for (owner, key), name in layout.items()
-            if owner == source
-        ]
-        present = F.filter(F.concat(F.array(*entries), f"other_{source}"), lambda entry: entry["value"].isNotNull())
-        return F.map_from_entries(present).alias(source)
+        columns = {key: name for (owner, key), name in layout.items() if owner == source}
+        keys = F.concat(F.lit(list(columns)), f"other_{source}.key")
+        return F.map_from_arrays(keys, F.concat(F.array(*columns.values()), f"other_{source}.value")).alias(source)
 
     maps = dict.fromkeys(field.metadata["map"] for field in rows.schema if "map" in field.metadata)
     return rows.select(*[field.name for field in rows.schema if "map" not in field.metadata], *map(gathered, maps))

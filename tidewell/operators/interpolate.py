@@ -63,12 +63,10 @@ def with_ticks(rows: DataFrame, first: Column, last: Column, step: timedelta, na
     """
     stride = step_micros(step)
     piece = stride * _TICKS_PER_ARRAY
-    piece_end = F.least(F.col("_piece") + (piece - 1), "_last")
     return (
         rows.withColumns({"_first": F.unix_micros(first), "_last": F.unix_micros(last)})
-        .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_piece", F.explode(F.sequence("_first", "_last", F.lit(piece))))
-        .withColumn("_tick", F.explode(F.sequence("_piece", piece_end, F.lit(stride))))
+        .selectExpr("*", f"explode(if(_first <= _last, sequence(_first, _last, {piece}L), NULL)) AS _piece")
+        .selectExpr("*", f"explode(sequence(_piece, least(_piece + {piece - 1}L, _last), {stride}L)) AS _tick")
         .withColumn(name, F.timestamp_micros("_tick"))
         .drop("_first", "_last", "_piece", "_tick")
     )
@@ -131,11 +129,11 @@ def resampled_means(points: DataFrame, keys: Sequence[str], step: timedelta) ->
     """
     first, last = Grid(step).stretch()
     stride = step_micros(step)
+    ticks = F.floor(micros_between(first, last) / stride) + 1
     middle = F.col("offset") + (F.col("ticks") - 1) * (stride / 2)
     return (
         with_neighbours(points, keys)
-        .withColumns({"offset": micros_between("time", first), "ticks": F.floor(micros_between(first, last) / stride) + 1})
-        .where(F.col("ticks") > 0)
+        .withColumns({"offset": micros_between("time", first), "ticks": ticks})
         .groupBy(*keys)
         .agg((F.sum(F.coalesce(_line_at(middle), "value") * F.col("ticks")) / F.sum("ticks")).alias("value"))
     )

@@ -8,13 +8,16 @@ slab must know about the rest of its series comes from a summary with one row pe
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewell.functions.names import quoted
 from tidewell.functions.times import MINUTE, bin_time, shift
 
 SLAB = 5 * MINUTE
 
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def with_neighbours(points: DataFrame, keys: Sequence[str], slab: timedelta | None = SLAB) -> DataFrame:
     """Place every point in its series, whose times must be distinct.
@@ -26,71 +29,60 @@ def with_neighbours(points: DataFrame, keys: Sequence[str], slab: timedelta | No
     """
     carried = [name for name in points.columns if name not in keys]
     if slab is None:
-        return points.withColumns(_neighbours(keys, carried))
+        return _placed(points, keys, carried)
 
     # One partitioning by this struct serves the window, the summary and the join, null keys included.
     slabbed = points.select(F.struct(bin_time("time", slab).alias("_start"), *keys).alias("_slab"), *carried)
     slabbed = slabbed.repartition("_slab")
-    series = [F.col("_slab")[key] for key in keys]
-    across = Window.partitionBy(*series).orderBy("_slab._start")
+    series = [f"_slab.{quoted(key)}" for key in keys]
+    across = f"PARTITION BY {', '.join(series)} ORDER BY _slab._start"
     surroundings = (
         slabbed.groupBy("_slab")
         .agg(
-            F.count("*").alias("size"),
-            *[F.min_by(name, "time").alias(f"head_{name}") for name in carried],
-            *[F.max_by(name, "time").alias(f"tail_{name}") for name in carried],
+            F.expr("count(*) AS size"),
+            *[F.expr(f"min_by({name}, time) AS head_{name}") for name in carried],
+            *[F.expr(f"max_by({name}, time) AS tail_{name}") for name in carried],
         )
-        .select(
+        .selectExpr(
             "_slab",
-            *[F.lag(f"tail_{name}").over(across).alias(f"_before_{name}") for name in carried],
-            *[F.lead(f"head_{name}").over(across).alias(f"_after_{name}") for name in carried],
-            F.min("head_time").over(across).alias("_series_start"),
-            F.max("tail_time").over(_whole(across)).alias("_series_end"),
-            (F.sum("size").over(across) - F.col("size")).alias("_offset"),
+            *[f"lag(tail_{name}) OVER ({across}) AS _before_{name}" for name in carried],
+            *[f"lead(head_{name}) OVER ({across}) AS _after_{name}" for name in carried],
+            f"min(head_time) OVER ({across} {_WHOLE}) AS _series_start",
+            f"max(tail_time) OVER ({across} {_WHOLE}) AS _series_end",
+            f"sum(size) OVER ({across}) - size AS _offset",
         )
     )
-
-    def inside_or(side: str, outside: str) -> list:
-        at_edge = F.col(f"{side}_time").isNull()
-        return [
-            F.when(at_edge, F.col(f"_{outside}_{name}")).otherwise(F.col(f"{side}_{name}")).alias(f"{side}_{name}")
-            for name in carried
-        ]
-
     return (
-        slabbed.withColumns(_neighbours(["_slab"], carried))
-        .join(surroundings, "_slab")
-        .select(
-            *[value.alias(key) for key, value in zip(keys, series)],
+        _placed(slabbed, ["_slab"], carried)
+        .join(surroundings, "_slab", "left")
+        .selectExpr(
+            *series,
             *carried,
-            *inside_or("previous", "before"),
-            *inside_or("next", "after"),
-            F.col("_series_start").alias("first_time"),
-            F.col("_series_end").alias("last_time"),
-            (F.col("_offset") + F.col("position")).alias("position"),
+            *[f"nvl2(previous_time, previous_{name}, _before_{name}) AS previous_{name}" for name in carried],
+            *[f"nvl2(next_time, next_{name}, _after_{name}) AS next_{name}" for name in carried],
+            "_series_start AS first_time",
+            "_series_end AS last_time",
+            "_offset + position AS position",
         )
     )
 
 
-def _whole(window):
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _placed(points: DataFrame, partition: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    in_order = f"PARTITION BY {', '.join(map(quoted, partition))} ORDER BY time"
+    return points.selectExpr(
+        "*",
+        *[f"lag({name}) OVER ({in_order}) AS previous_{name}" for name in carried],
+        *[f"lead({name}) OVER ({in_order}) AS next_{name}" for name in carried],
+        f"min(time) OVER ({in_order} {_WHOLE}) AS first_time",
+        f"max(time) OVER ({in_order} {_WHOLE}) AS last_time",
+        f"row_number() OVER ({in_order}) - 1L AS position",
+    )
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _neighbours(partition: Sequence[str], carried: Sequence[str]) -> dict:
-    in_order = Window.partitionBy(*partition).orderBy("time")
-    return {
-        **{f"previous_{name}": F.lag(name).over(in_order) for name in carried},
-        **{f"next_{name}": F.lead(name).over(in_order) for name in carried},
-        "first_time": F.min("time").over(_whole(in_order)),
-        "last_time": F.max("time").over(_whole(in_order)),
-        "position": F.row_number().over(in_order).cast("long") - 1,
-    }
-
-
 def with_earlier_minimum(
     rows: DataFrame,
     seeds: DataFrame,

@@ -13,16 +13,17 @@ and Smith, 1984). After six steps it is about 1e-37, far below what a double res
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.names import quoted
 from tidewell.functions.numbers import on_line
 from tidewell.functions.times import seconds_between
 
 CHUNK_POINTS = 16_384
 _DISTANCES = (1, 2, 4, 8, 16, 32)
 _OVERLAP = sum(_DISTANCES) + 1
-_TERMS = ("_left", "_right", "curvature")
+_TERMS = ("_left", "_right", "_curvature")
 
 
 def with_curvature(linked: DataFrame, keys: Sequence[str], chunk_points: int | None = CHUNK_POINTS) -> DataFrame:
@@ -32,14 +33,13 @@ def with_curvature(linked: DataFrame, keys: Sequence[str], chunk_points: int | N
     """
     equations = linked.withColumns(_equation())
     if chunk_points is None:
-        return _solve(equations, Window.partitionBy(*keys).orderBy("time"))
+        return _solve(equations, keys)
 
     def chunk_at(offset: int) -> Column:
-        return F.floor(F.greatest(F.col("position") + offset, F.lit(0)) / chunk_points)
+        return F.expr(f"greatest(position + {offset}, 0) DIV {chunk_points}")
 
     overlapping = equations.withColumn("_chunk", F.explode(F.sequence(chunk_at(-_OVERLAP), chunk_at(_OVERLAP))))
-    solved = _solve(overlapping, Window.partitionBy(*keys, "_chunk").orderBy("time"))
-    return solved.where(F.col("_chunk") == chunk_at(0)).drop("_chunk")
+    return _solve(overlapping, [*keys, "_chunk"]).where(F.col("_chunk") == chunk_at(0)).drop("_chunk")
 
 
 def spline_value(share: Column) -> Column:
@@ -54,22 +54,25 @@ def _equation() -> dict[str, Column]:
     before, after = seconds_between("previous_time", "time"), seconds_between("time", "next_time")
     turn = (F.col("next_value") - F.col("value")) / after - (F.col("value") - F.col("previous_value")) / before
     terms = (before / 2, after / 2, turn * 3)
-    return {name: F.coalesce(term / (before + after), F.lit(0.0)) for name, term in zip(_TERMS, terms)}
+    return {name: F.zeroifnull(term / (before + after)) for name, term in zip(_TERMS, terms)}
 
 
-def _solve(equations: DataFrame, in_order: WindowSpec) -> DataFrame:
-    others = [name for name in equations.columns if name not in _TERMS]
-    scale = "(1 - _left * _lag_right - _right * _lead_left)"
-    substituted = [
-        F.expr(f"-_left * _lag_left / {scale}").alias("_left"),
-        F.expr(f"-_right * _lead_right / {scale}").alias("_right"),
-        F.expr(f"(curvature - _left * _lag_curvature - _right * _lead_curvature) / {scale}").alias("curvature"),
-    ]
+def _solve(equations: DataFrame, partition: Sequence[str]) -> DataFrame:
+    in_order = f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY time)"
+    others = f"* EXCEPT ({', '.join(_TERMS)}, _lag, _lead)"
+    scale = "(1 - _left * _lag._right - _right * _lead._left)"
+
+    def neighbour(side: str, distance: int) -> str:
+        return f"struct({', '.join(f'{side}({term}, {distance}, 0D) {in_order} AS {term}' for term in _TERMS)})"
+
     for distance in _DISTANCES:
-        neighbours = [
-            F.expr(f"{side}({term}, {distance}, 0D)").over(in_order).alias(f"_{side}_{term.lstrip('_')}")
-            for side in ("lag", "lead")
-            for term in _TERMS
-        ]
-        equations = equations.select("*", *neighbours).select(*others, *substituted)
-    return equations.select(*others, "curvature", F.lead("curvature").over(in_order).alias("next_curvature"))
+        equations = equations.selectExpr(
+            "*", f"{neighbour('lag', distance)} AS _lag", f"{neighbour('lead', distance)} AS _lead"
+        ).selectExpr(
+            others,
+            f"-_left * _lag._left / {scale} AS _left",
+            f"-_right * _lead._right / {scale} AS _right",
+            f"(_curvature - _left * _lag._curvature - _right * _lead._curvature) / {scale} AS _curvature",
+        )
+    solved = equations.selectExpr("*", "_curvature AS curvature", f"lead(_curvature) {in_order} AS next_curvature")
+    return solved.drop(*_TERMS)

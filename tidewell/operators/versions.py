@@ -99,7 +99,7 @@ def judge_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> Dat
     claim = F.struct(_highest_version_first(), *rules.order, "version", F.struct(*rules.values).alias("content"))
     never_sent = {name: F.lit(None).cast(writes.schema[name].dataType) for name in rules.order}
     addressed = join_on(stored, writes.select(*rules.identity), rules.identity, "left_semi")
-    seeds = addressed.withColumns(never_sent).withColumn("_claim", claim)
+    seeds = with_default_version(addressed).withColumns(never_sent).withColumn("_claim", claim)
     outcome = (
         F.when(F.col("held").isNull(), "inserted")
         .when(F.col("version") > F.col("held.version"), "updated")

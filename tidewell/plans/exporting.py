@@ -20,12 +20,14 @@ from tidewell.sources.exports import FORMATS, export
 
 def stored_exports(spark: SparkSession, sf_dir: str) -> ExportStore:
     """The exports of older history."""
-    return ExportStore(read_table(spark, sf_dir, "export_runs"), read_table(spark, sf_dir, "export_objects"))
+    objects = read_table(spark, sf_dir, "export_objects", fan_out=True)
+    return ExportStore(read_table(spark, sf_dir, "export_runs"), objects)
 
 
 def export_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the last two days as gzipped CSV, and return them as read back through manifest and metadata."""
-    return modes.unload_recent(readings(spark, sf_dir), storage.work_folder(spark, "export"), NOW).export.read()
+    rows = read_table(spark, sf_dir, "readings", fan_out=True)
+    return modes.unload_recent(rows, storage.work_folder(spark, "export"), NOW).export.read()
 
 
 def export_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _loaded(spark: SparkSession, parsed: Parsed) -> DataFrame:
 
 
 def _measure_lines(spark: SparkSession, sf_dir: str) -> Parsed:
-    return single_measure_csv.parse(read_table(spark, sf_dir, "measure_lines"))
+    return single_measure_csv.parse(read_table(spark, sf_dir, "measure_lines", fan_out=True))
 
 
 def _shopping_lines(spark: SparkSession, sf_dir: str) -> Parsed:
@@ -34,7 +34,8 @@ def _shopping_lines(spark: SparkSession, sf_dir: str) -> Parsed:
 
 def create_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set up a table, load the single-measure files, and report binned percentiles from what is stored."""
-    return modes.create(new_database(spark), "factory_data", LAST_TWO_HOURS, read_table(spark, sf_dir, "measure_lines"))
+    lines = read_table(spark, sf_dir, "measure_lines", fan_out=True)
+    return modes.create(new_database(spark), "factory_data", LAST_TWO_HOURS, lines)
 
 
 def assign_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def ingest_csv_single_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_csv_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the single-measure files in a run that stops early and two restarts, and account for each file."""
-    lines, folder = read_table(spark, sf_dir, "measure_lines"), storage.work_folder(spark, "resumable")
+    lines = read_table(spark, sf_dir, "measure_lines", fan_out=True)
+    folder = storage.work_folder(spark, "resumable")
 
     def restarted() -> FileLoader:
         records = Table(spark, f"{folder}/records", "time")

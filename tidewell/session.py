@@ -1,11 +1,18 @@
 """Spark sessions and their settings."""
 
 import sys
-from collections.abc import Iterator, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+_settings_lock = threading.Lock()
+_settings_in_use: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -17,21 +24,36 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Recording a Python call site for every column expression makes building plans several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of ``settings`` that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those of ``settings`` that the session's owner has not chosen, until the last thread is done."""
+    session = id(spark)
+    with _settings_lock:
+        ours = [key for key in settings if _settings_in_use[session, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _settings_in_use[session, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in ours:
+                _settings_in_use[session, key] -= 1
+                if not _settings_in_use[session, key]:
+                    spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object], at_once: int = 6) -> list:
+    """Run independent Spark actions at the same time and return their results. A failure waits for the others."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -83,6 +83,11 @@ class Database:
         names = storage.list_names(self.spark, self.path)
         return [name for name in names if Table(self.spark, f"{self.path}/{name}").exists]
 
+    def released_folders(self) -> list[str]:
+        """``Table.released_folders`` of all tables, dropped ones included."""
+        tables = (Table(self.spark, f"{self.path}/{name}") for name in storage.list_names(self.spark, self.path))
+        return [folder for table in tables if table.version for folder in table.released_folders()]
+
     def register(self, name: str) -> str:
         """Show the table's present version in Spark's catalog, a partition per folder, and return its name."""
         table = self.table(name)

@@ -72,7 +72,7 @@ def _with_header(lines: DataFrame) -> DataFrame:
             F.explode("shards").alias("shard"),
         )
     )
-    return sharded.where(F.col("line_no") != 0).join(headers, ["file_id", "shard"]).drop("shard")
+    return sharded.where(F.col("line_no") != 0).join(headers, ["file_id", "shard"], "left").drop("shard")
 
 
 def _dimension_names() -> Column:

@@ -34,5 +34,5 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def sorted_pairs(entries: Column | str) -> Column:
-    """A map of text as a list of ``(name, value)``, sorted by name."""
-    return F.sort_array(F.map_entries(entries)).cast(PAIRS)
+    """The entries of a map of text that have a value, as a list of ``(name, value)`` sorted by name."""
+    return F.sort_array(F.filter(F.map_entries(entries), lambda entry: entry["value"].isNotNull())).cast(PAIRS)

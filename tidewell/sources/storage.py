@@ -8,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidewell.session import default_settings
+
+# Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _made_in_this_run: set[str] = set()
 
 
@@ -93,7 +98,8 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -127,4 +133,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)

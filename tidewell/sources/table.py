@@ -11,9 +11,11 @@ A table has one writer at a time. A ``Table`` sees the version it was opened at,
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,11 +29,7 @@ from tidewell.sources import storage
 PERIOD = "period_start"
 FOLDER_NO = "folder_no"
 
-# Names that the data cannot claim for a column, because tables and the jobs that write them add these.
-RESERVED_COLUMNS = (PERIOD, FOLDER_NO, "outcome", "held", "reason", "existing_version")
-
-# Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
-_PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_SLICES_PER_PERIOD = 96
 
 
 class Batch(NamedTuple):
@@ -64,9 +62,9 @@ class Table:
         self.path = storage.absolute(spark, str(path))
         self._own_folders: set[str] = set()
         self._version = _Version(0, time_column, period // SECOND)
-        if names := storage.list_names(spark, f"{self.path}/versions"):
-            latest = _Version(**json.loads(storage.read_text(spark, f"{self.path}/versions/{names[-1]}")))
-            self._version = latest if latest.schema else replace(self._version, number=latest.number)
+        if number := self._count_versions():
+            latest = _Version(**json.loads(storage.read_text(spark, self._version_path(number))))
+            self._version = latest if latest.schema else replace(self._version, number=number)
 
     @property
     def exists(self) -> bool:
@@ -200,18 +198,26 @@ class Table:
             found += {f"{folder}/{name}" if name.startswith(PERIOD) else folder for name in names}
         return sorted(set(found) - self.folders.keys())
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Bring together the rows of each short time slice, so that files are few and time filters skip most.
+
+        Rebalancing splits a busy slice over many tasks and merges quiet ones.
+        """
+        period = F.coalesce(self.period_column(), F.raise_error(f"a stored row needs a {self.time_column}"))
+        time_slice = bin_time(self.time_column, self._version.period_seconds * SECOND / _SLICES_PER_PERIOD)
+        sliced = rows.withColumns({PERIOD: period, "_slice": time_slice})
+        return sliced.hint("rebalance", "_slice").sortWithinPartitions(PERIOD, "_slice").drop("_slice")
+
     def _write(self, rows: DataFrame, schema: StructType, kept: dict[str, int | None], batch: Batch | None) -> int:
         if self.holds(batch):
             return 0
         folder = storage.fresh_folder(f"{self.path}/data", f"write={self.version + 1}")
         write = folder.rpartition("/")[2]
         if self.time_column:
-            # Rebalancing gives each period few files and still splits a busy period over many tasks.
-            period = F.coalesce(self.period_column(), F.raise_error(f"a stored row needs a {self.time_column}"))
-            rows = rows.select("*", period.alias(PERIOD)).hint("rebalance", PERIOD)
+            rows = self._arranged(rows)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        with default_settings(rows.sparkSession, _PARQUET_SETTINGS):
+        with default_settings(rows.sparkSession, storage.PARQUET_SETTINGS):
             writer.parquet(folder, partitionBy=PERIOD if self.time_column else None)
         added = {write: None}
         if self.time_column:
@@ -221,9 +227,21 @@ class Table:
         self._commit(schema=schema.jsonValue(), folders=kept | added, batches=batches)
         return written.get["rows"]
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012}.json"
+
+    def _count_versions(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing what a stream may have piled up."""
+
+        def is_absent(number: int) -> bool:
+            return not storage.exists(self.spark, self._version_path(number))
+
+        limit = next(filter(is_absent, (2**power for power in count())))
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_absent)
+
     def _commit(self, **changes) -> None:
         version = replace(self._version, number=self.version + 1, **changes)
-        storage.publish_text(self.spark, f"{self.path}/versions/{version.number:012}.json", json.dumps(asdict(version)))
+        storage.publish_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
         self._version = version
 
 
