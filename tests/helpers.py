@@ -9,6 +9,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +19,7 @@ from tidewell.sources import storage
 from tidewell.sources.dataset import SCHEMAS, table_path
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
+POINTS = "factory string, time timestamp, value double"
 
 
 def at(seconds: float) -> datetime:
@@ -36,6 +38,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def raw_rows(folder: str, name: str) -> list[dict]:
+    """A raw table, read without Spark."""
+    return pq.read_table(table_path(folder, name)).to_pylist()
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times that know their zone."""
     return rows.toArrow().to_pylist()
@@ -58,26 +65,43 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def _sort_key(value, with_floats: bool):
     if isinstance(value, float):
-        return (2, "nan") if with_floats and math.isnan(value) else (1, value if with_floats else 0)
+        return (2, 0) if with_floats and math.isnan(value) else (1, value if with_floats else 0)
     if isinstance(value, (tuple, list, dict)):
-        parts = value.values() if isinstance(value, dict) else value
-        return (1, [_sort_key(part, with_floats) for part in parts])
+        return (1, [_sort_key(part, with_floats) for part in _parts(value)])
     return (0, 0) if value is None else (1, value)
 
 
+def _parts(value: tuple | list | dict):
+    return value.values() if isinstance(value, dict) else value
+
+
 def _close(actual, expected, tolerance: float) -> bool:
+    if actual == expected:
+        return True
     if isinstance(actual, float) and isinstance(expected, (int, float)):
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(actual, (tuple, list, dict)) and isinstance(expected, (tuple, list, dict)):
-        left, right = (list(side.values()) if isinstance(side, dict) else side for side in (actual, expected))
-        return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
-    return actual == expected
+        pairs = zip(_parts(actual), _parts(expected))
+        return len(actual) == len(expected) and all(_close(a, b, tolerance) for a, b in pairs)
+    return False
+
+
+def _with_times_as_numbers(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_struct(kind):
+        return pa.struct({field.name: _with_times_as_numbers(field.type) for field in kind})
+    if pa.types.is_list(kind):
+        return pa.list_(_with_times_as_numbers(kind.value_type))
+    return pa.int64() if pa.types.is_timestamp(kind) else kind
 
 
 def assert_rows(actual, expected, tolerance: float = 1e-9, ordered: bool = False) -> None:
     """Assert that two results have the same rows, repeats included, with doubles equal within a tolerance."""
-    left, right = (tuples(side) if isinstance(side, (DataFrame, pa.Table)) else list(side) for side in (actual, expected))
+    sides = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    if all(isinstance(side, pa.Table) for side in sides):
+        # Microseconds compare just as well as datetimes, and are far quicker to make.
+        sides = [side.cast(pa.schema(_with_times_as_numbers(pa.struct(side.schema)))) for side in sides]
+    left, right = (tuples(side) if isinstance(side, pa.Table) else list(side) for side in sides)
     if not ordered:
         for side in (left, right):
             side.sort(key=lambda row: (_sort_key(row, False), _sort_key(row, True)))

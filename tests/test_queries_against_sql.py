@@ -2,6 +2,8 @@
 
 import importlib
 import pkgutil
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,21 +11,38 @@ from tests.helpers import assert_rows, run_sql
 from tidewell import plans
 
 
-def queries_with_sql():
+def queries_with_sql() -> dict[str, tuple[Callable, str]]:
+    found = {}
     for module in pkgutil.iter_modules(plans.__path__):
         if module.name.endswith("_sql") and module.name != "common_sql":
             statements = importlib.import_module(f"{plans.__name__}.{module.name}")
             queries = importlib.import_module(statements.__name__.removesuffix("_sql"))
             for name, query in vars(queries).items():
-                if getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_"):
-                    if statement := getattr(statements, name.upper(), None):
-                        yield pytest.param(query, statement, id=name)
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, statement, tables):
-    folder = request.getfixturevalue(tables)
-    actual, expected = query(spark, folder), run_sql(statement, folder)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, expected)
+                is_own = getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
+                if is_own and hasattr(statements, name.upper()):
+                    found[name] = query, getattr(statements, name.upper())
+    return found
+
+
+QUERIES = queries_with_sql()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, running several at a time because one small query cannot keep the cores busy."""
+
+    def compare(query: Callable, statement: str) -> None:
+        for folder in (awkward_dir, sample_dir):
+            actual, expected = query(spark, folder), run_sql(statement, folder)
+            assert actual.columns == expected.column_names
+            assert_rows(actual, expected)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, *QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -76,5 +76,8 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """``time`` as UTC text, like ``2025-03-10 00:00:05.000000``."""
-    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(time)
-    return F.date_format(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch, TIME_FORMAT)
+    # date_format would go through the session's zone, even for a time without one.
+    since_epoch = F.expr("INTERVAL 1 SECOND") * F.unix_seconds(time)
+    to_the_second = (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+    fraction = F.pmod(F.unix_micros(time), F.lit(micros(SECOND))).cast("string")
+    return F.concat(to_the_second, F.lit("."), F.lpad(fraction, 6, "0"))

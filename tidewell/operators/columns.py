@@ -29,7 +29,7 @@ def spread_maps(rows: DataFrame, stored: StructType, max_columns: int = MAX_COLU
     """Replace every map column by one column per key, continuing the table schema ``stored``.
 
     A table gets ``max_columns`` such columns at most, the commonest names first. The entries of
-    further names lose nothing: they go to a list in ``other_<map>``.
+    further names lose nothing: they go to a list in ``other_<map>``, which is otherwise null.
     """
     maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
     layout = _layout(stored)
@@ -44,9 +44,10 @@ def spread_maps(rows: DataFrame, stored: StructType, max_columns: int = MAX_COLU
     def leftovers(source: str) -> Column:
         if layout.keys() >= set(found):
             value_type = rows.schema[source].dataType.valueType.simpleString()
-            return F.array().cast(f"array<struct<key:string,value:{value_type}>>")
+            return F.lit(None).cast(f"array<struct<key:string,value:{value_type}>>")
         keys = [key for owner, key in layout if owner == source]
-        return F.sort_array(F.map_entries(F.map_filter(source, lambda key, value: value.isNotNull() & ~key.isin(keys))))
+        rest = F.filter(F.map_entries(source), lambda entry: entry["value"].isNotNull() & ~entry["key"].isin(keys))
+        return F.when(F.size(rest) > 0, F.sort_array(rest))
 
     return rows.select(
         *[name for name in rows.columns if name not in maps],
@@ -65,8 +66,9 @@ def gather_maps(rows: DataFrame) -> DataFrame:
 
     def gathered(source: str) -> Column:
         columns = {key: name for (owner, key), name in layout.items() if owner == source}
-        keys = F.concat(F.lit(list(columns)), f"other_{source}.key")
-        return F.map_from_arrays(keys, F.concat(F.array(*columns.values()), f"other_{source}.value")).alias(source)
+        rest = F.coalesce(f"other_{source}", F.array())
+        keys, values = F.concat(F.lit(list(columns)), rest["key"]), F.concat(F.array(*columns.values()), rest["value"])
+        return F.map_from_arrays(keys, values).alias(source)
 
     maps = dict.fromkeys(field.metadata["map"] for field in rows.schema if "map" in field.metadata)
     return rows.select(*[field.name for field in rows.schema if "map" not in field.metadata], *map(gathered, maps))

@@ -2,13 +2,14 @@
 
 One source may hold a third of all rows, so a window partitioned by the series alone would stall
 on it. These operators cut each series into time *slabs* and order every slab on its own. What a
-slab must know about the rest of its series comes from a summary with one row per slab.
+slab must know about the rest of its series comes from a summary with one row per slab, or, where
+only nearby rows matter, from copies of those.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewell.functions.names import quoted
@@ -112,21 +113,35 @@ def with_earlier_minimum(
     )
 
 
+def _slabs_within(reach: timedelta) -> Column:
+    """One row for the slab of ``time``, and another for that of ``time + reach`` if it differs."""
+    slab = max(abs(reach), SLAB)
+    return F.explode(F.array_distinct(F.array(bin_time("time", slab), bin_time(shift("time", reach), slab))))
+
+
+def with_end_time(rows: DataFrame, keys: Sequence[str], longest: timedelta) -> DataFrame:
+    """Add ``end_time``: the key's next time, or ``longest`` after the row's own if that comes sooner."""
+    following = F.lead("time").over(Window.partitionBy("_slab", *keys).orderBy("time"))
+    return (
+        rows.withColumn("_slab", _slabs_within(-longest))
+        .withColumn("end_time", F.least(following, shift("time", longest)))
+        .where(F.col("_slab") == bin_time("time", max(longest, SLAB)))
+        .drop("_slab")
+    )
+
+
 def as_of_join(rows: DataFrame, reports: DataFrame, keys: Sequence[str], tolerance: timedelta) -> DataFrame:
     """Give each row the other columns of the key's latest report at or before its ``time``.
 
     They are null if that report is more than ``tolerance`` old. A key's reports have distinct times.
     """
     payload = [name for name in reports.columns if name not in (*keys, "time")]
-    slab = max(tolerance, SLAB)
-    reached_slabs = F.array_distinct(F.array(bin_time("time", slab), bin_time(shift("time", tolerance), slab)))
-    offers = reports.select(
-        *keys, "time", F.struct("time", *payload).alias("_report"), F.explode(reached_slabs).alias("_slab")
-    )
+    report = F.struct("time", *payload).alias("_report")
+    offers = reports.select(*keys, "time", report, _slabs_within(tolerance).alias("_slab"))
     so_far = Window.partitionBy("_slab", *keys).orderBy("time", "_is_row").rowsBetween(Window.unboundedPreceding, 0)
     fresh = shift("_report.time", tolerance) >= F.col("time")
     return (
-        rows.withColumns({"_slab": bin_time("time", slab), "_is_row": F.lit(True)})
+        rows.withColumns({"_slab": bin_time("time", max(tolerance, SLAB)), "_is_row": F.lit(True)})
         .unionByName(offers, allowMissingColumns=True)
         .withColumn("_report", F.last("_report", ignorenulls=True).over(so_far))
         .where("_is_row")

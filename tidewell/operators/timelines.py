@@ -1,7 +1,7 @@
 """Stretches of time in a series: episodes, gaps, sessions, held states and counter steps.
 
 Windows here run over bins, grid times or sessions, whose number per series depends on the time
-span and not on how busy the source is. Raw points go through ``with_neighbours``.
+span and not on how busy the source is. Raw points are ordered in slabs.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.times import DAY, bin_time, micros_between, shift, step_micros, utc_date
 from tidewell.operators.interpolate import with_ticks
-from tidewell.operators.ordering import with_neighbours
+from tidewell.operators.ordering import with_end_time, with_neighbours
 
 
 def run_id(keys: Sequence[str], step: timedelta) -> Column:
@@ -107,10 +107,14 @@ def state_durations(reports: DataFrame, keys: Sequence[str], state: str, max_hol
 
     A report holds until the key's next one, for ``max_hold`` at most. Its times must be distinct.
     """
-    held = with_neighbours(reports, keys).withColumn("until", F.least("next_time", shift("time", max_hold)))
-    days = with_ticks(held, bin_time("time", DAY), F.col("until"), DAY, "day").where(F.col("day") < F.col("until"))
-    within_day = micros_between(F.greatest("time", "day"), F.least("until", shift("day", DAY)))
-    return days.groupBy(*keys, utc_date("day").alias("date"), state).agg((F.sum(within_day) / 1e6).alias("held_seconds"))
+    end = F.col("end_time")
+    days = with_ticks(with_end_time(reports, keys, max_hold), bin_time("time", DAY), end, DAY, "day")
+    within_day = micros_between(F.greatest("time", "day"), F.least(end, shift("day", DAY)))
+    return (
+        days.where(F.col("day") < end)
+        .groupBy(*keys, utc_date("day").alias("date"), state)
+        .agg((F.sum(within_day) / 1e6).alias("held_seconds"))
+    )
 
 
 def counter_increase(points: DataFrame, keys: Sequence[str], width: timedelta) -> DataFrame:

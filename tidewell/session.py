@@ -26,6 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.ui.showConsoleProgress": "false",
         # Recording a Python call site for every column expression makes building plans several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The default of 100 is less than one job generates, so every batch would compile its code again.
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -38,6 +38,8 @@ _CSV_OPTIONS = {
 # The names that metadata gives to the Spark types it does not simply spell in upper case.
 _TYPE_NAMES = {"string": "VARCHAR", "int": "INTEGER"}
 _PART = "export_part"
+# Readers drop a byte order mark that opens a file, so text that could do so gets a noncharacter in front.
+_BYTE_ORDER_MARK, _GUARD = "\ufeff", "\ufffe"
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,8 @@ class Layout:
             raise ValueError(f"the format must be one of {FORMATS}, not {self.file_format!r}")
         if unknown := set(self.partition_by) - set(self.schema.names):
             raise ValueError(f"cannot partition by {sorted(unknown)}: the result has no such columns")
+        if not self.file_columns:
+            raise ValueError("at least one column must stay inside the files")
 
     @property
     def file_columns(self) -> list[str]:
@@ -103,7 +107,9 @@ class Layout:
     def scan(self, spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
         """Data files under ``folder`` with the columns and types that were exported."""
         # The CSV reader turns empty fields into its null marker, so no real text may equal that.
-        reader = spark.read.options(basePath=folder, nullValue=uuid.uuid4().hex, **self._options())
+        # Unless told otherwise, it also takes the NUL character for an escape.
+        lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+        reader = spark.read.options(basePath=folder, **lossless, **self._options())
         stored = StructType([self._stored(field) for field in self.schema] + self._padding())
         rows = reader.load(list(paths), self.file_format, stored)
         return rows.select(*[self._decoded(field).alias(field.name, metadata=field.metadata) for field in self.schema])
@@ -122,17 +128,25 @@ class Layout:
     def _stored(self, field: StructField) -> StructField:
         return StructField(field.name, StringType() if self._as_text(field) else field.dataType)
 
+    def _opens_file(self, field: StructField) -> bool:
+        return self.file_format == "csv" and field.name == self.file_columns[0] and field.dataType == StringType()
+
     def _encoded(self, field: StructField) -> Column:
         value = column(field.name)
-        if not self._as_text(field):
-            return value
-        return F.to_json(value, _TIME_OPTIONS) if isinstance(field.dataType, _NESTED) else F.hex(value)
+        if self._as_text(field):
+            return F.to_json(value, _TIME_OPTIONS) if isinstance(field.dataType, _NESTED) else F.hex(value)
+        if self._opens_file(field):
+            at_risk = value.startswith(_BYTE_ORDER_MARK) | value.startswith(_GUARD)
+            return F.when(at_risk, F.concat(F.lit(_GUARD), value)).otherwise(value)
+        return value
 
     def _decoded(self, field: StructField) -> Column:
         text, data_type = column(field.name), field.dataType
-        if not self._as_text(field):
-            return text
-        return F.from_json(text, data_type, _TIME_OPTIONS) if isinstance(data_type, _NESTED) else F.unhex(text)
+        if self._as_text(field):
+            return F.from_json(text, data_type, _TIME_OPTIONS) if isinstance(data_type, _NESTED) else F.unhex(text)
+        if self._opens_file(field):
+            return F.when(text.startswith(_GUARD), F.substr(text, F.lit(2))).otherwise(text)
+        return text
 
 
 @dataclass(frozen=True)
