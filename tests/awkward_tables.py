@@ -32,14 +32,17 @@ SOURCES = [
     ("p3", "a/b=c %41*{x}", "ü"),
     ("p3", "öst ", None),
 ]
+CUTOFFS = [NOW - age for age in (0 * HOUR, HOUR, 2 * HOUR, DAY, 2 * DAY, 7 * DAY)]
 EDGE_TIMES = [
-    *(NOW - age + nudge * MICROSECOND for age in (0 * HOUR, HOUR, 2 * HOUR, DAY, 2 * DAY, 7 * DAY) for nudge in (-1, 0, 1)),
+    *(cutoff + nudge * MICROSECOND for cutoff in CUTOFFS for nudge in (-1, 0, 1)),
     NOW + 3 * MINUTE,
     NOW - 9 * DAY,
     datetime(1969, 12, 31, 23, 59, 52, 500_000, tzinfo=UTC),
 ]
+NUMBERS = ["1", "-0", "+.5", "5.", "1e3", "1E-400", "1e999", "NaN", "Infinity", "1d", "0x10", " 1", "1\n", ".", "٣"]
+EPOCH_TEXTS = ["1741568400000"] * 9 + [None, None, "0", "007", "7", "", "-1", "1" * 14, "9" * 13, "1\n"]
 VALUE_TEXTS = {
-    "DOUBLE": ["1", "-0", "+.5", "5.", "1e3", "1E-400", "1e999", "NaN", "Infinity", "1d", "0x10", " 1", "1\n", ".", "٣"],
+    "DOUBLE": NUMBERS,
     "BIGINT": ["7", "+7", "-007", str(2**63 - 1), str(2**63), str(-(2**63)), str(2**53 + 1), "1.0", "1e3", "7 "],
     "BOOLEAN": ["true", "FALSE", "tRuE", "t", "1", "yes", "falſe", "true\n"],
     "VARCHAR": ["ok", " ", '"quoted"', "NULL", ""],
@@ -47,7 +50,8 @@ VALUE_TEXTS = {
     "MULTI": ["1"],
     "": ["1"],
 }
-NAMES = ["province", "region", "factory", "Region", "time", "a.b", "`", " x", "other_dimensions", "period_start", "held"]
+CLASHING_NAMES = ["Region", "time", "a.b", "`", " x", "other_dimensions", "period_start", "held"]
+NAMES = ["province", "region", "factory", *CLASHING_NAMES]
 
 
 def readings(rng: random.Random) -> list[dict]:
@@ -116,7 +120,7 @@ def measure_lines(rng: random.Random) -> list[tuple]:
 
 def shopping_lines(rng: random.Random) -> list[tuple]:
     def body() -> list[str]:
-        amounts = ["", "", "2.5", "-0.75", "0.125", *VALUE_TEXTS["DOUBLE"][2:9]]
+        amounts = ["", "", "2.5", "-0.75", "0.125", *NUMBERS[2:9]]
         cells = ([*rng.choices(["s", "t", ""], k=7), *rng.choices(["", "", 'q"', "\\N"], k=3)] for _ in range(30))
         return [",".join([*row, rng.choice(amounts)]) for row in cells] + ["", "a,b", "s,c,d,v,c,a,t,x,y,z,1,extra"]
 
@@ -140,7 +144,7 @@ def write_requests(rng: random.Random) -> list[dict]:
         dimensions = [pairs("az", "host"), pairs("host", "az"), pairs("az"), pairs(rng.choice(NAMES))] * 4
         return {
             "dimensions": rng.choice([*dimensions, None, [], [None], pairs("az", "az"), pairs(None), pairs("")]),
-            "time": rng.choice(["1741568400000"] * 9 + [None, None, "0", "007", "7", "", "-1", "1" * 14, "9" * 13, "1\n"]),
+            "time": rng.choice(EPOCH_TEXTS),
             "version": rng.choice(VERSIONS),
         }
 
@@ -148,7 +152,8 @@ def write_requests(rng: random.Random) -> list[dict]:
         tag = rng.choice([*VALUE_TEXTS, "DOUBLE", "VARCHAR", "BIGINT"])
         value = rng.choice([*VALUE_TEXTS[tag], *VALUE_TEXTS[tag][:2] * 5, None])
         name = rng.choice(["cpu"] * 12 + ["CPU", "", None])
-        return {**attributes(), "measure_name": name, "measure_value": value, "measure_type": rng.choice([tag, tag, None])}
+        stated_tag = rng.choice([tag, tag, None])
+        return {**attributes(), "measure_name": name, "measure_value": value, "measure_type": stated_tag}
 
     requests = [
         {
@@ -169,7 +174,8 @@ def series_blocks(rng: random.Random) -> list[dict]:
         return rng.choice([whole] * 10 + [None, {**whole, "time": None}, {**whole, "value": None}])
 
     before_epoch = [{"time": EDGE_TIMES[-1], "value": 1.0}, {"time": EDGE_TIMES[-1] + MINUTE, "value": 2.0}]
-    all_series = [None, [], [None], before_epoch, *([point() for _ in range(size)] for size in (1, 2, 3, 4, 9, 30, 200))]
+    all_series = [None, [], [None], before_epoch]
+    all_series += [[point() for _ in range(size)] for size in (1, 2, 3, 4, 9, 30, 200)]
     return [
         {
             "block_id": block_id,

@@ -26,15 +26,15 @@ def readings(spark):
         ("A", "flow.rate", 30, 999.0),
         ("A", "still_water", -3600, 999.0),
     ]
-    schema = "province string, region string, factory string, measure_name string, time timestamp, measure_double double"
-    return frame(spark, schema, [("p", "r", factory, measure, at(second), value) for factory, measure, second, value in rows])
+    return frame(spark, "readings", [(0, "p", "r", *series, at(second), value) for *series, second, value in rows])
 
 
 def test_bins_come_oldest_first(readings):
     means = [(0, 60), (30, 90), (90, 60)]
     expected = [("p", "r", "A", at(second), *[mean] * 4) for second, mean in means]
     assert_rows(analyses.binned_percentiles(readings, ONLY_A), expected, ordered=True)
-    assert_rows(analyses.binned_average(readings, ONLY_A), [(at(second), mean, "A") for second, mean in means], ordered=True)
+    expected = [(at(second), mean, "A") for second, mean in means]
+    assert_rows(analyses.binned_average(readings, ONLY_A), expected, ordered=True)
 
 
 def test_the_fleet_mean_is_over_all_readings_even_for_one_factory(readings):

@@ -67,8 +67,8 @@ def test_active_factories(spark, folder):
 
 
 def test_a_source_active_in_many_hours_counts_once_in_its_day(spark):
-    rows = spark.range(300_000).selectExpr("'m' AS m", "string(id DIV 3) AS s", "timestamp_seconds(id % 3 * 3600) AS time")
-    active = sketches.active_sources(rows, ["m"], "s", {"hour": HOUR, "day": DAY})
+    rows = spark.range(300_000).selectExpr("string(id DIV 3) AS s", "timestamp_seconds(id % 3 * 3600) AS time")
+    active = sketches.active_sources(rows, [], "s", {"hour": HOUR, "day": DAY})
     assert [row["active"] for row in dicts(active)] == pytest.approx([100_000] * 4, rel=0.03)
 
 

@@ -112,7 +112,7 @@ def test_audit(spark, by_hand):
 
 def test_everything_skipped_is_reported(spark, by_hand):
     damaged = [run for run in by_hand.runs if None in (run["urls"], run["names"], *run["files"])]
-    reported = exporting.stored_exports(spark, by_hand.folder).problems().select("export_id").distinct()
+    reported = ExportStore.open(spark, by_hand.folder).problems().select("export_id").distinct()
     assert_rows(reported, [(run["export_id"],) for run in damaged])
 
 
@@ -127,8 +127,9 @@ def test_restore(spark, by_hand):
 
 
 def test_restoring_overlapping_groups_of_exports_counts_each_once(spark, awkward_dir, tmp_path):
-    store = exporting.stored_exports(spark, awkward_dir)
+    store = ExportStore.open(spark, awkward_dir)
     table, holdings = Table(spark, tmp_path / "table", "time"), Table(spark, tmp_path / "holdings", "time")
+    problems = Table(spark, tmp_path / "problems")
     for group in (F.col("export_id") > 4, F.col("export_id") < 9, F.lit(True)):
-        restore(ExportStore(store.runs.where(group), store.objects), table, holdings, Table(spark, tmp_path / "problems"))
+        restore(ExportStore(store.runs.where(group), store.objects), table, holdings, problems)
     assert_rows(table.read(), ByHand(awkward_dir).restored())

@@ -38,11 +38,13 @@ def test_any_text_survives_csv(spark, tmp_path, columns):
 @pytest.mark.parametrize(("file_format", "compression"), [("csv", "gzip"), ("CSV", "none"), ("parquet", "gzip")])
 def test_every_type_survives(spark, tmp_path, file_format, compression):
     schema = """`a.b` double, n bigint, ok boolean, time timestamp, day date, price decimal(20, 3), raw binary,
-                series array<struct<time:timestamp,value:double>>, origin struct<name:string>, tags map<string,string>"""
+                series array<struct<time:timestamp,value:double>>, origin struct<name:string>,
+                tags map<string,string>"""
     times = [at(0.000001), datetime(1500, 2, 3, tzinfo=UTC), datetime(2024, 11, 3, 4, 0, tzinfo=UTC)]
     doubles = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.nan, math.inf, -math.inf]
+    day, price = date(1969, 1, 2), Decimal("1.500")
     rows = [
-        (value, -(2**63), False, time, date(1969, 1, 2), Decimal("1.500"), b"\0\xff", [(time, value), None], ("",), [("k", None)])
+        (value, -(2**63), False, time, day, price, b"\0\xff", [(time, value), None], ("",), [("k", None)])
         for value, time in zip(doubles, times * 2)
     ]
     rows += [(None,) * 10, (*(None,) * 6, b"", [], (None,), [])]
@@ -66,9 +68,11 @@ def test_files_are_plain_gzipped_csv_described_by_manifest_and_metadata(spark, t
 
 
 def test_partition_values_come_back_as_the_same_text(spark, tmp_path):
-    names = ["007", "7", "1e3", "A", "a", "a ", " ", "öst", "a/b=c", "%41+", "*", "{x,y}", "[z]", "..", "_x", "NULL", "a:b", None]
+    names = ["007", "7", "1e3", "A", "a", "a ", " ", "öst", "NULL", None]
+    names += ["a/b=c", "%41+", "*", "{x,y}", "[z]", "..", "_x", "a:b"]
     rows = [(name, other, 1) for name, other in zip(names, reversed(names))]
-    exported = export(frame(spark, "a string, b string, n int", [*rows, ("", "", 2)]), str(tmp_path), partition_by=["b", "a"])
+    original = frame(spark, "a string, b string, n int", [*rows, ("", "", 2)])
+    exported = export(original, str(tmp_path), partition_by=["b", "a"])
     assert_rows(exported.read(), [*rows, (None, None, 2)])
 
 

@@ -20,7 +20,8 @@ def check(spark, data_type, function, cases):
 
 
 def test_bins_include_their_start_and_round_down_before_1970(spark):
-    cases = [(at(0), at(0)), (at(14.999999), at(0)), (at(15), at(15)), (EPOCH - SECOND, EPOCH - 15 * SECOND), (None, None)]
+    cases = [(at(0), at(0)), (at(14.999999), at(0)), (at(15), at(15)), (None, None)]
+    cases.append((EPOCH - SECOND, EPOCH - 15 * SECOND))
     check(spark, "timestamp", lambda x: times.bin_time(x, 15 * SECOND), cases)
 
 
@@ -61,7 +62,7 @@ def test_halves_round_away_from_zero(spark):
 @pytest.mark.parametrize(
     ("parse", "accepted", "refused"),
     [
-        (values.parse_double, {"1": 1.0, "+.5": 0.5, "5.": 5.0, "-2E3": -2000.0}, ["1e999", "NaN", "1d", "1\n", ".", "٣"]),
+        (values.parse_double, {"1": 1, "+.5": 0.5, "5.": 5, "-2E3": -2000}, ["1e999", "NaN", "1d", "1\n", ".", "٣"]),
         (values.parse_bigint, {"+7": 7, "-007": -7, str(2**53 + 1): 2**53 + 1}, [str(2**63), "1.0", "1e3", "7L"]),
         (values.parse_boolean, {"TRUE": True, "fAlse": False}, ["t", "1", "yes", "falſe"]),
         (values.parse_epoch_millis, {"0": EPOCH, "1704067200001": at(0.001)}, ["-1", "1" * 14, "1.5"]),

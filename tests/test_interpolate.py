@@ -46,7 +46,8 @@ def by_hand(series: dict[float, float], grid) -> list[tuple]:
 
 
 def as_points(spark, all_series: dict):
-    return frame(spark, POINTS, [(key, at(time), value) for key, series in all_series.items() for time, value in series.items()])
+    rows = [(key, at(time), value) for key, series in all_series.items() for time, value in series.items()]
+    return frame(spark, POINTS, rows)
 
 
 def random_series(size: int, span: int = 400) -> dict[float, float]:
@@ -66,9 +67,12 @@ SERIES = {None: random_series(40), "": random_series(1), "two": random_series(2)
 def test_all_methods_match_numpy_however_series_are_cut(spark, generated, step, slab):
     all_series = {str(number): series for number, series in enumerate(generated)}
     expected = [
-        (key, *row) for key, series in all_series.items() for row in by_hand(series, range(min(series), max(series) + 1, step))
+        (key, *row)
+        for key, series in all_series.items()
+        for row in by_hand(series, range(min(series), max(series) + 1, step))
     ]
-    assert_rows(resample(as_points(spark, all_series), KEY, Grid(step * SECOND), ALL_METHODS, -1.0, slab), expected, 1e-7)
+    resampled = resample(as_points(spark, all_series), KEY, Grid(step * SECOND), ALL_METHODS, -1.0, slab)
+    assert_rows(resampled, expected, tolerance=1e-7)
 
 
 @pytest.mark.parametrize(("start", "stop"), [(-150, 151), (-20, 33), (-300, -200), (200, 300), (5, 4)])
@@ -90,7 +94,8 @@ def test_sql_functions_give_the_same_values(spark):
                                  INTERVAL 7 SECONDS) AS grid FROM {packed})""",
         packed=packed,
     )
-    assert_rows(resampled, [(key, *row) for key, series in SERIES.items() for row in by_hand(series, range(-150, 151, 7))])
+    expected = [(key, *row) for key, series in SERIES.items() for row in by_hand(series, range(-150, 151, 7))]
+    assert_rows(resampled, expected)
 
 
 def test_sql_functions_accept_odd_series(spark):

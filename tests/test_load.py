@@ -31,13 +31,13 @@ MULTI = [
 
 
 def lines_of(spark, *files):
-    rows = [(file_id, line_no, at(0), line) for file_id, lines in enumerate(files) for line_no, line in enumerate(lines)]
+    rows = [(file, number, at(0), line) for file, lines in enumerate(files) for number, line in enumerate(lines)]
     return frame(spark, "measure_lines", rows)
 
 
 def loader(spark, folder):
-    tables = Table(spark, folder / "records", "time"), Table(spark, folder / "quarantine"), Table(spark, folder / "ledger")
-    return FileLoader(single_measure_csv.parse, *tables)
+    quarantine, ledger = Table(spark, folder / "quarantine"), Table(spark, folder / "ledger")
+    return FileLoader(single_measure_csv.parse, Table(spark, folder / "records", "time"), quarantine, ledger)
 
 
 def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
@@ -56,11 +56,13 @@ def test_single_measure_lines_become_typed_rows_with_a_column_per_dimension(spar
     assert load(single_measure_csv.parse(lines_of(spark, SINGLE[:1])), table, quarantine) == LoadReport(1, 0)
     assert "line" not in table.schema.names
     assert load(single_measure_csv.parse(lines_of(spark, SINGLE)), table, quarantine) == LoadReport(3, 3)
+    first = ("A", None, at(0), 60.0, None)
     assert_rows(
         table.read().select("factory", "line", "time", "measure_double", "measure_varchar"),
-        [*[("A", None, at(0), 60.0, None)] * 2, ("B", None, at(-0.05), 20.5, None), (None, "L2", at(-0.1), None, "running")],
+        [first, first, ("B", None, at(-0.05), 20.5, None), (None, "L2", at(-0.1), None, "running")],
     )
-    assert_rows(quarantine.read().select("line_no", "reason"), [(3, "bad_value"), (4, "unknown_type"), (5, "malformed_row")])
+    reasons = [(3, "bad_value"), (4, "unknown_type"), (5, "malformed_row")]
+    assert_rows(quarantine.read().select("line_no", "reason"), reasons)
 
 
 def test_multi_measure_lines_become_wide_rows_by_their_own_header(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result, whatever the order, the batches and the stops."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,6 @@ from tidewell.plans import loading_sql, streams_sql
 from tidewell.plans.common_sql import STILL_WATER
 from tidewell.sources.dataset import SCHEMAS
 from tidewell.streaming import monitors, tables
-from tidewell.streaming.live_table import LiveTable
 
 LOADED_LINES = f"SELECT * EXCLUDE (dimensions) FROM ({loading_sql.INGEST_CSV_SINGLE})"
 LATE_ROWS = f"SELECT DISTINCT reading_id, value FROM {STILL_WATER} WHERE arrived_at > time + INTERVAL 10 MINUTES"
@@ -41,11 +41,7 @@ class Feed:
         self.landing.mkdir()
 
     def job(self):
-        job = self.job_type(self.spark, str(self.folder / "job"))
-        for table in vars(job).values():
-            if isinstance(table, LiveTable):
-                table.fold_every = 1
-        return job
+        return self.job_type(self.spark, str(self.folder / "job"), consolidate_every=1, reader_grace=timedelta(0))
 
     def deliver(self, rows, job=None):
         pq.write_table(arrow_table(self.source, rows), self.landing / f"{len(list(self.landing.iterdir()))}.parquet")

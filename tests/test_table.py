@@ -33,7 +33,8 @@ def test_new_columns_are_null_in_earlier_rows_and_types_never_change(spark, tabl
 
 def test_a_merge_rewrites_only_the_periods_it_touches(spark, table):
     before = set(table.folders)
-    table.merge(frame(spark, POINTS, [TUESDAY]), lambda rows: rows.groupBy("factory", "time").agg(F.sum("value").alias("value")))
+    total = F.sum("value").alias("value")
+    table.merge(frame(spark, POINTS, [TUESDAY]), lambda rows: rows.groupBy("factory", "time").agg(total))
     assert_rows(table.read(), [MONDAY, ("b", at(86_400), 4.0)])
     assert [table.folders[folder] for folder in before & table.folders.keys()] == [table.period_at(at(0))]
 
@@ -83,6 +84,25 @@ def test_only_folders_written_by_the_same_object_are_deleted(spark, table, tmp_p
     assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
+def test_released_folders_outlast_their_grace_period_and_no_longer(spark, table):
+    earlier = table.read()
+    table.overwrite(frame(spark, POINTS, [MONDAY]))
+    table.reclaim(grace=HOUR)
+    assert_rows(earlier, [MONDAY, TUESDAY])
+    table.reclaim()
+    assert len(storage.list_names(spark, f"{table.path}/data")) == 1
+
+
+def test_small_writes_are_consolidated_once(spark, table):
+    sizes = []
+    for _ in range(6):
+        table.append(frame(spark, POINTS, [MONDAY, TUESDAY]))
+        table.consolidate(max_writes=3)
+        sizes.append(len(table.folders))
+    assert sizes == [4, 2, 4, 6, 4, 6]
+    assert_rows(table.read(), [MONDAY, TUESDAY] * 7)
+
+
 def test_paths_that_this_run_did_not_make_are_never_removed(spark, tmp_path):
     own = storage.fresh_folder(str(tmp_path), "own")
     for path in (str(tmp_path), f"{own}/..", f"{tmp_path}/own"):
@@ -92,7 +112,8 @@ def test_paths_that_this_run_did_not_make_are_never_removed(spark, tmp_path):
 
 
 def test_working_data_goes_to_the_shared_folder_and_is_cleared(spark):
-    with storage.staged(spark.range(3).coalesce(1)) as rows:
+    with storage.temporary_stages(spark):
+        rows = storage.materialize(spark.range(3).coalesce(1))
         [file] = (Path(url.removeprefix("file://")) for url in rows.inputFiles())
         assert file.is_relative_to(storage.shared_root(spark).removeprefix("file:")) and file.exists()
     assert not file.exists()

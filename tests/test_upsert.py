@@ -46,8 +46,8 @@ def test_outcomes_equal_applying_the_corrections_one_by_one(readings, correction
         identity = tuple(row[name] for name in versions.READING_IDENTITY)
         return identity, 1 if row["version"] is None else row["version"], row["measure_double"]
 
-    held, expected = {}, []
-    for row in sorted(raw_rows(awkward_dir, "readings"), key=lambda r: (-state(r)[1], r["arrived_at"], r["reading_id"])):
+    landed, held, expected = raw_rows(awkward_dir, "readings"), {}, []
+    for row in sorted(landed, key=lambda r: (-state(r)[1], r["arrived_at"], r["reading_id"])):
         held.setdefault(state(row)[0], state(row)[1:])
     for row in sorted(raw_rows(awkward_dir, "corrections"), key=lambda r: (r["sent_at"], r["correction_id"])):
         identity, version, value = state(row)
@@ -63,17 +63,19 @@ def test_outcomes_equal_applying_the_corrections_one_by_one(readings, correction
         expected.append((row["correction_id"], outcome))
 
     assert len({outcome for _, outcome in expected}) == 6
-    judged = upsert.judge_corrections(versions.current_records(readings), corrections)
-    assert_rows(judged.select("correction_id", "outcome"), expected)
+    decided = upsert.decide_corrections(versions.current_records(readings), corrections)
+    assert_rows(decided.select("correction_id", "outcome"), expected)
 
 
 def test_only_a_higher_version_changes_a_record(spark, open_table):
     def send(number, version, value, names=("az", "host")):
         dimensions = [(name, "x") for name in names]
         common = {"dimensions": dimensions, "measure_type": "DOUBLE", "time": "1000", "version": version}
-        request = frame(spark, "write_requests", [(number, at(number), common, [{"measure_name": "m", "measure_value": value}])])
+        records = [{"measure_name": "m", "measure_value": value}]
+        request = frame(spark, "write_requests", [(number, at(number), common, records)])
         table = open_table("records", "time")
-        [(outcome,)] = tuples(upsert.apply_requests(request, table, open_table("bad"), open_table("rejects")).select("outcome"))
+        decided = upsert.apply_requests(request, table, open_table("bad"), open_table("rejects"))
+        [(outcome,)] = tuples(decided.select("outcome"))
         return outcome, sorted(value for (value,) in tuples(table.read().select("measure_double")))
 
     assert send(1, 5, "13.5") == ("inserted", [13.5])
@@ -149,7 +151,8 @@ def test_nightly_upkeep_loses_and_doubles_nothing(open_table, table, corrections
     archive = str(tmp_path / "archive")
 
     def night(now):
-        return retention.nightly_upkeep(corrections, open_table("records"), open_table("rejects"), archive, now, Batch("n"))
+        records, rejects = open_table("records"), open_table("rejects")
+        return retention.nightly_upkeep(corrections, records, rejects, archive, now, Batch("night"))
 
     with stop_before_publishing(step, after):
         night(NOW)

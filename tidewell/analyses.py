@@ -50,8 +50,8 @@ class Scope:
 
     def points(self, readings: DataFrame) -> DataFrame:
         """The measure's recent finite values from the chosen factory, or from every named one."""
-        factory = F.col("factory")
-        return self.fleet_points(readings).where(factory.isNotNull() if self.factory is None else factory == self.factory)
+        chosen = F.col("factory").isNotNull() if self.factory is None else F.col("factory") == self.factory
+        return self.fleet_points(readings).where(chosen)
 
 
 def rounded_stats(measure: str) -> list[Column]:

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from tidewell.jobs.analyze import run_analyses
 from tidewell.jobs.load import FileLoader, LoadReport, load
 from tidewell.jobs.retention import Retention
 from tidewell.session import build_session
-from tidewell.sources import multi_measure_csv, single_measure_csv, write_requests
+from tidewell.sources import multi_measure_csv, single_measure_csv, storage, write_requests
 from tidewell.sources.catalog import Database
-from tidewell.sources.dataset import SCHEMAS, read_table
+from tidewell.sources.dataset import SCHEMAS
 from tidewell.sources.export_store import ExportStore
 from tidewell.sources.exports import FORMATS
 from tidewell.sources.lines import located_lines, read_lines
@@ -64,13 +64,12 @@ class Commands:
         """Replace the table by an empty one, load single-measure CSV if given, and report binned percentiles."""
         args = self.args
         periods = self._chosen_retention(Retention())
-        period = args.period_minutes * MINUTE
-        self._show(modes.create(self.database, args.table, self._scope(), self._csv_lines(), periods, period))
+        self._show(modes.create(self.database, args.table, self._scope(), self._csv_lines(), periods, args.period))
 
     def load(self) -> None:
         """Load the CSV files that are not in the table yet. A stopped load is completed first."""
-        args = self.args
-        loader = FileLoader(LAYOUTS[args.layout], self._table(), self._companion("quarantine"), self._companion("ledger"))
+        args, quarantine, ledger = self.args, self._companion("quarantine"), self._companion("ledger")
+        loader = FileLoader(LAYOUTS[args.layout], self._table(), quarantine, ledger)
         paths = loader.pending_paths(args.path)
         print(loader.run(read_lines(self.spark, paths, args.now), args.max_files) if paths else LoadReport())
 
@@ -105,9 +104,9 @@ class Commands:
 
     def restore(self) -> None:
         """Merge the records of stored exports into the table."""
-        store = ExportStore(*(read_table(self.spark, self.args.folder, name) for name in ("export_runs", "export_objects")))
-        holdings, problems = self._companion("holdings", time_column="time"), self._companion("problems")
-        restore.restore(store, self._table(), holdings, problems)
+        table, problems = self._table(), self._companion("problems")
+        holdings = self._companion("holdings", time_column="time", period=table.period)
+        restore.restore(ExportStore.open(self.spark, self.args.folder), table, holdings, problems)
         self._show(problems.read())
 
     def analyze(self) -> int:
@@ -133,12 +132,13 @@ class Commands:
         if args.sql:
             print(modes.unload_rows(self._run_sql(), prefix, **layout))
         else:
-            print(modes.unload(self.database, args.table, prefix, args.now, self._csv_lines(), args.days * DAY, **layout))
+            lines, span = self._csv_lines(), args.days * DAY
+            print(modes.unload(self.database, args.table, prefix, args.now, lines, span, **layout))
 
     def stream(self) -> None:
         """Run a streaming job on the files that land in a folder. It resumes where it was stopped."""
         job_type, schema = STREAMS[self.args.job]
-        job, reader = job_type(self.spark, self.args.folder), self.spark.readStream
+        job, reader = job_type(self.spark, self.args.folder, self.args.period), self.spark.readStream
         if schema:
             rows = reader.schema(SCHEMAS[schema]).parquet(self.args.source)
         else:
@@ -158,7 +158,7 @@ class Commands:
             print(folder)
 
     def _table(self) -> Table:
-        return self.database.table(self.args.table, time_column="time")
+        return self.database.table(self.args.table, time_column="time", period=self.args.period)
 
     def _companion(self, suffix: str, **layout) -> Table:
         return self.database.table(f"{self.args.table}_{suffix}", **layout)
@@ -195,8 +195,8 @@ class Commands:
         for (line,) in rows.limit(self.args.show).select(render_row(rows.schema)).collect():
             print(line)
 
-    def _show_outcomes(self, judged: DataFrame) -> None:
-        self._show(judged.groupBy("outcome").count().orderBy("outcome"))
+    def _show_outcomes(self, decided: DataFrame) -> None:
+        self._show(decided.groupBy("outcome").count().orderBy("outcome"))
 
 
 def _moment(text: str) -> datetime:
@@ -204,6 +204,10 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _minutes(text: str) -> timedelta:
+    return int(text) * MINUTE
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tidewell", description="Load, analyse and export time series with Spark.")
     parser.add_argument("--root", required=True, help="the folder that holds the databases")
@@ -211,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--table", default="factory_data")
     parser.add_argument("--now", type=_moment, default=datetime.now(UTC), help="the job's clock, UTC unless it says")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of a result to print")
+    parser.add_argument(
+        "--period-minutes", dest="period", type=_minutes, default=DAY, help="the time span of a new table's folders"
+    )
     parser.set_defaults(run=Commands.list)
     commands = parser.add_subparsers(title="commands")
 
@@ -230,9 +237,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(Commands.list)
-    options = command(Commands.create, scope, periods)
-    options.add_argument("--csv", metavar="PATH")
-    options.add_argument("--period-minutes", type=int, default=DAY // MINUTE, help="the time span of one folder")
+    command(Commands.create, scope, periods).add_argument("--csv", metavar="PATH")
     options = command(Commands.load)
     options.add_argument("path", help="a file, folder or pattern")
     options.add_argument("--layout", choices=LAYOUTS, default="single")
@@ -276,4 +281,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidewell").setLevel(logging.INFO)
     spark = spark or build_session()
-    return args.run(Commands(spark, Database(spark, args.root, args.database), args)) or 0
+    with storage.temporary_stages(spark):
+        return args.run(Commands(spark, Database(spark, args.root, args.database), args)) or 0

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -35,7 +36,7 @@ def load(parsed: Parsed, table: Table, quarantine: Table, batch: Batch | None =
 
     With a ``batch``, repeating the load writes only what an earlier attempt did not.
     """
-    with storage.cached(parsed.rows):
+    with storage.cached(parsed.rows) if parsed.shuffled else nullcontext():
         written, rejected = side_by_side(
             table.spark,
             lambda: table.append(spread_maps(parsed.records, table.schema), batch),
@@ -92,11 +93,8 @@ class FileLoader:
 
     def stored_per_file(self) -> DataFrame:
         """Per finished file: its lines, and what the table and the quarantine really hold of it."""
-        loaded = (
-            self.table.read()
-            .groupBy("file_id")
-            .agg(F.count("*").alias("loaded_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-        )
+        span = [F.min("time").alias("first_time"), F.max("time").alias("last_time")]
+        loaded = self.table.read().groupBy("file_id").agg(F.count("*").alias("loaded_count"), *span)
         rejected = self.quarantine.read().groupBy("file_id").agg(F.count("*").alias("rejected_count"))
         return (
             self.finished_files()

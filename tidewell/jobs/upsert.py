@@ -31,23 +31,23 @@ def split_corrections(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     return versioned.where(value.isNotNull()), versioned.where(value.isNull())
 
 
-def judge_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
-    """``judge_writes`` for corrections. One without a finite value has the outcome 'bad_value'."""
+def decide_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``decide_writes`` for corrections. One without a finite value has the outcome 'bad_value'."""
     valid, invalid = split_corrections(corrections)
-    judged = versions.judge_writes(records, valid, CORRECTION_RULES)
-    return judged.unionByName(invalid.withColumn("outcome", F.lit("bad_value")), allowMissingColumns=True)
+    decided = versions.decide_writes(records, valid, CORRECTION_RULES)
+    return decided.unionByName(invalid.withColumn("outcome", F.lit("bad_value")), allowMissingColumns=True)
 
 
 def apply_corrections(corrections: DataFrame, table: Table, rejects: Table, batch: Batch | None = None) -> DataFrame:
-    """Merge corrections into ``table``, keep the refused ones in ``rejects``, and return them all judged."""
-    judged = judge_corrections(_rows_near(table, corrections), corrections)
-    return _merge(judged, CORRECTION_RULES, table, rejects, batch)
+    """Merge corrections into ``table``, keep the refused ones in ``rejects``, and return them all decided."""
+    decided = decide_corrections(_rows_near(table, corrections), corrections)
+    return _merge(decided, CORRECTION_RULES, table, rejects, batch)
 
 
 def apply_requests(
     requests: DataFrame, table: Table, quarantine: Table, rejects: Table, batch: Batch | None = None
 ) -> DataFrame:
-    """Merge write requests into ``table`` and return their valid records judged.
+    """Merge write requests into ``table`` and return their valid records decided.
 
     Invalid records go to ``quarantine``, and those refused for their version to ``rejects``.
     """
@@ -60,7 +60,7 @@ def apply_requests(
         )
         identity = ["time", "measure_name", *spread_columns(records.schema, "dimensions")]
         rules = WriteRules(identity, VALUE_COLUMNS, write_requests.SENDING_ORDER)
-        return _merge(versions.judge_writes(_rows_near(table, records), records, rules), rules, table, rejects, batch)
+        return _merge(versions.decide_writes(_rows_near(table, records), records, rules), rules, table, rejects, batch)
 
 
 def _rows_near(table: Table, writes: DataFrame) -> DataFrame:
@@ -73,16 +73,16 @@ def _rows_in(table: Table, periods: set[int] | None, writes: DataFrame) -> DataF
     return table.read(periods).unionByName(nothing, allowMissingColumns=True) if table.exists else nothing
 
 
-def _merge(judged: DataFrame, rules: WriteRules, table: Table, rejects: Table, batch: Batch | None) -> DataFrame:
-    """Rejects are stored first: after a stop they can be judged again only against the unchanged table."""
-    judged = storage.materialize(judged)
-    taken, winners = versions.taken(judged), versions.last_taken(judged, rules)
+def _merge(decided: DataFrame, rules: WriteRules, table: Table, rejects: Table, batch: Batch | None) -> DataFrame:
+    """Rejects are stored first: after a stop they can be decided again only against the unchanged table."""
+    decided = storage.materialize(decided)
+    taken, winners = versions.taken(decided), versions.last_taken(decided, rules)
     periods, _ = side_by_side(
-        table.spark, lambda: table.periods_of(taken), lambda: rejects.append(versions.refused(judged), batch)
+        table.spark, lambda: table.periods_of(taken), lambda: rejects.append(versions.refused(decided), batch)
     )
     untouched = join_on(_rows_in(table, periods, winners), taken.select(*rules.identity), rules.identity, "left_anti")
     table.overwrite(winners.unionByName(untouched, allowMissingColumns=True), periods, batch)
-    return judged
+    return decided
 
 
 def _with_bin(rows: DataFrame, width: timedelta) -> DataFrame:
@@ -111,7 +111,8 @@ def refresh_bins(corrections: DataFrame, table: Table, bins: Table, width: timed
     """
     records = table.read(table.periods_of(corrections))
     corrected = records.join(corrections.select("correction_id"), "correction_id", "left_semi")
-    with storage.staged(_with_bin(corrected, width).select(*BIN_KEYS).distinct()) as touched:
+    with storage.temporary_stages(table.spark):
+        touched = storage.materialize(_with_bin(corrected, width).select(*BIN_KEYS).distinct())
         periods = bins.periods_of(touched)
         untouched = join_on(bins.read(periods), touched, BIN_KEYS, "left_anti")
         bins.overwrite(untouched.unionByName(_bin_means(records, width, only=touched)), periods)

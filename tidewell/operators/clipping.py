@@ -43,19 +43,19 @@ def clipped_means(points: DataFrame, keys: Sequence[str], deviations: float = 3.
         return _clip(group, deviations, max_passes)
 
     while True:
-        judged = storage.materialize(cells.groupBy(*keys).applyInArrow(clip, schema))
-        doubtful = judged.where("in_doubt").select(*keys, "band", F.struct("low", "high").alias("cell"))
+        decided = storage.materialize(cells.groupBy(*keys).applyInArrow(clip, schema))
+        doubtful = decided.where("in_doubt").select(*keys, "band", F.struct("low", "high").alias("cell"))
         if doubtful.isEmpty():
             break
         low, high = F.col("cell.low"), F.col("cell.high")
         inside = join_on(values, doubtful, [*keys, "band"]).where(F.col("value").between(low, high))
         finer = _summarize(inside, keys, F.col("cell"), F.floor((F.col("value") - low) / (high - low) * _SPLIT_INTO))
-        cells = judged.where(~F.col("in_doubt")).select(*finer.columns).unionByName(finer)
+        cells = decided.where(~F.col("in_doubt")).select(*finer.columns).unionByName(finer)
 
     def count(kept: bool) -> Column:
         return F.sum(F.when(F.col("kept") == kept, F.col("size")).otherwise(0))
 
-    return judged.groupBy(*keys).agg(
+    return decided.groupBy(*keys).agg(
         F.max("passes").alias("passes"),
         count(True).alias("kept_count"),
         count(False).alias("dropped_count"),

@@ -29,7 +29,7 @@ def profiles(points: DataFrame, keys: Sequence[str], start: datetime, width: tim
 
 
 def cluster_profiles(
-    rows: DataFrame, keys: Sequence[str], length: int, clusters: int, settled: float = 0.99
+    rows: DataFrame, keys: Sequence[str], length: int, clusters: int, settled: float = 0.99, max_steps: int = 300
 ) -> DataFrame:
     """K-means: add each profile's ``cluster_no`` and its squared ``distance`` to that cluster's mean.
 
@@ -42,7 +42,7 @@ def cluster_profiles(
     total = ranked.count()
     assigned = F.expr(f"CAST(rank * {clusters} DIV {max(total, 1)} AS INT)")
     centres, _ = _step(ranked, assigned, assigned, length)
-    while centres:
+    for _ in range(max_steps if centres else 0):
         candidates = [F.struct(_distance(centre), F.lit(number).alias("number")) for number, centre in centres.items()]
         nearest = F.array_min(F.array(*candidates))["number"]
         next_centres, moved = _step(ranked, assigned, nearest, length)

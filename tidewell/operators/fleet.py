@@ -55,7 +55,11 @@ def streaks_above_fleet(points: DataFrame, keys: Sequence[str], width: timedelta
         .groupBy(*keys, "above", "run")
         .agg(F.count("*").alias("length"))
         .groupBy(*keys)
-        .agg(F.sum("length").alias("bins_reported"), F.sum(above).alias("bins_above"), F.max(above).alias("longest_run"))
+        .agg(
+            F.sum("length").alias("bins_reported"),
+            F.sum(above).alias("bins_above"),
+            F.max(above).alias("longest_run"),
+        )
     )
 
 

@@ -15,7 +15,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``place``.
 
     Spark applies the limit in every map task before the shuffle, so a busy key sends few rows.

@@ -118,7 +118,10 @@ def state_durations(reports: DataFrame, keys: Sequence[str], state: str, max_hol
 
 
 def counter_increase(points: DataFrame, keys: Sequence[str], width: timedelta) -> DataFrame:
-    """The ``increase`` of a running counter per bin. A fall is a reset, after which it counted up from zero."""
+    """The ``increase`` of a running counter per bin. A fall is a reset, after which it counted up from zero.
+
+    An increase beyond 64 bits is null, so that one broken counter does not end the job.
+    """
     highest = points.groupBy(*keys, "time").agg(F.max("value").alias("value"))
     reset = F.col("value") < F.col("previous_value")
     return (
@@ -128,6 +131,6 @@ def counter_increase(points: DataFrame, keys: Sequence[str], width: timedelta) -
         .agg(
             F.count("*").alias("step_count"),
             F.count_if(reset).alias("reset_count"),
-            F.sum(F.col("value") - F.when(reset, 0).otherwise(F.col("previous_value"))).alias("increase"),
+            F.try_sum(F.col("value") - F.when(reset, 0).otherwise(F.col("previous_value"))).alias("increase"),
         )
     )

@@ -89,7 +89,7 @@ def to_multi_measure(readings: DataFrame, dimensions: Sequence[str], measures: M
     )
 
 
-def judge_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
+def decide_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
     """Decide every write as if they were applied one by one to ``stored``, which has one row per identity.
 
     Adds the ``outcome`` ('inserted', 'updated', 'unchanged', 'stale_version' or 'version_conflict')
@@ -108,34 +108,34 @@ def judge_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> Dat
         .otherwise("version_conflict")
     )
     claims = writes.withColumn("_claim", claim)
-    judged = with_earlier_minimum(claims, seeds, rules.identity, rules.order, "_claim", "held")
-    return judged.withColumn("outcome", outcome).drop("_claim")
+    decided = with_earlier_minimum(claims, seeds, rules.identity, rules.order, "_claim", "held")
+    return decided.withColumn("outcome", outcome).drop("_claim")
 
 
-def taken(judged: DataFrame) -> DataFrame:
-    """The judged writes that changed their record."""
-    return judged.where(F.col("outcome").isin("inserted", "updated"))
+def taken(decided: DataFrame) -> DataFrame:
+    """The decided writes that changed their record."""
+    return decided.where(F.col("outcome").isin("inserted", "updated"))
 
 
-def refused(judged: DataFrame) -> DataFrame:
-    """The judged writes that were neither taken nor retries, with ``reason`` and ``existing_version``."""
+def refused(decided: DataFrame) -> DataFrame:
+    """The decided writes that were neither taken nor retries, with ``reason`` and ``existing_version``."""
     return (
-        judged.where(~F.col("outcome").isin("inserted", "updated", "unchanged"))
+        decided.where(~F.col("outcome").isin("inserted", "updated", "unchanged"))
         .withColumns({"reason": F.col("outcome"), "existing_version": F.col("held.version")})
         .drop("outcome", "held")
     )
 
 
-def last_taken(judged: DataFrame, rules: WriteRules) -> DataFrame:
+def last_taken(decided: DataFrame, rules: WriteRules) -> DataFrame:
     """The write that each changed identity holds in the end."""
-    return first_per_key(taken(judged).drop("outcome", "held"), rules.identity, [F.desc("version")])
+    return first_per_key(taken(decided).drop("outcome", "held"), rules.identity, [F.desc("version")])
 
 
-def version_history(judged: DataFrame, rules: WriteRules) -> DataFrame:
+def version_history(decided: DataFrame, rules: WriteRules) -> DataFrame:
     """Every value that a changed identity has held, ``valid_from`` one write and ``valid_to`` the next."""
     sent_at = rules.order[0]
     replaced = (
-        taken(judged)
+        taken(decided)
         .where(F.col("held").isNotNull())
         .select(
             *rules.identity,
@@ -145,5 +145,5 @@ def version_history(judged: DataFrame, rules: WriteRules) -> DataFrame:
             F.col(sent_at).alias("valid_to"),
         )
     )
-    current = last_taken(judged, rules).withColumnRenamed(sent_at, "valid_from")
+    current = last_taken(decided, rules).withColumnRenamed(sent_at, "valid_from")
     return replaced.unionByName(current.select(*replaced.drop("valid_to").columns), allowMissingColumns=True)

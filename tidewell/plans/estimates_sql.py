@@ -12,7 +12,8 @@ passes AS (
     SELECT measure_name, pass, count(*) AS size, avg(value) AS mean, stddev_pop(value) AS spread
     FROM remaining GROUP BY 1, 2)
 SELECT measure_name, (count(DISTINCT size) - 1)::INT AS rounds, min(size) AS kept_count,
-       max(size) - min(size) AS dropped_count, arg_max(mean, pass) AS clipped_avg, arg_max(spread, pass) AS clipped_stddev
+       max(size) - min(size) AS dropped_count,
+       arg_max(mean, pass) AS clipped_avg, arg_max(spread, pass) AS clipped_stddev
 FROM passes GROUP BY 1"""
 
 FACTORY_TREND_FORECAST = f"""

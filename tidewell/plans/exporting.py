@@ -18,12 +18,6 @@ from tidewell.sources.export_store import ExportStore
 from tidewell.sources.exports import FORMATS, export
 
 
-def stored_exports(spark: SparkSession, sf_dir: str) -> ExportStore:
-    """The exports of older history."""
-    objects = read_table(spark, sf_dir, "export_objects", fan_out=True)
-    return ExportStore(read_table(spark, sf_dir, "export_runs"), objects)
-
-
 def export_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the last two days as gzipped CSV, and return them as read back through manifest and metadata."""
     rows = read_table(spark, sf_dir, "readings", fan_out=True)
@@ -54,7 +48,8 @@ def shopping_load_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the shopping files into a wide table, export its last two days, and return them as read back."""
     lines, prefix = read_table(spark, sf_dir, "shopping_lines"), storage.work_folder(spark, "export")
     exported = modes.unload(new_database(spark), "shopping", prefix, NOW, lines).export
-    texts = [multi_measure_csv.text_named(name).alias(name) for name in ("shop", "customer", "action", "search", "item")]
+    names = ("shop", "customer", "action", "search", "item")
+    texts = [multi_measure_csv.text_named(name).alias(name) for name in names]
     amount = multi_measure_csv.number_value().alias("amount")
     return gather_maps(exported.read()).select("file_id", "line_no", "time", *texts, amount)
 
@@ -65,43 +60,44 @@ def export_series_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     series = bins.groupBy("factory").agg(create_time_series(F.col("time"), F.col("value")).alias("series"))
     target = storage.work_folder(spark, "export")
 
-    def round_trip(file_format: str) -> DataFrame:
+    def read_back(file_format: str) -> DataFrame:
         rows = export(series, f"{target}/{file_format}", file_format, "gzip").read()
         return rows.select(F.lit(file_format).alias("file_format"), "*")
 
     with storage.cached(series):
-        return reduce(DataFrame.union, map(round_trip, FORMATS)).withColumn("point_count", F.size("series").cast("long"))
+        both = reduce(DataFrame.union, map(read_back, FORMATS))
+    return both.withColumn("point_count", F.size("series").cast("long"))
 
 
 def export_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files that each stored export lists, and the columns inside them."""
-    return stored_exports(spark, sf_dir).entries().select("export_id", "file_no", "url", "file_count", "file_columns")
+    return ExportStore.open(spark, sf_dir).entries().select("export_id", "file_no", "url", "file_count", "file_columns")
 
 
 def export_read_back(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the stored exports. What cannot be read is listed in a table of problems."""
-    store = stored_exports(spark, sf_dir)
+    store = ExportStore.open(spark, sf_dir)
     restore.report_problems(store, new_table(spark, "problems"))
     return store.records().drop("exported_at")
 
 
 def export_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files, unreadable files and rows of every stored export."""
-    return stored_exports(spark, sf_dir).row_counts()
+    return ExportStore.open(spark, sf_dir).row_counts()
 
 
 def export_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw fields of the nine records after the first in each stored export."""
-    return stored_exports(spark, sf_dir).preview(limit=9, offset=1)
+    return ExportStore.open(spark, sf_dir).preview(limit=9, offset=1)
 
 
 def export_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check the object store against the manifests for missing, broken and stray files."""
-    return stored_exports(spark, sf_dir).audit()
+    return ExportStore.open(spark, sf_dir).audit()
 
 
 def restore_from_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild expired history from the overlapping exports, with each record once."""
     table, holdings = new_table(spark, "restored", "time"), new_table(spark, "holdings", "time")
-    restore.restore(stored_exports(spark, sf_dir), table, holdings, new_table(spark, "problems"))
+    restore.restore(ExportStore.open(spark, sf_dir), table, holdings, new_table(spark, "problems"))
     return table.read()

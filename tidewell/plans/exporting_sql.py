@@ -26,8 +26,8 @@ WITH parsed AS (
            TRY_CAST(json_extract(TRY_CAST(manifest AS JSON), '$.result_files') AS JSON[]) AS files,
            TRY_CAST(json_extract(TRY_CAST(metadata AS JSON), '$.ColumnInfo') AS JSON[]) AS described
     FROM export_runs)
-SELECT export_id, (generate_subscripts(files, 1) - 1)::INT AS file_no, json_extract_string(unnest(files), '$.url') AS url,
-       len(files)::INT AS file_count,
+SELECT export_id, (generate_subscripts(files, 1) - 1)::INT AS file_no,
+       json_extract_string(unnest(files), '$.url') AS url, len(files)::INT AS file_count,
        list_filter([json_extract_string(c, '$.Name') FOR c IN described],
                    lambda name: list_contains(partition_by, name) IS NOT TRUE) AS file_columns
 FROM parsed"""

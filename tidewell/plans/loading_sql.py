@@ -86,7 +86,8 @@ FROM {SHOPPING_LINES} WHERE reason IS NULL GROUP BY 1, 2"""
 _EXPANDED_REQUESTS = """(
     SELECT request_id, (position - 1)::INT AS record_index,
            list_concat(coalesce(r.dimensions, []), list_filter(common.dimensions,
-               lambda shared: list_contains([own.name FOR own IN r.dimensions], shared.name) IS NOT TRUE)) AS dimensions,
+               lambda shared: list_contains([own.name FOR own IN r.dimensions], shared.name) IS NOT TRUE)
+           ) AS dimensions,
            r.measure_name AS measure_name, r.measure_value AS measure_value,
            coalesce(r.measure_type, common.measure_type) AS measure_type, coalesce(r.time, common.time) AS time_text,
            coalesce(r.version, common.version, 1) AS version, sent_at

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.analyses import LOCATION, LOOKBACK, MEASURE
+from tidewell.analyses import LOOKBACK, MEASURE
 from tidewell.functions.times import ago, bin_time, seconds_between
 from tidewell.functions.values import stored_type
 from tidewell.jobs.modes import EXPORT_SPAN
 from tidewell.operators import selection
 from tidewell.operators.ordering import SLAB
 from tidewell.plans.common import DATABASE, LAST_TWO_HOURS, NOW, readings
-from tidewell.plans.exporting import stored_exports
 from tidewell.sources.catalog import register_files
 from tidewell.sources.dataset import table_path
-from tidewell.sources.export_store import RECORD_COLUMNS
+from tidewell.sources.export_store import RECORD_COLUMNS, ExportStore
 
 
 def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def readings_with_time_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def live_and_exported_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings followed by the records of every stored export file, repeats included."""
     live = readings(spark, sf_dir).select(F.lit("live").alias("origin"), *RECORD_COLUMNS)
-    exported = stored_exports(spark, sf_dir).records().select(F.lit("export").alias("origin"), *RECORD_COLUMNS)
+    exported = ExportStore.open(spark, sf_dir).records().select(F.lit("export").alias("origin"), *RECORD_COLUMNS)
     return live.unionByName(exported)
 
 

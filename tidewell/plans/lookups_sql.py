@@ -5,14 +5,16 @@ from tidewell.plans.common_sql import IS_DUE_FOR_EXPORT, IS_RECENT, NOW, POINTS,
 SCAN_TABLE = "SELECT * FROM readings"
 
 LIMIT_ROWS = """
-SELECT (row_number() OVER (ORDER BY time DESC, reading_id))::INT AS row_no, * FROM readings ORDER BY row_no LIMIT 1000"""
+SELECT (row_number() OVER (ORDER BY time DESC, reading_id))::INT AS row_no, *
+FROM readings ORDER BY row_no LIMIT 1000"""
 
 FILTER_MEASURE_DIMENSION = f"""
 SELECT reading_id, province, region, time, measure_double AS still_water
 FROM readings WHERE measure_name = 'still_water' AND factory = 'plant-central' AND {IS_RECENT} ORDER BY time"""
 
 DELIVERY_DELAYS = f"""
-SELECT reading_id, factory AS source, time AS measured_at, {seconds("time", "arrived_at")} AS delay_seconds FROM readings"""
+SELECT reading_id, factory AS source, time AS measured_at, {seconds("time", "arrived_at")} AS delay_seconds
+FROM readings"""
 
 VALUES_AS_DOUBLES = """
 SELECT reading_id, measure_name,

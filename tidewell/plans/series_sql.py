@@ -22,17 +22,20 @@ FROM (SELECT *, list_min([p.time FOR p IN points]) AS oldest_time FROM series_bl
 
 SERIES_REDUCE = f"""
 SELECT block_id, count(value) AS point_count, count(*) FILTER (WHERE value = 0) AS zero_count,
-       count(*) FILTER (WHERE value > 70) AS high_count, avg((value > 70)::INT) AS high_fraction, avg(value) AS avg_value,
+       count(*) FILTER (WHERE value > 70) AS high_count,
+       avg((value > 70)::INT) AS high_fraction, avg(value) AS avg_value,
        list_reduce(list(value ORDER BY time, point_no), lambda level, next: 0.8 * level + 0.2 * next) AS smoothed
 FROM (SELECT block_id FROM series_blocks) LEFT JOIN {_USABLE_POINTS} USING (block_id) GROUP BY block_id"""
 
 SERIES_INTERPOLATE = f"""
-WITH RECURSIVE observations AS (SELECT block_id AS series, time, avg(value) AS value FROM {_USABLE_POINTS} GROUP BY ALL),
+WITH RECURSIVE observations AS (
+    SELECT block_id AS series, time, avg(value) AS value FROM {_USABLE_POINTS} GROUP BY ALL),
 spans AS (
     SELECT series, min(time) - INTERVAL 30 SECONDS AS start, max(time) + INTERVAL 30 SECONDS AS stop
     FROM observations GROUP BY series),
 grid AS (
-    SELECT * FROM (SELECT series, start, {ticks(binned(15, "start"), "stop", 15)} AS time FROM spans) WHERE time >= start),
+    SELECT * FROM (SELECT series, start, {ticks(binned(15, "start"), "stop", 15)} AS time FROM spans)
+    WHERE time >= start),
 {RESAMPLED}, {SPLINED}
 SELECT series AS block_id, time, linear AS linear_value, spline AS spline_value, carried AS locf_value,
        coalesce(observed, 10) AS fill_value
@@ -40,7 +43,8 @@ FROM splined"""
 
 RENDER_ROWS = """
 SELECT block_id,
-       '{block_id=' || block_id || ', factory=' || coalesce(factory, 'NULL') || ', measure_name=' || measure_name || ', '
+       '{block_id=' || block_id || ', factory=' || coalesce(factory, 'NULL')
+       || ', measure_name=' || measure_name || ', '
        || if(origin IS NULL, 'origin=NULL',
              '{province=' || coalesce(origin.province, 'NULL') || ', region=' || coalesce(origin.region, 'NULL') || '}')
        || ', tags='

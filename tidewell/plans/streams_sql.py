@@ -25,7 +25,8 @@ QUALIFY row_number() OVER (PARTITION BY factory, measure_name ORDER BY time DESC
 
 STREAM_BINNED_AVERAGE = f"""
 SELECT factory, {binned(30)} AS binned_timestamp, count(*) AS value_count, {rounded("avg(value)")} AS avg_still_water
-FROM (SELECT DISTINCT ON (reading_id) * FROM {STILL_WATER}) WHERE arrived_at <= time + INTERVAL 10 MINUTES GROUP BY 1, 2"""
+FROM (SELECT DISTINCT ON (reading_id) * FROM {STILL_WATER})
+WHERE arrived_at <= time + INTERVAL 10 MINUTES GROUP BY 1, 2"""
 
 STREAM_BINNED_PERCENTILES = f"""
 SELECT province, region, factory, {binned(15)} AS binned_timestamp, {BIN_STATISTICS}, count(*) AS value_count

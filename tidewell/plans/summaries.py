@@ -10,7 +10,7 @@ from tidewell.functions.values import parse_double
 from tidewell.operators import binning, fleet, selection
 from tidewell.operators.interpolate import with_ticks
 from tidewell.plans.common import LAST_TWO_HOURS, factory_readings, readings, still_water
-from tidewell.plans.exporting import stored_exports
+from tidewell.sources.export_store import ExportStore
 
 
 def _recent_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def delay_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exported_row_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row: the number of stored exports, and of the files and rows in them."""
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("file_count", "row_count")]
-    return stored_exports(spark, sf_dir).row_counts().agg(F.count("*").alias("export_count"), *totals)
+    return ExportStore.open(spark, sf_dir).row_counts().agg(F.count("*").alias("export_count"), *totals)
 
 
 def reading_rate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ FROM {STILL_WATER} GROUP BY 1, 2"""
 
 NUMERIC_VALUES = f"""
 SELECT reading_id, measure_name,
-       coalesce(measure_double, measure_bigint::DOUBLE, measure_boolean::DOUBLE, {as_double("measure_varchar")}) AS value
+       coalesce(measure_double, measure_bigint::DOUBLE, measure_boolean::DOUBLE,
+                {as_double("measure_varchar")}) AS value
 FROM readings"""
 
 HIGH_READING_COUNTS = f"""

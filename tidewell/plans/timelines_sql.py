@@ -20,7 +20,8 @@ ALIGN_MEASURES_ON_GRID = f"""
 WITH taken AS (SELECT * FROM {FACTORY_POINTS} WHERE measure_name IN {_MEASURES} AND {IS_RECENT}),
 observations AS (SELECT [factory, measure_name] AS series, time, avg(value) AS value FROM taken GROUP BY ALL),
 times AS (
-    SELECT factory, min(time) AS start, {ticks(binned(30, "min(time)"), "max(time)", 30)} AS tick FROM taken GROUP BY 1),
+    SELECT factory, min(time) AS start, {ticks(binned(30, "min(time)"), "max(time)", 30)} AS tick
+    FROM taken GROUP BY 1),
 grid AS (SELECT [factory, unnest({_MEASURES})] AS series, tick AS time FROM times WHERE tick >= start),
 {RESAMPLED}
 SELECT series[1] AS factory, time, {_MEASURE_COLUMNS} FROM resampled GROUP BY 1, 2"""
@@ -28,7 +29,8 @@ SELECT series[1] AS factory, time, {_MEASURE_COLUMNS} FROM resampled GROUP BY 1,
 REPORTING_GAPS = f"""
 WITH occupied AS (SELECT DISTINCT factory, {binned(30)} AS bin FROM {STILL_WATER}),
 gaps AS (
-    SELECT factory, bin + INTERVAL 30 SECONDS AS gap_start, lead(bin) OVER (PARTITION BY factory ORDER BY bin) AS gap_end
+    SELECT factory, bin + INTERVAL 30 SECONDS AS gap_start,
+           lead(bin) OVER (PARTITION BY factory ORDER BY bin) AS gap_end
     FROM occupied)
 SELECT *, ({seconds("gap_start", "gap_end")} / 30)::BIGINT AS missing_bins,
        (SELECT count(*) FROM readings r WHERE r.factory = gaps.factory AND time >= gap_start AND time < gap_end)
@@ -106,5 +108,6 @@ WITH steps AS (
            lag(max(measure_bigint)) OVER (PARTITION BY factory ORDER BY time) AS before
     FROM readings WHERE measure_name = 'bottles_total' AND factory IS NOT NULL AND measure_bigint >= 0 GROUP BY 1, 2)
 SELECT factory, {binned(3600)} AS hour_start, count(*) AS step_count,
-       count(*) FILTER (WHERE total < before) AS reset_count, sum(total - if(total < before, 0, before))::BIGINT AS bottles
+       count(*) FILTER (WHERE total < before) AS reset_count,
+       sum(total - if(total < before, 0, before))::BIGINT AS bottles
 FROM steps WHERE before IS NOT NULL GROUP BY 1, 2"""

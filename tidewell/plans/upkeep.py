@@ -41,8 +41,8 @@ def _record_table(spark: SparkSession, sf_dir: str) -> Table:
     return table
 
 
-def _judged_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return upsert.judge_corrections(versions.current_records(readings(spark, sf_dir)), _corrections(spark, sf_dir))
+def _decided_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return upsert.decide_corrections(versions.current_records(readings(spark, sf_dir)), _corrections(spark, sf_dir))
 
 
 def write_records_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,9 +69,9 @@ def write_idempotent(spark: SparkSession, sf_dir: str) -> DataFrame:
     accepted = ("inserted", "updated", "unchanged")
 
     def send(pass_no: int) -> DataFrame:
-        judged = upsert.apply_corrections(_corrections(spark, sf_dir), table, rejects, Batch("corrections", pass_no))
+        decided = upsert.apply_corrections(_corrections(spark, sf_dir), table, rejects, Batch("corrections", pass_no))
         stored = table.read().select("measure_name", F.lit("stored").alias("outcome"))
-        return judged.select(*stored.columns).union(stored).withColumn("pass_no", F.lit(pass_no))
+        return decided.select(*stored.columns).union(stored).withColumn("pass_no", F.lit(pass_no))
 
     return (
         reduce(DataFrame.union, [send(1), send(2)])
@@ -87,13 +87,13 @@ def write_idempotent(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each correction that is refused, with its reason and the version it ran into."""
-    rejects = saved(versions.refused(_judged_corrections(spark, sf_dir)), "rejects")
+    rejects = saved(versions.refused(_decided_corrections(spark, sf_dir)), "rejects")
     return rejects.select("correction_id", "reason", "existing_version")
 
 
 def upsert_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit trail: every value that a corrected record has held, and from when to when."""
-    history = versions.version_history(_judged_corrections(spark, sf_dir), CORRECTION_RULES)
+    history = versions.version_history(_decided_corrections(spark, sf_dir), CORRECTION_RULES)
     return history.select(*LOCATION, "measure_name", "time", "version", "measure_double", "valid_from", "valid_to")
 
 

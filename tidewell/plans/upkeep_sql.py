@@ -56,7 +56,8 @@ passes AS (
       ON c.time = f.time AND c.measure_name = f.measure_name AND c.factory IS NOT DISTINCT FROM f.factory
          AND c.province IS NOT DISTINCT FROM f.province AND c.region IS NOT DISTINCT FROM f.region)
 SELECT pass_no, measure_name, count(*) FILTER (WHERE outcome = 'inserted') AS inserted,
-       count(*) FILTER (WHERE outcome = 'updated') AS updated, count(*) FILTER (WHERE outcome = 'unchanged') AS unchanged,
+       count(*) FILTER (WHERE outcome = 'updated') AS updated,
+       count(*) FILTER (WHERE outcome = 'unchanged') AS unchanged,
        count(*) - inserted - updated - unchanged AS rejected,
        (SELECT count(*) FROM final WHERE final.measure_name = passes.measure_name) AS table_rows
 FROM passes GROUP BY 1, 2"""
@@ -86,7 +87,8 @@ SELECT *, count(*) OVER (PARTITION BY {IDENTITY}) AS copies,
 FROM versioned QUALIFY row_number() OVER (PARTITION BY {IDENTITY} ORDER BY {PRECEDENCE}) = 1"""
 
 _WIDE_COLUMNS = ", ".join(
-    f"max({source}) FILTER (WHERE measure_name = '{measure}') AS {measure}" for measure, source in FACTORY_MEASURES.items()
+    f"max({source}) FILTER (WHERE measure_name = '{measure}') AS {measure}"
+    for measure, source in FACTORY_MEASURES.items()
 )
 
 SINGLE_TO_MULTI_MEASURE = f"""

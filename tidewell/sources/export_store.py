@@ -7,12 +7,13 @@ file is read by the metadata of its own export. Damage is reported and never end
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.values import non_empty, parse_double, parse_utc_time
 from tidewell.operators.keyed import top_per_key
 from tidewell.sources import gzip_csv
+from tidewell.sources.dataset import read_table
 
 # Each column of a record: its name in export metadata, and how its text is converted.
 RECORD_COLUMNS = {
@@ -56,6 +57,11 @@ class ExportStore:
     runs: DataFrame
     objects: DataFrame
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "ExportStore":
+        """The store that the raw tables in ``folder`` describe."""
+        return cls(read_table(spark, folder, "export_runs"), read_table(spark, folder, "export_objects", fan_out=True))
+
     def entries(self, with_empty_exports: bool = False) -> DataFrame:
         """One row per manifest entry, with its ``file_no``, ``url`` and the ``file_columns`` inside it."""
         columns = _listed("metadata", "ColumnInfo", "Name")

@@ -49,7 +49,7 @@ def parse(lines: DataFrame) -> Parsed:
         F.map_from_arrays("text_names", F.array(*[fields[at] for at in DIMENSION_FIELDS], *texts)).alias("texts"),
         F.create_map("number_name", parse_double(number)).alias("numbers"),
     ]
-    return Parsed(rows, ["file_id", "line_no", *record], ["file_id", "line_no", "line"])
+    return Parsed(rows, ["file_id", "line_no", *record], ["file_id", "line_no", "line"], shuffled=True)
 
 
 def _with_header(lines: DataFrame) -> DataFrame:

@@ -11,11 +11,15 @@ PAIRS = "array<struct<name:string,value:string>>"
 
 @dataclass(frozen=True)
 class Parsed:
-    """Validated input. Every row has a ``reason``: null for a record, or why the row is refused."""
+    """Validated input. Every row has a ``reason``: null for a record, or why the row is refused.
+
+    ``shuffled`` says that making the rows takes a shuffle, so that they are worth keeping between passes.
+    """
 
     rows: DataFrame
     record_columns: Sequence[Column | str]
     reject_columns: Sequence[Column | str]
+    shuffled: bool = False
 
     @property
     def records(self) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from tidewell.session import default_settings
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _made_in_this_run: set[str] = set()
+_stages: ContextVar[list[str]] = ContextVar("stages")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -79,6 +81,7 @@ def discard(spark: SparkSession, folder: str) -> None:
         raise PermissionError(f"{folder} was not made by this run")
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
+    _made_in_this_run.discard(folder)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -97,28 +100,31 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return fresh_folder(shared_root(spark), label)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, where they outlive any executor.
 
-    Spark then knows their real size, so it broadcasts them in joins only if they are small.
+    Spark then knows their real size, so it broadcasts them in joins only if they are small. They
+    stay until the end of the enclosing ``temporary_stages`` block, if there is one.
     """
-    return _written(rows, work_folder(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    folder = work_folder(spark, "stage")
+    _stages.get([]).append(folder)
+    with default_settings(spark, PARQUET_SETTINGS):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows that are needed only inside the block."""
-    folder = work_folder(rows.sparkSession, "stage")
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete what this thread has materialized in it."""
+    folders: list[str] = []
+    token = _stages.set(folders)
     try:
-        yield _written(rows, folder)
+        yield
     finally:
-        discard(rows.sparkSession, folder)
+        _stages.reset(token)
+        for folder in folders:
+            discard(spark, folder)
 
 
 @contextmanager

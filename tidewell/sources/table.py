@@ -14,7 +14,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
 from typing import NamedTuple
 
@@ -30,6 +30,9 @@ PERIOD = "period_start"
 FOLDER_NO = "folder_no"
 
 _SLICES_PER_PERIOD = 96
+_PLAIN = "rows"
+
+_Folders = dict[str, int | None]
 
 
 class Batch(NamedTuple):
@@ -45,7 +48,7 @@ class _Version:
     time_column: str | None
     period_seconds: int
     schema: dict | None = None
-    folders: dict[str, int | None] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -60,7 +63,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None, period: timedelta = DAY):
         self.spark = spark
         self.path = storage.absolute(spark, str(path))
-        self._own_folders: set[str] = set()
+        # The folders that this object wrote, and when the table stopped using each.
+        self._own_folders: dict[str, datetime | None] = {}
         self._version = _Version(0, time_column, period // SECOND)
         if number := self._count_versions():
             latest = _Version(**json.loads(storage.read_text(spark, self._version_path(number))))
@@ -82,6 +86,10 @@ class Table:
     def time_column(self) -> str | None:
         return self._version.time_column
 
+    @property
+    def period(self) -> timedelta:
+        return self._version.period_seconds * SECOND
+
     @property
     def properties(self) -> dict:
         return dict(self._version.properties)
@@ -111,7 +119,7 @@ class Table:
 
     def period_column(self) -> Column:
         """The period in which a row falls."""
-        return F.unix_seconds(bin_time(self.time_column, self._version.period_seconds * SECOND))
+        return F.unix_seconds(bin_time(self.time_column, self.period))
 
     def periods_of(self, rows: DataFrame) -> set[int] | None:
         """The periods in which rows fall, or None, meaning everything, for a table without periods.
@@ -126,10 +134,8 @@ class Table:
         """The table's rows, or those in the given periods. Later changes do not show in the result."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        paths = [path for path, period in self.folders.items() if periods is None or period in periods]
-        if not paths:
-            return storage.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self._version.folders.items()
+        return self._scan([name for name, period in folders if periods is None or period in periods])
 
     def read_from(self, moment: datetime | None) -> DataFrame:
         """The table's rows, skipping the periods that end at or before ``moment``."""
@@ -157,7 +163,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make the table hold these rows, with their columns and no others, and return their number."""
-        return self._write(rows, rows.schema.toNullable(), {}, None)
+        return self._write(rows, rows.schema.toNullable(), {})
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
@@ -180,14 +186,24 @@ class Table:
             self._commit(schema=None, folders={}, properties={}, batches={})
             self.reclaim()
 
-    def reclaim(self) -> None:
-        """Delete the folders that this object wrote and the table no longer uses.
+    def consolidate(self, max_writes: int = 64) -> None:
+        """Once a stream has left ``max_writes`` small writes, rewrite them as one. No row is rewritten twice."""
+        small = {name for name in self._version.folders if name.startswith(f"write={_PLAIN}")}
+        if len({name.partition("/")[0] for name in small}) >= max_writes:
+            kept = {name: period for name, period in self._version.folders.items() if name not in small}
+            self._write(self._scan(small), self.schema, kept, kind="consolidated")
+
+    def reclaim(self, grace: timedelta = timedelta(0)) -> None:
+        """Delete the folders that this object wrote and the table stopped using at least ``grace`` ago.
 
-        DataFrames read before the change that released those folders stop working.
+        Queries that still read those folders will fail, so ``grace`` should outlast them.
         """
-        for folder in self._own_folders - self.folders.keys():
-            storage.discard(self.spark, folder)
-            self._own_folders.remove(folder)
+        deadline = datetime.now(UTC) - grace
+        for name in [name for name, released in self._own_folders.items() if released and released <= deadline]:
+            del self._own_folders[name]
+            write = name.partition("/")[0]
+            has_siblings = any(other.startswith(write) for other in self._own_folders)
+            storage.discard(self.spark, f"{self.path}/data/{name if has_siblings else write}")
 
     def released_folders(self) -> list[str]:
         """Folders that are still in storage but no part of the table, for their owner to delete."""
@@ -198,20 +214,27 @@ class Table:
             found += {f"{folder}/{name}" if name.startswith(PERIOD) else folder for name in names}
         return sorted(set(found) - self.folders.keys())
 
+    def _scan(self, names: Collection[str]) -> DataFrame:
+        if not names:
+            return storage.no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{name}" for name in names])
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring together the rows of each short time slice, so that files are few and time filters skip most.
 
         Rebalancing splits a busy slice over many tasks and merges quiet ones.
         """
         period = F.coalesce(self.period_column(), F.raise_error(f"a stored row needs a {self.time_column}"))
-        time_slice = bin_time(self.time_column, self._version.period_seconds * SECOND / _SLICES_PER_PERIOD)
+        time_slice = bin_time(self.time_column, self.period / _SLICES_PER_PERIOD)
         sliced = rows.withColumns({PERIOD: period, "_slice": time_slice})
         return sliced.hint("rebalance", "_slice").sortWithinPartitions(PERIOD, "_slice").drop("_slice")
 
-    def _write(self, rows: DataFrame, schema: StructType, kept: dict[str, int | None], batch: Batch | None) -> int:
+    def _write(
+        self, rows: DataFrame, schema: StructType, kept: _Folders, batch: Batch | None = None, kind: str = _PLAIN
+    ) -> int:
         if self.holds(batch):
             return 0
-        folder = storage.fresh_folder(f"{self.path}/data", f"write={self.version + 1}")
+        folder = storage.fresh_folder(f"{self.path}/data", f"write={kind}-{self.version + 1}")
         write = folder.rpartition("/")[2]
         if self.time_column:
             rows = self._arranged(rows)
@@ -222,7 +245,7 @@ class Table:
         added = {write: None}
         if self.time_column:
             added = {f"{write}/{name}": int(name.partition("=")[2]) for name in storage.list_names(self.spark, folder)}
-        self._own_folders.update(f"{self.path}/data/{name}" for name in added)
+        self._own_folders |= dict.fromkeys(added)
         batches = self._version.batches | ({batch.writer: batch.number} if batch else {})
         self._commit(schema=schema.jsonValue(), folders=kept | added, batches=batches)
         return written.get["rows"]
@@ -243,6 +266,8 @@ class Table:
         version = replace(self._version, number=self.version + 1, **changes)
         storage.publish_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
         self._version = version
+        for name in self._own_folders.keys() - version.folders.keys():
+            self._own_folders[name] = self._own_folders[name] or datetime.now(UTC)
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:

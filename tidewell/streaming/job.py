@@ -2,13 +2,18 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewell.functions.times import DAY, HOUR
 from tidewell.session import default_settings
 from tidewell.sources import storage
-from tidewell.sources.table import Batch
+from tidewell.sources.table import Batch, Table
+from tidewell.streaming.live_table import LiveTable
 
 # Without a watermark, state is never evicted, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -20,18 +25,44 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables in one ``folder`` of shared storage.
 
     A new job on the same folder resumes where the last one stopped. Tables record the batches
     they hold, so a batch that Spark replays is not stored twice.
+
+    The tables are partitioned by ``period``. Their small files are merged after ``consolidate_every``
+    batches, and files they no longer use are kept for ``reader_grace``, for queries still running.
     """
 
+    spark: SparkSession
+    folder: str
+    period: timedelta = DAY
+    consolidate_every: int = 32
+    reader_grace: timedelta = HOUR
+
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = storage.absolute(spark, str(folder))
+    def __post_init__(self):
+        self.folder = storage.absolute(self.spark, str(self.folder))
+        self._tables: list[Table | LiveTable] = []
+        self.open_tables()
+
+    def open_tables(self) -> None:
+        """Open the job's tables, with ``table`` and ``live_table``."""
+
+    def table(self, name: str, time_column: str | None = None) -> Table:
+        """A table in the job's folder."""
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", time_column, self.period))
+        return self._tables[-1]
+
+    def live_table(
+        self, name: str, keys: Sequence[str], time_column: str | None = None, *precedence: Column
+    ) -> LiveTable:
+        """A table in the job's folder whose rows are revised by key."""
+        self._tables.append(LiveTable(self.spark, f"{self.folder}/{name}", keys, time_column, self.period, precedence))
+        return self._tables[-1]
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: what each batch of input hands to ``store``."""
@@ -45,6 +76,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def _process(self, rows: DataFrame, batch: Batch) -> None:
+        """Tables are tidied between batches, never while one is half stored."""
+        if not any(table.holds(batch) for table in self._tables):
+            for table in self._tables:
+                table.consolidate(self.consolidate_every)
+                table.reclaim(self.reader_grace)
+        with storage.temporary_stages(self.spark):
+            # A stateful stream's session has adaptive execution off. The union moves the rows to ours.
+            self.store(storage.no_rows(self.spark, rows.schema).union(rows), batch)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run on ``stream`` in the background. ``trigger`` is passed to Spark's stream writer."""
         checkpoint = f"{self.folder}/checkpoint"
@@ -56,8 +97,7 @@ class StreamJob(ABC):
                 # State is committed only if a batch is computed, even one that the tables hold already.
                 rows.write.format("noop").mode("append").save()
                 may_be_replay = False
-            # A stateful stream's session has adaptive execution off. The union moves the rows to ours.
-            self.store(storage.no_rows(self.spark, rows.schema).union(rows), Batch("stream", number))
+            self._process(rows, Batch("stream", number))
 
         writer = self.changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         if trigger:
@@ -75,7 +115,8 @@ class StreamJob(ABC):
         landing = f"{self.folder}/backfill"
         if not storage.exists(self.spark, f"{landing}/_SUCCESS"):
             files = batches * self.spark.sparkContext.defaultParallelism
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(landing)
+            with default_settings(self.spark, storage.PARQUET_SETTINGS):
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(landing)
         landed = len(self.spark.read.schema(rows.schema).parquet(landing).inputFiles())
         reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(landed / batches))
         return self.drain(reader.parquet(landing))

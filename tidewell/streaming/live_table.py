@@ -6,21 +6,18 @@ key, and every so many batches the changes are folded into the time-partitioned
 """
 
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.functions.times import instant
+from tidewell.functions.times import DAY, instant
 from tidewell.operators.keyed import first_per_key
 from tidewell.sources.table import Batch, Table
 
 
 class LiveTable:
-    """One current row per ``keys``: the first by ``precedence``, then the one written last.
-
-    ``time_column``, if any, must be one of the keys.
-    """
+    """One current row per ``keys`` and ``time_column``: the first by ``precedence``, then the one written last."""
 
     def __init__(
         self,
@@ -28,31 +25,43 @@ class LiveTable:
         path: str,
         keys: Sequence[str],
         time_column: str | None = None,
+        period: timedelta = DAY,
         precedence: Sequence[Column] = (),
-        fold_every: int = 32,
     ):
-        self._base = Table(spark, f"{path}/base", time_column)
+        self._base = Table(spark, f"{path}/base", time_column, period)
         self._changes = Table(spark, f"{path}/changes")
-        self._keys = keys
+        self._keys = [time_column, *keys] if time_column else keys
         self._order = [*precedence, F.desc("_batch"), "_removed"]
-        self.fold_every = fold_every
 
     @property
     def exists(self) -> bool:
         return self._changes.exists
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been stored already."""
+        return self._changes.holds(batch)
+
     def upsert(self, rows: DataFrame, batch: Batch, replacing: DataFrame | None = None) -> None:
         """Store a batch's rows. The keys in ``replacing`` are removed, unless ``rows`` has them again."""
-        if self._changes.holds(batch):
-            return
-        if len(self._changes.folders) >= self.fold_every:
-            self._fold()
         changes = rows.withColumn("_removed", F.lit(False))
         if replacing is not None:
             changes = changes.unionByName(replacing.withColumn("_removed", F.lit(True)))
         self._changes.append(changes.withColumn("_batch", F.lit(batch.number).cast("long")), batch)
-        self._base.reclaim()
-        self._changes.reclaim()
+
+    def consolidate(self, max_writes: int) -> None:
+        """Fold the changes into the base once there are ``max_writes`` batches of them.
+
+        A stop between the two steps does no harm, as folding the same changes again changes nothing.
+        """
+        if len(self._changes.folders) >= max_writes:
+            changes = self._changes.read()
+            self._base.merge(changes, self._current)
+            self._changes.overwrite(changes.limit(0))
+
+    def reclaim(self, grace: timedelta) -> None:
+        """As ``Table.reclaim``."""
+        self._base.reclaim(grace)
+        self._changes.reclaim(grace)
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those in the given periods."""
@@ -65,7 +74,7 @@ class LiveTable:
         return self._resolve(self._base.read_from(moment) if self._base.exists else None, wanted)
 
     def written_by(self, batch: Batch) -> DataFrame:
-        """The rows that the latest batch stored."""
+        """The rows that a batch stored, until the next consolidation."""
         written = self._changes.read().where((F.col("_batch") == batch.number) & ~F.col("_removed"))
         return written.drop("_batch", "_removed")
 
@@ -75,9 +84,3 @@ class LiveTable:
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, self._order).where(~F.col("_removed"))
-
-    def _fold(self) -> None:
-        """A stop between the two steps does no harm, as folding the same changes again changes nothing."""
-        changes = self._changes.read()
-        self._base.merge(changes, self._current)
-        self._changes.overwrite(changes.limit(0))

@@ -1,8 +1,9 @@
 """Streaming jobs that keep analyses of the readings up to date. Late rows revise what was stored."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell import analyses
@@ -13,9 +14,8 @@ from tidewell.operators import binning, fleet, selection, timelines
 from tidewell.operators.interpolate import carry_forward
 from tidewell.operators.keyed import first_per_key
 from tidewell.sources import storage
-from tidewell.sources.table import Batch, Table
+from tidewell.sources.table import Batch
 from tidewell.streaming.job import StreamJob
-from tidewell.streaming.live_table import LiveTable
 
 
 def _points(readings: DataFrame, measure: str, *columns: str) -> DataFrame:
@@ -27,6 +27,7 @@ def _earliest(rows: DataFrame, time: str) -> datetime | None:
     return None if at is None else EPOCH + timedelta(microseconds=at)
 
 
+@dataclass
 class BinnedAverages(StreamJob):
     """Keeps each factory's mean per bin. Repeated deliveries count once, and late ones are set aside.
 
@@ -34,18 +35,13 @@ class BinnedAverages(StreamJob):
     on how the stream happens to be batched.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        measure: str = analyses.MEASURE,
-        width: timedelta = analyses.MEAN_BIN,
-        max_delay: timedelta = 10 * MINUTE,
-    ):
-        super().__init__(spark, folder)
-        self.measure, self.width, self.max_delay = measure, width, max_delay
-        self.bins = LiveTable(spark, f"{folder}/bins", ["binned_timestamp", "factory"], "binned_timestamp")
-        self.late = Table(spark, f"{folder}/late")
+    measure: str = analyses.MEASURE
+    width: timedelta = analyses.MEAN_BIN
+    max_delay: timedelta = 10 * MINUTE
+
+    def open_tables(self) -> None:
+        self.bins = self.live_table("bins", FACTORY, "binned_timestamp")
+        self.late = self.table("late")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         once = _points(stream, self.measure, "factory", "reading_id", "arrived_at").dropDuplicates(["reading_id"])
@@ -65,19 +61,15 @@ class BinnedAverages(StreamJob):
         return self.bins.read()
 
 
+@dataclass
 class BinnedPercentiles(StreamJob):
     """Keeps each factory's mean and percentiles per bin. The state is one mergeable sketch per bin."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        measure: str = analyses.MEASURE,
-        width: timedelta = analyses.PERCENTILE_BIN,
-    ):
-        super().__init__(spark, folder)
-        self.measure, self.width = measure, width
-        self.bins = LiveTable(spark, f"{folder}/bins", ["binned_timestamp", *LOCATION], "binned_timestamp")
+    measure: str = analyses.MEASURE
+    width: timedelta = analyses.PERCENTILE_BIN
+
+    def open_tables(self) -> None:
+        self.bins = self.live_table("bins", LOCATION, "binned_timestamp")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         stats = binning.binned_stats(_points(stream, self.measure, *LOCATION), LOCATION, self.width)
@@ -90,25 +82,21 @@ class BinnedPercentiles(StreamJob):
         return self.bins.read()
 
 
+@dataclass
 class AboveFleet(StreamJob):
     """Keeps the list of factories whose mean exceeds ``ratio`` times the fleet's, per sliding window.
 
     A new row moves the fleet's mean, so the lists of the periods it falls in are drawn up anew.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        measure: str = analyses.MEASURE,
-        length: timedelta = analyses.LOOKBACK,
-        slide: timedelta = HOUR / 2,
-        ratio: float = analyses.FLEET_RATIO,
-    ):
-        super().__init__(spark, folder)
-        self.measure, self.length, self.slide, self.ratio = measure, length, slide, ratio
-        self.totals = LiveTable(spark, f"{folder}/totals", ["window_start", "factory"], "window_start")
-        self.above = Table(spark, f"{folder}/above", "window_start")
+    measure: str = analyses.MEASURE
+    length: timedelta = analyses.LOOKBACK
+    slide: timedelta = HOUR / 2
+    ratio: float = analyses.FLEET_RATIO
+
+    def open_tables(self) -> None:
+        self.totals = self.live_table("totals", FACTORY, "window_start")
+        self.above = self.table("above", "window_start")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         window = F.window("time", f"{micros(self.length)} microseconds", f"{micros(self.slide)} microseconds")
@@ -122,12 +110,12 @@ class AboveFleet(StreamJob):
         names = {"avg": f"avg_{self.measure}", "fleet_avg": f"fleet_avg_{self.measure}"}
         above = compared.where("above").select("window_start", "factory", *names).withColumnsRenamed(names)
         self.above.overwrite(above, periods, batch)
-        self.above.reclaim()
 
     def result(self) -> DataFrame:
         return self.above.read()
 
 
+@dataclass
 class RegularFeed(StreamJob):
     """Keeps each factory's latest value at every grid time, for as long as it is at most ``max_age`` old.
 
@@ -135,17 +123,12 @@ class RegularFeed(StreamJob):
     the latest observation of each, so no batch has to look up its neighbours.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        measure: str = analyses.MEASURE,
-        step: timedelta = analyses.GAPFILL_STEP,
-        max_age: timedelta = 2 * MINUTE,
-    ):
-        super().__init__(spark, folder)
-        self.measure, self.step, self.max_age = measure, step, max_age
-        self.feed = LiveTable(spark, f"{folder}/feed", ["time", "factory"], "time", [F.desc("observed_at")])
+    measure: str = analyses.MEASURE
+    step: timedelta = analyses.GAPFILL_STEP
+    max_age: timedelta = 2 * MINUTE
+
+    def open_tables(self) -> None:
+        self.feed = self.live_table("feed", FACTORY, "time", F.desc("observed_at"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return binning.instant_means(_points(stream, self.measure), FACTORY)
@@ -157,6 +140,7 @@ class RegularFeed(StreamJob):
         return self.feed.read().withColumnRenamed("value", self.measure)
 
 
+@dataclass
 class ThresholdAlerts(StreamJob):
     """Raises an alert when a factory's bin mean goes above ``threshold``, and clears it when it comes back.
 
@@ -164,18 +148,13 @@ class ThresholdAlerts(StreamJob):
     that its last earlier alert left. So a late row can add alerts or withdraw them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        measure: str = analyses.MEASURE,
-        width: timedelta = analyses.MEAN_BIN,
-        threshold: float = analyses.HIGH_THRESHOLD,
-    ):
-        super().__init__(spark, folder)
-        self.measure, self.width, self.threshold = measure, width, threshold
-        self.bins = LiveTable(spark, f"{folder}/bins", ["time", "factory"], "time")
-        self.alerts = LiveTable(spark, f"{folder}/alerts", ["time", "factory"], "time")
+    measure: str = analyses.MEASURE
+    width: timedelta = analyses.MEAN_BIN
+    threshold: float = analyses.HIGH_THRESHOLD
+
+    def open_tables(self) -> None:
+        self.bins = self.live_table("bins", FACTORY, "time")
+        self.alerts = self.live_table("alerts", FACTORY, "time")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         means = binning.binned_means(_points(stream, self.measure), FACTORY, self.width)
@@ -200,6 +179,7 @@ class ThresholdAlerts(StreamJob):
         return self.alerts.read().select("factory", F.col("time").alias("binned_timestamp"), "alert", mean)
 
 
+@dataclass
 class ReportingSessions(StreamJob):
     """Keeps the stretches in which each factory was never silent for longer than ``silence``.
 
@@ -209,10 +189,10 @@ class ReportingSessions(StreamJob):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, silence: timedelta = 5 * MINUTE):
-        super().__init__(spark, folder)
-        self.silence = silence
-        self.sessions = LiveTable(spark, f"{folder}/sessions", ["session_end", "factory"], "session_end")
+    silence: timedelta = 5 * MINUTE
+
+    def open_tables(self) -> None:
+        self.sessions = self.live_table("sessions", FACTORY, "session_end")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("factory").isNotNull()).select("factory", "time")

@@ -1,6 +1,6 @@
 """Streaming jobs that load, merge and export records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import utc_date
@@ -13,9 +13,8 @@ from tidewell.operators.versions import CORRECTION_RULES
 from tidewell.sources import single_measure_csv
 from tidewell.sources.exports import Export, export_part
 from tidewell.sources.lines import number_lines
-from tidewell.sources.table import Batch, Table
+from tidewell.sources.table import Batch
 from tidewell.streaming.job import StreamJob
-from tidewell.streaming.live_table import LiveTable
 
 
 class CsvLoad(StreamJob):
@@ -23,17 +22,16 @@ class CsvLoad(StreamJob):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/records", "time")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+    def open_tables(self) -> None:
+        self.records = self.table("records", "time")
+        self.quarantine = self.table("quarantine")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         lines = rows if "line_no" in rows.columns else number_lines(rows)
-        load(single_measure_csv.parse(lines), self.table, self.quarantine, batch)
+        load(single_measure_csv.parse(lines), self.records, self.quarantine, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.records.read()
 
 
 class Upsert(StreamJob):
@@ -41,20 +39,18 @@ class Upsert(StreamJob):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/records", "time")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+    def open_tables(self) -> None:
+        self.records = self.table("records", "time")
+        self.quarantine = self.table("quarantine")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         valid, invalid = split_corrections(rows)
         order = [F.desc("version"), *CORRECTION_RULES.order]
         self.quarantine.append(invalid.withColumn("reason", F.lit("bad_value")), batch)
-        self.table.merge(valid, lambda merged: first_per_key(merged, CORRECTION_RULES.identity, order), batch)
-        self.table.reclaim()
+        self.records.merge(valid, lambda merged: first_per_key(merged, CORRECTION_RULES.identity, order), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.records.read()
 
 
 class DailyExport(StreamJob):
@@ -77,9 +73,8 @@ class LatestReadings(StreamJob):
 
     _KEYS = ("factory", "measure_name")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = LiveTable(spark, f"{folder}/latest", self._KEYS)
+    def open_tables(self) -> None:
+        self.latest = self.live_table("latest", self._KEYS)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         newest_first = F.struct(-F.unix_micros("time"), versions.reading_claim())
@@ -87,7 +82,7 @@ class LatestReadings(StreamJob):
         return versions.with_default_version(stream).groupBy(*self._KEYS).agg(latest).select(*self._KEYS, "latest.*")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.upsert(rows, batch)
+        self.latest.upsert(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.latest.read()
