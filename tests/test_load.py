@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, at, dicts, frame, stop_before_publishing
 from tidewell.jobs.load import FileLoader, LoadReport, load
-from tidewell.operators.columns import gather_maps, spread_maps, spread_value
+from tidewell.operators.columns import gather_pairs, spread_pairs, spread_value
 from tidewell.session import default_settings
 from tidewell.sources import multi_measure_csv, single_measure_csv
 from tidewell.sources.lines import read_lines
-from tidewell.sources.records import sorted_pairs
 from tidewell.sources.table import Table
 
 SINGLE = [
@@ -83,13 +82,13 @@ def test_the_header_reaches_every_shard_of_a_long_file(spark):
 
 def test_no_name_is_lost_to_case_punctuation_or_the_column_limit(spark, tmp_path):
     names = ["a", "A", "a.b", "a b", "", "`", "time", "version", "_slice", "ü", *(f"n{number}" for number in range(9))]
-    table = Table(spark, tmp_path, "time")
+    table, schema = Table(spark, tmp_path, "time"), "time timestamp, tags array<struct<name:string,value:string>>"
     for some in (names[:10], names[5:]):
-        rows = frame(spark, "time timestamp, tags map<string,string>", [(at(0), [(name, f"v{name}")]) for name in some])
-        table.append(spread_maps(rows, table.schema, max_columns=12))
+        rows = frame(spark, schema, [(at(0), [(name, f"v{name}")]) for name in some])
+        table.append(spread_pairs(rows, table.schema, max_columns=12))
     assert len(table.schema) == 14
     stored = table.read()
-    assert_rows(gather_maps(stored).select(sorted_pairs("tags")), [([(n, f"v{n}")],) for n in names[:10] + names[5:]])
+    assert_rows(gather_pairs(stored).select("tags"), [([(n, f"v{n}")],) for n in names[:10] + names[5:]])
     found = stored.agg(*[F.max(spread_value(stored.schema, "tags", name)) for name in ("A", "n8", "never")])
     assert_rows(found, [("vA", "vn8", None)])
 

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.columns import spread_maps
+from tidewell.operators.columns import spread_pairs
 from tidewell.session import side_by_side
 from tidewell.sources import storage
 from tidewell.sources.records import Parsed
@@ -39,7 +39,7 @@ def load(parsed: Parsed, table: Table, quarantine: Table, batch: Batch | None =
     with storage.cached(parsed.rows) if parsed.shuffled else nullcontext():
         written, rejected = side_by_side(
             table.spark,
-            lambda: table.append(spread_maps(parsed.records, table.schema), batch),
+            lambda: table.append(spread_pairs(parsed.records, table.schema), batch),
             lambda: quarantine.append(parsed.rejects, batch),
         )
     log.info("wrote %d records to %s and quarantined %d", written, table.path, rejected)

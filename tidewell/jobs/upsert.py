@@ -9,7 +9,7 @@ from tidewell.functions.numbers import finite
 from tidewell.functions.times import bin_time
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.operators import selection, versions
-from tidewell.operators.columns import spread_columns, spread_maps
+from tidewell.operators.columns import spread_columns, spread_pairs
 from tidewell.operators.keyed import join_on
 from tidewell.operators.versions import CORRECTION_RULES, WriteRules
 from tidewell.session import side_by_side
@@ -40,7 +40,7 @@ def decide_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def apply_corrections(corrections: DataFrame, table: Table, rejects: Table, batch: Batch | None = None) -> DataFrame:
     """Merge corrections into ``table``, keep the refused ones in ``rejects``, and return them all decided."""
-    decided = decide_corrections(_rows_near(table, corrections), corrections)
+    decided = decide_corrections(_addressed(table, corrections, CORRECTION_RULES), corrections)
     return _merge(decided, CORRECTION_RULES, table, rejects, batch)
 
 
@@ -55,16 +55,18 @@ def apply_requests(
     with storage.cached(parsed.rows):
         records, _ = side_by_side(
             table.spark,
-            lambda: spread_maps(parsed.records, table.schema),
+            lambda: spread_pairs(parsed.records, table.schema),
             lambda: quarantine.append(parsed.rejects, batch),
         )
         identity = ["time", "measure_name", *spread_columns(records.schema, "dimensions")]
         rules = WriteRules(identity, VALUE_COLUMNS, write_requests.SENDING_ORDER)
-        return _merge(versions.decide_writes(_rows_near(table, records), records, rules), rules, table, rejects, batch)
+        decided = versions.decide_writes(_addressed(table, records, rules), records, rules)
+        return _merge(decided, rules, table, rejects, batch)
 
 
-def _rows_near(table: Table, writes: DataFrame) -> DataFrame:
-    return _rows_in(table, table.periods_of(writes) if table.exists else None, writes)
+def _addressed(table: Table, writes: DataFrame, rules: WriteRules) -> DataFrame:
+    nearby = _rows_in(table, table.periods_of(writes) if table.exists else None, writes)
+    return versions.addressed_by(nearby, writes, rules)
 
 
 def _rows_in(table: Table, periods: set[int] | None, writes: DataFrame) -> DataFrame:

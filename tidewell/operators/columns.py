@@ -10,8 +10,9 @@ from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
+from tidewell.functions.pairs import is_pair_list, pairs_with_value, value_named
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.sources.table import FOLDER_NO, PERIOD
 
@@ -25,80 +26,77 @@ RESERVED_COLUMNS = {
 }
 
 
-def spread_maps(rows: DataFrame, stored: StructType, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Replace every map column by one column per key, continuing the table schema ``stored``.
+def spread_pairs(rows: DataFrame, stored: StructType, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Replace every list of distinctly named pairs by one column per name, continuing the schema ``stored``.
 
-    A table gets ``max_columns`` such columns at most, the commonest names first. The entries of
-    further names lose nothing: they go to a list in ``other_<map>``, which is otherwise null.
+    A table gets ``max_columns`` such columns at most, the commonest names first. Pairs with further
+    names are not lost: they stay in the list ``other_<list>``, which is otherwise null.
     """
-    maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
+    lists = [field.name for field in rows.schema if is_pair_list(field.dataType)]
     layout = _layout(stored)
-    taken = {name.lower() for name in (*rows.columns, *stored.names, *RESERVED_COLUMNS)}
-    taken |= {f"other_{name}" for name in maps}
-    found = _commonest_keys(rows, maps, max_columns + 1)
-    for source, key in found:
-        if (source, key) not in layout and len(layout) < max_columns:
-            layout[source, key] = _free_name(key, taken)
-            taken.add(layout[source, key])
+    taken = {column.lower() for column in (*rows.columns, *stored.names, *RESERVED_COLUMNS)}
+    taken |= {f"other_{source}" for source in lists}
+    for source, name in _commonest_names(rows, lists, max_columns):
+        if (source, name) not in layout and len(layout) < max_columns:
+            layout[source, name] = _free_column(name, taken)
+            taken.add(layout[source, name])
 
     def leftovers(source: str) -> Column:
-        if layout.keys() >= set(found):
-            value_type = rows.schema[source].dataType.valueType.simpleString()
-            return F.lit(None).cast(f"array<struct<key:string,value:{value_type}>>")
-        keys = [key for owner, key in layout if owner == source]
-        rest = F.filter(F.map_entries(source), lambda entry: entry["value"].isNotNull() & ~entry["key"].isin(keys))
+        placed = [name for owner, name in layout if owner == source]
+        rest = F.filter(source, lambda pair: pair["value"].isNotNull() & ~pair["name"].isin(placed))
         return F.when(F.size(rest) > 0, F.sort_array(rest))
 
     return rows.select(
-        *[name for name in rows.columns if name not in maps],
+        *[column for column in rows.columns if column not in lists],
         *[
-            F.col(source)[key].alias(name, metadata={"map": source, "key": key})
-            for (source, key), name in layout.items()
-            if source in maps
+            value_named(F.col(source), name).alias(column, metadata={"list": source, "name": name})
+            for (source, name), column in layout.items()
+            if source in lists
         ],
-        *[leftovers(source).alias(f"other_{source}", metadata={"map": source}) for source in maps],
+        *[leftovers(source).alias(f"other_{source}", metadata={"list": source}) for source in lists],
     )
 
 
-def gather_maps(rows: DataFrame) -> DataFrame:
-    """Undo ``spread_maps``. A key that has a column but not in this row maps to null."""
-    layout = _layout(rows.schema)
+def gather_pairs(rows: DataFrame) -> DataFrame:
+    """Undo ``spread_pairs``. The lists come back sorted by name, without the pairs whose value is null."""
+    layout = sorted(_layout(rows.schema).items())
 
     def gathered(source: str) -> Column:
-        columns = {key: name for (owner, key), name in layout.items() if owner == source}
+        placed = [(F.lit(name), F.col(column)) for (owner, name), column in layout if owner == source]
         rest = F.coalesce(f"other_{source}", F.array())
-        keys, values = F.concat(F.lit(list(columns)), rest["key"]), F.concat(F.array(*columns.values()), rest["value"])
-        return F.map_from_arrays(keys, values).alias(source)
+        return F.sort_array(F.concat(pairs_with_value(placed), rest) if placed else rest).alias(source)
 
-    maps = dict.fromkeys(field.metadata["map"] for field in rows.schema if "map" in field.metadata)
-    return rows.select(*[field.name for field in rows.schema if "map" not in field.metadata], *map(gathered, maps))
+    lists = dict.fromkeys(field.metadata["list"] for field in rows.schema if "list" in field.metadata)
+    return rows.select(*[field.name for field in rows.schema if "list" not in field.metadata], *map(gathered, lists))
 
 
 def spread_columns(schema: StructType, source: str) -> list[str]:
-    """The columns that together hold the map ``source``."""
-    return [field.name for field in schema if field.metadata.get("map") == source]
+    """The columns that together hold the list ``source``."""
+    return [field.name for field in schema if field.metadata.get("list") == source]
 
 
-def spread_value(schema: StructType, source: str, key: str) -> Column:
-    """The text under ``key`` in the spread map ``source``, or in a plain column of that name, or null."""
-    if column := _layout(schema).get((source, key)):
+def spread_value(schema: StructType, source: str, name: str) -> Column:
+    """The text under ``name`` in the spread list ``source``, or in a plain column of that name, or null."""
+    if column := _layout(schema).get((source, name)):
         return F.col(column)
     if spread_columns(schema, source):
-        return F.map_from_entries(f"other_{source}")[key]
-    return F.col(key) if key in schema.names else F.lit(None).cast("string")
+        return value_named(F.col(f"other_{source}"), name)
+    return F.col(name) if name in schema.names else F.lit(None).cast("string")
 
 
 def _layout(schema: StructType) -> dict[tuple[str, str], str]:
-    return {(field.metadata["map"], field.metadata["key"]): field.name for field in schema if "key" in field.metadata}
+    described = (field for field in schema if {"list", "name"} <= field.metadata.keys())
+    return {(field.metadata["list"], field.metadata["name"]): field.name for field in described}
 
 
-def _commonest_keys(rows: DataFrame, maps: list[str], limit: int) -> list[tuple[str, str]]:
-    keys = rows.select(F.posexplode(F.array(*map(F.map_keys, maps)))).select("pos", F.explode("col").alias("key"))
-    commonest = keys.groupBy("pos", "key").count().orderBy(F.desc("count"), "pos", "key").limit(limit)
-    return [(maps[row["pos"]], row["key"]) for row in commonest.collect()]
+def _commonest_names(rows: DataFrame, lists: list[str], limit: int) -> list[tuple[str, str]]:
+    per_list = rows.select(F.posexplode(F.array(*[f"{source}.name" for source in lists])))
+    names = per_list.select("pos", F.explode("col").alias("name"))
+    commonest = names.groupBy("pos", "name").count().orderBy(F.desc("count"), "pos", "name").limit(limit)
+    return [(lists[row["pos"]], row["name"]) for row in commonest.collect()]
 
 
-def _free_name(key: str, taken: Collection[str]) -> str:
+def _free_column(name: str, taken: Collection[str]) -> str:
     """Never starts with an underscore, which leaves such names to the working columns of operators."""
-    plain = re.sub(r"[^a-z0-9_]+", "_", key.lower())[:64].strip("_") or "unnamed"
-    return next(name for name in chain([plain], (f"{plain}_{n}" for n in count(2))) if name not in taken)
+    plain = re.sub(r"[^a-z0-9_]+", "_", name.lower())[:64].strip("_") or "unnamed"
+    return next(column for column in chain([plain], (f"{plain}_{n}" for n in count(2))) if column not in taken)

@@ -89,6 +89,11 @@ def to_multi_measure(readings: DataFrame, dimensions: Sequence[str], measures: M
     )
 
 
+def addressed_by(rows: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
+    """The rows whose identity some write aims at. No others need to be shuffled to decide the writes."""
+    return join_on(rows, writes.select(*rules.identity), rules.identity, "left_semi")
+
+
 def decide_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
     """Decide every write as if they were applied one by one to ``stored``, which has one row per identity.
 
@@ -98,8 +103,7 @@ def decide_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> Da
     """
     claim = F.struct(_highest_version_first(), *rules.order, "version", F.struct(*rules.values).alias("content"))
     never_sent = {name: F.lit(None).cast(writes.schema[name].dataType) for name in rules.order}
-    addressed = join_on(stored, writes.select(*rules.identity), rules.identity, "left_semi")
-    seeds = with_default_version(addressed).withColumns(never_sent).withColumn("_claim", claim)
+    seeds = with_default_version(stored).withColumns(never_sent).withColumn("_claim", claim)
     outcome = (
         F.when(F.col("held").isNull(), "inserted")
         .when(F.col("version") > F.col("held.version"), "updated")

@@ -10,7 +10,7 @@ from tidewell.functions.numbers import finite
 from tidewell.functions.series import create_time_series
 from tidewell.jobs import modes, restore
 from tidewell.operators import binning
-from tidewell.operators.columns import gather_maps
+from tidewell.operators.columns import gather_pairs
 from tidewell.plans.common import LAST_TWO_HOURS, NOW, new_database, new_table, readings
 from tidewell.sources import multi_measure_csv, storage
 from tidewell.sources.dataset import read_table
@@ -46,12 +46,12 @@ def export_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shopping_load_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the shopping files into a wide table, export its last two days, and return them as read back."""
-    lines, prefix = read_table(spark, sf_dir, "shopping_lines"), storage.work_folder(spark, "export")
+    lines, prefix = read_table(spark, sf_dir, "shopping_lines", fan_out=True), storage.work_folder(spark, "export")
     exported = modes.unload(new_database(spark), "shopping", prefix, NOW, lines).export
     names = ("shop", "customer", "action", "search", "item")
     texts = [multi_measure_csv.text_named(name).alias(name) for name in names]
     amount = multi_measure_csv.number_value().alias("amount")
-    return gather_maps(exported.read()).select("file_id", "line_no", "time", *texts, amount)
+    return gather_pairs(exported.read()).select("file_id", "line_no", "time", *texts, amount)
 
 
 def export_series_results(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,20 +8,22 @@ from tidewell.functions.times import MINUTE, bin_time
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.jobs import modes
 from tidewell.jobs.load import FileLoader, load
-from tidewell.operators.columns import gather_maps, spread_maps
+from tidewell.operators.columns import gather_pairs, spread_pairs
 from tidewell.plans.common import LAST_TWO_HOURS, new_database, new_table, saved
 from tidewell.sources import multi_measure_csv, single_measure_csv, storage, write_requests
 from tidewell.sources.dataset import read_table
 from tidewell.sources.lines import line_time
-from tidewell.sources.records import Parsed, sorted_pairs
+from tidewell.sources.records import Parsed
 from tidewell.sources.table import Table
 
+REQUEST_COLUMNS = ("request_id", "record_index", "dimensions", "measure_name", "time", "version", *VALUE_COLUMNS)
+
 
 def _loaded(spark: SparkSession, parsed: Parsed) -> DataFrame:
     """Load into a new table and read the records back from its columns."""
     table = new_table(spark, "records", "time")
     load(parsed, table, new_table(spark, "quarantine"))
-    return gather_maps(table.read())
+    return gather_pairs(table.read())
 
 
 def _measure_lines(spark: SparkSession, sf_dir: str) -> Parsed:
@@ -29,7 +31,7 @@ def _measure_lines(spark: SparkSession, sf_dir: str) -> Parsed:
 
 
 def _shopping_lines(spark: SparkSession, sf_dir: str) -> Parsed:
-    return multi_measure_csv.parse(read_table(spark, sf_dir, "shopping_lines"))
+    return multi_measure_csv.parse(read_table(spark, sf_dir, "shopping_lines", fan_out=True))
 
 
 def create_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def assign_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_csv_single(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the single-measure files into a typed table, and return its records."""
     return _loaded(spark, _measure_lines(spark, sf_dir)).select(
-        "file_id", "line_no", sorted_pairs("dimensions").alias("dimensions"), "measure_name", "time", *VALUE_COLUMNS
+        "file_id", "line_no", "dimensions", "measure_name", "time", *VALUE_COLUMNS
     )
 
 
@@ -96,7 +98,7 @@ def ingest_csv_multi_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 def multi_to_single_measure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the shopping records as narrow rows, one per measure, for the single-measure analyses."""
     table = new_table(spark, "narrow", "time")
-    table.append(spread_maps(multi_measure_csv.to_single_measure(_shopping_lines(spark, sf_dir).records), table.schema))
+    table.append(spread_pairs(multi_measure_csv.to_single_measure(_shopping_lines(spark, sf_dir).records), table.schema))
     columns = ["file_id", "line_no", "field_no", "time", "measure_name", "measure_varchar", "measure_double"]
     return table.read().select(*columns)
 
@@ -117,15 +119,9 @@ def shopping_binned_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def request_records(stored: DataFrame) -> DataFrame:
-    """Stored records of write requests, with their dimensions as a sorted list."""
-    dimensions = sorted_pairs("dimensions").alias("dimensions")
-    return stored.select("request_id", "record_index", dimensions, "measure_name", "time", "version", *VALUE_COLUMNS)
-
-
 def write_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the valid records of the write requests to a table whose dimension columns come from the data."""
-    return request_records(_loaded(spark, write_requests.parse(read_table(spark, sf_dir, "write_requests"))))
+    return _loaded(spark, write_requests.parse(read_table(spark, sf_dir, "write_requests"))).select(*REQUEST_COLUMNS)
 
 
 def write_common_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:

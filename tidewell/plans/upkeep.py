@@ -11,10 +11,10 @@ from tidewell.functions.times import DAY, HOUR, MINUTE, instant, micros, micros_
 from tidewell.jobs import retention, upsert
 from tidewell.jobs.retention import Retention
 from tidewell.operators import versions
-from tidewell.operators.columns import gather_maps
+from tidewell.operators.columns import gather_pairs
 from tidewell.operators.versions import CORRECTION_RULES
 from tidewell.plans.common import NOW, new_table, readings, saved
-from tidewell.plans.loading import request_records
+from tidewell.plans.loading import REQUEST_COLUMNS
 from tidewell.sources import storage
 from tidewell.sources.dataset import read_table
 from tidewell.sources.table import Batch, Table
@@ -42,7 +42,9 @@ def _record_table(spark: SparkSession, sf_dir: str) -> Table:
 
 
 def _decided_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return upsert.decide_corrections(versions.current_records(readings(spark, sf_dir)), _corrections(spark, sf_dir))
+    corrections = _corrections(spark, sf_dir)
+    addressed = versions.addressed_by(readings(spark, sf_dir), corrections, CORRECTION_RULES)
+    return upsert.decide_corrections(versions.current_records(addressed), corrections)
 
 
 def write_records_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def write_records_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     backlog = F.col("sent_at") < instant(NOW - HOUR)
     for number, sent in enumerate([backlog, ~backlog]):
         upsert.apply_requests(requests.where(sent), table, quarantine, rejects, Batch("requests", number))
-    return request_records(gather_maps(table.read()))
+    return gather_pairs(table.read()).select(*REQUEST_COLUMNS)
 
 
 def upsert_versioned(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
     shop,country,device,visit,customer,action,file_time,search,item,category,amount
 
-A record holds its dimensions and text measures in the map ``texts`` and its number in the map
-``numbers``, by header name. ``text_names`` and ``number_name`` remember the header.
+A record holds its dimensions and text measures as the pairs ``texts``, and its number as the pair
+in ``numbers``. ``text_names`` and ``number_name`` remember the header, whose order a table does not keep.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.pairs import pair_list, pairs_with_value, value_named
 from tidewell.functions.values import non_empty, parse_double
 from tidewell.sources.lines import line_time, split_fields
 from tidewell.sources.records import Parsed, evaluated_once
@@ -46,8 +47,8 @@ def parse(lines: DataFrame) -> Parsed:
         line_time().alias("time"),
         "text_names",
         "number_name",
-        F.map_from_arrays("text_names", F.array(*[fields[at] for at in DIMENSION_FIELDS], *texts)).alias("texts"),
-        F.create_map("number_name", parse_double(number)).alias("numbers"),
+        pair_list(zip(_text_names(), [*(fields[position] for position in DIMENSION_FIELDS), *texts])).alias("texts"),
+        pair_list([(F.col("number_name"), parse_double(number))]).alias("numbers"),
     ]
     return Parsed(rows, ["file_id", "line_no", *record], ["file_id", "line_no", "line"], shuffled=True)
 
@@ -75,56 +76,51 @@ def _with_header(lines: DataFrame) -> DataFrame:
     return sharded.where(F.col("line_no") != 0).join(headers, ["file_id", "shard"], "left").drop("shard")
 
 
-def _dimension_names() -> Column:
-    return F.slice("text_names", 1, len(DIMENSION_FIELDS))
+def _text_names() -> list[Column]:
+    return [F.col("text_names")[at] for at in range(len(DIMENSION_FIELDS) + len(TEXT_FIELDS))]
 
 
-def _measure_names() -> Column:
-    return F.slice("text_names", len(DIMENSION_FIELDS) + 1, len(TEXT_FIELDS))
-
-
-def _pair(name: Column) -> Column:
-    return F.struct(F.substring_index(name, ",", 1).alias("name"), F.col("texts")[name].alias("value"))
+def _as_sent(name: Column) -> tuple[Column, Column]:
+    return F.substring_index(name, ",", 1), value_named(F.col("texts"), name)
 
 
 def dimensions() -> Column:
-    """A record's six ``(name, value)`` dimensions in field order, empty values included."""
-    return F.transform(_dimension_names(), _pair)
+    """A record's six dimensions as pairs in field order, empty values included."""
+    return pair_list(map(_as_sent, _text_names()[: len(DIMENSION_FIELDS)]))
 
 
 def text_measures() -> Column:
-    """A record's non-empty ``(name, value)`` text measures in field order."""
-    return F.filter(F.transform(_measure_names(), _pair), lambda pair: pair["value"].isNotNull())
+    """A record's non-empty text measures as pairs in field order."""
+    return pairs_with_value(map(_as_sent, _text_names()[len(DIMENSION_FIELDS) :]))
 
 
 def number_value() -> Column:
     """A record's number, null if its field was empty."""
-    return F.col("numbers")[F.col("number_name")]
+    return F.get("numbers", 0)["value"]
 
 
 def text_named(name: str) -> Column:
     """A record's first dimension or text measure of this name, null if absent or empty."""
-    return non_empty(F.col("texts")[name])
+    return non_empty(value_named(F.col("texts"), name))
 
 
 def dimension_named(name: str) -> Column:
     """A record's first dimension of this name, null if absent or empty."""
-    return F.when(F.array_contains(_dimension_names(), name), text_named(name))
+    return F.when(F.array_position("text_names", name) <= len(DIMENSION_FIELDS), text_named(name))
 
 
 def to_single_measure(records: DataFrame) -> DataFrame:
-    """One narrow row per measure that a record holds, with the record's ``dimensions`` as a map."""
+    """One narrow row per measure that a freshly parsed record holds, with the record's ``dimensions``."""
 
     def cell(field_no: int, name: Column, text: Column | None, number: Column | None) -> Column:
-        typed = "struct<field_no:int,measure_name:string,measure_varchar:string,measure_double:double>"
-        return F.struct(F.lit(field_no), name, F.lit(text), F.lit(number)).cast(typed)
+        parts = {"field_no": field_no, "measure_name": name, "measure_varchar": text, "measure_double": number}
+        return F.struct(*[F.lit(part).alias(column) for column, part in parts.items()])
 
-    pairs = {field_no: _pair(_measure_names()[at]) for at, field_no in enumerate(TEXT_FIELDS)}
-    cells = [cell(field_no, pair["name"], pair["value"], None) for field_no, pair in pairs.items()]
+    texts = {field_no: F.col("texts")[at] for at, field_no in enumerate(TEXT_FIELDS, len(DIMENSION_FIELDS))}
+    cells = [cell(at, F.substring_index(pair["name"], ",", 1), pair["value"], None) for at, pair in texts.items()]
     cells.append(cell(NUMBER_FIELD, F.col("number_name"), None, number_value()))
-    own_dimensions = F.map_from_arrays(_dimension_names(), dimensions()["value"])
     return (
-        records.withColumn("dimensions", own_dimensions)
+        records.withColumn("dimensions", F.slice("texts", 1, len(DIMENSION_FIELDS)))
         .select("file_id", "line_no", "time", "dimensions", F.inline(F.array(*cells)))
         .where(F.col("measure_varchar").isNotNull() | F.col("measure_double").isNotNull())
     )

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAIRS = "array<struct<name:string,value:string>>"
-
 
 @dataclass(frozen=True)
 class Parsed:
@@ -23,7 +21,7 @@ class Parsed:
 
     @property
     def records(self) -> DataFrame:
-        """The valid rows, typed. Names that come from the data are the keys of map columns."""
+        """The valid rows, typed. Names that come from the data are in lists of pairs."""
         return self.rows.where(F.col("reason").isNull()).select(*self.record_columns)
 
     @property
@@ -35,8 +33,3 @@ class Parsed:
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns. Later filters read them instead of repeating the expression at every use."""
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def sorted_pairs(entries: Column | str) -> Column:
-    """The entries of a map of text that have a value, as a list of ``(name, value)`` sorted by name."""
-    return F.sort_array(F.filter(F.map_entries(entries), lambda entry: entry["value"].isNotNull())).cast(PAIRS)

@@ -8,6 +8,7 @@ A line is three dimension name/value pairs, then measure name, value and type ta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.pairs import pair_list
 from tidewell.functions.values import VALUE_COLUMNS, reject_reason, typed_values
 from tidewell.sources.lines import line_time, split_fields
 from tidewell.sources.records import Parsed, evaluated_once
@@ -33,5 +34,6 @@ def parse(lines: DataFrame) -> Parsed:
     split = evaluated_once(lines, fields=split_fields("line", FIELD_COUNT))
     typed = evaluated_once(split, **typed_values(value, type_tag))
     rows = typed.withColumn("reason", reject_reason(well_formed, type_tag))
-    record = [F.create_map(*pairs).alias("dimensions"), measure_name.alias("measure_name"), line_time().alias("time")]
+    dimensions = pair_list(zip(pairs[::2], pairs[1::2]))
+    record = [dimensions.alias("dimensions"), measure_name.alias("measure_name"), line_time().alias("time")]
     return Parsed(rows, ["file_id", "line_no", *record, *VALUE_COLUMNS], ["file_id", "line_no", "line"])

@@ -60,8 +60,8 @@ def parse(requests: DataFrame) -> Parsed:
         identified=(F.col("measure_name") != "") & (F.size("dimensions") > 0) & complete & distinct,
         **typed_values(F.col("measure_value"), F.col("measure_type")),
     ).withColumn("reason", reject_reason(F.col("identified") & F.col("time").isNotNull(), F.col("measure_type")))
-    record = [F.map_from_entries("dimensions").alias("dimensions"), "measure_name", "time", "version", *VALUE_COLUMNS]
-    return Parsed(rows, [*SENDING_ORDER, *record], expanded.columns, shuffled=True)
+    record = [*SENDING_ORDER, "dimensions", "measure_name", "time", "version", *VALUE_COLUMNS]
+    return Parsed(rows, record, expanded.columns, shuffled=True)
 
 
 def dimension_catalog(requests: DataFrame) -> DataFrame:
