@@ -9,6 +9,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -95,12 +96,26 @@ def _with_times_as_numbers(kind: pa.DataType) -> pa.DataType:
     return pa.int64() if pa.types.is_timestamp(kind) else kind
 
 
+def _match_column_by_column(actual: pa.Table, expected: pa.Table, tolerance: float) -> bool:
+    """A quick way to accept large results. Whatever it does not accept is compared row by row."""
+
+    def sorted_columns(table: pa.Table) -> list[pa.ChunkedArray]:
+        table = table.cast(pa.schema(_with_times_as_numbers(pa.struct(table.schema))))
+        flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+        flat.sort(key=lambda field: pa.types.is_floating(field.type))
+        return (table.sort_by([(pc.field(field.name), "ascending") for field in flat]) if flat else table).columns
+
+    return actual.shape == expected.shape and all(
+        left.equals(right) or _close(left.to_pylist(), right.to_pylist(), tolerance)
+        for left, right in zip(sorted_columns(actual), sorted_columns(expected))
+    )
+
+
 def assert_rows(actual, expected, tolerance: float = 1e-9, ordered: bool = False) -> None:
     """Assert that two results have the same rows, repeats included, with doubles equal within a tolerance."""
     sides = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
-    if all(isinstance(side, pa.Table) for side in sides):
-        # Microseconds compare just as well as datetimes, and are far quicker to make.
-        sides = [side.cast(pa.schema(_with_times_as_numbers(pa.struct(side.schema)))) for side in sides]
+    if not ordered and all(isinstance(side, pa.Table) for side in sides) and _match_column_by_column(*sides, tolerance):
+        return
     left, right = (tuples(side) if isinstance(side, pa.Table) else list(side) for side in sides)
     if not ordered:
         for side in (left, right):

@@ -59,6 +59,7 @@ def test_gap_filling(readings, method, values):
 def test_resampled_figures(readings):
     assert_rows(analyses.resampled_average(readings, FLEET), [("A", 6810 / 91), ("B", 20)], ordered=True)
     assert_rows(analyses.resampled_count(readings, FLEET), [("A", 10), ("B", 1)])
+    assert_rows(analyses.resampled_count(readings, FLEET, where=F.col("value") == 60), [("A", 2), ("B", 0)])
     assert_rows(analyses.resampled_mean(readings, FLEET), [("A", 73.5), ("B", 20)])
 
 

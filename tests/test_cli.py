@@ -92,6 +92,14 @@ def test_compact_and_restore(run, awkward_dir):
     assert any("missing_file" in line for line in run("--table", "history", "restore", awkward_dir))
 
 
+def test_ready_made_queries_are_listed_and_follow_the_clock(run, awkward_dir, tmp_path):
+    assert any(line.startswith("gapfill_spline: 30-second means") for line in run("report"))
+    report = ["report", "fleet_mean", "--tables", awkward_dir]
+    assert run("--now", "2030-01-01", *report) == ["{value_count=0, fleet_avg_still_water=NULL}"]
+    run("--now", "2025-03-10", *report, "--output", tmp_path / "text")
+    assert "NULL" not in next((tmp_path / "text").glob("part-*")).read_text()
+
+
 def test_a_stream_of_text_files_is_loaded_once(run, land, tmp_path):
     for files, name in enumerate(["a.csv", "b.csv"], start=1):
         land(f"in/{name}", SINGLE)

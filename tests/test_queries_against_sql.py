@@ -1,7 +1,6 @@
 """Every ready-made query that has a SQL statement returns what DuckDB does."""
 
 import importlib
-import pkgutil
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,14 +12,9 @@ from tidewell import plans
 
 def queries_with_sql() -> dict[str, tuple[Callable, str]]:
     found = {}
-    for module in pkgutil.iter_modules(plans.__path__):
-        if module.name.endswith("_sql") and module.name != "common_sql":
-            statements = importlib.import_module(f"{plans.__name__}.{module.name}")
-            queries = importlib.import_module(statements.__name__.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                is_own = getattr(query, "__module__", None) == queries.__name__ and not name.startswith("_")
-                if is_own and hasattr(statements, name.upper()):
-                    found[name] = query, getattr(statements, name.upper())
+    for name, query in plans.all_queries().items():
+        if statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
+            found[name] = query, statement
     return found
 
 

@@ -99,9 +99,12 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert_rows(feed.deliver(water((0, 1.0))), [("a", at(-300), at(300), 3), last])
 
 
-def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path):
-    rows = spark.read.parquet(f"{awkward_dir}/readings.parquet")
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path, files):
+    rows, table = spark.read.parquet(f"{awkward_dir}/readings.parquet"), str(tmp_path / "table")
+    rows.repartition(files).write.parquet(table)
     for _ in range(2):
-        sessions = monitors.ReportingSessions(spark, str(tmp_path)).backfill(rows, batches=4)
+        sessions = monitors.ReportingSessions(spark, str(tmp_path)).backfill(table, rows.schema, batches=2)
     assert_rows(sessions, run_sql(streams_sql.STREAM_REPORTING_SESSIONS, awkward_dir))
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 4
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 2
+    assert (tmp_path / "backfill").exists() == (files == 1)

@@ -156,9 +156,14 @@ def below_threshold_after_warmup(
     return resampled_points(readings, scope, step).groupBy("factory").agg(below)
 
 
-def resampled_count(readings: DataFrame, scope: Scope, step: timedelta = RESAMPLE_STEP) -> DataFrame:
-    """Per factory, the number of points in its resampled series, as a double."""
-    counts = interpolate.resampled_counts(scope.points(readings), FACTORY, step)
+def resampled_count(
+    readings: DataFrame, scope: Scope, step: timedelta = RESAMPLE_STEP, where: Column | None = None
+) -> DataFrame:
+    """Per factory, the number of its resampled points, or of those whose ``value`` meets ``where``, as a double."""
+    if where is None:
+        counts = interpolate.resampled_counts(scope.points(readings), FACTORY, step)
+    else:
+        counts = resampled_points(readings, scope, step).groupBy("factory").agg(F.count_if(where).alias("point_count"))
     return counts.select("factory", F.col("point_count").cast("double").alias(f"count_{scope.measure}"))
 
 

@@ -9,15 +9,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell import analyses
+from tidewell import analyses, plans
 from tidewell.functions.render import render_row
 from tidewell.functions.sql import register_functions
-from tidewell.functions.times import DAY, HOUR, MINUTE
+from tidewell.functions.times import DAY, HOUR, MINUTE, parse_moment
 from tidewell.jobs import modes, restore, retention, upsert
 from tidewell.jobs.analyze import run_analyses
 from tidewell.jobs.load import FileLoader, LoadReport, load
 from tidewell.jobs.retention import Retention
-from tidewell.session import build_session
+from tidewell.plans.common import CLOCK_SETTING
+from tidewell.session import build_session, default_settings
 from tidewell.sources import multi_measure_csv, single_measure_csv, storage, write_requests
 from tidewell.sources.catalog import Database
 from tidewell.sources.dataset import SCHEMAS
@@ -98,7 +99,7 @@ class Commands:
     def nightly(self) -> None:
         """Merge corrections, move the expired rows to an archive, and remove them from the table."""
         args, table, rejects = self.args, self._table_with_retention(), self._companion("rejects")
-        batch = self._batch() or Batch("nightly", args.now.toordinal())
+        batch = self._batch() or Batch(f"nightly {args.path}", args.now.toordinal())
         archived = retention.nightly_upkeep(self._input("corrections"), table, rejects, args.archive, args.now, batch)
         print(f"{archived} rows archived")
 
@@ -118,11 +119,16 @@ class Commands:
 
     def query(self) -> None:
         """Run Spark SQL on the database's tables, and show the result or write all of it as text."""
-        rows = self._run_sql()
-        if self.args.output:
-            rows.select(render_row(rows.schema)).write.text(self.args.output)
+        self._deliver(self._run_sql())
+
+    def report(self) -> None:
+        """Run a ready-made query on a folder of raw tables, or list those queries."""
+        if self.args.name is None:
+            for name, query in plans.all_queries().items():
+                print(f"{name}: {query.__doc__.splitlines()[0]}")
         else:
-            self._show(rows)
+            with default_settings(self.spark, {CLOCK_SETTING: self.args.now.isoformat()}):
+                self._deliver(plans.all_queries()[self.args.name](self.spark, self.args.tables))
 
     def unload(self) -> None:
         """Load multi-measure CSV if given, export the table's last days or a query, and preview the files."""
@@ -191,6 +197,12 @@ class Commands:
             self.database.register(name)
         return self.spark.sql(self.args.sql)
 
+    def _deliver(self, rows: DataFrame) -> None:
+        if self.args.output:
+            rows.select(render_row(rows.schema)).write.text(self.args.output)
+        else:
+            self._show(rows)
+
     def _show(self, rows: DataFrame) -> None:
         for (line,) in rows.limit(self.args.show).select(render_row(rows.schema)).collect():
             print(line)
@@ -199,21 +211,16 @@ class Commands:
         self._show(decided.groupBy("outcome").count().orderBy("outcome"))
 
 
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def _minutes(text: str) -> timedelta:
     return int(text) * MINUTE
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tidewell", description="Load, analyse and export time series with Spark.")
-    parser.add_argument("--root", required=True, help="the folder that holds the databases")
+    parser.add_argument("--root", default="warehouse", help="the folder that holds the databases")
     parser.add_argument("--database", default="telemetry")
     parser.add_argument("--table", default="factory_data")
-    parser.add_argument("--now", type=_moment, default=datetime.now(UTC), help="the job's clock, UTC unless it says")
+    parser.add_argument("--now", type=parse_moment, default=datetime.now(UTC), help="the job's clock, in ISO form")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of a result to print")
     parser.add_argument(
         "--period-minutes", dest="period", type=_minutes, default=DAY, help="the time span of a new table's folders"
@@ -221,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(run=Commands.list)
     commands = parser.add_subparsers(title="commands")
 
-    scope, periods, rows = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    scope, periods, rows, text = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     scope.add_argument("--measure", default=analyses.MEASURE)
     scope.add_argument("--factory", help="one factory instead of all")
     scope.add_argument("--hours", type=float, default=analyses.LOOKBACK / HOUR, help="how far to look back")
@@ -230,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     rows.add_argument("path", help="a file, folder or pattern")
     rows.add_argument("--input-format", choices=("parquet", "json"), default="parquet")
     rows.add_argument("--batch", help="a name for this input, so that a rerun stores nothing twice")
+    text.add_argument("--output", help="a new folder for the whole result as text")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__, parents=shared, help=run.__doc__, description=run.__doc__)
@@ -251,9 +259,10 @@ def _parser() -> argparse.ArgumentParser:
     options = command(Commands.analyze, scope)
     options.add_argument("output", help="the folder for the results")
     options.add_argument("--only", nargs="+", choices=analyses.ANALYSES, default=tuple(analyses.ANALYSES))
-    options = command(Commands.query)
-    options.add_argument("sql")
-    options.add_argument("--output", help="a new folder for the whole result")
+    command(Commands.query, text).add_argument("sql")
+    options = command(Commands.report, text)
+    options.add_argument("name", nargs="?", choices=plans.all_queries(), metavar="name")
+    options.add_argument("--tables", default=".", help="the folder of the raw tables")
     options = command(Commands.unload)
     options.add_argument("target", help="the folder for exports")
     options.add_argument("--prefix", help="the export's folder in the target, by default the table's name")

@@ -31,6 +31,12 @@ def epoch_micros(moment: datetime) -> int:
     return micros((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - EPOCH)
 
 
+def parse_moment(text: str) -> datetime:
+    """A time in ISO form. One without a zone is read as UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp constant. Comparisons with it are pushed down to the scan."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))

@@ -91,7 +91,7 @@ def to_multi_measure(readings: DataFrame, dimensions: Sequence[str], measures: M
 
 def addressed_by(rows: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
     """The rows whose identity some write aims at. No others need to be shuffled to decide the writes."""
-    return join_on(rows, writes.select(*rules.identity), rules.identity, "left_semi")
+    return join_on(rows, writes.select(*rules.identity).distinct(), rules.identity, "left_semi")
 
 
 def decide_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:

@@ -1,7 +1,29 @@
 """Ready-made queries over a folder of raw telemetry tables.
 
 Each takes a session and ``sf_dir``, the source folder, runs over whole tables and returns a
-DataFrame. A query that stores tables or files does so in a new folder under
-``spark.checkpoint.dir``. Next to each module, a ``*_sql`` module states the same results in plain
-DuckDB SQL, which the tests compare them with.
+DataFrame. Their clock is the session setting ``spark.tidewell.now``. A query that stores tables or
+files does so in a new folder under ``spark.checkpoint.dir``. Next to each module, a ``*_sql``
+module states the same results in plain DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    *("standard", "loading", "upkeep", "exporting", "lookups", "summaries"),
+    *("resampling", "series", "fleet", "timelines", "estimates", "streams"),
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query, by the name of its function."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,16 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.analyses import MEASURE, Scope
+from tidewell.functions.times import parse_moment
 from tidewell.operators import selection
 from tidewell.sources import storage
 from tidewell.sources.catalog import Database
 from tidewell.sources.dataset import read_table
 from tidewell.sources.table import Table
 
-NOW = datetime(2025, 3, 10, 1, tzinfo=UTC)
-LAST_TWO_HOURS = Scope(now=NOW)
 DATABASE = "telemetry"
 
+# The session setting that holds the queries' clock as ISO text, and the clock of the sample tables.
+CLOCK_SETTING = "spark.tidewell.now"
+NOW = datetime(2025, 3, 10, 1, tzinfo=UTC)
+
+
+def now(spark: SparkSession) -> datetime:
+    """The time that the queries take for the present."""
+    return parse_moment(spark.conf.get(CLOCK_SETTING, NOW.isoformat()))
+
+
+def last_two_hours(spark: SparkSession) -> Scope:
+    """The scope of the standard analyses."""
+    return Scope(now=now(spark))
+
 
 def readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landing log."""
@@ -32,6 +45,11 @@ def still_water(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return selection.points(factory_readings(spark, sf_dir), ["factory", *columns], MEASURE)
 
 
+def recent_still_water(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The named factories' still water of the last two hours, as points."""
+    return last_two_hours(spark).points(readings(spark, sf_dir))
+
+
 def new_database(spark: SparkSession) -> Database:
     """An empty database in a working folder of its own."""
     return Database(spark, storage.work_folder(spark, "warehouse"), DATABASE)

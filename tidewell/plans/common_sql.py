@@ -92,7 +92,7 @@ solved AS (
     FROM solved s JOIN eliminated e ON e.series = s.series AND e.i = s.i - 1),
 splined AS (
     SELECT r.*, {seconds("before", "after")} AS h, {seconds("before", "r.time")} / h AS q,
-           coalesce(observed, linear + (((1 - q) ** 3 - (1 - q)) * a.m + (q ** 3 - q) * b.m) * h * h / 6) AS spline
+           coalesce(observed, linear + q * (q - 1) * ((2 - q) * a.m + (1 + q) * b.m) * h * h / 6) AS spline
     FROM resampled r
     LEFT JOIN solved a ON a.series = r.series AND a.time = r.before
     LEFT JOIN solved b ON b.series = r.series AND b.time = r.after)"""

@@ -7,7 +7,7 @@ from tidewell.functions.times import DAY, HOUR, MINUTE, bin_time, utc_date
 from tidewell.operators import binning, clustering, forecast, selection, sketches
 from tidewell.operators.clipping import clipped_means
 from tidewell.operators.simplify import simplify
-from tidewell.plans.common import LAST_TWO_HOURS, NOW, factory_readings, readings, saved, still_water
+from tidewell.plans.common import factory_readings, now, readings, recent_still_water, saved, still_water
 
 
 def approx_fleet_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,20 +40,20 @@ def clipped_fleet_average(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simplify_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thin each factory's last two hours to the points from which lines restore all others within 10."""
-    instants = binning.instant_means(LAST_TWO_HOURS.points(readings(spark, sf_dir)), FACTORY)
+    instants = binning.instant_means(recent_still_water(spark, sf_dir), FACTORY)
     return simplify(instants, FACTORY, max_error=10).withColumnRenamed("value", MEASURE)
 
 
 def factory_trend_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit a line to each factory's last two hours of still water, and project it a quarter of an hour ahead."""
-    points = LAST_TWO_HOURS.points(readings(spark, sf_dir))
-    return forecast.trends(points, FACTORY, NOW, horizon=15 * MINUTE, min_span=MINUTE)
+    points = recent_still_water(spark, sf_dir)
+    return forecast.trends(points, FACTORY, now(spark), horizon=15 * MINUTE, min_span=MINUTE)
 
 
 def next_bin_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each 30-second mean of the last hour from the three before it, by a model trained on older bins."""
     bins = binning.binned_means(still_water(spark, sf_dir), FACTORY, MEAN_BIN)
-    scored = forecast.next_bin_forecasts(bins, FACTORY, NOW - HOUR, lags=3, max_age=10 * MINUTE)
+    scored = forecast.next_bin_forecasts(bins, FACTORY, now(spark) - HOUR, lags=3, max_age=10 * MINUTE)
     return scored.withColumnsRenamed({"time": "binned_timestamp", "value": "actual"})
 
 
@@ -69,5 +69,5 @@ def factory_profile_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put factories in four groups by the shape of their last two hours, whatever their level."""
     width = 15 * MINUTE
     length = LOOKBACK // width
-    shapes = clustering.profiles(still_water(spark, sf_dir), FACTORY, NOW - LOOKBACK, width, length)
+    shapes = clustering.profiles(still_water(spark, sf_dir), FACTORY, now(spark) - LOOKBACK, width, length)
     return clustering.cluster_profiles(shapes, FACTORY, length, clusters=4).drop("profile")

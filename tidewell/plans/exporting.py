@@ -11,7 +11,7 @@ from tidewell.functions.series import create_time_series
 from tidewell.jobs import modes, restore
 from tidewell.operators import binning
 from tidewell.operators.columns import gather_pairs
-from tidewell.plans.common import LAST_TWO_HOURS, NOW, new_database, new_table, readings
+from tidewell.plans.common import new_database, new_table, now, readings, recent_still_water
 from tidewell.sources import multi_measure_csv, storage
 from tidewell.sources.dataset import read_table
 from tidewell.sources.export_store import ExportStore
@@ -21,13 +21,13 @@ from tidewell.sources.exports import FORMATS, export
 def export_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the last two days as gzipped CSV, and return them as read back through manifest and metadata."""
     rows = read_table(spark, sf_dir, "readings", fan_out=True)
-    return modes.unload_recent(rows, storage.work_folder(spark, "export"), NOW).export.read()
+    return modes.unload_recent(rows, storage.work_folder(spark, "export"), now(spark)).export.read()
 
 
 def export_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the last two days into a folder per region and measure, and summarise each folder's files."""
     folders, prefix = ("region", "measure_name"), storage.work_folder(spark, "export")
-    exported = modes.unload_recent(readings(spark, sf_dir), prefix, NOW, partition_by=folders).export
+    exported = modes.unload_recent(readings(spark, sf_dir), prefix, now(spark), partition_by=folders).export
     return (
         exported.read()
         .withColumn("file", F.input_file_name())
@@ -47,7 +47,7 @@ def export_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shopping_load_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the shopping files into a wide table, export its last two days, and return them as read back."""
     lines, prefix = read_table(spark, sf_dir, "shopping_lines", fan_out=True), storage.work_folder(spark, "export")
-    exported = modes.unload(new_database(spark), "shopping", prefix, NOW, lines).export
+    exported = modes.unload(new_database(spark), "shopping", prefix, now(spark), lines).export
     names = ("shop", "customer", "action", "search", "item")
     texts = [multi_measure_csv.text_named(name).alias(name) for name in names]
     amount = multi_measure_csv.number_value().alias("amount")
@@ -56,7 +56,7 @@ def shopping_load_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_series_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export each factory's series of 30-second means as CSV and as Parquet, and return both as read back."""
-    bins = binning.binned_means(LAST_TWO_HOURS.points(readings(spark, sf_dir)), FACTORY, MEAN_BIN)
+    bins = binning.binned_means(recent_still_water(spark, sf_dir), FACTORY, MEAN_BIN)
     series = bins.groupBy("factory").agg(create_time_series(F.col("time"), F.col("value")).alias("series"))
     target = storage.work_folder(spark, "export")
 

@@ -8,7 +8,7 @@ from tidewell.functions.numbers import finite
 from tidewell.functions.times import HOUR, MINUTE, ago, bin_time
 from tidewell.functions.values import MEASURE_COLUMNS
 from tidewell.operators import binning, fleet, interpolate, selection
-from tidewell.plans.common import NOW, readings, still_water
+from tidewell.plans.common import now, readings, still_water
 
 
 def fleet_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def series_time_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
         readings(spark, sf_dir)
         .groupBy("factory", "measure_name")
         .agg(F.count("*").alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-        .withColumn("silent", F.col("last_time") <= ago(LOOKBACK, NOW))
+        .withColumn("silent", F.col("last_time") <= ago(LOOKBACK, now(spark)))
     )
 
 

@@ -9,7 +9,7 @@ from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.jobs import modes
 from tidewell.jobs.load import FileLoader, load
 from tidewell.operators.columns import gather_pairs, spread_pairs
-from tidewell.plans.common import LAST_TWO_HOURS, new_database, new_table, saved
+from tidewell.plans.common import last_two_hours, new_database, new_table, saved
 from tidewell.sources import multi_measure_csv, single_measure_csv, storage, write_requests
 from tidewell.sources.dataset import read_table
 from tidewell.sources.lines import line_time
@@ -37,7 +37,7 @@ def _shopping_lines(spark: SparkSession, sf_dir: str) -> Parsed:
 def create_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set up a table, load the single-measure files, and report binned percentiles from what is stored."""
     lines = read_table(spark, sf_dir, "measure_lines", fan_out=True)
-    return modes.create(new_database(spark), "factory_data", LAST_TWO_HOURS, lines)
+    return modes.create(new_database(spark), "factory_data", last_two_hours(spark), lines)
 
 
 def assign_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +98,8 @@ def ingest_csv_multi_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 def multi_to_single_measure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the shopping records as narrow rows, one per measure, for the single-measure analyses."""
     table = new_table(spark, "narrow", "time")
-    table.append(spread_pairs(multi_measure_csv.to_single_measure(_shopping_lines(spark, sf_dir).records), table.schema))
+    narrow = multi_measure_csv.to_single_measure(_shopping_lines(spark, sf_dir).records)
+    table.append(spread_pairs(narrow, table.schema))
     columns = ["file_id", "line_no", "field_no", "time", "measure_name", "measure_varchar", "measure_double"]
     return table.read().select(*columns)
 

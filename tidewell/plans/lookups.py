@@ -9,7 +9,7 @@ from tidewell.functions.values import stored_type
 from tidewell.jobs.modes import EXPORT_SPAN
 from tidewell.operators import selection
 from tidewell.operators.ordering import SLAB
-from tidewell.plans.common import DATABASE, LAST_TWO_HOURS, NOW, readings
+from tidewell.plans.common import DATABASE, now, readings, recent_still_water
 from tidewell.sources.catalog import register_files
 from tidewell.sources.dataset import table_path
 from tidewell.sources.export_store import RECORD_COLUMNS, ExportStore
@@ -31,7 +31,7 @@ def limit_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_measure_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The central plant's still water over the last two hours, oldest first; null where it is not a double."""
     return (
-        selection.recent(readings(spark, sf_dir), LOOKBACK, NOW)
+        selection.recent(readings(spark, sf_dir), LOOKBACK, now(spark))
         .where((F.col("measure_name") == MEASURE) & (F.col("factory") == "plant-central"))
         .select("reading_id", "province", "region", "time", F.col("measure_double").alias(MEASURE))
         .orderBy("time")
@@ -57,12 +57,12 @@ def values_as_doubles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recent_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that the analyses can see: after two hours ago, with no upper bound."""
-    return selection.recent(readings(spark, sf_dir), LOOKBACK, NOW)
+    return selection.recent(readings(spark, sf_dir), LOOKBACK, now(spark))
 
 
 def readings_due_for_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that an unload would export: from two days ago up to now, both included."""
-    return selection.between(readings(spark, sf_dir), NOW - EXPORT_SPAN, NOW)
+    return selection.between(readings(spark, sf_dir), now(spark) - EXPORT_SPAN, now(spark))
 
 
 def highest_readings_first(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def readings_with_time_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The bounds are joined per factory and time slab, so a busy factory is spread over many tasks.
     """
-    points = LAST_TWO_HOURS.points(readings(spark, sf_dir)).withColumn("slab", bin_time("time", SLAB))
+    points = recent_still_water(spark, sf_dir).withColumn("slab", bin_time("time", SLAB))
     factory = Window.partitionBy("factory")
     bounds = points.groupBy("factory", "slab").agg(
         F.min(F.min("time")).over(factory).alias("first_time"), F.max(F.max("time")).over(factory).alias("last_time")
@@ -95,9 +95,9 @@ def live_and_exported_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reading_ages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per measure, how many readings are ahead of the clock, within two hours or two days of it, or older."""
     age = (
-        F.when(F.col("time") <= ago(EXPORT_SPAN, NOW), "older")
-        .when(F.col("time") <= ago(LOOKBACK, NOW), "two_days")
-        .when(F.col("time") <= F.lit(NOW), "two_hours")
+        F.when(F.col("time") <= ago(EXPORT_SPAN, now(spark)), "older")
+        .when(F.col("time") <= ago(LOOKBACK, now(spark)), "two_days")
+        .when(F.col("time") <= F.lit(now(spark)), "two_hours")
         .otherwise("future")
     )
     return readings(spark, sf_dir).groupBy("measure_name", age.alias("age")).agg(F.count("*").alias("row_count"))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.analyses import FACTORY, RESAMPLE_STEP, Scope
 from tidewell.operators import binning
 from tidewell.operators.interpolate import Grid, Method, resample
-from tidewell.plans.common import NOW, readings
+from tidewell.plans.common import now, readings
 
 
 def _power_on_grid(spark: SparkSession, sf_dir: str, method: Method) -> DataFrame:
-    instants = binning.instant_means(Scope("power_kw", NOW).points(readings(spark, sf_dir)), FACTORY)
+    instants = binning.instant_means(Scope("power_kw", now(spark)).points(readings(spark, sf_dir)), FACTORY)
     resampled = resample(instants, FACTORY, Grid(RESAMPLE_STEP), method, fill_value=0.0)
     return resampled.withColumnRenamed("value", "power_kw")
 

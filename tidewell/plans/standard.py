@@ -5,70 +5,71 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell import analyses
 from tidewell.jobs.analyze import run_analyses
 from tidewell.operators.interpolate import Method
-from tidewell.plans.common import LAST_TWO_HOURS, readings
+from tidewell.plans.common import last_two_hours, readings
 from tidewell.sources import storage
 
 
 def binned_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean and approximate p90, p95 and p99 per factory in 15-second bins, oldest first."""
-    return analyses.binned_percentiles(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.binned_percentiles(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def above_fleet_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Factories whose mean is more than 10% above the fleet's, highest first."""
-    return analyses.above_fleet_average(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.above_fleet_average(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def binned_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean per factory in 30-second bins, oldest first."""
-    return analyses.binned_average(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.binned_average(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def gapfill_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """30-second means on a 15-second grid, with straight lines across the gaps."""
-    return analyses.gapfill(readings(spark, sf_dir), LAST_TWO_HOURS, Method.LINEAR)
+    return analyses.gapfill(readings(spark, sf_dir), last_two_hours(spark), Method.LINEAR)
 
 
 def gapfill_locf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """30-second means on a 15-second grid, with the last one carried across the gaps."""
-    return analyses.gapfill(readings(spark, sf_dir), LAST_TWO_HOURS, Method.LOCF)
+    return analyses.gapfill(readings(spark, sf_dir), last_two_hours(spark), Method.LOCF)
 
 
 def gapfill_constant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """30-second means on a 15-second grid, with 10 wherever no bin starts."""
-    return analyses.gapfill(readings(spark, sf_dir), LAST_TWO_HOURS, Method.CONSTANT)
+    return analyses.gapfill(readings(spark, sf_dir), last_two_hours(spark), Method.CONSTANT)
 
 
 def gapfill_spline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """30-second means on a 15-second grid, with a natural cubic spline across the gaps."""
-    return analyses.gapfill(readings(spark, sf_dir), LAST_TWO_HOURS, Method.SPLINE)
+    return analyses.gapfill(readings(spark, sf_dir), last_two_hours(spark), Method.SPLINE)
 
 
 def resampled_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Factories ranked by their mean after resampling to one point per second."""
-    return analyses.resampled_average(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.resampled_average(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def threshold_fraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per factory, the 10-second points above 70, their number and their share."""
-    return analyses.threshold_fraction(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.threshold_fraction(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def below_threshold_after_warmup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per factory, the 10-second points below 75 after its first minute."""
-    return analyses.below_threshold_after_warmup(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.below_threshold_after_warmup(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def resampled_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per factory, the number of its 10-second points."""
-    return analyses.resampled_count(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.resampled_count(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def resampled_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per factory, the mean of its 10-second points."""
-    return analyses.resampled_mean(readings(spark, sf_dir), LAST_TWO_HOURS)
+    return analyses.resampled_mean(readings(spark, sf_dir), last_two_hours(spark))
 
 
 def run_all_analyses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save all twelve results from one state of the table, and count the rows of each."""
-    return run_analyses(readings(spark, sf_dir), LAST_TWO_HOURS, storage.work_folder(spark, "analyses")).drop("error")
+    output = storage.work_folder(spark, "analyses")
+    return run_analyses(readings(spark, sf_dir), last_two_hours(spark), output).drop("error")

@@ -5,26 +5,24 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import finite
 from tidewell.functions.values import stored_type
-from tidewell.plans.common import readings
 from tidewell.sources import storage
-from tidewell.sources.dataset import read_table
+from tidewell.sources.dataset import read_table, table_path
 from tidewell.streaming import monitors, tables
 from tidewell.streaming.job import StreamJob
 
+_DOUBLES = ("factory", "measure_name", "time", "measure_double")
 
-def _backfilled(job: type[StreamJob], rows: DataFrame) -> DataFrame:
-    return job(rows.sparkSession, storage.work_folder(rows.sparkSession, "stream")).backfill(rows)
 
-
-def _doubles(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    """All readings, with just the columns that a monitor of a double measure reads."""
-    return readings(spark, sf_dir).select("factory", "measure_name", "time", "measure_double", *columns)
+def _backfilled(job: type[StreamJob], spark: SparkSession, sf_dir: str, table: str, *columns: str) -> DataFrame:
+    """Stream all rows of a raw table through a new job. Naming the ``columns`` it needs saves reading the rest."""
+    schema = read_table(spark, sf_dir, table).select(list(columns) or "*").schema
+    return job(spark, storage.work_folder(spark, "stream")).backfill(table_path(sf_dir, table), schema)
 
 
 def stream_ingest_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the single-measure files as a stream, and summarise the table per file, measure and type."""
     return (
-        _backfilled(tables.CsvLoad, read_table(spark, sf_dir, "measure_lines"))
+        _backfilled(tables.CsvLoad, spark, sf_dir, "measure_lines")
         .groupBy("file_id", "measure_name", stored_type().alias("measure_type"))
         .agg(
             F.count("*").alias("record_count"),
@@ -37,7 +35,7 @@ def stream_ingest_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table that a stream of versioned corrections leaves, in whatever order they arrive."""
-    return _backfilled(tables.Upsert, read_table(spark, sf_dir, "corrections")).select(
+    return _backfilled(tables.Upsert, spark, sf_dir, "corrections").select(
         "province", "region", "factory", "measure_name", "time", "version", "measure_double", "correction_id"
     )
 
@@ -45,7 +43,7 @@ def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the readings as a stream, each once, and summarise the files per day and measure."""
     return (
-        _backfilled(tables.DailyExport, readings(spark, sf_dir))
+        _backfilled(tables.DailyExport, spark, sf_dir, "readings")
         .groupBy("event_date", "measure_name")
         .agg(
             F.count("*").alias("row_count"),
@@ -59,34 +57,34 @@ def stream_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_latest_reading(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of the latest value of every measure at every factory."""
-    return _backfilled(tables.LatestReadings, readings(spark, sf_dir))
+    return _backfilled(tables.LatestReadings, spark, sf_dir, "readings")
 
 
 def stream_binned_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live 30-second means of still water, without repeated deliveries and rows over ten minutes late."""
-    return _backfilled(monitors.BinnedAverages, _doubles(spark, sf_dir, "reading_id", "arrived_at"))
+    return _backfilled(monitors.BinnedAverages, spark, sf_dir, "readings", *_DOUBLES, "reading_id", "arrived_at")
 
 
 def stream_binned_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live means and percentiles of still water in 15-second bins, revised by late rows."""
-    return _backfilled(monitors.BinnedPercentiles, _doubles(spark, sf_dir, "province", "region"))
+    return _backfilled(monitors.BinnedPercentiles, spark, sf_dir, "readings", *_DOUBLES, "province", "region")
 
 
 def stream_above_fleet_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live list of factories over 10% above the fleet, in two-hour windows that slide every half hour."""
-    return _backfilled(monitors.AboveFleet, _doubles(spark, sf_dir))
+    return _backfilled(monitors.AboveFleet, spark, sf_dir, "readings", *_DOUBLES)
 
 
 def stream_gapfill_locf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A regular 15-second feed of still water per factory, carried forward for up to two minutes."""
-    return _backfilled(monitors.RegularFeed, _doubles(spark, sf_dir))
+    return _backfilled(monitors.RegularFeed, spark, sf_dir, "readings", *_DOUBLES)
 
 
 def stream_threshold_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts raised when a factory's 30-second mean goes above 70, and cleared when it comes back."""
-    return _backfilled(monitors.ThresholdAlerts, _doubles(spark, sf_dir))
+    return _backfilled(monitors.ThresholdAlerts, spark, sf_dir, "readings", *_DOUBLES)
 
 
 def stream_reporting_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each factory was online: its readings in sessions, split by more than five minutes of silence."""
-    return _backfilled(monitors.ReportingSessions, readings(spark, sf_dir).select("factory", "time"))
+    return _backfilled(monitors.ReportingSessions, spark, sf_dir, "readings", "factory", "time")

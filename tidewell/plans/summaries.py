@@ -9,12 +9,12 @@ from tidewell.functions.times import HOUR, MINUTE, bin_time, seconds_between, sh
 from tidewell.functions.values import parse_double
 from tidewell.operators import binning, fleet, selection
 from tidewell.operators.interpolate import with_ticks
-from tidewell.plans.common import LAST_TWO_HOURS, factory_readings, readings, still_water
+from tidewell.plans.common import factory_readings, last_two_hours, readings, recent_still_water, still_water
 from tidewell.sources.export_store import ExportStore
 
 
 def _recent_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    points = LAST_TWO_HOURS.points(readings(spark, sf_dir))
+    points = recent_still_water(spark, sf_dir)
     return points.groupBy("factory").agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
 
 
@@ -26,7 +26,7 @@ def location_means(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fleet_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row: the whole fleet's mean still water over the last two hours."""
-    points = LAST_TWO_HOURS.fleet_points(readings(spark, sf_dir))
+    points = last_two_hours(spark).fleet_points(readings(spark, sf_dir))
     return points.agg(F.count("*").alias("value_count"), F.avg("value").alias("fleet_avg_still_water"))
 
 

@@ -9,7 +9,7 @@ from tidewell.functions.numbers import is_finite
 from tidewell.functions.times import HOUR, MINUTE
 from tidewell.operators import binning, interpolate, outliers, selection, timelines
 from tidewell.operators.ordering import as_of_join
-from tidewell.plans.common import LAST_TWO_HOURS, NOW, factory_readings, readings, still_water
+from tidewell.plans.common import factory_readings, last_two_hours, now, readings, recent_still_water, still_water
 
 STATUS_LIFETIME = 10 * MINUTE
 
@@ -27,7 +27,8 @@ def _status_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def align_measures_on_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A factory's three numeric measures of the last two hours, side by side on one 30-second grid."""
     measures, series = ["still_water", "sparkling_water", "power_kw"], ["factory", "measure_name"]
-    points = selection.points(selection.recent(factory_readings(spark, sf_dir), LOOKBACK, NOW), series, *measures)
+    recent = selection.recent(factory_readings(spark, sf_dir), LOOKBACK, now(spark))
+    points = selection.points(recent, series, *measures)
     return interpolate.align_measures(binning.instant_means(points, series), FACTORY, measures, MEAN_BIN)
 
 
@@ -39,19 +40,19 @@ def reporting_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def threshold_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each factory's runs of 10-second points above 70 in the last two hours, with start, end and peak."""
-    points = analyses.resampled_points(readings(spark, sf_dir), LAST_TWO_HOURS)
+    points = analyses.resampled_points(readings(spark, sf_dir), last_two_hours(spark))
     return timelines.episodes(points, FACTORY, RESAMPLE_STEP, analyses.is_above(HIGH_THRESHOLD))
 
 
 def time_weighted_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarter-hour means of still water weighted by time, so that bursts of readings do not dominate."""
-    instants = binning.instant_means(LAST_TWO_HOURS.points(readings(spark, sf_dir)), FACTORY)
+    instants = binning.instant_means(recent_still_water(spark, sf_dir), FACTORY)
     return interpolate.time_weighted_means(instants, FACTORY, 15 * MINUTE)
 
 
 def gapfill_method_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each gap-filling method restores a factory's known bins when they are hidden one by one."""
-    bins = binning.binned_means(LAST_TWO_HOURS.points(readings(spark, sf_dir)), FACTORY, MEAN_BIN)
+    bins = binning.binned_means(recent_still_water(spark, sf_dir), FACTORY, MEAN_BIN)
     return interpolate.leave_one_out_errors(bins, FACTORY, FILL_VALUE)
 
 

@@ -13,7 +13,7 @@ from tidewell.jobs.retention import Retention
 from tidewell.operators import versions
 from tidewell.operators.columns import gather_pairs
 from tidewell.operators.versions import CORRECTION_RULES
-from tidewell.plans.common import NOW, new_table, readings, saved
+from tidewell.plans.common import new_table, now, readings, saved
 from tidewell.plans.loading import REQUEST_COLUMNS
 from tidewell.sources import storage
 from tidewell.sources.dataset import read_table
@@ -52,7 +52,7 @@ def write_records_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     requests = read_table(spark, sf_dir, "write_requests")
     table = new_table(spark, "records", "time")
     quarantine, rejects = new_table(spark, "quarantine"), new_table(spark, "rejects")
-    backlog = F.col("sent_at") < instant(NOW - HOUR)
+    backlog = F.col("sent_at") < instant(now(spark) - HOUR)
     for number, sent in enumerate([backlog, ~backlog]):
         upsert.apply_requests(requests.where(sent), table, quarantine, rejects, Batch("requests", number))
     return gather_pairs(table.read()).select(*REQUEST_COLUMNS)
@@ -124,13 +124,14 @@ def apply_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows, table = readings(spark, sf_dir), new_table(spark, "readings", "time")
     table.create(rows.schema, Retention().as_properties())
     table.append(rows)
-    retention.expire(table, NOW)
-    return table.read().withColumn("tier", Retention.of(table).tier(NOW))
+    retention.expire(table, now(spark))
+    return table.read().withColumn("tier", Retention.of(table).tier(now(spark)))
 
 
 def retention_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly summaries of the readings that have left the hot tier, so that history outlives retention."""
-    history = retention.roll_up(readings(spark, sf_dir), new_table(spark, "history", "hour_start"), NOW, Retention())
+    table = new_table(spark, "history", "hour_start")
+    history = retention.roll_up(readings(spark, sf_dir), table, now(spark), Retention())
     figures = ["row_count", "value_count", "avg_value", "min_value", "max_value"]
     return history.select("factory", "measure_name", "hour_start", "tier", *figures)
 
@@ -140,10 +141,10 @@ def correct_archive_expire(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, archive = _record_table(spark, sf_dir), storage.work_folder(spark, "archive")
     table.set_properties(Retention().as_properties())
     rejects = new_table(spark, "rejects")
-    retention.nightly_upkeep(_corrections(spark, sf_dir), table, rejects, archive, NOW, Batch("corrections"))
+    retention.nightly_upkeep(_corrections(spark, sf_dir), table, rejects, archive, now(spark), Batch("corrections"))
     return (
         table.read()
-        .withColumn("tier", Retention.of(table).tier(NOW))
+        .withColumn("tier", Retention.of(table).tier(now(spark)))
         .unionByName(retention.read_archive(table, archive).withColumn("tier", F.lit("archived")))
         .groupBy("tier", "measure_name")
         .agg(

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -179,14 +180,19 @@ class Export:
 
     def read(self) -> DataFrame:
         """The exported rows. Empty text in a partition column comes back as null."""
-        if not self.urls:
-            return storage.no_rows(self.spark, self.layout.schema)
-        return self.layout.scan(self.spark, f"{self.folder}/results", [unquote(url) for url in self.urls])
+        return self._rows
 
     def preview(self, limit: int = 10, offset: int = 0) -> DataFrame:
         """A few of the exported rows."""
         return self.read().offset(offset).limit(limit)
 
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """Kept, because Spark looks up every file when a scan is set up."""
+        if not self.urls:
+            return storage.no_rows(self.spark, self.layout.schema)
+        return self.layout.scan(self.spark, f"{self.folder}/results", [unquote(url) for url in self.urls])
+
 
 def export(
     rows: DataFrame, prefix: str, file_format: str = "csv", compression: str = "gzip", partition_by: Sequence[str] = ()

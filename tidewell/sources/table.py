@@ -137,9 +137,9 @@ class Table:
         folders = self._version.folders.items()
         return self._scan([name for name, period in folders if periods is None or period in periods])
 
-    def read_from(self, moment: datetime | None) -> DataFrame:
+    def read_from(self, moment: datetime) -> DataFrame:
         """The table's rows, skipping the periods that end at or before ``moment``."""
-        if moment is None or self.time_column is None:
+        if self.time_column is None:
             return self.read()
         return self.read({period for period in self.periods if period >= self.period_at(moment)})
 
@@ -186,7 +186,7 @@ class Table:
             self._commit(schema=None, folders={}, properties={}, batches={})
             self.reclaim()
 
-    def consolidate(self, max_writes: int = 64) -> None:
+    def consolidate(self, max_writes: int) -> None:
         """Once a stream has left ``max_writes`` small writes, rewrite them as one. No row is rewritten twice."""
         small = {name for name in self._version.folders if name.startswith(f"write={_PLAIN}")}
         if len({name.partition("/")[0] for name in small}) >= max_writes:
@@ -206,9 +206,14 @@ class Table:
             storage.discard(self.spark, f"{self.path}/data/{name if has_siblings else write}")
 
     def released_folders(self) -> list[str]:
-        """Folders that are still in storage but no part of the table, for their owner to delete."""
+        """Folders that are still in storage but no part of the table, for their owner to delete.
+
+        Those meant for the next version are left out, as a job may be writing them.
+        """
         found = []
         for write in storage.list_names(self.spark, f"{self.path}/data"):
+            if f"-{self.version + 1}-" in write:
+                continue
             folder = f"{self.path}/data/{write}"
             names = storage.list_names(self.spark, folder)
             found += {f"{folder}/{name}" if name.startswith(PERIOD) else folder for name in names}
@@ -227,7 +232,7 @@ class Table:
         period = F.coalesce(self.period_column(), F.raise_error(f"a stored row needs a {self.time_column}"))
         time_slice = bin_time(self.time_column, self.period / _SLICES_PER_PERIOD)
         sliced = rows.withColumns({PERIOD: period, "_slice": time_slice})
-        return sliced.hint("rebalance", "_slice").sortWithinPartitions(PERIOD, "_slice").drop("_slice")
+        return sliced.hint("rebalance", "_slice").drop("_slice")
 
     def _write(
         self, rows: DataFrame, schema: StructType, kept: _Folders, batch: Batch | None = None, kind: str = _PLAIN

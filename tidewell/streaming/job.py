@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewell.functions.times import DAY, HOUR
 from tidewell.session import default_settings
@@ -110,13 +111,19 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def backfill(self, rows: DataFrame, batches: int = 3) -> DataFrame:
-        """Run a new job over stored rows, unchanged, as a stream of about ``batches`` batches."""
-        landing = f"{self.folder}/backfill"
-        if not storage.exists(self.spark, f"{landing}/_SUCCESS"):
-            files = batches * self.spark.sparkContext.defaultParallelism
-            with default_settings(self.spark, storage.PARQUET_SETTINGS):
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(landing)
-        landed = len(self.spark.read.schema(rows.schema).parquet(landing).inputFiles())
-        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(landed / batches))
-        return self.drain(reader.parquet(landing))
+    def backfill(self, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+        """Run a new job over a stored Parquet table, unchanged, as a stream of about ``batches`` batches.
+
+        The table is streamed where it lies. A file cannot span batches, so a table with too few
+        files is first copied in smaller ones.
+        """
+        stored = self.spark.read.schema(schema).parquet(path)
+        if len(stored.inputFiles()) < max(batches, 2):
+            path = f"{self.folder}/backfill"
+            if not storage.exists(self.spark, f"{path}/_SUCCESS"):
+                per_file = math.ceil(stored.count() / batches / self.spark.sparkContext.defaultParallelism)
+                with default_settings(self.spark, storage.PARQUET_SETTINGS):
+                    stored.write.option("maxRecordsPerFile", per_file).parquet(path)
+            stored = self.spark.read.schema(schema).parquet(path)
+        per_batch = math.ceil(len(stored.inputFiles()) / batches)
+        return self.drain(self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path))
