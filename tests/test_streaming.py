@@ -14,13 +14,15 @@ from tidewell.sources.dataset import SCHEMAS
 from tidewell.streaming import monitors, tables
 
 LOADED_LINES = f"SELECT * EXCLUDE (dimensions) FROM ({loading_sql.INGEST_CSV_SINGLE})"
+MERGED_REQUESTS = f"SELECT * EXCLUDE (dimensions) FROM ({streams_sql.STREAM_WRITE_REQUESTS})"
 LATE_ROWS = f"SELECT DISTINCT reading_id, value FROM {STILL_WATER} WHERE arrived_at > time + INTERVAL 10 MINUTES"
 BAD_CORRECTIONS = "SELECT correction_id FROM corrections WHERE isfinite(measure_double) IS NOT TRUE"
 
 # Per job: its input, the last thing it publishes in a batch, its result, and its side tables.
 JOBS = {
     tables.CsvLoad: ("measure_lines", "records", LOADED_LINES, {"quarantine": loading_sql.INGEST_CSV_SINGLE_REJECTS}),
-    tables.Upsert: ("corrections", "records", streams_sql.STREAM_UPSERT, {"quarantine": BAD_CORRECTIONS}),
+    tables.RequestUpsert: ("write_requests", "records", MERGED_REQUESTS, {}),
+    tables.CorrectionUpsert: ("corrections", "records", streams_sql.STREAM_UPSERT, {"quarantine": BAD_CORRECTIONS}),
     tables.DailyExport: ("readings", "export", "SELECT DISTINCT * FROM readings", {}),
     tables.LatestReadings: ("readings", "latest", streams_sql.STREAM_LATEST_READING, {}),
     monitors.BinnedAverages: ("readings", "bins", streams_sql.STREAM_BINNED_AVERAGE, {"late": LATE_ROWS}),
@@ -40,8 +42,9 @@ class Feed:
         self.landing = folder / "landing"
         self.landing.mkdir()
 
-    def job(self):
-        return self.job_type(self.spark, str(self.folder / "job"), consolidate_every=1, reader_grace=timedelta(0))
+    def job(self, **settings):
+        folder = str(self.folder / "job")
+        return self.job_type(self.spark, folder, consolidate_every=1, reader_grace=timedelta(0), **settings)
 
     def deliver(self, rows, job=None):
         pq.write_table(arrow_table(self.source, rows), self.landing / f"{len(list(self.landing.iterdir()))}.parquet")
@@ -99,6 +102,21 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert_rows(feed.deliver(water((0, 1.0))), [("a", at(-300), at(300), 3), last])
 
 
+@pytest.mark.parametrize(
+    "job_type", [tables.DailyExport, monitors.BinnedAverages, monitors.AboveFleet, monitors.ThresholdAlerts]
+)
+def test_a_horizon_ignores_only_the_rows_behind_it(spark, tmp_path, job_type):
+    def landed(hour):
+        """A high reading from a factory named after the hour, and a low one."""
+        high, low = ({**row, "arrived_at": row["time"]} for row in water((3600 * hour, 90.0), (3600 * hour, 1.0)))
+        return [{**high, "factory": f"a{hour}", "reading_id": hour}, {**low, "factory": "b", "reading_id": -hour}]
+
+    feed = Feed(spark, tmp_path, job_type)
+    for delivery in (landed(100), landed(90) + landed(10)):
+        stored = feed.deliver(delivery, feed.job(horizon=timedelta(hours=24)))
+    assert_rows(stored.select("factory").where("factory LIKE 'a%'").distinct(), [("a100",), ("a90",)])
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path, files):
     rows, table = spark.read.parquet(f"{awkward_dir}/readings.parquet"), str(tmp_path / "table")

@@ -106,7 +106,7 @@ def test_consecutive_batches_with_a_stop_give_the_same_table(open_table, table,
 
 def test_repeating_corrections_and_their_refresh_changes_nothing(open_table, table, corrections, awkward_dir):
     bins, folders = open_table("bins", "binned_timestamp"), []
-    upsert.store_bins(table, bins, MEAN_BIN)
+    upsert.store_bins(table.read(), bins, MEAN_BIN)
     for _ in range(2):
         upsert.apply_corrections(corrections, table, open_table("rejects"))
         upsert.refresh_bins(corrections, table, bins, MEAN_BIN)

@@ -55,7 +55,7 @@ class Scope:
 
 
 def rounded_stats(measure: str) -> list[Column]:
-    """The mean and the percentiles of ``binned_stats``, rounded and named after the measure."""
+    """The mean and the percentiles of ``value_stats``, rounded and named after the measure."""
     names = ["avg", *[f"p{percentile}" for percentile in binning.PERCENTILES]]
     return [round_half_away(name).alias(f"{name}_{measure}") for name in names]
 
@@ -63,7 +63,7 @@ def rounded_stats(measure: str) -> list[Column]:
 def binned_percentiles(readings: DataFrame, scope: Scope, width: timedelta = PERCENTILE_BIN) -> DataFrame:
     """The mean and the approximate p90, p95 and p99 per factory and bin, oldest bin first."""
     return (
-        binning.binned_stats(scope.points(readings), LOCATION, width)
+        binning.value_stats(binning.with_bin(scope.points(readings), width), ["binned_timestamp", *LOCATION])
         .select(*LOCATION, "binned_timestamp", *rounded_stats(scope.measure))
         .orderBy("binned_timestamp")
     )

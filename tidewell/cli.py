@@ -33,7 +33,8 @@ LAYOUTS = {"single": single_measure_csv.parse, "multi": multi_measure_csv.parse}
 # Each streaming job, and the raw table whose schema its Parquet input has. None means text files.
 STREAMS = {
     "load": (tables.CsvLoad, None),
-    "upsert": (tables.Upsert, "corrections"),
+    "correct": (tables.CorrectionUpsert, "corrections"),
+    "write": (tables.RequestUpsert, "write_requests"),
     "export": (tables.DailyExport, "readings"),
     "latest": (tables.LatestReadings, "readings"),
     "averages": (monitors.BinnedAverages, "readings"),
@@ -144,7 +145,8 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job on the files that land in a folder. It resumes where it was stopped."""
         job_type, schema = STREAMS[self.args.job]
-        job, reader = job_type(self.spark, self.args.folder, self.args.period), self.spark.readStream
+        job = job_type(self.spark, self.args.folder, self.args.period, horizon=self.args.horizon)
+        reader = self.spark.readStream
         if schema:
             rows = reader.schema(SCHEMAS[schema]).parquet(self.args.source)
         else:
@@ -278,6 +280,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("source", help="the folder in which files land")
     options.add_argument("folder", help="the folder for the job's checkpoint and tables")
     options.add_argument("--every", default="1 minute", help="the time between batches")
+    options.add_argument(
+        "--horizon-minutes", dest="horizon", type=_minutes, help="bound the state by ignoring rows later than this"
+    )
     options.add_argument("--once", action="store_true", help="stop when all that has landed is processed")
     command(Commands.cleanup)
     command(Commands.released)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import finite
-from tidewell.functions.times import bin_time
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.operators import selection, versions
+from tidewell.operators.binning import with_bin
 from tidewell.operators.columns import spread_columns, spread_pairs
 from tidewell.operators.keyed import join_on
 from tidewell.operators.versions import CORRECTION_RULES, WriteRules
@@ -44,6 +44,12 @@ def apply_corrections(corrections: DataFrame, table: Table, rejects: Table, batc
     return _merge(decided, CORRECTION_RULES, table, rejects, batch)
 
 
+def request_rules(records: DataFrame) -> WriteRules:
+    """The rules for records of write requests, whose identity includes whatever dimension columns they have."""
+    identity = ["time", "measure_name", *spread_columns(records.schema, "dimensions")]
+    return WriteRules(identity, VALUE_COLUMNS, write_requests.SENDING_ORDER)
+
+
 def apply_requests(
     requests: DataFrame, table: Table, quarantine: Table, rejects: Table, batch: Batch | None = None
 ) -> DataFrame:
@@ -58,8 +64,7 @@ def apply_requests(
             lambda: spread_pairs(parsed.records, table.schema),
             lambda: quarantine.append(parsed.rejects, batch),
         )
-        identity = ["time", "measure_name", *spread_columns(records.schema, "dimensions")]
-        rules = WriteRules(identity, VALUE_COLUMNS, write_requests.SENDING_ORDER)
+        rules = request_rules(records)
         decided = versions.decide_writes(_addressed(table, records, rules), records, rules)
         return _merge(decided, rules, table, rejects, batch)
 
@@ -87,12 +92,8 @@ def _merge(decided: DataFrame, rules: WriteRules, table: Table, rejects: Table,
     return decided
 
 
-def _with_bin(rows: DataFrame, width: timedelta) -> DataFrame:
-    return rows.withColumn("binned_timestamp", bin_time("time", width))
-
-
 def _bin_means(records: DataFrame, width: timedelta, only: DataFrame | None = None) -> DataFrame:
-    points = _with_bin(selection.points(records, ["factory", "measure_name"]), width)
+    points = with_bin(selection.points(records, ["factory", "measure_name"]), width)
     if only is not None:
         points = join_on(points, only, BIN_KEYS, "left_semi")
     return points.groupBy("factory", "measure_name", "binned_timestamp").agg(
@@ -100,9 +101,9 @@ def _bin_means(records: DataFrame, width: timedelta, only: DataFrame | None = No
     )
 
 
-def store_bins(table: Table, bins: Table, width: timedelta) -> int:
-    """Make ``bins`` hold the mean of the table's records per factory, measure and bin."""
-    return bins.overwrite(_bin_means(table.read(), width))
+def store_bins(records: DataFrame, bins: Table, width: timedelta) -> int:
+    """Make ``bins`` hold the mean of a table's records per factory, measure and bin."""
+    return bins.overwrite(_bin_means(records, width))
 
 
 def refresh_bins(corrections: DataFrame, table: Table, bins: Table, width: timedelta) -> None:
@@ -114,7 +115,7 @@ def refresh_bins(corrections: DataFrame, table: Table, bins: Table, width: timed
     records = table.read(table.periods_of(corrections))
     corrected = records.join(corrections.select("correction_id"), "correction_id", "left_semi")
     with storage.temporary_stages(table.spark):
-        touched = storage.materialize(_with_bin(corrected, width).select(*BIN_KEYS).distinct())
+        touched = storage.materialize(with_bin(corrected, width).select(*BIN_KEYS).distinct())
         periods = bins.periods_of(touched)
         untouched = join_on(bins.read(periods), touched, BIN_KEYS, "left_anti")
         bins.overwrite(untouched.unionByName(_bin_means(records, width, only=touched)), periods)

@@ -12,6 +12,11 @@ from tidewell.functions.times import bin_time
 PERCENTILES = (90, 95, 99)
 
 
+def with_bin(rows: DataFrame, width: timedelta, name: str = "binned_timestamp") -> DataFrame:
+    """Add the start of each row's bin."""
+    return rows.withColumn(name, bin_time("time", width))
+
+
 def instant_means(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One point per series and time: the mean of the values that share that time."""
     return points.groupBy(*keys, "time").agg(F.avg("value").alias("value"))
@@ -19,7 +24,7 @@ def instant_means(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def binned_means(points: DataFrame, keys: Sequence[str], width: timedelta) -> DataFrame:
     """One point per series and occupied bin: the bin's mean, placed at its start."""
-    return instant_means(points.withColumn("time", bin_time("time", width)), keys)
+    return instant_means(with_bin(points, width, "time"), keys)
 
 
 def percentile_columns(percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000) -> list[Column]:
@@ -28,11 +33,9 @@ def percentile_columns(percentiles: Sequence[int] = PERCENTILES, accuracy: int =
     return [estimates[position].alias(f"p{percentile}") for position, percentile in enumerate(percentiles)]
 
 
-def binned_stats(
-    points: DataFrame, keys: Sequence[str], width: timedelta, percentiles: Sequence[int] = PERCENTILES
-) -> DataFrame:
-    """Per series and ``binned_timestamp``: ``value_count``, ``avg`` and approximate percentiles."""
-    return points.groupBy(bin_time("time", width).alias("binned_timestamp"), *keys).agg(
+def value_stats(points: DataFrame, keys: Sequence[Column | str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Per group: ``value_count``, ``avg`` and approximate percentiles."""
+    return points.groupBy(*keys).agg(
         F.count("*").alias("value_count"), F.avg("value").alias("avg"), *percentile_columns(percentiles)
     )
 

@@ -18,6 +18,8 @@ def trends(points: DataFrame, keys: Sequence[str], now: datetime, horizon: timed
     slope = F.regr_slope("value", hours)
     level = F.regr_intercept("value", hours)
     unexplained = F.var_pop("value") - slope * F.covar_pop("value", hours)
+    # For a perfect fit the difference is rounding noise, which a square root would magnify.
+    rmse = F.when(unexplained > F.var_pop("value") * 2e-15, F.sqrt(unexplained)).otherwise(0.0)
     return (
         points.groupBy(*keys)
         .agg(
@@ -25,7 +27,7 @@ def trends(points: DataFrame, keys: Sequence[str], now: datetime, horizon: timed
             slope.alias("slope_per_hour"),
             level.alias("level_now"),
             (level + slope * (horizon / HOUR)).alias("forecast"),
-            F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rmse"),
+            rmse.alias("rmse"),
             micros_between(F.min("time"), F.max("time")).alias("span"),
         )
         .where(F.col("span") >= micros(min_span))

@@ -130,9 +130,14 @@ def refused(decided: DataFrame) -> DataFrame:
     )
 
 
+def winning_writes(writes: DataFrame, rules: WriteRules) -> DataFrame:
+    """Per identity, the write that is held in the end, however the writes were batched or ordered."""
+    return first_per_key(writes, rules.identity, [F.desc("version"), *rules.order])
+
+
 def last_taken(decided: DataFrame, rules: WriteRules) -> DataFrame:
     """The write that each changed identity holds in the end."""
-    return first_per_key(taken(decided).drop("outcome", "held"), rules.identity, [F.desc("version")])
+    return winning_writes(taken(decided).drop("outcome", "held"), rules)
 
 
 def version_history(decided: DataFrame, rules: WriteRules) -> DataFrame:

@@ -94,7 +94,7 @@ _EXPANDED_REQUESTS = """(
     FROM (SELECT request_id, sent_at, common, unnest(records) AS r, generate_subscripts(records, 1) AS position
           FROM (SELECT DISTINCT ON (request_id) * FROM write_requests)))"""
 
-_CHECKED_REQUESTS = f"""(
+CHECKED_REQUESTS = f"""(
     SELECT * REPLACE (list_sort(dimensions) AS dimensions), {_TYPED_VALUES}, {_REASON}
     FROM (SELECT *,
                  CASE WHEN regexp_full_match(time_text, '[0-9]{{1,13}}')
@@ -105,11 +105,11 @@ _CHECKED_REQUESTS = f"""(
 
 WRITE_RECORDS = f"""
 SELECT request_id, record_index, dimensions, measure_name, time, version, {VALUES}
-FROM {_CHECKED_REQUESTS} WHERE reason IS NULL"""
+FROM {CHECKED_REQUESTS} WHERE reason IS NULL"""
 
 WRITE_COMMON_ATTRIBUTES = f"SELECT * EXCLUDE (sent_at) FROM {_EXPANDED_REQUESTS}"
 
-WRITE_RECORDS_REJECTS = f"SELECT request_id, record_index, reason FROM {_CHECKED_REQUESTS} WHERE reason IS NOT NULL"
+WRITE_RECORDS_REJECTS = f"SELECT request_id, record_index, reason FROM {CHECKED_REQUESTS} WHERE reason IS NOT NULL"
 
 DIMENSION_CATALOG = """
 WITH stated AS (

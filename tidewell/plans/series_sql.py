@@ -41,6 +41,18 @@ SELECT series AS block_id, time, linear AS linear_value, spline AS spline_value,
        coalesce(observed, 10) AS fill_value
 FROM splined"""
 
+SERIES_SPARKLINES = f"""
+WITH observations AS (SELECT block_id AS series, time, avg(value) AS value FROM {_USABLE_POINTS} GROUP BY ALL),
+spans AS (
+    SELECT block_id AS series, epoch_us(min(time)) AS start, epoch_us(max(time)) - start AS span
+    FROM ({UNNEST_SERIES}) WHERE time IS NOT NULL GROUP BY 1),
+grid AS (SELECT series, make_timestamptz(start + span * unnest(range(16)) // 15) AS time FROM spans),
+{RESAMPLED}
+SELECT block_id,
+       (SELECT list({{'time': time, 'value': linear}} ORDER BY time) FROM resampled WHERE series = block_id)
+           AS sparkline
+FROM series_blocks"""
+
 RENDER_ROWS = """
 SELECT block_id,
        '{block_id=' || block_id || ', factory=' || coalesce(factory, 'NULL')

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import finite
 from tidewell.functions.values import stored_type
+from tidewell.operators.columns import gather_pairs
+from tidewell.plans.loading import REQUEST_COLUMNS
 from tidewell.sources import storage
 from tidewell.sources.dataset import read_table, table_path
 from tidewell.streaming import monitors, tables
@@ -35,11 +37,16 @@ def stream_ingest_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table that a stream of versioned corrections leaves, in whatever order they arrive."""
-    return _backfilled(tables.Upsert, spark, sf_dir, "corrections").select(
+    return _backfilled(tables.CorrectionUpsert, spark, sf_dir, "corrections").select(
         "province", "region", "factory", "measure_name", "time", "version", "measure_double", "correction_id"
     )
 
 
+def stream_write_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table that a stream of raw write requests leaves: validated, typed, and merged by version."""
+    return gather_pairs(_backfilled(tables.RequestUpsert, spark, sf_dir, "write_requests")).select(*REQUEST_COLUMNS)
+
+
 def stream_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the readings as a stream, each once, and summarise the files per day and measure."""
     return (

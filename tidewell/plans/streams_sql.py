@@ -2,7 +2,7 @@
 
 from tidewell.plans.common_sql import BIN_STATISTICS, FINITE, STILL_WATER, VALUES, binned, rounded, ticks, utc_date
 from tidewell.plans.loading_sql import MEASURE_LINES
-from tidewell.plans.upkeep_sql import IDENTITY, PRECEDENCE
+from tidewell.plans.upkeep_sql import IDENTITY, PRECEDENCE, WRITE_RECORDS_UPSERT
 
 STREAM_INGEST_CSV = f"""
 SELECT file_id, measure_name, measure_type, count(*) AS record_count,
@@ -14,6 +14,8 @@ SELECT {IDENTITY}, coalesce(version, 1) AS version, measure_double, correction_i
 FROM corrections WHERE isfinite(measure_double)
 QUALIFY row_number() OVER (PARTITION BY {IDENTITY} ORDER BY coalesce(version, 1) DESC, sent_at, correction_id) = 1"""
 
+STREAM_WRITE_REQUESTS = WRITE_RECORDS_UPSERT
+
 STREAM_EXPORT = f"""
 SELECT {utc_date()} AS event_date, measure_name, count(*) AS row_count, min(time) AS first_time, max(time) AS last_time,
        avg(measure_double) {FINITE} AS avg_double, coalesce(sum(length(measure_varchar)), 0)::BIGINT AS text_length

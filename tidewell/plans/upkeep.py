@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewell.analyses import LOCATION, MEAN_BIN
 from tidewell.functions.numbers import finite
 from tidewell.functions.times import DAY, HOUR, MINUTE, instant, micros, micros_between, utc_date
+from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.jobs import retention, upsert
 from tidewell.jobs.retention import Retention
 from tidewell.operators import versions
@@ -15,7 +16,8 @@ from tidewell.operators.columns import gather_pairs
 from tidewell.operators.versions import CORRECTION_RULES
 from tidewell.plans.common import new_table, now, readings, saved
 from tidewell.plans.loading import REQUEST_COLUMNS
-from tidewell.sources import storage
+from tidewell.session import side_by_side
+from tidewell.sources import storage, write_requests
 from tidewell.sources.dataset import read_table
 from tidewell.sources.table import Batch, Table
 
@@ -58,6 +60,15 @@ def write_records_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gather_pairs(table.read()).select(*REQUEST_COLUMNS)
 
 
+def rejected_request_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each valid record of the write requests that is refused for its version, and the version it ran into."""
+    records = write_requests.parse(read_table(spark, sf_dir, "write_requests")).records
+    records = storage.materialize(records.withColumn("dimensions", F.sort_array("dimensions")))
+    rules = versions.WriteRules(["time", "measure_name", "dimensions"], VALUE_COLUMNS, write_requests.SENDING_ORDER)
+    refused = versions.refused(versions.decide_writes(storage.no_rows(spark, records.schema), records, rules))
+    return refused.select("request_id", "record_index", "reason", "existing_version")
+
+
 def upsert_versioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the corrections into the stored records, where only a higher version wins, and return the table."""
     table = _record_table(spark, sf_dir)
@@ -102,9 +113,12 @@ def upsert_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_refresh_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of 30-second means right after corrections, by recomputing only the bins they touch."""
     table, bins = _record_table(spark, sf_dir), new_table(spark, "bins", "binned_timestamp")
-    corrections = _corrections(spark, sf_dir)
-    upsert.store_bins(table, bins, MEAN_BIN)
-    upsert.apply_corrections(corrections, table, new_table(spark, "rejects"), Batch("corrections"))
+    uncorrected, corrections = table.read(), _corrections(spark, sf_dir)
+    side_by_side(
+        spark,
+        lambda: upsert.store_bins(uncorrected, bins, MEAN_BIN),
+        lambda: upsert.apply_corrections(corrections, table, new_table(spark, "rejects"), Batch("corrections")),
+    )
     upsert.refresh_bins(corrections, table, bins, MEAN_BIN)
     return bins.read()
 

@@ -1,7 +1,7 @@
 """Versioned writes, compaction and retention in DuckDB SQL."""
 
 from tidewell.plans.common_sql import FINITE, NOW, VALUES, binned, seconds, utc_date
-from tidewell.plans.loading_sql import WRITE_RECORDS
+from tidewell.plans.loading_sql import CHECKED_REQUESTS, WRITE_RECORDS
 from tidewell.plans.upkeep import FACTORY_MEASURES
 
 IDENTITY = "province, region, factory, measure_name, time"
@@ -40,6 +40,17 @@ WRITE_RECORDS_UPSERT = f"""{WRITE_RECORDS}
 QUALIFY row_number() OVER (PARTITION BY dimensions, measure_name, time
                            ORDER BY version DESC, sent_at, request_id, record_index) = 1"""
 
+REJECTED_REQUEST_RECORDS = f"""
+SELECT request_id, record_index, if(version < existing_version, 'stale_version', 'version_conflict') AS reason,
+       existing_version
+FROM (SELECT *, ({VALUES}) AS content,
+             max(version) OVER (PARTITION BY dimensions, measure_name, time ORDER BY sent_at, request_id, record_index
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS existing_version,
+             first_value(content) OVER (PARTITION BY dimensions, measure_name, time, version
+                                        ORDER BY sent_at, request_id, record_index) AS first_of_version
+      FROM {CHECKED_REQUESTS} WHERE reason IS NULL)
+WHERE version < existing_version OR version = existing_version AND content IS DISTINCT FROM first_of_version"""
+
 UPSERT_VERSIONED = f"WITH {_CORRECTED} SELECT {IDENTITY}, version, {VALUES} FROM final"
 
 WRITE_IDEMPOTENT = f"""

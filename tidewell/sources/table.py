@@ -177,7 +177,8 @@ class Table:
             return None
         with storage.cached(rows):
             periods = self.periods_of(rows)
-            self.overwrite(combine(self.read(periods).unionByName(rows, allowMissingColumns=True)), periods, batch)
+            # The new rows come first, because a union takes its columns' metadata from there.
+            self.overwrite(combine(rows.unionByName(self.read(periods), allowMissingColumns=True)), periods, batch)
         return periods
 
     def drop(self) -> None:

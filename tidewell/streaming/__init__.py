@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No job uses a watermark, because no reading may be lost to lateness: whatever the order, the batch
+Unless a job is given a horizon, no reading is lost to lateness: whatever the order, the batch
 sizes and the restarts, a job ends with the same result as a batch run over the same rows.
 """

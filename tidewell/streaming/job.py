@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidewell.functions.times import DAY, HOUR
+from tidewell.functions.times import DAY, HOUR, SECOND
 from tidewell.session import default_settings
 from tidewell.sources import storage
 from tidewell.sources.table import Batch, Table
 from tidewell.streaming.live_table import LiveTable
 
-# Without a watermark, state is never evicted, so it belongs on disk and not on the heap.
+# State that waits for late rows is large, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +35,9 @@ class StreamJob(ABC):
 
     The tables are partitioned by ``period``. Their small files are merged after ``consolidate_every``
     batches, and files they no longer use are kept for ``reader_grace``, for queries still running.
+
+    By default state is kept for all times, so that no row is ever too late. With a ``horizon``, such
+    as the retention period, state that far behind the newest time is dropped, and so are its late rows.
     """
 
     spark: SparkSession
@@ -42,6 +45,7 @@ class StreamJob(ABC):
     period: timedelta = DAY
     consolidate_every: int = 32
     reader_grace: timedelta = HOUR
+    horizon: timedelta | None = None
 
     output_mode = "update"
 
@@ -65,6 +69,10 @@ class StreamJob(ABC):
         self._tables.append(LiveTable(self.spark, f"{self.folder}/{name}", keys, time_column, self.period, precedence))
         return self._tables[-1]
 
+    def expiring(self, stream: DataFrame, time: str) -> DataFrame:
+        """Let the ``horizon``, if there is one, apply to the state that is keyed by the column ``time``."""
+        return stream if self.horizon is None else stream.withWatermark(time, f"{self.horizon // SECOND} seconds")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: what each batch of input hands to ``store``."""
         return stream

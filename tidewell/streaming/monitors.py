@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewell import analyses
 from tidewell.analyses import FACTORY, LOCATION
 from tidewell.functions.numbers import round_half_away
-from tidewell.functions.times import EPOCH, HOUR, MINUTE, bin_time, micros, shift
+from tidewell.functions.times import EPOCH, HOUR, MINUTE, micros, shift
 from tidewell.operators import binning, fleet, selection, timelines
 from tidewell.operators.interpolate import carry_forward
 from tidewell.operators.keyed import first_per_key
@@ -44,11 +44,12 @@ class BinnedAverages(StreamJob):
         self.late = self.table("late")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        once = _points(stream, self.measure, "factory", "reading_id", "arrived_at").dropDuplicates(["reading_id"])
+        points = binning.with_bin(_points(stream, self.measure, "factory", "reading_id", "arrived_at"), self.width)
+        once = self.expiring(points, "binned_timestamp").dropDuplicates(["reading_id", "binned_timestamp"])
         # A late row forms a group of its own, which lets one query feed both tables.
         is_late = F.col("arrived_at") > shift("time", self.max_delay)
         late = F.when(is_late, F.struct("reading_id", "time", "arrived_at", "value")).alias("late")
-        return fleet.totals(once, ["factory", bin_time("time", self.width).alias("binned_timestamp"), late])
+        return fleet.totals(once, ["factory", "binned_timestamp", late])
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         mean = round_half_away(fleet.own_mean()).alias(f"avg_{self.measure}")
@@ -72,7 +73,8 @@ class BinnedPercentiles(StreamJob):
         self.bins = self.live_table("bins", LOCATION, "binned_timestamp")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        stats = binning.binned_stats(_points(stream, self.measure, *LOCATION), LOCATION, self.width)
+        points = binning.with_bin(_points(stream, self.measure, *LOCATION), self.width)
+        stats = binning.value_stats(self.expiring(points, "binned_timestamp"), ["binned_timestamp", *LOCATION])
         return stats.select(*LOCATION, "binned_timestamp", *analyses.rounded_stats(self.measure), "value_count")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
@@ -100,7 +102,7 @@ class AboveFleet(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         window = F.window("time", f"{micros(self.length)} microseconds", f"{micros(self.slide)} microseconds")
-        totals = fleet.totals(_points(stream, self.measure), [window, "factory"])
+        totals = fleet.totals(self.expiring(_points(stream, self.measure), "time"), [window, "factory"])
         return totals.withColumn("window_start", F.col("window.start")).drop("window")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
@@ -131,7 +133,7 @@ class RegularFeed(StreamJob):
         self.feed = self.live_table("feed", FACTORY, "time", F.desc("observed_at"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return binning.instant_means(_points(stream, self.measure), FACTORY)
+        return binning.instant_means(self.expiring(_points(stream, self.measure), "time"), FACTORY)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.feed.upsert(carry_forward(rows, FACTORY, self.step, self.max_age), batch)
@@ -157,7 +159,8 @@ class ThresholdAlerts(StreamJob):
         self.alerts = self.live_table("alerts", FACTORY, "time")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        means = binning.binned_means(_points(stream, self.measure), FACTORY, self.width)
+        points = binning.with_bin(_points(stream, self.measure), self.width, "time")
+        means = binning.instant_means(self.expiring(points, "time"), FACTORY)
         return means.withColumn("value", round_half_away("value"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:

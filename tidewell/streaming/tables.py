@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from tidewell.functions.times import utc_date
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.jobs.load import load
-from tidewell.jobs.upsert import split_corrections
+from tidewell.jobs.upsert import request_rules, split_corrections
 from tidewell.operators import versions
-from tidewell.operators.keyed import first_per_key
+from tidewell.operators.columns import spread_pairs
 from tidewell.operators.versions import CORRECTION_RULES
-from tidewell.sources import single_measure_csv
+from tidewell.sources import single_measure_csv, storage, write_requests
 from tidewell.sources.exports import Export, export_part
 from tidewell.sources.lines import number_lines
 from tidewell.sources.table import Batch
 from tidewell.streaming.job import StreamJob
 
 
-class CsvLoad(StreamJob):
-    """Loads single-measure CSV as it lands, from numbered lines or from ``located_lines`` of text files."""
+class _RecordJob(StreamJob):
+    """A job without streaming state that keeps a table of records and a quarantine."""
 
     output_mode = "append"
 
@@ -26,31 +26,36 @@ class CsvLoad(StreamJob):
         self.records = self.table("records", "time")
         self.quarantine = self.table("quarantine")
 
-    def store(self, rows: DataFrame, batch: Batch) -> None:
-        lines = rows if "line_no" in rows.columns else number_lines(rows)
-        load(single_measure_csv.parse(lines), self.records, self.quarantine, batch)
-
     def result(self) -> DataFrame:
         return self.records.read()
 
 
-class Upsert(StreamJob):
-    """Merges corrections into a table. The highest version wins, then the one sent first, in any arrival order."""
+class CsvLoad(_RecordJob):
+    """Loads single-measure CSV as it lands, from numbered lines or from ``located_lines`` of text files."""
 
-    output_mode = "append"
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        lines = rows if "line_no" in rows.columns else number_lines(rows)
+        load(single_measure_csv.parse(lines), self.records, self.quarantine, batch)
 
-    def open_tables(self) -> None:
-        self.records = self.table("records", "time")
-        self.quarantine = self.table("quarantine")
+
+class CorrectionUpsert(_RecordJob):
+    """Merges corrections into a table. The highest version wins, then the one sent first, in any arrival order."""
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         valid, invalid = split_corrections(rows)
-        order = [F.desc("version"), *CORRECTION_RULES.order]
         self.quarantine.append(invalid.withColumn("reason", F.lit("bad_value")), batch)
-        self.records.merge(valid, lambda merged: first_per_key(merged, CORRECTION_RULES.identity, order), batch)
+        self.records.merge(valid, lambda writes: versions.winning_writes(writes, CORRECTION_RULES), batch)
 
-    def result(self) -> DataFrame:
-        return self.records.read()
+
+class RequestUpsert(_RecordJob):
+    """Validates raw write requests and merges their records in the same way. New dimensions add columns."""
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        parsed = write_requests.parse(rows)
+        with storage.cached(parsed.rows):
+            self.quarantine.append(parsed.rejects, batch)
+            records = spread_pairs(parsed.records, self.records.schema)
+            self.records.merge(records, lambda writes: versions.winning_writes(writes, request_rules(records)), batch)
 
 
 class DailyExport(StreamJob):
@@ -59,7 +64,8 @@ class DailyExport(StreamJob):
     output_mode = "append"
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["reading_id"]).withColumn("event_date", utc_date("time"))
+        once = self.expiring(stream, "time").dropDuplicates(["reading_id", "time"])
+        return once.withColumn("event_date", utc_date("time"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         export_part(rows, f"{self.folder}/export", batch.number, ["event_date"])
