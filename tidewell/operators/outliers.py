@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.times import bin_time, shift
 from tidewell.operators.keyed import join_on
+from tidewell.sources import storage
 
 
 def moving_window_outliers(
@@ -21,26 +22,29 @@ def moving_window_outliers(
     """The points further than ``min_distance`` and ``deviations`` standard deviations from their baseline.
 
     A baseline is the series' values from ``lookback`` before a point up to, but not at, its time,
-    and needs ``min_count`` of them. Adds ``baseline_count`` and ``baseline_avg``.
+    and needs ``min_count`` of them. Adds ``baseline_count`` and ``baseline_avg``. Points that are
+    equal in every column are one delivery repeated and count once, so they should carry an id.
     """
 
     def breaks_out(value: str) -> Column:
         allowed = F.greatest(F.lit(min_distance), F.col("baseline_stddev") * deviations)
         return F.abs(F.col(value) - F.col("baseline_avg")) > allowed
 
-    instants = points.groupBy(*keys, "time").agg(
+    once = points.distinct()
+    instants = once.groupBy(*keys, "time").agg(
         F.count("*").alias("size"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
     )
-    suspects = (
+    # Suspects are few. Once they are stored Spark knows that, and finds their points without a shuffle if it can.
+    suspects = storage.materialize(
         _with_baseline(instants, keys, lookback)
         .where((F.col("baseline_count") >= min_count) & (breaks_out("least") | breaks_out("greatest")))
         .select(*keys, "time", "baseline_count", "baseline_avg", "baseline_stddev")
     )
-    return join_on(points, suspects, ["time", *keys]).where(breaks_out("value")).drop("baseline_stddev")
+    return join_on(points, suspects, ["time", *keys]).where(breaks_out("value")).drop("baseline_stddev").distinct()
 
 
 def _with_baseline(instants: DataFrame, keys: Sequence[str], lookback: timedelta) -> DataFrame:

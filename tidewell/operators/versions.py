@@ -142,17 +142,20 @@ def last_taken(decided: DataFrame, rules: WriteRules) -> DataFrame:
 
 def version_history(decided: DataFrame, rules: WriteRules) -> DataFrame:
     """Every value that a changed identity has held, ``valid_from`` one write and ``valid_to`` the next."""
-    sent_at = rules.order[0]
-    replaced = (
+    sent_at, held = F.col(rules.order[0]), F.col("held")
+
+    def stay(version: Column, content: Column, start: Column, end: Column) -> Column:
+        parts = {"version": version, "content": content, "valid_from": start, "valid_to": end}
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+    # Each taken write ends the stay of the record it ran into and begins its own.
+    ended = stay(held["version"], held["content"], held[rules.order[0]], sent_at)
+    begun = stay(F.col("version"), F.struct(*rules.values), sent_at, F.lit(None))
+    return (
         taken(decided)
-        .where(F.col("held").isNotNull())
-        .select(
-            *rules.identity,
-            "held.version",
-            "held.content.*",
-            F.col("held")[sent_at].alias("valid_from"),
-            F.col(sent_at).alias("valid_to"),
-        )
+        .select(*rules.identity, F.inline(F.array(ended, begun)))
+        .where(F.col("version").isNotNull())
+        .groupBy(*rules.identity, "version", "content", "valid_from")
+        .agg(F.max("valid_to").alias("valid_to"))
+        .select(*rules.identity, "version", "content.*", "valid_from", "valid_to")
     )
-    current = last_taken(decided, rules).withColumnRenamed(sent_at, "valid_from")
-    return replaced.unionByName(current.select(*replaced.drop("valid_to").columns), allowMissingColumns=True)

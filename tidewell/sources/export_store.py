@@ -14,6 +14,7 @@ from tidewell.functions.values import non_empty, parse_double, parse_utc_time
 from tidewell.operators.keyed import top_per_key
 from tidewell.sources import gzip_csv
 from tidewell.sources.dataset import read_table
+from tidewell.sources.records import evaluated_once
 
 # Each column of a record: its name in export metadata, and how its text is converted.
 RECORD_COLUMNS = {
@@ -68,7 +69,8 @@ class ExportStore:
         in_files = F.filter(columns, lambda name: ~F.array_contains("partition_by", name).eqNullSafe(True))
         explode = F.posexplode_outer if with_empty_exports else F.posexplode
         return (
-            self.runs.withColumns({"urls": _listed("manifest", "result_files", "url"), "file_columns": in_files})
+            evaluated_once(self.runs, urls=_listed("manifest", "result_files", "url"))
+            .withColumn("file_columns", in_files)
             .withColumn("file_count", F.array_size("urls"))
             .select("*", explode("urls").alias("file_no", "url"))
             .drop("manifest", "metadata", "urls")
@@ -92,7 +94,7 @@ class ExportStore:
             .where(F.col("file_columns").isNotNull())
             .withColumn("folders", _folder_values("url"))
             .withColumns({name: place(exported) for name, (exported, _) in RECORD_COLUMNS.items()})
-            .join(self.objects, "url")
+            .transform(self._with_bodies)
             .select("export_id", "exported_at", "file_no", *RECORD_COLUMNS, "body")
         )
         values = [convert(text(name)).alias(name) for name, (_, convert) in RECORD_COLUMNS.items()]
@@ -117,7 +119,7 @@ class ExportStore:
 
     def preview(self, limit: int = 10, offset: int = 0) -> DataFrame:
         """Per export, the raw ``fields`` of ``limit`` records from ``record_no`` ``offset`` on."""
-        files = self.entries().join(self.objects, "url").select("export_id", "file_no", "body")
+        files = self._with_bodies(self.entries()).select("export_id", "file_no", "body")
         records = gzip_csv.explode_records(files, offset + limit)
         return (
             top_per_key(records, ["export_id"], ["file_no", "row_no"], offset + limit, "place")
@@ -153,6 +155,10 @@ class ExportStore:
             .where(F.col("problem").isNotNull())
         )
 
+    def _with_bodies(self, entries: DataFrame) -> DataFrame:
+        """Always a shuffle join: manifests compress so well that Spark would underrate a broadcast of their entries."""
+        return entries.join(self.objects.hint("merge"), "url")
+
     def _checked_objects(self) -> DataFrame:
         """Objects are checked where they are scanned, so that no body is shuffled."""
         size = F.length("body").cast("long")
