@@ -128,11 +128,12 @@ def test_baselines_stay_exact_far_from_zero_and_after_a_huge_spike(spark):
     rng = random.Random(4)
     points = [(rng.randrange(600) * 5, 1e9 + rng.choice([*[0, 1] * 30, 4, 9])) for _ in range(900)] + [(700, 1e15)]
     expected = []
-    for time, value in points:
+    for number, (time, value) in enumerate(points):
         baseline = np.array([other for moment, other in points if time - 600 <= moment < time])
         if len(baseline) >= 10 and abs(value - baseline.mean()) > max(1, 4 * baseline.std()):
-            expected.append((None, at(time), value, len(baseline), baseline.mean()))
-    rows = frame(spark, POINTS, [(None, at(time), value) for time, value in points])
+            expected.append((None, at(time), value, number, len(baseline), baseline.mean()))
+    delivered = [(None, at(time), value, number) for number, (time, value) in enumerate(points)]
+    rows = frame(spark, f"{POINTS}, reading_id bigint", delivered + delivered[::3])
     assert len(expected) > 5
     assert_rows(moving_window_outliers(rows, KEY, 10 * MINUTE, 10, 1, 4), expected, tolerance=1e-12)
 

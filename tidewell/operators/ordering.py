@@ -9,7 +9,7 @@ only nearby rows matter, from copies of those.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.names import quoted
@@ -80,10 +80,6 @@ def _placed(points: DataFrame, partition: Sequence[str], carried: Sequence[str])
     )
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def with_earlier_minimum(
     rows: DataFrame,
     seeds: DataFrame,
@@ -91,26 +87,30 @@ def with_earlier_minimum(
     order: Sequence[str],
     value: str,
     result: str,
-    slab: timedelta = MINUTE,
+    task_rows: int = 20_000,
 ) -> DataFrame:
-    """Add ``result``: the least ``value`` among the key's seed and its rows earlier in ``order``.
+    """Add ``result``: the least ``value`` among the key's seeds and its rows earlier in ``order``.
 
-    The first column of ``order`` is a time that is never null.
+    ``order`` begins with a time and an integer id, neither ever null. One window does the work if
+    a count shows that no key has over ``task_rows`` rows. Otherwise keys are cut into minutes, and
+    minutes into instants and ranges of ids, and each piece is seeded with the minimum before it.
     """
-    slabbed = rows.withColumn("_slab", bin_time(order[0], slab))
-    slab_minimums = slabbed.groupBy(*keys, "_slab").agg(F.min(value).alias(value))
-    # Seeds have no slab and carried rows have no time, so each sorts first in its window.
-    carried_in = (
-        slab_minimums.unionByName(seeds.select(*keys, value), allowMissingColumns=True)
-        .withColumn(value, F.min(value).over(_earlier(Window.partitionBy(*keys).orderBy("_slab"))))
-        .where(F.col(value).isNotNull())
-    )
-    return (
-        slabbed.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(result, F.min(value).over(_earlier(Window.partitionBy(*keys, "_slab").orderBy(*order))))
-        .where(F.col(order[0]).isNotNull())
-        .drop("_slab")
-    )
+
+    def running(rows: DataFrame, seeds: DataFrame, piece: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+        # Seeds lack the ordering columns, so they sort first.
+        earlier = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        seeded = rows.unionByName(seeds.select(*piece, value).where(F.col(value).isNotNull()), allowMissingColumns=True)
+        return seeded.withColumn(name, F.min(value).over(earlier)).where(F.col(order[0]).isNotNull())
+
+    time, number = order[:2]
+    has_busy_key = not rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > task_rows).isEmpty()
+    cuts = {"_minute": bin_time(time, MINUTE), "_burst": F.struct(time, F.floor(F.col(number) / task_rows))}
+    piece = list(keys)
+    for name, cut in cuts.items() if has_busy_key else ():
+        rows = rows.withColumn(name, cut)
+        seeds = running(rows.groupBy(*piece, name).agg(F.min(value).alias(value)), seeds, piece, [name], value)
+        piece = [*piece, name]
+    return running(rows, seeds, piece, order, result).drop(*cuts)
 
 
 def _slabs_within(reach: timedelta) -> Column:

@@ -95,11 +95,11 @@ def addressed_by(rows: DataFrame, writes: DataFrame, rules: WriteRules) -> DataF
 
 
 def decide_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
-    """Decide every write as if they were applied one by one to ``stored``, which has one row per identity.
+    """Decide every write as if they were applied one by one to ``stored``.
 
     Adds the ``outcome`` ('inserted', 'updated', 'unchanged', 'stale_version' or 'version_conflict')
     and ``held``, the record that the write ran into. That record is a running minimum over the
-    earlier writes, so no loop is needed and an identity under a retry storm is split by time.
+    earlier writes, so no loop is needed and an identity under a retry storm is split up.
     """
     claim = F.struct(_highest_version_first(), *rules.order, "version", F.struct(*rules.values).alias("content"))
     never_sent = {name: F.lit(None).cast(writes.schema[name].dataType) for name in rules.order}
