@@ -107,6 +107,23 @@ def test_a_load_stopped_at_any_step_resumes_without_doubles(spark, tmp_path, tab
     assert_rows(loader(spark, tmp_path).stored_per_file(), [(0, *whole), (1, *whole), (2, 3, 0, 3, None, None)])
 
 
+def test_real_files_of_a_stopped_load_stay_pending(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("a [1].csv", "b 100%.csv", "c{x}.csv"):
+        (landing / name).write_text(SINGLE[0])
+    (landing / "0 empty.csv").touch()
+
+    def run():
+        restarted = loader(spark, tmp_path)
+        return restarted.run(read_lines(spark, restarted.pending_paths(str(landing)), at(0)), max_files=1)
+
+    with stop_before_publishing("records/versions"):
+        run()
+    assert [run().written, run().written] == [2, 1]
+    assert loader(spark, tmp_path).pending_paths(str(landing)) == []
+
+
 def test_an_unfinished_load_is_not_closed_without_its_files(spark, tmp_path):
     with stop_before_publishing("records/versions"):
         loader(spark, tmp_path).run(lines_of(spark, SINGLE, SINGLE))

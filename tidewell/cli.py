@@ -64,15 +64,14 @@ class Commands:
 
     def create(self) -> None:
         """Replace the table by an empty one, load single-measure CSV if given, and report binned percentiles."""
-        args = self.args
         periods = self._chosen_retention(Retention())
-        self._show(modes.create(self.database, args.table, self._scope(), self._csv_lines(), periods, args.period))
+        self._show(modes.create(self.database, self.args.table, self._scope(), self._csv_lines(), periods))
 
     def load(self) -> None:
         """Load the CSV files that are not in the table yet. A stopped load is completed first."""
         args, quarantine, ledger = self.args, self._companion("quarantine"), self._companion("ledger")
         loader = FileLoader(LAYOUTS[args.layout], self._table(), quarantine, ledger)
-        paths = loader.pending_paths(args.path)
+        paths = loader.pending_paths(args.path, args.max_files)
         print(loader.run(read_lines(self.spark, paths, args.now), args.max_files) if paths else LoadReport())
 
     def write(self) -> None:
@@ -296,4 +295,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tidewell").setLevel(logging.INFO)
     spark = spark or build_session()
     with storage.temporary_stages(spark):
-        return args.run(Commands(spark, Database(spark, args.root, args.database), args)) or 0
+        return args.run(Commands(spark, Database(spark, args.root, args.database, args.period), args)) or 0

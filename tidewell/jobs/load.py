@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +88,7 @@ class FileLoader:
         files = listing.select(F.col("_metadata.file_path").alias("file_id"))
         if self.ledger.exists:
             files = files.join(self.finished_files(), "file_id", "left_anti")
-        return sorted(unquote(row["file_id"]) for row in files.collect())
+        return sorted(storage.literal_path(row["file_id"]) for row in files.collect())
 
     def stored_per_file(self) -> DataFrame:
         """Per finished file: its lines, and what the table and the quarantine really hold of it."""

@@ -23,10 +23,11 @@ def report_problems(store: ExportStore, problems: Table) -> int:
 def restore(store: ExportStore, table: Table, holdings: Table, problems: Table) -> None:
     """Merge the store's records into ``table``, which keeps each identity once, from its newest export.
 
-    ``holdings`` keeps one row per identity and export, in the same periods as the table. The table
-    is derived from it, so exports can be restored in any grouping, or again after a repair, and
-    are still counted once.
+    ``holdings`` keeps one row per identity and export. The table is derived from it, so exports can
+    be restored in any grouping, or again after a repair, and are still counted once.
     """
+    if (holdings.time_column, holdings.period) != (table.time_column, table.period):
+        raise ValueError("the holdings must be partitioned like the table")
     report_problems(store, problems)
     per_export = [*READING_IDENTITY, "export_id"]
     records = store.records().where(F.col("measure_name").isNotNull() & F.col("time").isNotNull())

@@ -110,8 +110,9 @@ def refresh_bins(corrections: DataFrame, table: Table, bins: Table, width: timed
     """After ``corrections`` were applied to ``table``, recompute the bins they changed, and no others.
 
     Records remember the correction that set them, so a refresh can follow a stop or be repeated.
-    The table's period must be a multiple of ``width``.
     """
+    if table.period % width:
+        raise ValueError(f"bins of {width} would straddle the table's periods of {table.period}")
     records = table.read(table.periods_of(corrections))
     corrected = records.join(corrections.select("correction_id"), "correction_id", "left_semi")
     with storage.temporary_stages(table.spark):

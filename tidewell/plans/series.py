@@ -85,7 +85,7 @@ def series_sparklines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def render_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Render each stored series row as a line of text, and write the lines as text files."""
-    blocks = _blocks(spark, sf_dir)
+    blocks = read_table(spark, sf_dir, "series_blocks", fan_out=True)
     rendered = storage.materialize(blocks.select("block_id", render_row(blocks.schema).alias("rendered")))
     rendered.select("rendered").write.text(storage.work_folder(spark, "rendered"))
     return rendered

@@ -4,10 +4,12 @@ Spark's catalog only ever gets external tables, so dropping an entry deletes no
 """
 
 import re
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tidewell.functions.times import DAY
 from tidewell.sources import storage
 from tidewell.sources.table import FOLDER_NO, PERIOD, Table
 
@@ -53,12 +55,16 @@ def register_files(
 
 
 class Database:
-    """The tables under ``<root>/<name>``. The folders are the truth, so no metastore is required."""
+    """The tables under ``<root>/<name>``. The folders are the truth, so no metastore is required.
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    New tables that have a time column are partitioned by ``period``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, period: timedelta = DAY):
         self.spark = spark
         self.name = _checked(name)
         self.path = f"{storage.absolute(spark, str(root))}/{self.name}"
+        self.period = period
         self._open_tables: dict[str, Table] = {}
 
     @classmethod
@@ -71,11 +77,11 @@ class Database:
         """Enter the database in Spark's catalog, if it is absent."""
         _register_database(self.spark, self.name)
 
-    def table(self, name: str, **layout) -> Table:
-        """The table of this name. ``layout`` is passed to ``Table`` and matters only for a new one."""
+    def table(self, name: str, time_column: str | None = None, period: timedelta | None = None) -> Table:
+        """The table of this name. The other arguments matter only for one that is yet to be written."""
         name = _checked(name)
         if name not in self._open_tables or not self._open_tables[name].exists:
-            self._open_tables[name] = Table(self.spark, f"{self.path}/{name}", **layout)
+            self._open_tables[name] = Table(self.spark, f"{self.path}/{name}", time_column, period or self.period)
         return self._open_tables[name]
 
     def table_names(self) -> list[str]:

@@ -37,10 +37,9 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, fan_out: bool = False) -> DataFrame:
     """The raw table ``name`` in ``folder``.
 
-    Ask for ``fan_out`` when each row will cost much work, as in parsing or compressing. A table that
-    has fewer splits than the cluster has cores is then dealt out first. A larger one is left as it is.
+    Ask for ``fan_out`` when each row will cost much work, as in parsing or compressing. A table whose
+    few splits would leave most cores idle is then dealt out first. A larger one is left as it is.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    if fan_out and rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return rows.hint("rebalance")
-    return rows
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if fan_out and rows.rdd.getNumPartitions() * 2 <= cores else rows

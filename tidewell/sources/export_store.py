@@ -61,7 +61,7 @@ class ExportStore:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "ExportStore":
         """The store that the raw tables in ``folder`` describe."""
-        return cls(read_table(spark, folder, "export_runs"), read_table(spark, folder, "export_objects", fan_out=True))
+        return cls(read_table(spark, folder, "export_runs"), read_table(spark, folder, "export_objects"))
 
     def entries(self, with_empty_exports: bool = False) -> DataFrame:
         """One row per manifest entry, with its ``file_no``, ``url`` and the ``file_columns`` inside it."""

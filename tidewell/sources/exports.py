@@ -10,10 +10,9 @@ A manifest is published after its files are complete, and readers open only what
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +104,7 @@ class Layout:
         )
         return written.get["rows"]
 
-    def scan(self, spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    def scan(self, spark: SparkSession, folder: str, paths: Iterable[str]) -> DataFrame:
         """Data files under ``folder`` with the columns and types that were exported."""
         # The CSV reader turns empty fields into its null marker, so no real text may equal that.
         # Unless told otherwise, it also takes the NUL character for an escape.
@@ -191,7 +190,7 @@ class Export:
         """Kept, because Spark looks up every file when a scan is set up."""
         if not self.urls:
             return storage.no_rows(self.spark, self.layout.schema)
-        return self.layout.scan(self.spark, f"{self.folder}/results", [unquote(url) for url in self.urls])
+        return self.layout.scan(self.spark, f"{self.folder}/results", map(storage.literal_path, self.urls))
 
 
 def export(

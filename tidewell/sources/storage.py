@@ -1,10 +1,12 @@
 """Small files and working folders, on whichever Hadoop file system a path names."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +31,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal_path(url: str) -> str:
+    """The path under which Spark's readers, which expand patterns, find exactly the file at a url."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     file_system, location = _locate(spark, path)
