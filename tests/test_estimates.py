@@ -13,7 +13,7 @@ from tidewell.operators import clustering, forecast, sketches
 from tidewell.operators.clipping import clipped_means
 from tidewell.operators.outliers import moving_window_outliers
 from tidewell.operators.simplify import simplify
-from tidewell.plans import common_sql, estimates, summaries
+from tidewell.plans import common_sql, estimates, estimates_sql, summaries
 from tidewell.plans.common import NOW
 from tidewell.plans.common_sql import RECENT_STILL_WATER, STILL_WATER, binned, seconds, utc_date
 
@@ -161,6 +161,20 @@ def test_the_forecast_copes_without_anything_to_learn(spark, train_before, predi
     assert [row["predicted"] for row in dicts(scored)] == predicted
 
 
+@pytest.mark.parametrize(("tables", "allowed_ratio"), [("sample_dir", 0.9), ("awkward_dir", 1.1)])
+def test_learned_gap_filling_against_least_squares_on_held_out_bins(spark, request, tables, allowed_ratio):
+    def held_out_error(bins) -> float:
+        held_out = [row for row in bins.to_pylist() if row["bin_role"] == "test"]
+        return np.mean([abs(row["estimate"] - row["observed"]) for row in held_out])
+
+    folder = request.getfixturevalue(tables)
+    learned = estimates.learned_gapfill(spark, folder).toArrow()
+    plain = run_sql(estimates_sql.LEAST_SQUARES_GAPFILL, folder)
+    assert_rows(learned.drop_columns("estimate"), plain.drop_columns("estimate"))
+    assert np.isfinite(learned["estimate"].to_numpy()).all()
+    assert held_out_error(learned) <= allowed_ratio * held_out_error(plain)
+
+
 def test_held_out_bins_do_not_shape_the_learned_line(spark):
     power = [("a", at(30 * i), float(i), "power") for i in range(20)]
     water = [("a", at(30 * i), 1e6 if i % 5 == 0 else 2.0 * i + 1, "water") for i in range(19)]

@@ -11,6 +11,7 @@ from tests.helpers import arrow_table, assert_rows, at, raw_rows, run_sql, stop_
 from tidewell.plans import loading_sql, streams_sql
 from tidewell.plans.common_sql import STILL_WATER
 from tidewell.sources.dataset import SCHEMAS
+from tidewell.sources.table import Batch
 from tidewell.streaming import monitors, tables
 
 LOADED_LINES = f"SELECT * EXCLUDE (dimensions) FROM ({loading_sql.INGEST_CSV_SINGLE})"
@@ -117,6 +118,13 @@ def test_a_horizon_ignores_only_the_rows_behind_it(spark, tmp_path, job_type):
     assert_rows(stored.select("factory").where("factory LIKE 'a%'").distinct(), [("a100",), ("a90",)])
 
 
+def test_a_job_refuses_to_run_on_its_tables_without_their_checkpoint(spark, tmp_path):
+    feed = Feed(spark, tmp_path, tables.CorrectionUpsert, "corrections")
+    feed.job().quarantine.append(spark.range(1), Batch("stream"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        feed.deliver([])
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, awkward_dir, tmp_path, files):
     rows, table = spark.read.parquet(f"{awkward_dir}/readings.parquet"), str(tmp_path / "table")
@@ -125,4 +133,4 @@ def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, awkward_d
         sessions = monitors.ReportingSessions(spark, str(tmp_path)).backfill(table, rows.schema, batches=2)
     assert_rows(sessions, run_sql(streams_sql.STREAM_REPORTING_SESSIONS, awkward_dir))
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 2
-    assert (tmp_path / "backfill").exists() == (files == 1)
+    assert (tmp_path / "backfill.txt").exists() == (files == 1)

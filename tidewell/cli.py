@@ -145,7 +145,7 @@ class Commands:
         """Run a streaming job on the files that land in a folder. It resumes where it was stopped."""
         job_type, schema = STREAMS[self.args.job]
         job = job_type(self.spark, self.args.folder, self.args.period, horizon=self.args.horizon)
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.args.max_files)
         if schema:
             rows = reader.schema(SCHEMAS[schema]).parquet(self.args.source)
         else:
@@ -282,6 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--horizon-minutes", dest="horizon", type=_minutes, help="bound the state by ignoring rows later than this"
     )
+    options.add_argument("--max-files", type=int, default=1000, help="leave any further files to the next batch")
     options.add_argument("--once", action="store_true", help="stop when all that has landed is processed")
     command(Commands.cleanup)
     command(Commands.released)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import finite
@@ -92,11 +92,13 @@ def estimate_from_measure(
     width: timedelta,
     test_every: timedelta,
     min_train: int,
+    refits: int = 2,
 ) -> DataFrame:
     """Estimate the measure ``target`` from ``predictor`` in every bin, by a line learned per source.
 
     A bin's ``bin_role`` is 'gap' without the target, 'test' if it starts at a multiple of
     ``test_every``, else 'train'. Sources need ``min_train`` training bins in which the predictor varies.
+    Spikes and stoppages tilt a least-squares line, so it is refitted with less weight on the bins far from it.
     """
 
     def mean_of(measure: str) -> Column:
@@ -110,19 +112,33 @@ def estimate_from_measure(
     trained_on = F.when(F.col("bin_role") == "train", F.col("predictor"))
     source = Window.partitionBy(*keys)
     varies = F.min(trained_on).over(source) < F.max(trained_on).over(source)
-    level = F.regr_avgy("observed", trained_on).over(source)
-    rise = F.regr_slope("observed", trained_on).over(source) * (F.col("predictor") - F.avg(trained_on).over(source))
-    return (
+    bins = (
         points.groupBy(*keys, bin_time("time", width).alias("time"))
         .agg(mean_of(predictor).alias("predictor"), mean_of(target).alias("observed"))
         .where(F.col("predictor").isNotNull())
         .withColumn("bin_role", role)
         .withColumns(
             {
-                "estimate": F.coalesce(finite(level + rise), level),
-                "learnable": varies & (F.count(trained_on).over(source) >= min_train),
+                "_learnable": varies & (F.count(trained_on).over(source) >= min_train),
+                "_centred": F.col("predictor") - F.avg(trained_on).over(source),
+                "_target": F.when(trained_on.isNotNull(), F.col("observed")),
             }
         )
-        .where("learnable")
-        .drop("learnable")
+        .where("_learnable")
+        .withColumn("estimate", _weighted_line(F.when(F.col("_target").isNotNull(), 1.0), source))
     )
+    miss = F.abs(F.col("_target") - F.col("estimate"))
+    for _ in range(refits):
+        # After a perfect fit the weights are null, and the line stays as it is.
+        weighted = bins.withColumn("_weight", 1 / (1 + F.try_divide(miss, F.avg(miss).over(source)) ** 2))
+        bins = weighted.withColumn("estimate", F.coalesce(_weighted_line(F.col("_weight"), source), "estimate"))
+    return bins.drop("_learnable", "_centred", "_target", "_weight")
+
+
+def _weighted_line(weight: Column, source: WindowSpec) -> Column:
+    """At each row, the weighted least-squares line of ``_target`` on ``_centred``. Null weights do not count."""
+    x, y = F.col("_centred"), F.col("_target")
+    total = F.sum(weight).over(source)
+    mean_x, mean_y, mean_xx, mean_xy = (F.sum(weight * term).over(source) / total for term in (x, y, x * x, x * y))
+    slope = F.try_divide(mean_xy - mean_x * mean_y, mean_xx - mean_x * mean_x)
+    return F.coalesce(finite(mean_y + slope * (x - mean_x)), finite(mean_y))

@@ -58,7 +58,7 @@ def next_bin_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_gapfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate still water from power use, by a line learned per factory with every fifth bin held out."""
+    """Estimate still water from power use, by a robust line per factory, with every fifth bin held out."""
     points = selection.points(factory_readings(spark, sf_dir), ["factory", "measure_name"], MEASURE, "power_kw")
     bins = forecast.estimate_from_measure(points, FACTORY, MEASURE, "power_kw", MEAN_BIN, 5 * MEAN_BIN, min_train=10)
     named = bins.withColumnsRenamed({"time": "binned_timestamp", "predictor": "power_kw"})

@@ -25,7 +25,8 @@ SELECT factory, count(*) AS value_count, slope_per_hour, level_now, level_now +
        sqrt(avg((value - level_now - slope_per_hour * hours) ** 2)) AS rmse
 FROM taken JOIN lines USING (factory) GROUP BY factory, slope_per_hour, level_now"""
 
-LEARNED_GAPFILL = f"""
+# The bins of the learned gap filling, with the estimates of plain least squares that it has to match or beat.
+LEAST_SQUARES_GAPFILL = f"""
 WITH bins AS (
     SELECT factory, {binned(30)} AS binned_timestamp, avg(value) FILTER (WHERE measure_name = 'power_kw') AS power_kw,
            avg(value) FILTER (WHERE measure_name = 'still_water') AS observed

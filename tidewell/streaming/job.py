@@ -85,20 +85,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def _process(self, rows: DataFrame, batch: Batch) -> None:
-        """Tables are tidied between batches, never while one is half stored."""
-        if not any(table.holds(batch) for table in self._tables):
-            for table in self._tables:
-                table.consolidate(self.consolidate_every)
-                table.reclaim(self.reader_grace)
-        with storage.temporary_stages(self.spark):
-            # A stateful stream's session has adaptive execution off. The union moves the rows to ours.
-            self.store(storage.no_rows(self.spark, rows.schema).union(rows), batch)
-
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run on ``stream`` in the background. ``trigger`` is passed to Spark's stream writer."""
         checkpoint = f"{self.folder}/checkpoint"
         may_be_replay = storage.exists(self.spark, checkpoint)
+        if not may_be_replay and any(table.exists for table in self._tables):
+            raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be mistaken for stored ones")
 
         def handle(rows: DataFrame, number: int) -> None:
             nonlocal may_be_replay
@@ -127,11 +119,27 @@ class StreamJob(ABC):
         """
         stored = self.spark.read.schema(schema).parquet(path)
         if len(stored.inputFiles()) < max(batches, 2):
-            path = f"{self.folder}/backfill"
-            if not storage.exists(self.spark, f"{path}/_SUCCESS"):
-                per_file = math.ceil(stored.count() / batches / self.spark.sparkContext.defaultParallelism)
-                with default_settings(self.spark, storage.PARQUET_SETTINGS):
-                    stored.write.option("maxRecordsPerFile", per_file).parquet(path)
+            path = self._split_copy(stored, batches * self.spark.sparkContext.defaultParallelism)
             stored = self.spark.read.schema(schema).parquet(path)
         per_batch = math.ceil(len(stored.inputFiles()) / batches)
         return self.drain(self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path))
+
+    def _process(self, rows: DataFrame, batch: Batch) -> None:
+        """Tables are tidied between batches, never while one is half stored."""
+        if not any(table.holds(batch) for table in self._tables):
+            for table in self._tables:
+                table.consolidate(self.consolidate_every)
+                table.reclaim(self.reader_grace)
+        with storage.temporary_stages(self.spark):
+            # A stateful stream's session has adaptive execution off. The union moves the rows to ours.
+            self.store(storage.no_rows(self.spark, rows.schema).union(rows), batch)
+
+    def _split_copy(self, rows: DataFrame, files: int) -> str:
+        """The folder of the job's copy of the rows. A note names it once it is complete, for restarts to find."""
+        note = f"{self.folder}/backfill.txt"
+        if not storage.exists(self.spark, note):
+            copy = storage.fresh_folder(self.folder, "backfill")
+            with default_settings(self.spark, storage.PARQUET_SETTINGS):
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(copy)
+            storage.publish_text(self.spark, note, copy)
+        return storage.read_text(self.spark, note)
