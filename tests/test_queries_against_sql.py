@@ -5,6 +5,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.helpers import assert_rows, run_sql
 from tidewell import plans
@@ -28,7 +29,7 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     def compare(query: Callable, statement: str) -> None:
         for folder in (awkward_dir, sample_dir):
             actual, expected = query(spark, folder), run_sql(statement, folder)
-            assert actual.columns == expected.column_names
+            assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
             assert_rows(actual, expected)
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
