@@ -84,9 +84,8 @@ def _merge(decided: DataFrame, rules: WriteRules, table: Table, rejects: Table,
     """Rejects are stored first: after a stop they can be decided again only against the unchanged table."""
     decided = storage.materialize(decided)
     taken, winners = versions.taken(decided), versions.last_taken(decided, rules)
-    periods, _ = side_by_side(
-        table.spark, lambda: table.periods_of(taken), lambda: rejects.append(versions.refused(decided), batch)
-    )
+    refused = versions.refused(decided).hint("rebalance")
+    periods, _ = side_by_side(table.spark, lambda: table.periods_of(taken), lambda: rejects.append(refused, batch))
     untouched = join_on(_rows_in(table, periods, winners), taken.select(*rules.identity), rules.identity, "left_anti")
     table.overwrite(winners.unionByName(untouched, allowMissingColumns=True), periods, batch)
     return decided

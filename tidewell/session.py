@@ -32,6 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine, without executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session's owner has not chosen, until the last thread is done."""

@@ -26,8 +26,8 @@ class Parsed:
 
     @property
     def rejects(self) -> DataFrame:
-        """The refused rows, as they were sent."""
-        return self.rows.where(F.col("reason").isNotNull()).select(*self.reject_columns, "reason")
+        """The refused rows, as they were sent. They are few per task, so they are gathered into fewer partitions."""
+        return self.rows.where(F.col("reason").isNotNull()).select(*self.reject_columns, "reason").hint("rebalance")
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewell.functions.times import DAY, HOUR, SECOND
-from tidewell.session import default_settings
+from tidewell.session import default_settings, is_local
 from tidewell.sources import storage
 from tidewell.sources.table import Batch, Table
 from tidewell.streaming.live_table import LiveTable
@@ -103,7 +103,11 @@ class StreamJob(ABC):
         writer = self.changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         if trigger:
             writer = writer.trigger(**trigger)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never merged, and each has its own files, so one machine should not get Spark's 200.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=checkpoint)
 
     def drain(self, stream: DataFrame) -> DataFrame:
