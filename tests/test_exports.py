@@ -69,7 +69,7 @@ def test_files_are_plain_gzipped_csv_described_by_manifest_and_metadata(spark, t
 
 def test_partition_values_come_back_as_the_same_text(spark, tmp_path):
     names = ["007", "7", "1e3", "A", "a", "a ", " ", "öst", "NULL", None]
-    names += ["a/b=c", "%41+", "*", "{x,y}", "[z]", "..", "_x", "a:b", "x\\y", "line\nbreak"]
+    names += ["a/b=c", "%41+", "*", "{x,y}", "[z]", "..", "_x", "a:b", "x\\y", "line\nbreak", "__HIVE_DEFAULT_PARTITION__"]
     rows = [(name, other, 1) for name, other in zip(names, reversed(names))]
     original = frame(spark, "a string, b string, n int", [*rows, ("", "", 2)])
     exported = export(original, str(tmp_path), partition_by=["b", "a"])

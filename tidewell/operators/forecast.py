@@ -19,7 +19,7 @@ def trends(points: DataFrame, keys: Sequence[str], now: datetime, horizon: timed
     level = F.regr_intercept("value", hours)
     unexplained = F.var_pop("value") - slope * F.covar_pop("value", hours)
     # For a perfect fit the difference is rounding noise, which a square root would magnify.
-    rmse = F.when(unexplained > F.var_pop("value") * 2e-15, F.sqrt(unexplained)).otherwise(0.0)
+    rmse = F.when(unexplained < F.var_pop("value") * 2e-15, 0.0).otherwise(F.sqrt(unexplained))
     return (
         points.groupBy(*keys)
         .agg(

@@ -38,8 +38,11 @@ _CSV_OPTIONS = {
 # The names that metadata gives to the Spark types it does not simply spell in upper case.
 _TYPE_NAMES = {"string": "VARCHAR", "int": "INTEGER"}
 _PART = "export_part"
-# Readers drop a byte order mark that opens a file, so text that could do so gets a noncharacter in front.
-_BYTE_ORDER_MARK, _GUARD = "\ufeff", "\ufffe"
+# Readers drop a byte order mark that opens a file, and take this folder name for null. Text that
+# could be misread in either way is stored with the guard, a Unicode noncharacter, in front.
+_BYTE_ORDER_MARK = "\ufeff"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_GUARD = "\ufffe"
 
 
 @dataclass(frozen=True)
@@ -128,15 +131,19 @@ class Layout:
     def _stored(self, field: StructField) -> StructField:
         return StructField(field.name, StringType() if self._as_text(field) else field.dataType)
 
-    def _opens_file(self, field: StructField) -> bool:
-        return self.file_format == "csv" and field.name == self.file_columns[0] and field.dataType == StringType()
+    def _misread_start(self, field: StructField) -> str | None:
+        if field.dataType != StringType():
+            return None
+        if field.name in self.partition_by:
+            return _NULL_FOLDER
+        return _BYTE_ORDER_MARK if self.file_format == "csv" and field.name == self.file_columns[0] else None
 
     def _encoded(self, field: StructField) -> Column:
         value = column(field.name)
         if self._as_text(field):
             return F.to_json(value, _TIME_OPTIONS) if isinstance(field.dataType, _NESTED) else F.hex(value)
-        if self._opens_file(field):
-            at_risk = value.startswith(_BYTE_ORDER_MARK) | value.startswith(_GUARD)
+        if misread := self._misread_start(field):
+            at_risk = value.startswith(misread) | value.startswith(_GUARD)
             return F.when(at_risk, F.concat(F.lit(_GUARD), value)).otherwise(value)
         return value
 
@@ -144,7 +151,7 @@ class Layout:
         text, data_type = column(field.name), field.dataType
         if self._as_text(field):
             return F.from_json(text, data_type, _TIME_OPTIONS) if isinstance(data_type, _NESTED) else F.unhex(text)
-        if self._opens_file(field):
+        if self._misread_start(field):
             return F.when(text.startswith(_GUARD), F.substr(text, F.lit(2))).otherwise(text)
         return text
 
