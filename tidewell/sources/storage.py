@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
@@ -15,6 +15,8 @@ from tidewell.session import default_settings, is_local
 
 # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Nothing reads the shuffles behind a stage again, so their disk is freed at once and not by a later garbage collection.
+STAGE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_this_run: set[str] = set()
 _stages: ContextVar[list[str]] = ContextVar("stages")
@@ -113,21 +115,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark then knows their real size, so it broadcasts them in joins only if they are small. They
     stay until the end of the enclosing ``temporary_stages`` block, if there is one.
     """
+    return _write_stage(rows, _stages.get([]))
+
+
+def _write_stage(rows: DataFrame, owned: list[str]) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
-    _stages.get([]).append(folder)
-    with default_settings(spark, PARQUET_SETTINGS):
-        rows.write.parquet(folder)
+    owned.append(folder)
+    with default_settings(spark, STAGE_SETTINGS):
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, delete what this thread has materialized in it."""
-    folders: list[str] = []
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of the block, delete what this thread has materialized in it.
+
+    The block is given a function that materializes a result which is to outlive it.
+    """
+    outer, folders = _stages.get([]), []
     token = _stages.set(folders)
     try:
-        yield
+        yield lambda rows: _write_stage(rows, outer)
     finally:
         _stages.reset(token)
         for folder in folders:
