@@ -1,15 +1,31 @@
 """Ready-made reports on a corpus. Each takes a session and the folder that holds ``documents`` and ``labels``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm import exact_dedup, mixing, near_dedup, packing, substring_dedup, suffix_array_dedup, tokens
+from tidewell.llm import (
+    exact_dedup,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    suffix_array_dedup,
+    tokens,
+    toxicity,
+)
 from tidewell.llm.bottom_k import Similarity
+from tidewell.llm.lattice import read_pieces
+from tidewell.llm.pii_examples import starter_examples
+from tidewell.llm.pii_patterns import PATTERNS
 from tidewell.sources.dataset import table_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SCORING_VOCABULARY = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -18,6 +34,16 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``quality`` and ``toxic`` labels of some documents."""
+    return spark.read.parquet(table_path(folder, "labels"))
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a row lies in one of so many folds, by the checksum of its id. A row without an id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, linked where 85% of their five-word shingles agree."""
     return near_dedup.find_near_duplicates(read_documents(spark, folder), Similarity(threshold=0.85))
@@ -29,6 +55,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: what the patterns find, counted and digested, and all spans as text."""
+    found = pii.find_personal_data(read_documents(spark, folder), pii.train_tagger(starter_examples(spark)))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(spelled(matched), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, PATTERNS), digest, spelled(F.col("spans")).alias("spans"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     groups = exact_dedup.find_copies(read_documents(spark, folder))
@@ -55,6 +96,27 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(digested, SEQUENCE_TOKENS)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and the evidence for it, learned without the labels of a held-out fifth."""
+    docs, held_out = read_documents(spark, folder), in_fold(0, 5)
+    scored = toxicity.fit_toxicity(docs, read_labels(spark, folder).where(~held_out)).score(docs)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "terms", "neighbours")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the corpus's size takes, with sources weighted 1, 2 and 3 in turn."""
     return mixing.mix_sources(read_documents(spark, folder), SOURCE_WEIGHTS).report()
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under models of words and of subwords, learned without a held-out seventh."""
+    pieces = read_pieces(tokens.vocabulary_file(SCORING_VOCABULARY))
+    return lm_scoring.score_documents(read_documents(spark, folder), pieces, held_out=in_fold(2, 7))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, its share of content, and whether it is worth keeping."""
+    docs = read_documents(spark, folder)
+    model = quality.train_line_model(quality.lines_from_document_labels(docs, read_labels(spark, folder)))
+    return quality.judge_quality(docs, model).drop("content")
