@@ -99,11 +99,12 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
     assert sum(map(len, plan.values())) < 50_000
 
 
-FRAGMENTS = [*"aB'.,sΣİé1 \n\x0b\x1c ́̊", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "J̌", "W"]
+ODD_CHARACTERS = "aB'.,_sΣİéß×÷1 \n\x0b\x1c\u00a0\u0301\u030a\u02b0"
+FRAGMENTS = [*ODD_CHARACTERS, "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "W"]
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, encoder, text):
     assert encoder.by_word
-    assert np.frombuffer(next(encoder.encode([text.encode()])), ID_TYPE).tolist() == ids_of(tokenizer, text)[:-1]
+    assert np.frombuffer(encoder.encode([text.encode()])[0], ID_TYPE).tolist() == ids_of(tokenizer, text)[:-1]

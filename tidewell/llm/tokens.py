@@ -1,11 +1,14 @@
 """Turning documents into token ids with an existing tokenizer."""
 
 import os
+import string
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import accumulate, chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,9 +21,12 @@ MOST_CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 4096
 
 # A tokenizer that gives this text the same ids as its separate, lower-cased words is taken to do so for any text.
-_PROBE = "It's 42 Words,\tand\n\nMORE.  Déjà vu., a.b,'s x...\r\n\x0b\x0cend. "
+_PROBE = "It's 42 Words,\tand\n\nMORE.  Déjà! vu., a.b,'s x_y...\r\n\x0b\x0cend. "
 # The first byte, in UTF-8, of the accents from U+0300 on that combine with the letters A to Z.
 _COMBINING_MARK = b"\xcc"
+# The code points of the Latin, Greek and Cyrillic alphabets.
+_ALPHABETS = range(0x0530)
+_IS_MARK = bytes(chr(code) in string.punctuation for code in range(256))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -58,37 +64,70 @@ class Encoder:
         # Added tokens are matched, and accents composed, before lower-casing. A text with either is encoded whole.
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._case_matters = [_COMBINING_MARK, *(token.content.encode().lower() for token in added)]
-        probe = _PROBE.encode()
-        self.by_word = self._encode_by_word(probe) == next(self._encode_whole([probe]))
+        self._spellings = dict(self._plain_letters())
+        self._letters = set(map(chr, self._spellings))
+        probe = [_PROBE.encode()]
+        self.by_word = self._encode_by_word(probe) == list(self._encode_whole(probe))
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text, without special tokens around them."""
-        return map(self._encode_by_word, texts) if self.by_word else self._encode_whole(texts)
+        return self._encode_by_word(texts) if self.by_word else list(self._encode_whole(texts))
+
+    def _plain_letters(self) -> Iterator[tuple[int, str]]:
+        """The letters at which the tokenizer does not split a word, and how its model spells each."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        for letter in filter(str.isalpha, map(chr, _ALPHABETS)) if normalizer and splitter else ():
+            (first, _), *others = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+            if not others:
+                yield ord(letter), first[1:-1]
 
     def _encode_whole(self, texts: list[bytes]) -> Iterator[bytes]:
         for start in range(0, len(texts), WORDS_PER_CALL):
             strings = [text.decode(errors="replace") for text in texts[start : start + WORDS_PER_CALL]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            packed, end = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes(), 0
-            for own in ids:
-                begin, end = end, end + ID_TYPE.itemsize * len(own)
-                yield packed[begin:end]
-
-    def _encode_by_word(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        if any(part in lowered for part in self._case_matters):
-            return next(self._encode_whole([text]))
-        words = _detach_stops(lowered).split()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            yield from _packed([encoding.ids for encoding in encodings])
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
+        """Arrow finds the distinct words and strings their ids together, so Python sees a word once per call."""
+        lowered = [text.lower() for text in texts]
+        lists = pc.ascii_split_whitespace(_detach_marks(lowered))
+        words = lists.flatten().view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct), pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"").to_pylist()
+        return [
+            next(self._encode_whole([text])) if any(map(low.__contains__, self._case_matters)) else own
+            for text, low, own in zip(texts, lowered, joined)
+        ]
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > MOST_CACHED_WORDS:
             self._known.clear()
-        new = list(set(filterfalse(self._known.__contains__, words)))
-        self._known.update(zip(new, self._encode_whole(new)))
-        return b"".join(map(self._known.__getitem__, words))
-
-
-def _detach_stops(text: bytes) -> bytes:
-    """Put a space between a letter and a comma or full stop, so that a word is not remembered once for each."""
-    codes = np.frombuffer(text, np.uint8)
-    before, here = codes[:-1], codes[1:]
-    stops = ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
-    return np.insert(codes, np.flatnonzero(stops) + 1, ord(" ")).tobytes()
+        found = list(map(self._known.get, words))
+        new = {word: word.decode(errors="replace") for word, ids in zip(words, found) if ids is None}
+        plain = {word: text.translate(self._spellings) for word, text in new.items() if self._letters.issuperset(text)}
+        tokenize = self._tokenizer.model.tokenize
+        learned = dict(zip(plain, _packed([[token.id for token in tokenize(word)] for word in plain.values()])))
+        others = list(filterfalse(plain.__contains__, new))
+        learned.update(zip(others, self._encode_whole(others)))
+        self._known.update(learned)
+        return [learned[word] if ids is None else ids for word, ids in zip(words, found)]
+
+
+def _packed(ids: list[list[int]]) -> list[bytes]:
+    packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
+    ends = accumulate((ID_TYPE.itemsize * len(own) for own in ids), initial=0)
+    return [packed[start:end] for start, end in pairwise(ends)]
+
+
+def _detach_marks(texts: list[bytes]) -> pa.Array:
+    """Put a space between a Latin letter and a punctuation mark, so that a word is not remembered once for each."""
+    joined = b"".join(texts)
+    codes, marks = (np.frombuffer(own, np.uint8) for own in (joined, joined.translate(_IS_MARK)))
+    at = np.flatnonzero(marks[2:]) + 2
+    before = codes[at - 1]
+    # Two bytes that start with C3 are a letter, unless they are the sign for multiplication or division.
+    at = at[((before >= ord("a")) & (before <= ord("z"))) | ((codes[at - 2] == 0xC3) & (before | 0x20 != 0xB7))]
+    ends = np.cumsum([0, *map(len, texts)])
+    buffers = (ends + at.searchsorted(ends)).astype(np.int32), np.insert(codes, at, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
