@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tidewell.operators.simplify import simplify
 from tidewell.plans import common_sql, estimates, estimates_sql, summaries
 from tidewell.plans.common import NOW
 from tidewell.plans.common_sql import RECENT_STILL_WATER, STILL_WATER, binned, seconds, utc_date
+from tidewell.sources import storage
 
 KEY = ["factory"]
 
@@ -118,12 +120,30 @@ def test_simplified_series(spark, folder):
 def test_series_too_long_for_a_task_are_simplified_alike(spark):
     rng = random.Random(2)
     wave = [(None, at(t), float(round(40 * math.sin(t / 25)) + rng.randrange(5))) for t in range(300)]
+    wave += [("noise", at(t), float(rng.randrange(30))) for t in range(250)]
     flat = [("flat", at(t), 2.0 * (t % 2)) for t in range(201)]
     points = [*wave, *flat, ("short", at(0), 1.0)]
     expected = [point for series in by_series(points) for point in thinned(series, 2)]
     assert_rows(simplify(frame(spark, POINTS, points), KEY, max_error=2, task_points=90), expected)
 
 
+def test_a_zigzag_loses_a_whole_slab_in_every_pass(spark):
+    zigzag = [("zigzag", at(t), 50.0 * (t % 2) + t / 8) for t in range(600)]
+    bowl = [("bowl", at(t), (t - 200) ** 2 / 100) for t in range(450)]
+    expected = [*thinned(zigzag, 2), *thinned(bowl, 2)]
+    with mock.patch.object(storage, "materialize", wraps=storage.materialize) as stages:
+        assert_rows(simplify(frame(spark, POINTS, zigzag + bowl), KEY, max_error=2, task_points=200), expected)
+    assert stages.call_count <= 1 + 600 // 100
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    rows = frame(spark, "factory string, profile array<double>", [(str(n), [0.0, n**4]) for n in range(6)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.cluster_profiles(rows, KEY, 2, clusters=2, max_steps=1)
+    clustered = clustering.cluster_profiles(rows, KEY, 2, clusters=2)
+    assert_rows(clustered.select("factory", "cluster_no"), [(str(n), int(n >= 4)) for n in range(6)])
+
+
 def test_baselines_stay_exact_far_from_zero_and_after_a_huge_spike(spark):
     rng = random.Random(4)
     points = [(rng.randrange(600) * 5, 1e9 + rng.choice([*[0, 1] * 30, 4, 9])) for _ in range(900)] + [(700, 1e15)]

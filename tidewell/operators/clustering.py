@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +36,17 @@ def cluster_profiles(
 
     The start is equal groups from the most falling profile to the most rising, so the same input
     gives the same groups. Lloyd's iteration then runs, one aggregation per step, until the share
-    ``settled`` of the profiles is nearest to the mean of its own cluster.
+    ``settled`` of the profiles is nearest to the mean of its own cluster. It is an error if that takes over
+    ``max_steps``.
     """
     rise = F.col("profile")[length - 1] - F.col("profile")[0]
     ranked = storage.materialize(with_rank(rows, [rise, *keys], "rank"))
     total = ranked.count()
     assigned = F.expr(f"CAST(rank * {clusters} DIV {max(total, 1)} AS INT)")
     centres, _ = _step(ranked, assigned, assigned, length)
-    for _ in range(max_steps if centres else 0):
+    for step in count() if centres else ():
+        if step == max_steps:
+            raise RuntimeError(f"the clusters have not settled in {max_steps} steps")
         candidates = [F.struct(_distance(centre), F.lit(number).alias("number")) for number, centre in centres.items()]
         nearest = F.array_min(F.array(*candidates))["number"]
         next_centres, moved = _step(ranked, assigned, nearest, length)

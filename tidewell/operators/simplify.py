@@ -1,8 +1,10 @@
 """Thinning a series to the points from which straight lines restore it (Douglas and Peucker, 1973).
 
-A stretch between two kept points is split at its worst point until no error is too great. The
-halves are independent. So stretches too long for one task are split by distributed aggregation,
-and the others are finished in memory, many at a time.
+A stretch between two kept points is split at its worst point until no error is too great. A series is cut into
+slabs of equally many points. In each pass, a task gets the first and the last slab of a stretch whole, and of those
+between only an outline, which has an error at least as great as any of their points. It goes on splitting for as
+long as the worst point lies in a whole slab, and leaves the rest to the next pass. So a series of two slabs is done
+in one pass, and even a zigzag, which is split point by point, loses a slab in each.
 """
 
 from collections.abc import Sequence
@@ -10,13 +12,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.numbers import on_line
-from tidewell.functions.series import create_time_series
-from tidewell.functions.times import micros_between
-from tidewell.operators.keyed import join_on
+from tidewell.operators.ordering import with_neighbours
 from tidewell.session import ship_with_tasks
 from tidewell.sources import storage
 
@@ -24,91 +23,129 @@ ship_with_tasks(__name__)
 
 # Errors are compared in whole millionths, so that rounding noise does not decide between points.
 _ERROR_UNITS = 1e6
+_OUTLINE_POINTS = 64
+_NO_POSITION = -1
+_POINT = "struct<position:long,time:long,value:double>"
 
 
 def simplify(points: DataFrame, keys: Sequence[str], max_error: float, task_points: int = 500_000) -> DataFrame:
     """The points to keep so that lines between them stay within ``max_error`` of all the others.
 
-    A series' times must be distinct. No task holds a stretch of more than ``task_points`` points.
+    A series' times must be distinct. Two slabs have ``task_points`` points.
     """
-    stretch = [*keys, "_split_at"]
-    allowed = round(max_error * _ERROR_UNITS)
-    rows = points.select(*keys, "time", "value", F.lit(None).cast("timestamp").alias("_split_at"))
-    short = []
-    while True:
-        rows = storage.materialize(rows)
-        long = _ends(rows, stretch).where(F.col("size") > max(task_points, 2))
-        if long.isEmpty():
-            return _finish(reduce(DataFrame.unionByName, short, rows), stretch, allowed).drop("_split_at")
-        long = storage.materialize(long)
-        short.append(join_on(rows, long, stretch, "left_anti"))
-        rows = _split_once(join_on(rows, long, stretch), stretch, allowed).select(*rows.columns)
-
-
-def _ends(rows: DataFrame, stretch: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*stretch).agg(
-        F.count("*").alias("size"),
-        F.min("time").alias("start"),
-        F.max("time").alias("end"),
-        F.min_by("value", "time").alias("start_value"),
-        F.max_by("value", "time").alias("end_value"),
+    size, allowed = max(task_points // 2, 1), round(max_error * _ERROR_UNITS)
+    point = F.struct("position", F.unix_micros("time").alias("time"), "value")
+    slabs = storage.materialize(
+        with_neighbours(points.select(*keys, "time", "value"), keys)
+        .groupBy(F.struct(*keys).alias("series"), F.expr(f"position DIV {size}").alias("slab"))
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
     )
+    ends = F.min(F.element_at("points", 1)).alias("start"), F.max(F.element_at("points", -1)).alias("end")
+    stretches = slabs.groupBy("series").agg(*ends)
+    kept = [stretches.select("series", F.array_distinct(F.array("start", "end")).alias("kept"))]
+    while True:
+        splits = storage.materialize(_split_stretches(stretches, slabs, size, allowed))
+        kept.append(splits.select("series", "kept"))
+        stretches = splits.select("series", F.inline("left_over"))
+        if stretches.isEmpty():
+            rows = reduce(DataFrame.union, kept).select("series", F.inline("kept"))
+            return rows.select("series.*", F.timestamp_micros("time").alias("time"), "value")
 
 
-def _split_once(rows: DataFrame, stretch: Sequence[str], allowed: int) -> DataFrame:
-    """Halve each stretch at its worst point, which goes to both halves, or cut it down to its ends."""
-    elapsed = micros_between("start", "time")
-    line = on_line(F.col("start_value"), F.col("end_value"), elapsed / micros_between("start", "end"))
-    error = F.rint(F.abs(F.col("value") - line) * _ERROR_UNITS)
-    inner = (F.col("time") > F.col("start")) & (F.col("time") < F.col("end"))
-    worst = (
-        rows.where(inner & (error > allowed))
-        .groupBy(*stretch)
-        .agg(F.max_by("time", F.struct(error, -elapsed)).alias("worst"))
-    )
-    halves = (
-        F.when(F.col("time") > F.col("worst"), F.array("worst"))
-        .when(F.col("time") == F.col("worst"), F.array("_split_at", "worst"))
-        .otherwise(F.array("_split_at"))
-    )
-    return (
-        join_on(rows, storage.materialize(worst), stretch, "left")
-        .where(F.col("worst").isNotNull() | ~inner)
-        .withColumn("_split_at", F.explode(halves))
-    )
+def _split_stretches(stretches: DataFrame, slabs: DataFrame, size: int, allowed: int) -> DataFrame:
+    """One pass. Per stretch: the points newly ``kept``, and the stretches ``left_over``."""
+    first, last = F.expr(f"(start.position + 1) DIV {size}"), F.expr(f"(`end`.position - 1) DIV {size}")
+    is_between = (F.col("slab") > first) & (F.col("slab") < last)
 
+    def is_inside(point: Column) -> Column:
+        return (point["position"] > F.col("start.position")) & (point["position"] < F.col("end.position"))
 
-def _finish(rows: DataFrame, stretch: Sequence[str], allowed: int) -> DataFrame:
-    def thin(series: pa.Array) -> pa.Array:
-        flat = series.flatten()
-        bounds = series.offsets.to_numpy() - series.offsets[0].as_py()
-        times, values = flat.field("time").cast(pa.int64()).to_numpy(), flat.field("value").to_numpy()
-        kept = _kept(times, values, bounds[:-1], bounds[1:] - 1, allowed)
-        return pa.ListArray.from_arrays(np.searchsorted(kept, bounds), flat.take(kept))
+    def split(series: pa.Array) -> pa.Array:
+        return _split_all(series, size, allowed)
 
-    thinned = F.arrow_udf(thin, "array<struct<time:timestamp,value:double>>")
+    outline = F.arrow_udf(_outlines, f"array<{_POINT}>")(F.when(is_between, F.col("points")), "start", "end")
+    seen = F.struct("slab", F.coalesce(outline, F.filter("points", is_inside)).alias("points")).alias("seen")
+    splitter = F.arrow_udf(split, f"kept array<{_POINT}>, left_over array<struct<start:{_POINT},end:{_POINT}>>")
+    inside = F.flatten(F.sort_array(F.collect_list("seen"))["points"])
     return (
-        rows.groupBy(*stretch)
-        .agg(create_time_series(F.col("time"), F.col("value")).alias("series"))
-        .select(*stretch, F.inline(thinned("series")))
-        .where(~F.col("time").eqNullSafe(F.col("_split_at")))
+        stretches.where(F.col("end.position") - F.col("start.position") > 1)
+        .withColumn("slab", F.explode(F.sequence(first, last)))
+        .join(slabs, ["series", "slab"])
+        .select("series", "start", "end", seen)
+        .groupBy("series", "start", "end")
+        .agg(F.concat(F.array("start"), inside, F.array("end")).alias("points"))
+        .select("series", splitter("points").alias("splits"))
+        .select("series", "splits.*")
     )
 
 
-def _kept(times: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray, allowed: int) -> np.ndarray:
-    """The sorted positions to keep. Each turn of the loop splits all open stretches at once."""
-    kept = [starts, ends]
-    while (has_inner := ends - starts > 1).any():
-        starts, ends = starts[has_inner], ends[has_inner]
-        sizes = ends - starts - 1
+def _errors(times: np.ndarray, values: np.ndarray, start: tuple, end: tuple) -> np.ndarray:
+    """How far points lie from the line between a ``start`` and an ``end``, each a time and a value."""
+    share = (times - start[0]) / (end[0] - start[0])
+    return np.rint(np.abs(values - (start[1] + (end[1] - start[1]) * share)) * _ERROR_UNITS)
+
+
+def _outlines(slabs: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """Per slab: its worst point and its convex hull, or the corners of a box if the hull has too many points."""
+
+    def outline(slab: pa.StructArray, start: dict, end: dict) -> list[tuple]:
+        positions, times, values = (column.to_numpy() for column in slab.flatten())
+        worst = _errors(times, values, (start["time"], start["value"]), (end["time"], end["value"])).argmax()
+        chosen = np.unique(np.concatenate([[worst], _upper_hull(times, values), _upper_hull(times, -values)]))
+        if len(chosen) <= _OUTLINE_POINTS:
+            return list(zip(positions[chosen], times[chosen], values[chosen]))
+        corners = [(_NO_POSITION, time, value) for time in times[[0, -1]] for value in (values.min(), values.max())]
+        return [*corners[:2], (positions[worst], times[worst], values[worst]), *corners[2:]]
+
+    rows = zip(slabs, starts.to_pylist(), ends.to_pylist())
+    return pa.array([outline(slab.values, *line) if slab.is_valid else None for slab, *line in rows], slabs.type)
+
+
+def _upper_hull(times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The positions of the upper hull's corners, and of any points that a few sweeps do not find to lie under it."""
+    hull = np.arange(len(times))
+    for _ in range(_OUTLINE_POINTS):
+        slopes = np.diff(values[hull]) / np.diff(times[hull])
+        hull = np.delete(hull, 1 + np.flatnonzero(slopes[:-1] <= slopes[1:]))
+    return hull
+
+
+def _split_all(stretches: pa.Array, size: int, allowed: int) -> pa.StructArray:
+    flat = stretches.flatten()
+    bounds = stretches.offsets.to_numpy() - stretches.offsets[0].as_py()
+    positions, times, values = (column.to_numpy() for column in flat.flatten())
+    starts, ends, slabs = bounds[:-1], bounds[1:] - 1, positions // size
+    whole = (slabs == np.repeat([slabs[starts + 1], slabs[ends - 1]], np.diff(bounds), axis=1)).any(axis=0)
+    whole[starts] = whole[ends] = True
+    kept, (starts, ends) = _split(times, values, np.stack([starts, ends]), allowed, positions != _NO_POSITION, whole)
+    left_over = pa.StructArray.from_arrays([flat.take(starts), flat.take(ends)], ["start", "end"])
+    lists = ((kept, flat.take(kept)), (starts, left_over))
+    columns = [pa.ListArray.from_arrays(np.searchsorted(places, bounds), items) for places, items in lists]
+    return pa.StructArray.from_arrays(columns, ["kept", "left_over"])
+
+
+def _split(
+    times: np.ndarray, values: np.ndarray, stretches: np.ndarray, allowed: int, real: np.ndarray, whole: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted places to keep, and the starts and ends of what is left over. Each turn splits all stretches at once.
+
+    The first split is certain wherever it falls, because the outlines have the worst points for that line.
+    """
+    kept, left_over, is_first = [stretches[0, :0]], [stretches[:, :0]], True
+    while (stretches := stretches[:, stretches[1] - stretches[0] > 1]).size:
+        sizes = stretches[1] - stretches[0] - 1
         offsets = np.cumsum(sizes) - sizes
-        start, end = np.repeat(starts, sizes), np.repeat(ends, sizes)
+        start, end = np.repeat(stretches, sizes, axis=1)
         inner = start + 1 + np.arange(sizes.sum()) - np.repeat(offsets, sizes)
-        share = (times[inner] - times[start]) / (times[end] - times[start])
-        errors = np.rint(np.abs(values[inner] - (values[start] + (values[end] - values[start]) * share)) * _ERROR_UNITS)
+        errors = _errors(times[inner], values[inner], (times[start], values[start]), (times[end], values[end]))
+        errors[is_first & ~real[inner]] = -1
         greatest = np.maximum.reduceat(errors, offsets)
-        worst = np.minimum.reduceat(np.where(errors == np.repeat(greatest, sizes), inner, len(times)), offsets)
-        split = greatest > allowed
-        kept.append(worst[split])
-        starts, ends = np.concatenate([starts[split], worst[split]]), np.concatenate([worst[split], ends[split]])
-    return np.unique(np.concatenate(kept))
+        worst = np.minimum.reduceat(np.where(errors == np.repeat(greatest, sizes), inner, end), offsets)
+        certain = (greatest > allowed) & (is_first | whole[worst])
+        (starts, ends), worst = stretches[:, certain], worst[certain]
+        halves = np.hstack([[starts, worst], [worst, ends]])
+        ready = whole[halves].all(axis=0)
+        kept.append(worst)
+        left_over += stretches[:, (greatest > allowed) & ~certain], halves[:, ~ready]
+        stretches, is_first = halves[:, ready], False
+    return np.sort(np.concatenate(kept)), np.sort(np.hstack(left_over), axis=1)
