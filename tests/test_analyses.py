@@ -102,9 +102,14 @@ def test_a_failed_analysis_is_reported_and_the_others_run(readings, tmp_path, mo
         (loading.create_load_report, "binned_timestamp", False),
         (lookups.filter_measure_dimension, "time", False),
         (lookups.limit_rows, "row_no", False),
-        (lookups.highest_readings_first, "measure_name", False),
     ],
 )
 def test_sorted_results(spark, sample_dir, query, column, descending):
     values = tuples(query(spark, sample_dir).toArrow().select([column]))
     assert len(values) > 1 and values == sorted(values, reverse=descending)
+
+
+def test_spikes_come_first_within_each_measure(spark, sample_dir):
+    rows = dicts(lookups.highest_readings_first(spark, sample_dir))
+    keys = [(row["measure_name"], -row["value"], row["reading_id"]) for row in rows]
+    assert len(set(keys)) > 1 and keys == sorted(keys)

@@ -4,13 +4,14 @@ A series value lives in one row, so these functions never shuffle. Series too lo
 are handled as points by ``tidewell.operators``.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewell.functions.numbers import is_finite
-from tidewell.functions.times import shift
+from tidewell.functions.numbers import is_finite, on_line
+from tidewell.functions.times import micros_between, shift
 
 
 def create_time_series(time: Column, value: Column, where: Column | None = None) -> Column:
@@ -48,8 +49,42 @@ def points_below(series: Column, threshold: float, warmup: timedelta) -> Column:
             lambda point: is_finite(point["value"]) & (point["value"] < threshold) & (point["time"] > cutoff),
         )
 
-    # Passing the cutoff as a lambda argument computes it once per series, not once per point.
-    return F.transform(F.array(shift(oldest_time(series), warmup)), later_than)[0]
+    return _given(shift(oldest_time(series), warmup), later_than)
+
+
+def sparkline(series: Column, length: int) -> Column:
+    """``length`` evenly spaced points on the lines from the first usable point to the last. Null without any."""
+
+    def value_at(points: Column, time: Column) -> Column:
+        def mean_at(moment: Column) -> Column:
+            values = F.filter(points, lambda point: point["time"] == moment)["value"]
+            return _given(values, lambda own: F.aggregate(own, F.lit(0.0), lambda a, b: a + b) / F.size(own))
+
+        def between(ends: Column) -> Column:
+            share = F.try_divide(micros_between(ends[0], time), micros_between(ends[0], ends[1]))
+            return on_line(mean_at(ends[0]), mean_at(ends[1]), F.zeroifnull(share))
+
+        before = F.array_max(F.filter(points["time"], lambda moment: moment <= time))
+        after = F.array_min(F.filter(points["time"], lambda moment: moment >= time))
+        return _given(F.array(before, after), between)
+
+    def drawn(points: Column) -> Column:
+        def spaced(ends: Column) -> Column:
+            steps = F.sequence(F.lit(0), F.lit(length - 1))
+            span, gaps = micros_between(ends[0], ends[1]), F.lit(length - 1)
+            offsets = F.transform(steps, lambda step: F.call_function("div", span * step, gaps))
+            return F.transform(offsets, lambda offset: F.timestamp_micros(F.unix_micros(ends[0]) + offset))
+
+        times = _given(F.array(oldest_time(points), F.array_max(points["time"])), spaced)
+        line = F.transform(times, lambda time: F.struct(time.alias("time"), value_at(points, time).alias("value")))
+        return F.when(F.size(points) > 0, line)
+
+    return _given(F.filter(series, lambda point: point["time"].isNotNull() & is_finite(point["value"])), drawn)
+
+
+def _given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used: it is passed as a lambda's argument."""
+    return F.transform(F.array(value), body)[0]
 
 
 def summarize(series: Column, threshold: float, smoothing: float) -> Column:

@@ -7,7 +7,6 @@ from tidewell.analyses import FILL_VALUE, GAPFILL_STEP, HIGH_THRESHOLD, LOW_THRE
 from tidewell.functions import series
 from tidewell.functions.numbers import is_finite
 from tidewell.functions.render import render_row
-from tidewell.functions.sql import register_functions
 from tidewell.functions.times import MINUTE, SECOND
 from tidewell.operators import binning, selection
 from tidewell.operators.interpolate import Grid, Method, resample
@@ -69,18 +68,8 @@ def series_interpolate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def series_sparklines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each stored series as 16 evenly spaced points over its own span, so that traces of any length compare."""
-    register_functions(spark)
-    return spark.sql(
-        """
-        SELECT block_id,
-               interpolate_linear(points, transform(if(span IS NULL, NULL, sequence(0, 15)),
-                                                    step -> timestamp_micros(start + span * step DIV 15))) AS sparkline
-        FROM (SELECT *, unix_micros(array_min(points.time)) AS start,
-                     unix_micros(array_max(points.time)) - start AS span
-              FROM {blocks})""",
-        blocks=_blocks(spark, sf_dir),
-    )
+    """Each stored series as 16 evenly spaced points over its usable span, so that traces of any length compare."""
+    return _blocks(spark, sf_dir).select("block_id", series.sparkline(F.col("points"), 16).alias("sparkline"))
 
 
 def render_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

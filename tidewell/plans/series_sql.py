@@ -44,8 +44,7 @@ FROM splined"""
 SERIES_SPARKLINES = f"""
 WITH observations AS (SELECT block_id AS series, time, avg(value) AS value FROM {_USABLE_POINTS} GROUP BY ALL),
 spans AS (
-    SELECT block_id AS series, epoch_us(min(time)) AS start, epoch_us(max(time)) - start AS span
-    FROM ({UNNEST_SERIES}) WHERE time IS NOT NULL GROUP BY 1),
+    SELECT series, epoch_us(min(time)) AS start, epoch_us(max(time)) - start AS span FROM observations GROUP BY 1),
 grid AS (SELECT series, make_timestamptz(start + span * unnest(range(16)) // 15) AS time FROM spans),
 {RESAMPLED}
 SELECT block_id,

@@ -99,11 +99,12 @@ def display_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def water_per_kilowatt(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per factory and hour: all water bottled per kilowatt, and the percentage of it that is still."""
+    """Per factory and hour: all water bottled per kilowatt, the percentage of it that is still, and whether it idled.
+
+    A measure without a reading in the hour is unknown, not zero, and so is whatever depends on it.
+    """
     measures = (MEASURE, "sparkling_water", "power_kw")
-    still, sparkling, power = (
-        F.zeroifnull(F.avg(F.when(F.col("measure_name") == measure, F.col("value")))) for measure in measures
-    )
+    still, sparkling, power = (F.avg(F.when(F.col("measure_name") == measure, F.col("value"))) for measure in measures)
     return (
         selection.points(factory_readings(spark, sf_dir), ["factory", "measure_name"], *measures)
         .groupBy("factory", bin_time("time", HOUR).alias("hour_start"))

@@ -49,9 +49,9 @@ WATER_PER_KILOWATT = f"""
 SELECT factory, hour_start, (still + sparkling) / nullif(power, 0) AS water_per_kw,
        still * 100 / nullif(still + sparkling, 0) AS still_percent, power > 0 AND still + sparkling < 1 AS idling
 FROM (SELECT factory, {binned(3600)} AS hour_start,
-             coalesce(avg(value) FILTER (WHERE measure_name = 'still_water'), 0) AS still,
-             coalesce(avg(value) FILTER (WHERE measure_name = 'sparkling_water'), 0) AS sparkling,
-             coalesce(avg(value) FILTER (WHERE measure_name = 'power_kw'), 0) AS power
+             avg(value) FILTER (WHERE measure_name = 'still_water') AS still,
+             avg(value) FILTER (WHERE measure_name = 'sparkling_water') AS sparkling,
+             avg(value) FILTER (WHERE measure_name = 'power_kw') AS power
       FROM {FACTORY_POINTS} WHERE measure_name IN ('still_water', 'sparkling_water', 'power_kw') GROUP BY 1, 2)"""
 
 OUTPUT_BANDS = f"""

@@ -59,7 +59,7 @@ def gapfill_method_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def moving_window_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readings more than four standard deviations from the previous ten minutes of their own series."""
     series = ["factory", "measure_name"]
-    points = selection.points(factory_readings(spark, sf_dir), ["reading_id", *series]).distinct()
+    points = selection.points(factory_readings(spark, sf_dir), ["reading_id", *series])
     flagged = outliers.moving_window_outliers(points, series, 10 * MINUTE, min_count=10, min_distance=1, deviations=4)
     return flagged.withColumnRenamed("value", "measure_double")
 
