@@ -3,16 +3,20 @@
 ``runs`` has a row per export with its JSON ``manifest`` and ``metadata``; ``objects`` has the
 ``body`` of each ``url``. Exports differ in columns, column order and partitioning, so every
 file is read by the metadata of its own export. Damage is reported and never ends a job.
+
+An object is decoded once, where it is scanned, however often it is listed, so no body is ever shuffled. The entries
+are stored before they are joined: manifests compress so well that Spark would underrate a broadcast of them.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.values import non_empty, parse_double, parse_utc_time
 from tidewell.operators.keyed import top_per_key
-from tidewell.sources import gzip_csv
+from tidewell.sources import gzip_csv, storage
 from tidewell.sources.dataset import read_table
 from tidewell.sources.records import evaluated_once
 
@@ -94,11 +98,11 @@ class ExportStore:
             .where(F.col("file_columns").isNotNull())
             .withColumn("folders", _folder_values("url"))
             .withColumns({name: place(exported) for name, (exported, _) in RECORD_COLUMNS.items()})
-            .transform(self._with_bodies)
-            .select("export_id", "exported_at", "file_no", *RECORD_COLUMNS, "body")
+            .select("export_id", "exported_at", "file_no", "url", *RECORD_COLUMNS)
         )
         values = [convert(text(name)).alias(name) for name, (_, convert) in RECORD_COLUMNS.items()]
-        return gzip_csv.explode_records(files).select("export_id", "exported_at", "file_no", "row_no", *values)
+        records = self._contents.where(F.col("row_no").isNotNull()).join(storage.materialize(files), "url")
+        return records.select("export_id", "exported_at", "file_no", "row_no", *values)
 
     def row_counts(self) -> DataFrame:
         """Per export: ``file_count``, ``unreadable_files`` and ``row_count``; null without a readable manifest."""
@@ -119,8 +123,9 @@ class ExportStore:
 
     def preview(self, limit: int = 10, offset: int = 0) -> DataFrame:
         """Per export, the raw ``fields`` of ``limit`` records from ``record_no`` ``offset`` on."""
-        files = self._with_bodies(self.entries()).select("export_id", "file_no", "body")
-        records = gzip_csv.explode_records(files, offset + limit)
+        files = storage.materialize(self.entries().select("export_id", "file_no", "url"))
+        openings = gzip_csv.explode_records(self.objects, offset + limit).where(F.col("row_no").isNotNull())
+        records = openings.join(files, "url")
         return (
             top_per_key(records, ["export_id"], ["file_no", "row_no"], offset + limit, "place")
             .where(F.col("place") > offset)
@@ -150,16 +155,16 @@ class ExportStore:
         )
         return (
             self.entries(with_empty_exports=True)
-            .join(self._checked_objects(), "url", "left")
+            .join(self._contents.where(F.col("row_no").isNull()), "url", "left")
             .select("export_id", "file_no", "url", problem.alias("problem"))
             .where(F.col("problem").isNotNull())
         )
 
-    def _with_bodies(self, entries: DataFrame) -> DataFrame:
-        """Always a shuffle join: manifests compress so well that Spark would underrate a broadcast of their entries."""
-        return entries.join(self.objects.hint("merge"), "url")
+    @cached_property
+    def _contents(self) -> DataFrame:
+        """The state and the records of every object, kept for both ``records`` and ``problems``."""
+        return storage.materialize(gzip_csv.explode_records(self.objects))
 
     def _checked_objects(self) -> DataFrame:
-        """Objects are checked where they are scanned, so that no body is shuffled."""
         size = F.length("body").cast("long")
         return self.objects.select("url", size.alias("size_bytes"), gzip_csv.is_complete("body").alias("complete"))

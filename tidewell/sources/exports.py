@@ -13,14 +13,15 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tidewell.functions.names import column
+from tidewell.functions.names import column, quoted
 from tidewell.functions.times import TIME_FORMAT
-from tidewell.sources import storage
+from tidewell.sources import gzip_csv, storage
 
 FORMATS = ("csv", "parquet")
 
@@ -38,6 +39,8 @@ _CSV_OPTIONS = {
 # The names that metadata gives to the Spark types it does not simply spell in upper case.
 _TYPE_NAMES = {"string": "VARCHAR", "int": "INTEGER"}
 _PART = "export_part"
+# The folders named name=value that end a url, and the file in them.
+_PARTITIONED_FILE = re.compile(r"(/[^/=]+=[^/]*)*/[^/]*$")
 # Readers drop a byte order mark that opens a file, and take this folder name for null. Text that
 # could be misread in either way is stored with the guard, a Unicode noncharacter, in front.
 _BYTE_ORDER_MARK = "\ufeff"
@@ -82,10 +85,18 @@ class Layout:
         return json.dumps(metadata, indent=2)
 
     @classmethod
-    def from_json(cls, text: str) -> "Layout":
-        metadata = json.loads(text)
-        schema = StructType.fromJson(metadata["schema"])
-        return cls(schema, metadata["format"], metadata["compression"], tuple(metadata["partition_by"]))
+    def from_metadata(cls, metadata: dict, urls: Sequence[str]) -> "Layout":
+        """The layout that metadata describes. With only ``ColumnInfo``, it is CSV, and the urls tell the rest."""
+        if "schema" in metadata:
+            schema = StructType.fromJson(metadata["schema"])
+            return cls(schema, metadata["format"], metadata["compression"], tuple(metadata["partition_by"]))
+        spark_types = {spelled: name for name, spelled in _TYPE_NAMES.items()}
+        types = {info["Name"]: info.get("Type", {}).get("ScalarType", "VARCHAR") for info in metadata["ColumnInfo"]}
+        columns = ", ".join(f"{quoted(name)} {spark_types.get(spelled, spelled)}" for name, spelled in types.items())
+        in_folders = _PARTITIONED_FILE.search(urls[0])[0].split("/")[1:-1] if urls else []
+        partition_by = [name for folder in in_folders if (name := unquote(folder.partition("=")[0])) in types]
+        compression = "gzip" if all(url.endswith(".gz") for url in urls) else "none"
+        return cls(StructType.fromDDL(columns), "csv", compression, partition_by)
 
     def write(self, rows: DataFrame, folder: str, part: str | None = None) -> int:
         """Add data files to ``folder`` and count their rows. A ``part`` gets its own innermost folders."""
@@ -112,7 +123,9 @@ class Layout:
         # The CSV reader turns empty fields into its null marker, so no real text may equal that.
         # Unless told otherwise, it also takes the NUL character for an escape.
         lossless = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
-        reader = spark.read.options(basePath=folder, **lossless, **self._options())
+        # Without a format, times are read with any number of decimals.
+        options = {name: value for name, value in self._options().items() if name != "timestampFormat"}
+        reader = spark.read.options(basePath=folder, **lossless, **options)
         stored = StructType([self._stored(field) for field in self.schema] + self._padding())
         rows = reader.load(list(paths), self.file_format, stored)
         return rows.select(*[self._decoded(field).alias(field.name, metadata=field.metadata) for field in self.schema])
@@ -164,17 +177,27 @@ class Export:
     folder: str
     layout: Layout
     urls: list[str]
-    row_count: int
+    row_count: int | None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Export":
         """The export in ``folder``."""
-        manifests = [json.loads(storage.read_text(spark, path)) for path in _manifest_paths(spark, folder)]
+        manifests = _manifest_paths(spark, folder)
         if not manifests:
             raise FileNotFoundError(f"there is no finished export in {folder}")
-        layout = Layout.from_json(storage.read_text(spark, f"{folder}/metadata.json"))
+        return cls.described_by(spark, manifests, f"{folder}/metadata.json")
+
+    @classmethod
+    def described_by(cls, spark: SparkSession, manifest_paths: Sequence[str], metadata_path: str) -> "Export":
+        """The export that some files describe. ``result_files`` and ``ColumnInfo`` are all that they need to have."""
+        manifests = [json.loads(storage.read_text(spark, path)) for path in manifest_paths]
+        metadata = json.loads(storage.read_text(spark, metadata_path))
         urls = [entry["url"] for manifest in manifests for entry in manifest["result_files"]]
-        return cls(spark, folder, layout, urls, sum(manifest["row_count"] for manifest in manifests))
+        folder, layout = metadata_path.rpartition("/")[0], Layout.from_metadata(metadata, urls)
+        if all("row_count" in manifest for manifest in manifests):
+            return cls(spark, folder, layout, urls, sum(manifest["row_count"] for manifest in manifests))
+        # Other writers list a file's path as it is, without escaping it as a url.
+        return cls(spark, folder, layout, [quote(url, safe=":/=") for url in urls], None)
 
     @classmethod
     def latest(cls, spark: SparkSession, prefix: str) -> "Export":
@@ -184,6 +207,22 @@ class Export:
                 return cls.open(spark, f"{prefix}/{run}")
         raise FileNotFoundError(f"there is no finished export under {prefix}")
 
+    @property
+    def description_paths(self) -> tuple[list[str], str]:
+        """The paths of the manifests and of the metadata, for an export that this library wrote."""
+        return _manifest_paths(self.spark, self.folder), f"{self.folder}/metadata.json"
+
+    def unreadable_files(self) -> dict[str, str]:
+        """The urls that are a 'missing_file', or a 'broken_file' of gzipped CSV. Tasks unzip the files to find out."""
+        paths = {storage.absolute(self.spark, unquote(url)): url for url in self.urls}
+        problems = {url: "missing_file" for path, url in paths.items() if not storage.exists(self.spark, path)}
+        present = [storage.literal_path(url) for url in paths.values() if url not in problems]
+        if present and (self.layout.file_format, self.layout.compression) == ("csv", "gzip"):
+            files = self.spark.read.format("binaryFile").load(present)
+            whole = {path for (path,) in files.where(gzip_csv.is_complete("content")).select("path").collect()}
+            problems = {url: "broken_file" for path, url in paths.items() if path not in whole} | problems
+        return problems
+
     def read(self) -> DataFrame:
         """The exported rows. Empty text in a partition column comes back as null."""
         return self._rows
@@ -197,7 +236,8 @@ class Export:
         """Kept, because Spark looks up every file when a scan is set up."""
         if not self.urls:
             return storage.no_rows(self.spark, self.layout.schema)
-        return self.layout.scan(self.spark, f"{self.folder}/results", map(storage.literal_path, self.urls))
+        base = unquote(_PARTITIONED_FILE.sub("", self.urls[0], count=1))
+        return self.layout.scan(self.spark, base, map(storage.literal_path, self.urls))
 
 
 def export(

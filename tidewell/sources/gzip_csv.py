@@ -63,23 +63,24 @@ def record_count(body: Column | str) -> Column:
 def explode_records(files: DataFrame, limit: int | None = None) -> DataFrame:
     """Replace ``body`` by one row per record, with ``row_no`` from 0 and the raw ``fields``.
 
+    Before them comes a row without either, whose ``complete`` says whether the body is a whole, valid gzip stream.
     A broken body gives no records at all. ``limit`` stops each file early, for previews.
     """
 
+    def file_rows(file: int, body: bytes | None) -> Iterator[tuple]:
+        complete = _is_complete(body)
+        yield file, complete, None, None
+        if complete:
+            yield from ((file, True, *record) for record in enumerate(islice(_records(body), limit)))
+
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = (each.as_py() for each in batch["body"])
-            records = (
-                (file, row_no, fields)
-                for file, body in enumerate(bodies)
-                if _is_complete(body)
-                for row_no, fields in enumerate(islice(_records(body), limit))
-            )
-            while chunk := list(islice(records, _BATCH_RECORDS)):
-                owners, row_nos, fields = zip(*chunk)
-                rows = batch.drop_columns("body").take(pa.array(owners))
+            found = (row for file, body in enumerate(batch["body"]) for row in file_rows(file, body.as_py()))
+            while chunk := list(islice(found, _BATCH_RECORDS)):
+                owners, complete, row_nos, fields = zip(*chunk)
+                rows = batch.drop_columns("body").take(pa.array(owners)).append_column("complete", pa.array(complete))
                 rows = rows.append_column("row_no", pa.array(row_nos, pa.int64()))
                 yield rows.append_column("fields", pa.array(fields, pa.list_(pa.string())))
 
-    added = StructType.fromDDL("row_no bigint, fields array<string>")
+    added = StructType.fromDDL("complete boolean, row_no bigint, fields array<string>")
     return files.mapInArrow(explode, StructType([*files.drop("body").schema, *added]))
