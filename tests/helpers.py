@@ -130,6 +130,16 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def new_process():
+    """Within this block, nothing that was written before counts as made by this run."""
+    return mock.patch.object(storage, "_made_in_this_run", set())
+
+
+def rows_in_storage(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, whether a table still uses them or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -1,9 +1,11 @@
 """The commands, each opening the warehouse afresh as a separate process would."""
 
+import gzip
 import json
 
 import pytest
 
+from tests.helpers import new_process
 from tests.test_load import MULTI, SINGLE
 from tidewell.cli import main
 
@@ -12,7 +14,8 @@ from tidewell.cli import main
 def run(spark, tmp_path, capsys):
     def run(*arguments) -> list[str]:
         shared = ["--root", tmp_path / "warehouse", "--database", "plant", "--now", "2024-01-01T00:00:10"]
-        assert main([str(argument) for argument in (*shared, *arguments)], spark) == 0
+        with new_process():
+            assert main([str(argument) for argument in (*shared, *arguments)], spark) == 0
         return capsys.readouterr().out.splitlines()
 
     yield run
@@ -45,9 +48,10 @@ def test_create_reports_from_the_table_and_cleanup_removes_it(spark, run, land):
     database, table, _ = run()
     assert database == "plant" and "'hot_hours': 24, 'cold_days': 7" in table
 
-    assert run("cleanup") == run("cleanup") == run("list") == []
+    reported = run("cleanup")
+    assert run("cleanup") == reported and run("list") == []
     assert not spark.catalog.databaseExists("plant")
-    assert len(run("released")) == 4
+    assert len(reported) == 4 and [line.split()[-1] for line in reported] == run("released")
 
 
 def test_load_takes_each_file_once(run, land, tmp_path):
@@ -59,7 +63,8 @@ def test_load_takes_each_file_once(run, land, tmp_path):
     assert run("analyze", tmp_path / "results", "--only", "resampled_count") == [
         "{query_no=11, analysis=resampled_count, row_count=2, error=NULL}"
     ]
-    assert run("--now", "2024-01-03", "expire", "--cold-days", 1) == ["TierCounts(hot=0, cold=0, expired=4)"]
+    counts, *remaining = run("--now", "2024-01-03", "expire", "--cold-days", 1)
+    assert counts == "0 hot, 0 cold, 4 expired" and [line[:9] for line in remaining] == ["not freed"] * 2
 
 
 def test_unload_loads_exports_and_previews(run, land, tmp_path):
@@ -84,12 +89,77 @@ def test_requests_and_corrections_reach_a_table_loaded_from_csv(run, land, tmp_p
     assert run("write", requests, "--input-format", "json", "--upsert") == ["{outcome=version_conflict, count=1}"]
     assert run("write", requests, "--input-format", "json") == ["LoadReport(written=1, rejected=0)"]
     night = ["--now", "2024-02-01", "nightly", corrections, tmp_path / "archive", "--input-format", "json"]
-    assert run(*night) == ["2 rows archived"] and run(*night) == ["0 rows archived"]
+    assert run(*night)[0] == "2 rows archived" and run(*night)[0] == "0 rows archived"
 
 
-def test_compact_and_restore(run, awkward_dir):
-    assert run("compact", f"{awkward_dir}/readings.parquet")[0].endswith("records stored")
-    assert any("missing_file" in line for line in run("--table", "history", "restore", awkward_dir))
+def test_new_corrections_at_the_same_path_and_day_are_applied(run, land, tmp_path):
+    run("create", "--csv", land("a.csv", SINGLE[:1]))
+    source = {"province": "p1", "region": "r1", "factory": "A", "measure_name": "still_water"}
+    for version in (2, 3):
+        times = {"sent_at": "2024-01-01T00:01:00Z", "time": "2024-01-01T00:00:10Z"}
+        correction = {**source, **times, "correction_id": version, "version": version, "measure_double": version}
+        run("nightly", land("c.json", [json.dumps(correction)]), tmp_path / "archive", "--input-format", "json")
+    assert run("query", "SELECT version FROM plant.factory_data") == ["{version=3}"]
+
+
+def test_compacting_loading_and_restoring_keep_each_others_records(run, land, awkward_dir, tmp_path):
+    reading = {"reading_id": 1, "province": "p", "region": "r", "measure_name": "still_water", "measure_double": 1}
+    times = {"time": "2024-01-01T00:00:00Z", "arrived_at": "2024-01-01T00:00:00Z"}
+
+    def compact(factory):
+        log = land(f"{factory}.json", [json.dumps({**reading, **times, "factory": factory})])
+        return run("compact", log, "--input-format", "json")
+
+    assert compact("X") == ["1 records stored"]
+    run("load", land("in/a.csv", SINGLE[:1]))
+    assert compact("Y") == ["1 records stored"] and compact("X") == ["0 records stored"]
+    assert any("missing_file" in line for line in run("restore", awkward_dir))
+    assert count(run, "factory_data WHERE export_id IS NULL") == ["{n=3}"]
+    for factory in "XA":
+        [line] = run("analyze", tmp_path / "results", "--only", "binned_average", "--factory", factory)
+        assert "row_count=0" not in line
+
+
+def test_an_unload_can_be_restored_with_all_its_dimensions(run, land, tmp_path):
+    run("create", "--csv", land("a.csv", SINGLE))
+    run("unload", tmp_path / "out", "--partition-by", "region")
+    restore = ["--table", "copy", "restore", tmp_path / "out" / "factory_data"]
+    assert run(*restore) == ["3 records restored"] and run(*restore) == ["0 records restored"]
+    statement = "SELECT region, factory, line, time, measure_double, measure_varchar FROM plant.{} ORDER BY time"
+    assert run("query", statement.format("copy")) == run("query", statement.format("factory_data"))
+
+
+def test_restoring_from_a_bare_manifest_reports_damaged_files(run, land, tmp_path):
+    folder = tmp_path / "foreign" / "region=a%2Fb"
+    folder.mkdir(parents=True)
+    body = gzip.compress(b"h1,m,2024-01-01 00:00:01.500000000,2.5\nh2,m,2024-01-01 00:00:01.500000000,3.5\n")
+    (folder / "whole.gz").write_bytes(body)
+    # This file is cut off on purpose.
+    (folder / "cut.gz").write_bytes(body[:-5])
+    urls = [{"url": str(folder / name)} for name in ("whole.gz", "cut.gz", "gone.gz")]
+    types = {"region": "VARCHAR", "host": "VARCHAR", "measure_name": "VARCHAR", "time": "TIMESTAMP"}
+    types["measure_value::double"] = "DOUBLE"
+    columns = [{"Name": name, "Type": {"ScalarType": kind}} for name, kind in types.items()]
+    manifest = land("manifest.json", [json.dumps({"result_files": urls})])
+    summary, *problems = run("restore", manifest, "--metadata", land("meta.json", [json.dumps({"ColumnInfo": columns})]))
+    assert summary == "2 records restored"
+    ends = sorted(line.rpartition("/")[2] for line in problems)
+    assert ends == ["cut.gz, problem=broken_file}", "gone.gz, problem=missing_file}"]
+    assert run("query", "SELECT region, time, measure_double FROM plant.factory_data WHERE host = 'h2'") == [
+        "{region=a/b, time=2024-01-01 00:00:01.500000, measure_double=3.5}"
+    ]
+
+
+def test_history_outlives_the_records_and_refuses_writes_to_expired_times(run, land):
+    record = {"factory": "A", "measure_name": "m", "time": "2023-01-01T00:00:00Z", "measure_double": 1}
+    readings = land("r.json", [json.dumps({**record, "reading_id": 1, "arrived_at": record["time"]})])
+    late = {**record, "correction_id": 1, "sent_at": "2024-01-01T12:00:00Z", "version": 2, "measure_double": 2}
+    upkeep = ["upkeep", readings, land("c.json", [json.dumps(late)]), "--input-format", "json"]
+    assert run(*upkeep) == ["0 hot, 0 cold, 1 expired"]
+    assert run("--now", "2024-01-02", *upkeep) == ["0 hot, 0 cold, 0 expired"]
+    [hour] = run("history")
+    assert "max_value=1.0, tier=expired" in hour
+    assert run("query", "SELECT reason FROM plant.factory_data_rejects") == ["{reason=expired}"]
 
 
 def test_ready_made_queries_are_listed_and_follow_the_clock(run, awkward_dir, tmp_path):

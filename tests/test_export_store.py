@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import json
+import re
 import zlib
 from collections import Counter, defaultdict
 from contextlib import suppress
@@ -13,9 +14,10 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, raw_rows
+from tests.helpers import assert_rows, frame, plan_of, raw_rows
 from tidewell.jobs.restore import restore
 from tidewell.plans import exporting, lookups, summaries
+from tidewell.session import default_settings
 from tidewell.sources.export_store import RECORD_COLUMNS, ExportStore
 from tidewell.sources.table import Table
 
@@ -101,6 +103,12 @@ def test_preview(spark, by_hand):
     assert_rows(exporting.export_preview(spark, by_hand.folder), expected)
 
 
+def test_no_body_is_shuffled_for_a_preview(spark, awkward_dir):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exchanged = re.findall(r"\) Exchange\nInput.*", plan_of(exporting.export_preview(spark, awkward_dir)))
+    assert exchanged and not any("body" in columns for columns in exchanged)
+
+
 def test_audit(spark, by_hand):
     times = Counter(url for run in by_hand.runs for url in run["urls"] or [] if url is not None)
     expected = [(url, count, None, "missing") for url, count in times.items() if url not in by_hand.bodies]
@@ -133,3 +141,13 @@ def test_restoring_overlapping_groups_of_exports_counts_each_once(spark, awkward
     for group in (F.col("export_id") > 4, F.col("export_id") < 9, F.lit(True)):
         restore(ExportStore(store.runs.where(group), store.objects), table, holdings, problems)
     assert_rows(table.read(), ByHand(awkward_dir).restored())
+
+
+def test_restoring_twice_keeps_every_live_record(spark, awkward_dir, tmp_path):
+    (*identity, _, _, _, _), *others = ByHand(awkward_dir).restored()
+    live = [(*identity, -1.0, None, None, None), ("elsewhere", *identity[1:], -2.0, None, None, None)]
+    store, table = ExportStore.open(spark, awkward_dir), Table(spark, tmp_path / "table", "time")
+    table.append(frame(spark, "readings", [(0, *row[:6]) for row in live]).select(*RECORD_COLUMNS))
+    companions = Table(spark, tmp_path / "holdings", "time"), Table(spark, tmp_path / "problems")
+    assert [restore(store, table, *companions) for _ in range(2)] == [len(others), 0]
+    assert_rows(table.read(), live + others)

@@ -5,9 +5,9 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, dicts, frame, stop_before_publishing
+from tests.helpers import assert_rows, at, dicts, frame, plan_of, stop_before_publishing
 from tidewell.jobs.load import FileLoader, LoadReport, load
-from tidewell.operators.columns import gather_pairs, spread_pairs, spread_value
+from tidewell.operators.columns import column_for, dimension_value, gather_pairs, spread_pairs
 from tidewell.session import default_settings
 from tidewell.sources import multi_measure_csv, single_measure_csv
 from tidewell.sources.lines import read_lines
@@ -80,17 +80,53 @@ def test_the_header_reaches_every_shard_of_a_long_file(spark):
     assert multi_measure_csv.parse(far_apart).records.count() == 2
 
 
-def test_no_name_is_lost_to_case_punctuation_or_the_column_limit(spark, tmp_path):
-    names = ["a", "A", "a.b", "a b", "", "`", "time", "version", "_slice", "ü", *(f"n{number}" for number in range(9))]
+def test_every_name_gets_a_column_of_its_own_whatever_came_before(spark, tmp_path):
+    odd = ["Factory", "a.b", "a b", "", "`", "time", "version", "_slice", "ü", "x" * 70 + "a", "x" * 70 + "b", "tags"]
+    first, second = [*odd, *(f"n{number}" for number in range(300))], ["factory", column_for("a.b"), *odd]
     table, schema = Table(spark, tmp_path, "time"), "time timestamp, tags array<struct<name:string,value:string>>"
-    for some in (names[:10], names[5:]):
-        rows = frame(spark, schema, [(at(0), [(name, f"v{name}")]) for name in some])
-        table.append(spread_pairs(rows, table.schema, max_columns=12))
-    assert len(table.schema) == 14
+    for names in (first, second):
+        rows = frame(spark, schema, [(at(0), [(name, f"v{name}")]) for name in names])
+        table.append(spread_pairs(rows, table.schema))
+    assert len(table.schema) == 1 + len({*first, *second})
     stored = table.read()
-    assert_rows(gather_pairs(stored).select("tags"), [([(n, f"v{n}")],) for n in names[:10] + names[5:]])
-    found = stored.agg(*[F.max(spread_value(stored.schema, "tags", name)) for name in ("A", "n8", "never")])
-    assert_rows(found, [("vA", "vn8", None)])
+    assert_rows(gather_pairs(stored, "tags").select("tags"), [([(name, f"v{name}")],) for name in first + second])
+    looked_up = [dimension_value(stored.schema, name) for name in ("Factory", "never")]
+    found = stored.agg(*map(F.max, ["factory", "n299", *looked_up]))
+    assert_rows(found, [("vfactory", "vn299", "vFactory", None)])
+
+
+def test_a_name_can_be_text_in_one_file_and_a_number_in_another(spark, tmp_path):
+    table, quarantine = Table(spark, tmp_path / "records", "time"), Table(spark, tmp_path / "quarantine")
+    swapped = [MULTI[0].replace("amount", "factory").replace("shop", "amount"), MULTI[2]]
+    for lines in ([MULTI[0], MULTI[2]], swapped):
+        load(multi_measure_csv.parse(lines_of(spark, lines)), table, quarantine)
+    stored = table.read().select("amount", "amount__string", "factory__double")
+    assert_rows(stored, [(2.5, None, None), (None, "s1", 2.5)])
+
+
+def test_a_load_reads_each_line_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = lines_of(spark, SINGLE)
+    parsed = single_measure_csv.parse(lines.mapInArrow(counted, lines.schema))
+    load(parsed, Table(spark, tmp_path / "records", "time"), Table(spark, tmp_path / "quarantine"))
+    assert reads.value == len(SINGLE)
+
+
+def test_the_lines_of_one_long_file_meet_the_ledger_in_several_tasks(spark, tmp_path):
+    lines, files = lines_of(spark, SINGLE).withColumn("line_no", F.col("line_no") * 70_001), loader(spark, tmp_path)
+    batch, _ = files.claim(lines)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, settings):
+        claimed = files.lines_of(batch, lines)
+        assert "Broadcast" not in plan_of(claimed)
+        tasks = dicts(claimed.select(F.spark_partition_id().alias("task")))
+    assert len(tasks) == len(SINGLE) and len({row["task"] for row in tasks}) > 2
 
 
 @pytest.mark.parametrize(("table", "after"), [("ledger", 0), ("records", 0), ("quarantine", 0), ("ledger", 1)])

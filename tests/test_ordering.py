@@ -21,7 +21,7 @@ def test_a_row_ends_at_the_next_or_after_the_longest_time(spark, longest):
 
 
 @pytest.mark.parametrize("task_rows", [7, 1000])
-def test_the_earlier_minimum_is_the_same_whether_or_not_busy_keys_are_cut(spark, task_rows):
+def test_the_earlier_minimum_is_the_same_however_finely_keys_are_cut(spark, task_rows):
     rng = random.Random(6)
     seeds = [(None, 0), (None, 5), ("seeded", -9000), ("idle", 1)]
     rows = [
@@ -37,7 +37,7 @@ def test_the_earlier_minimum_is_the_same_whether_or_not_busy_keys_are_cut(spark,
     held = frame(spark, "factory string, value int", seeds)
     actual = with_earlier_minimum(sent, held, KEY, ["sent_at", "id"], "value", "least", task_rows)
     assert_rows(actual, [(*row, least_before(*row[:3])) for row in rows])
-    assert ("_burst" in plan_of(actual)) == (task_rows == 7)
+    assert "_burst" in plan_of(actual)
 
 
 def test_as_of_join_takes_the_latest_report_within_the_tolerance(spark):

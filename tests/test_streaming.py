@@ -29,7 +29,7 @@ JOBS = {
     monitors.BinnedAverages: ("readings", "bins", streams_sql.STREAM_BINNED_AVERAGE, {"late": LATE_ROWS}),
     monitors.BinnedPercentiles: ("readings", "bins/changes", streams_sql.STREAM_BINNED_PERCENTILES, {}),
     monitors.AboveFleet: ("readings", "above", streams_sql.STREAM_ABOVE_FLEET_AVERAGE, {}),
-    monitors.RegularFeed: ("readings", "feed/changes", streams_sql.STREAM_GAPFILL_LOCF, {}),
+    monitors.RegularFeed: ("readings", "feed", streams_sql.STREAM_GAPFILL_LOCF, {}),
     monitors.ThresholdAlerts: ("readings", "alerts", streams_sql.STREAM_THRESHOLD_ALERTS, {}),
     monitors.ReportingSessions: ("readings", "sessions/changes", streams_sql.STREAM_REPORTING_SESSIONS, {}),
 }
@@ -103,19 +103,22 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert_rows(feed.deliver(water((0, 1.0))), [("a", at(-300), at(300), 3), last])
 
 
-@pytest.mark.parametrize(
-    "job_type", [tables.DailyExport, monitors.BinnedAverages, monitors.AboveFleet, monitors.ThresholdAlerts]
-)
-def test_a_horizon_ignores_only_the_rows_behind_it(spark, tmp_path, job_type):
+@pytest.mark.parametrize("job_type", [tables.DailyExport, monitors.BinnedAverages, monitors.RegularFeed])
+def test_nothing_is_too_late_and_no_state_is_kept_per_reading(spark, tmp_path, job_type):
     def landed(hour):
-        """A high reading from a factory named after the hour, and a low one."""
-        high, low = ({**row, "arrived_at": row["time"]} for row in water((3600 * hour, 90.0), (3600 * hour, 1.0)))
-        return [{**high, "factory": f"a{hour}", "reading_id": hour}, {**low, "factory": "b", "reading_id": -hour}]
+        [row] = water((3600 * hour, 90.0))
+        return [{**row, "arrived_at": row["time"], "factory": f"a{hour}", "reading_id": hour}]
 
     feed = Feed(spark, tmp_path, job_type)
-    for delivery in (landed(100), landed(90) + landed(10)):
-        stored = feed.deliver(delivery, feed.job(horizon=timedelta(hours=24)))
-    assert_rows(stored.select("factory").where("factory LIKE 'a%'").distinct(), [("a100",), ("a90",)])
+    feed.deliver(landed(10_000))
+    (_, first), (_, second) = feed.deliver(landed(10_000) + landed(10)).groupBy("factory").count().collect()
+    assert first == second and not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_a_late_row_changes_the_alert_of_a_bin_days_later(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.ThresholdAlerts)
+    assert_rows(feed.deliver(water((0, 1.0), (900_000, 90.0))), [("a", at(900_000), "raised", 90.0)])
+    assert_rows(feed.deliver(water((300_000, 80.0))), [("a", at(300_000), "raised", 80.0)])
 
 
 def test_a_job_refuses_to_run_on_its_tables_without_their_checkpoint(spark, tmp_path):

@@ -3,12 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import POINTS, assert_rows, at, frame, stop_before_publishing
+from tests.helpers import POINTS, assert_rows, at, frame, new_process, rows_in_storage, stop_before_publishing
 from tidewell.functions.times import HOUR
 from tidewell.session import default_settings
 from tidewell.sources import storage
 from tidewell.sources.catalog import Database, register_files
-from tidewell.sources.table import Batch, Table
+from tidewell.sources.table import FOLD_REVISIONS, Batch, Table
 
 MONDAY, TUESDAY = ("a", at(0), 1.0), ("b", at(86_400), 2.0)
 
@@ -75,13 +75,29 @@ def test_a_second_writer_is_refused(spark, table):
         rival.append(frame(spark, POINTS, [MONDAY]))
 
 
-def test_only_folders_written_by_the_same_object_are_deleted(spark, table, tmp_path):
-    first_folders, later_run = sorted(table.folders), reopened(table)
-    later_run.overwrite(frame(spark, POINTS, [MONDAY]))
-    later_run.drop()
-    assert not reopened(table).exists
-    assert later_run.released_folders() == first_folders
-    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+def test_a_reopened_table_frees_what_this_run_wrote_and_reports_the_rest(spark, table, tmp_path):
+    first_folders = sorted(table.folders)
+    with new_process():
+        reopened(table).overwrite(frame(spark, POINTS, [MONDAY]))
+        reopened(table).drop()
+        assert not reopened(table).exists
+        assert reopened(table).reclaim() == first_folders
+        assert rows_in_storage(tmp_path) == 2
+    assert reopened(table).reclaim() == [] and rows_in_storage(tmp_path) == 0
+
+
+def test_revisions_replace_earlier_rows_only_and_are_folded_as_they_pile_up(spark, table):
+    expected = {("a", at(0)): 1.0, ("b", at(86_400)): 2.0}
+    for number in range(FOLD_REVISIONS + 1):
+        rows = [("a", at(0), float(number)), (None, at(number % 2), float(number))]
+        assert reopened(table).revise(frame(spark, POINTS, rows), ["time", "factory"]) == 2
+        expected |= {row[:2]: row[2] for row in rows}
+    table = reopened(table)
+    assert len(table.revisions) == 1 and len(table.folders) == 3
+    table.append(frame(spark, POINTS, [MONDAY]))
+    table.consolidate(max_writes=1)
+    assert_rows(table.read(), [*((*key, value) for key, value in expected.items()), MONDAY])
+    assert_rows(table.read_around(frame(spark, POINTS, [("x", at(86_401), 0.0), ("x", at(9000), 0.0)])), [TUESDAY])
 
 
 def test_released_folders_outlast_their_grace_period_and_no_longer(spark, table):

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from tidewell import analyses, plans
 from tidewell.functions.render import render_row
-from tidewell.functions.sql import register_functions
 from tidewell.functions.times import DAY, HOUR, MINUTE, parse_moment
 from tidewell.jobs import modes, restore, retention, upsert
 from tidewell.jobs.analyze import run_analyses
+from tidewell.jobs.history import KeptTable
 from tidewell.jobs.load import FileLoader, LoadReport, load
-from tidewell.jobs.retention import Retention
+from tidewell.jobs.retention import ExpiryReport, Retention
+from tidewell.jobs.statements import run_sql
 from tidewell.plans.common import CLOCK_SETTING
 from tidewell.session import build_session, default_settings
 from tidewell.sources import multi_measure_csv, single_measure_csv, storage, write_requests
 from tidewell.sources.catalog import Database
-from tidewell.sources.dataset import SCHEMAS
+from tidewell.sources.dataset import SCHEMAS, table_path
 from tidewell.sources.export_store import ExportStore
-from tidewell.sources.exports import FORMATS
+from tidewell.sources.exports import FORMATS, Export
 from tidewell.sources.lines import located_lines, read_lines
 from tidewell.sources.table import Batch, Table
 from tidewell.streaming import monitors, tables
@@ -84,7 +85,7 @@ class Commands:
             print(load(write_requests.parse(requests), self._table(), quarantine, self._batch()))
 
     def compact(self) -> None:
-        """Make the table hold the current record of every identity in a landing log of readings."""
+        """Merge the current record of every identity in a landing log of readings into the table."""
         print(f"{upsert.store_records(self._input('readings'), self._table(), self._batch())} records stored")
 
     def correct(self) -> None:
@@ -94,20 +95,39 @@ class Commands:
 
     def expire(self) -> None:
         """Remove the rows that are past the table's retention periods, after changing those if asked to."""
-        print(retention.expire(self._table_with_retention(), self.args.now))
+        self._show_expiry(retention.expire(self._table_with_retention(), self.args.now))
 
     def nightly(self) -> None:
-        """Merge corrections, move the expired rows to an archive, and remove them from the table."""
-        args, table, rejects = self.args, self._table_with_retention(), self._companion("rejects")
-        batch = self._batch() or Batch(f"nightly {args.path}", args.now.toordinal())
-        archived = retention.nightly_upkeep(self._input("corrections"), table, rejects, args.archive, args.now, batch)
+        """Merge the corrections that are new, move the expired rows to an archive, and remove them from the table."""
+        args, table = self.args, self._table_with_retention()
+        companions = self._companion("rejects"), self._companion("corrections_ledger")
+        archived = retention.nightly_upkeep(self._input("corrections"), table, *companions, args.archive, args.now)
         print(f"{archived} rows archived")
+        _show_not_freed(table.released_folders())
+
+    def upkeep(self) -> None:
+        """Merge the readings and corrections that are new, summarise the hours that are no longer hot, and expire."""
+        args = self.args
+        inputs = self._input("readings", args.readings), self._input("corrections", args.corrections)
+        self._show_expiry(KeptTable(self.database, args.table).run(*inputs, args.now, sent_until=args.now))
+
+    def history(self) -> None:
+        """Show the hourly figures of all that upkeep ever took in, expired records included."""
+        hours = KeptTable(self.database, self.args.table).hourly(self.args.now)
+        self._deliver(hours.orderBy("hour_start", "factory", "measure_name"))
 
     def restore(self) -> None:
-        """Merge the records of stored exports into the table."""
-        table, problems = self._table(), self._companion("problems")
-        holdings = self._companion("holdings", time_column="time", period=table.period)
-        restore.restore(ExportStore.open(self.spark, self.args.folder), table, holdings, problems)
+        """Merge exported records into the table, which keeps its other records, and show what cannot be read."""
+        source, table, problems = self.args.source, self._table(), self._companion("problems")
+        if self.args.metadata:
+            export = Export.described_by(self.spark, [source], self.args.metadata)
+            restored = restore.restore_export(export, table, problems)
+        elif storage.exists(self.spark, table_path(source, "export_runs")):
+            holdings = self._companion("holdings", time_column="time", period=table.period)
+            restored = restore.restore(ExportStore.open(self.spark, source), table, holdings, problems)
+        else:
+            restored = restore.restore_export(Export.latest(self.spark, source), table, problems)
+        print(f"{restored} records restored")
         self._show(problems.read())
 
     def analyze(self) -> int:
@@ -119,7 +139,7 @@ class Commands:
 
     def query(self) -> None:
         """Run Spark SQL on the database's tables, and show the result or write all of it as text."""
-        self._deliver(self._run_sql())
+        self._deliver(run_sql(self.database, self.args.sql, self.args.now))
 
     def report(self) -> None:
         """Run a ready-made query on a folder of raw tables, or list those queries."""
@@ -136,7 +156,7 @@ class Commands:
         prefix = f"{args.target}/{args.prefix or args.table}"
         layout = {"file_format": args.format, "compression": args.compression, "partition_by": args.partition_by}
         if args.sql:
-            print(modes.unload_rows(self._run_sql(), prefix, **layout))
+            print(modes.unload_sql(self.database, args.sql, args.now, prefix, **layout))
         else:
             lines, span = self._csv_lines(), args.days * DAY
             print(modes.unload(self.database, args.table, prefix, args.now, lines, span, **layout))
@@ -144,7 +164,7 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job on the files that land in a folder. It resumes where it was stopped."""
         job_type, schema = STREAMS[self.args.job]
-        job = job_type(self.spark, self.args.folder, self.args.period, horizon=self.args.horizon)
+        job = job_type(self.spark, self.args.folder, self.args.period)
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.args.max_files)
         if schema:
             rows = reader.schema(SCHEMAS[schema]).parquet(self.args.source)
@@ -157,7 +177,7 @@ class Commands:
 
     def cleanup(self) -> None:
         """Drop the table, and the database if it is then empty. Succeeds if they are absent."""
-        modes.cleanup(self.database, self.args.table)
+        _show_not_freed(modes.cleanup(self.database, self.args.table))
 
     def released(self) -> None:
         """List the folders of earlier runs that no table of the database uses any more."""
@@ -189,14 +209,8 @@ class Commands:
     def _csv_lines(self) -> DataFrame | None:
         return read_lines(self.spark, self.args.csv, self.args.now) if self.args.csv else None
 
-    def _input(self, schema: str) -> DataFrame:
-        return self.spark.read.load(self.args.path, self.args.input_format, SCHEMAS[schema], mode="FAILFAST")
-
-    def _run_sql(self) -> DataFrame:
-        register_functions(self.spark, self.args.now)
-        for name in self.database.table_names():
-            self.database.register(name)
-        return self.spark.sql(self.args.sql)
+    def _input(self, schema: str, path: str | None = None) -> DataFrame:
+        return self.spark.read.load(path or self.args.path, self.args.input_format, SCHEMAS[schema], mode="FAILFAST")
 
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -211,6 +225,15 @@ class Commands:
     def _show_outcomes(self, decided: DataFrame) -> None:
         self._show(decided.groupBy("outcome").count().orderBy("outcome"))
 
+    def _show_expiry(self, report: ExpiryReport) -> None:
+        print(f"{report.hot} hot, {report.cold} cold, {report.expired} expired")
+        _show_not_freed(report.not_freed)
+
+
+def _show_not_freed(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"not freed, as an earlier run wrote it: {folder}")
+
 
 def _minutes(text: str) -> timedelta:
     return int(text) * MINUTE
@@ -229,14 +252,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(run=Commands.list)
     commands = parser.add_subparsers(title="commands")
 
-    scope, periods, rows, text = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    scope, periods, typed, text = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     scope.add_argument("--measure", default=analyses.MEASURE)
     scope.add_argument("--factory", help="one factory instead of all")
     scope.add_argument("--hours", type=float, default=analyses.LOOKBACK / HOUR, help="how far to look back")
     periods.add_argument("--hot-hours", type=int, help="how long rows are hot")
     periods.add_argument("--cold-days", type=int, help="how long rows are kept")
+    typed.add_argument("--input-format", choices=("parquet", "json"), default="parquet")
+    rows = argparse.ArgumentParser(add_help=False, parents=[typed])
     rows.add_argument("path", help="a file, folder or pattern")
-    rows.add_argument("--input-format", choices=("parquet", "json"), default="parquet")
     rows.add_argument("--batch", help="a name for this input, so that a rerun stores nothing twice")
     text.add_argument("--output", help="a new folder for the whole result as text")
 
@@ -255,8 +279,18 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.compact, rows)
     command(Commands.correct, rows)
     command(Commands.expire, periods)
-    command(Commands.nightly, rows, periods).add_argument("archive", help="the folder of the table's archive")
-    command(Commands.restore).add_argument("folder", help="holds export_runs.parquet and export_objects.parquet")
+    options = command(Commands.nightly, typed, periods)
+    options.add_argument("path", help="a file, folder or pattern of corrections")
+    options.add_argument("archive", help="the folder of the table's archive")
+    options = command(Commands.upkeep, typed)
+    options.add_argument("readings", help="a file, folder or pattern")
+    options.add_argument("corrections", help="a file, folder or pattern")
+    command(Commands.history, text)
+    options = command(Commands.restore)
+    options.add_argument(
+        "source", help="an unload's folder, a part of an archive, a folder with export_runs.parquet, or a manifest"
+    )
+    options.add_argument("--metadata", metavar="PATH", help="the metadata file that goes with a manifest")
     options = command(Commands.analyze, scope)
     options.add_argument("output", help="the folder for the results")
     options.add_argument("--only", nargs="+", choices=analyses.ANALYSES, default=tuple(analyses.ANALYSES))
@@ -279,9 +313,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("source", help="the folder in which files land")
     options.add_argument("folder", help="the folder for the job's checkpoint and tables")
     options.add_argument("--every", default="1 minute", help="the time between batches")
-    options.add_argument(
-        "--horizon-minutes", dest="horizon", type=_minutes, help="bound the state by ignoring rows later than this"
-    )
     options.add_argument("--max-files", type=int, default=1000, help="leave any further files to the next batch")
     options.add_argument("--once", action="store_true", help="stop when all that has landed is processed")
     command(Commands.cleanup)

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewell.operators.columns import spread_pairs
 from tidewell.session import side_by_side
 from tidewell.sources import storage
+from tidewell.sources.lines import line_shard
 from tidewell.sources.records import Parsed
 from tidewell.sources.table import Batch, Table
 
@@ -35,7 +35,8 @@ def load(parsed: Parsed, table: Table, quarantine: Table, batch: Batch | None =
 
     With a ``batch``, repeating the load writes only what an earlier attempt did not.
     """
-    with storage.cached(parsed.rows) if parsed.shuffled else nullcontext():
+    with storage.temporary_stages(table.spark):
+        parsed = parsed.staged()
         written, rejected = side_by_side(
             table.spark,
             lambda: table.append(spread_pairs(parsed.records, table.schema), batch),
@@ -62,25 +63,36 @@ class FileLoader:
     def run(self, lines: DataFrame, max_files: int | None = None) -> LoadReport:
         """Complete a stopped load, then load the new files among ``lines``, or ``max_files`` of them."""
         report = LoadReport()
-        number = self.ledger.last_batch(_LOADER)
-        offered = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
-        if number > self._last_finished():
-            if not self._files_of(number).join(offered, ["file_id", "line_count"], "left_anti").isEmpty():
-                raise FileNotFoundError(f"load {number} is unfinished, and some of its files have gone or changed")
-            report += self._complete(lines, number)
-
-        new_files = offered.join(self.ledger.read(), "file_id", "left_anti") if self.ledger.exists else offered
-        if max_files is not None:
-            new_files = new_files.orderBy("file_id").limit(max_files)
-        batch = Batch(_LOADER, number + 1)
-        if self.ledger.append(new_files.withColumn("load_no", F.lit(batch.number)), batch) or not self.table.exists:
-            return report + self._complete(lines, batch.number)
+        last = Batch(_LOADER, self.ledger.last_batch(_LOADER))
+        if last.number > self._last_finished():
+            if not self._files_of(last).join(_offered(lines), ["file_id", "line_count"], "left_anti").isEmpty():
+                raise FileNotFoundError(f"load {last.number} is unfinished, and some of its files have gone or changed")
+            report += self._complete(lines, last)
+
+        batch, files = self.claim(lines, max_files)
+        if files or not self.table.exists:
+            return report + self._complete(lines, batch)
         self.ledger.set_properties({"last_finished": batch.number})
         return report
 
+    def claim(self, lines: DataFrame, max_files: int | None = None) -> tuple[Batch, int]:
+        """The first step of a load: enter the new files in the ledger. Returns their batch and their number."""
+        files = _offered(lines)
+        if self.ledger.exists:
+            files = files.join(self.ledger.read(), "file_id", "left_anti")
+        if max_files is not None:
+            files = files.orderBy("file_id").limit(max_files)
+        batch = Batch(_LOADER, self.ledger.last_batch(_LOADER) + 1)
+        return batch, self.ledger.append(files.withColumn("load_no", F.lit(batch.number)), batch)
+
+    def lines_of(self, batch: Batch, lines: DataFrame) -> DataFrame:
+        """The lines of the files that a batch has claimed."""
+        shards = self._files_of(batch).select("file_id", F.explode("shards").alias("shard"))
+        return lines.withColumn("shard", line_shard()).join(shards, ["file_id", "shard"], "left_semi").drop("shard")
+
     def finished_files(self) -> DataFrame:
         """The ``file_id`` and ``line_count`` of every file that is wholly stored."""
-        return self.ledger.read().where(F.col("load_no") <= self._last_finished()).drop("load_no")
+        return self.ledger.read().where(F.col("load_no") <= self._last_finished()).select("file_id", "line_count")
 
     def pending_paths(self, path: str) -> list[str]:
         """The files at ``path`` that are not finished, so that the others need not be read again."""
@@ -106,11 +118,14 @@ class FileLoader:
     def _last_finished(self) -> int:
         return self.ledger.properties.get("last_finished", -1)
 
-    def _files_of(self, number: int) -> DataFrame:
-        return self.ledger.read().where(F.col("load_no") == number)
+    def _files_of(self, batch: Batch) -> DataFrame:
+        return self.ledger.read().where(F.col("load_no") == batch.number)
 
-    def _complete(self, lines: DataFrame, number: int) -> LoadReport:
-        claimed = lines.join(self._files_of(number), "file_id", "left_semi")
-        report = load(self.parse(claimed), self.table, self.quarantine, Batch(_LOADER, number))
-        self.ledger.set_properties({"last_finished": number})
+    def _complete(self, lines: DataFrame, batch: Batch) -> LoadReport:
+        report = load(self.parse(self.lines_of(batch, lines)), self.table, self.quarantine, batch)
+        self.ledger.set_properties({"last_finished": batch.number})
         return report
+
+
+def _offered(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_id").agg(F.count("*").alias("line_count"), F.collect_set(line_shard()).alias("shards"))

@@ -14,8 +14,9 @@ from tidewell.functions.render import render_row
 from tidewell.functions.times import DAY
 from tidewell.jobs.load import load
 from tidewell.jobs.retention import Retention
+from tidewell.jobs.statements import run_sql
 from tidewell.operators import selection
-from tidewell.operators.columns import spread_value
+from tidewell.operators.columns import dimension_value
 from tidewell.sources import multi_measure_csv, single_measure_csv
 from tidewell.sources.catalog import Database
 from tidewell.sources.exports import Export, export
@@ -26,7 +27,10 @@ log = logging.getLogger(__name__)
 EXPORT_SPAN = 2 * DAY
 
 # The tables that serve a table ``t`` are named ``t_<suffix>``.
-COMPANIONS = ("quarantine", "rejects", "ledger", "holdings", "problems")
+COMPANIONS = (
+    *("quarantine", "rejects", "holdings", "problems", "history"),
+    *("ledger", "readings_ledger", "corrections_ledger"),
+)
 
 
 def create(
@@ -51,7 +55,7 @@ def stored_readings(table: Table, scope: Scope) -> DataFrame:
     """The part of a table that the analyses of a scope read. A column it never got is null."""
     rows = table.read_from(scope.now - scope.lookback)
     value = F.col("measure_double") if "measure_double" in rows.columns else F.lit(None).cast("double")
-    dimensions = [spread_value(rows.schema, "dimensions", name).alias(name) for name in LOCATION]
+    dimensions = [dimension_value(rows.schema, name).alias(name) for name in LOCATION]
     return rows.select(*dimensions, "measure_name", "time", value.alias("measure_double"))
 
 
@@ -76,6 +80,13 @@ def unload_rows(rows: DataFrame, prefix: str, **layout: str | Sequence[str]) ->
     return UnloadReport(exported, [row[0] for row in preview.collect()])
 
 
+def unload_sql(
+    database: Database, statement: str, now: datetime, prefix: str, **layout: str | Sequence[str]
+) -> UnloadReport:
+    """Export the whole result of a SQL query on the database's tables."""
+    return unload_rows(run_sql(database, statement, now), prefix, **layout)
+
+
 def unload_recent(
     rows: DataFrame, prefix: str, now: datetime, span: timedelta = EXPORT_SPAN, **layout: str | Sequence[str]
 ) -> UnloadReport:
@@ -99,12 +110,17 @@ def unload(
     return unload_recent(table.read_from(now - span), prefix, now, span, **layout)
 
 
-def cleanup(database: Database, name: str) -> None:
-    """Drop the table, and the database if that leaves it empty. Absent ones are no error."""
+def cleanup(database: Database, name: str) -> list[str]:
+    """Drop the table, and the database if that leaves it empty. Absent ones are no error.
+
+    Returns the database's unused folders that are still in storage, because earlier runs wrote them.
+    """
     _drop_with_companions(database, name)
     database.drop_if_empty()
+    return database.released_folders()
 
 
 def _drop_with_companions(database: Database, name: str) -> None:
-    for table in (*(f"{name}_{suffix}" for suffix in COMPANIONS), name):
+    companions = {f"{name.lower()}_{suffix}" for suffix in COMPANIONS}.intersection(database.table_names())
+    for table in (*sorted(companions), name):
         database.drop_table(table)

@@ -1,38 +1,80 @@
-"""Rebuilding expired history from stored exports, which overlap."""
+"""Bringing exported records back into a table, which keeps all its other records."""
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
-from tidewell.operators.keyed import first_per_key
+from tidewell.functions.names import column
+from tidewell.functions.values import MEASURE_COLUMNS
+from tidewell.jobs import upsert
+from tidewell.operators.columns import RESERVED_COLUMNS, column_for
+from tidewell.operators.keyed import first_per_key, join_on
 from tidewell.operators.versions import READING_IDENTITY
+from tidewell.sources import storage
+from tidewell.sources.dataset import SCHEMAS
 from tidewell.sources.export_store import RECORD_COLUMNS, ExportStore
+from tidewell.sources.exports import Export
 from tidewell.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# What other writers of exports call the column of each type of value.
+_VALUE_NAMES = {f"measure_value::{tag.lower()}": name for tag, name in MEASURE_COLUMNS.items()}
+
 
 def report_problems(store: ExportStore, problems: Table) -> int:
     """Make ``problems`` list the exports and files that cannot be read, and return their number."""
-    count = problems.overwrite(store.problems())
+    count = problems.replace(store.problems())
     log.info("%d exports or files cannot be read; see %s", count, problems.path)
     return count
 
 
-def restore(store: ExportStore, table: Table, holdings: Table, problems: Table) -> None:
-    """Merge the store's records into ``table``, which keeps each identity once, from its newest export.
+def restore(store: ExportStore, table: Table, holdings: Table, problems: Table) -> int:
+    """Merge the records of overlapping exports into ``table``, each identity from its newest export.
 
-    ``holdings`` keeps one row per identity and export. The table is derived from it, so exports can
-    be restored in any grouping, or again after a repair, and are still counted once.
+    These exports have no versions, so a record that came into the table in any other way stays as it is.
+    ``holdings`` keeps one row per identity and export, so exports can be restored in any grouping, or again after a
+    repair, and are still counted once. Returns the number of records that changed.
     """
-    if (holdings.time_column, holdings.period) != (table.time_column, table.period):
-        raise ValueError("the holdings must be partitioned like the table")
     report_problems(store, problems)
     per_export = [*READING_IDENTITY, "export_id"]
     records = store.records().where(F.col("measure_name").isNotNull() & F.col("time").isNotNull())
     periods = holdings.merge(records, lambda rows: first_per_key(rows, per_export, ["file_no", "row_no"]))
-    table.overwrite(_newest(holdings.read(periods)), periods)
+    with storage.temporary_stages(table.spark):
+        newest, identity = upsert.with_identity(storage.materialize(_newest(holdings.read(periods))), table)
+        stored = storage.materialize(upsert.addressed(table, newest, identity))
+        free = join_on(newest, stored.where(F.col("export_id").isNull()), identity, "left_anti")
+        return table.revise(join_on(free, stored, newest.columns, "left_anti"), identity)
+
+
+def restore_export(export: Export, table: Table, problems: Table) -> int:
+    """Merge the files of one export into ``table`` by version, and return the number of records taken.
+
+    A record is taken, and marked ``restored``, if its identity is new or its version higher. Records without a
+    measure name or a time are left out. ``problems`` is made to list the files that cannot be read.
+    """
+    unreadable = export.unreadable_files()
+    problems.replace(table.spark.createDataFrame(list(unreadable.items()), "url string, problem string").coalesce(1))
+    log.info("%d of %d files cannot be read; see %s", len(unreadable), len(export.urls), problems.path)
+
+    rows = replace(export, urls=[url for url in export.urls if url not in unreadable]).read()
+    nothing = storage.no_rows(table.spark, SCHEMAS["readings"]).select(*upsert.RECORD_COLUMNS)
+    records = rows.select(*map(_as_stored, rows.schema)).unionByName(nothing, allowMissingColumns=True)
+    records = records.where(F.col("measure_name").isNotNull() & F.col("time").isNotNull())
+    with storage.temporary_stages(table.spark):
+        return upsert.merge_newer(storage.materialize(records.withColumn("restored", F.lit(True))), table)
+
+
+def _as_stored(field: StructField) -> Column:
+    """An exported column under the name that a table has for it. Any unknown text column is a dimension."""
+    if field.name in _VALUE_NAMES:
+        return column(field.name).alias(_VALUE_NAMES[field.name])
+    if field.dataType != StringType() or field.name in RESERVED_COLUMNS or "name" in field.metadata:
+        return column(field.name)
+    return column(field.name).alias(column_for(field.name), metadata={"name": field.name})
 
 
 def _newest(holdings: DataFrame) -> DataFrame:

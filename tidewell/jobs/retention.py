@@ -1,7 +1,7 @@
 """Ageing a table: tiers, expiry, hourly history and the archive."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.names import column
 from tidewell.functions.numbers import finite
-from tidewell.functions.times import DAY, HOUR, bin_time, instant
-from tidewell.jobs.upsert import apply_corrections
+from tidewell.functions.times import DAY, HOUR, bin_time, instant, parse_moment
+from tidewell.jobs.inbox import Inbox
+from tidewell.jobs.upsert import EXPIRED_BEFORE, apply_corrections, expired_before
 from tidewell.operators.keyed import first_per_key
 from tidewell.sources import storage
 from tidewell.sources.exports import Export, export
@@ -20,6 +21,7 @@ from tidewell.sources.table import Batch, Table
 log = logging.getLogger(__name__)
 
 _ARCHIVER = "archive"
+_SUMMARISED_BEFORE = "summarised_before"
 
 
 @dataclass(frozen=True)
@@ -64,22 +66,34 @@ class Retention:
 
 
 @dataclass(frozen=True)
-class TierCounts:
-    """The rows in each tier when a retention job began."""
+class ExpiryReport:
+    """The rows in each tier when a retention job began, and the folders that it could not free.
+
+    Those are no part of the table any more, but an earlier run wrote them, so they are left for their owner to delete.
+    """
 
     hot: int = 0
     cold: int = 0
     expired: int = 0
+    not_freed: tuple[str, ...] = ()
 
 
-def expire(table: Table, now: datetime) -> TierCounts:
-    """Remove the rows that are past the table's own retention periods."""
+def expire(table: Table, now: datetime) -> ExpiryReport:
+    """Remove the rows that are past the table's own retention periods. Writes to their times are then refused."""
     retention = Retention.of(table)
-    counts = TierCounts(**dict(table.read().groupBy(retention.tier(now)).count().collect()))
-    if counts.expired:
+    report = ExpiryReport(**dict(table.read().groupBy(retention.tier(now)).count().collect()))
+    _close_before(table, retention.kept_from(now))
+    if report.expired:
         _remove_before(table, retention.kept_from(now))
-    log.info("retention of %s: %s", table.path, counts)
-    return counts
+    report = replace(report, not_freed=tuple(table.reclaim()))
+    log.info("retention of %s: %s", table.path, report)
+    return report
+
+
+def _close_before(table: Table, cutoff: datetime) -> None:
+    closed = expired_before(table)
+    if closed is None or closed < cutoff:
+        table.set_properties({EXPIRED_BEFORE: cutoff.isoformat()})
 
 
 def _periods_through(table: Table, moment: datetime) -> set[int]:
@@ -92,37 +106,49 @@ def _remove_before(table: Table, cutoff: datetime, batch: Batch | None = None) -
     """Older periods are dropped unread. Only the one that holds the cutoff is rewritten."""
     survivors = table.read({table.period_at(cutoff)}).where(F.col("time") >= instant(cutoff))
     table.overwrite(survivors, _periods_through(table, cutoff), batch)
-    table.reclaim()
 
 
-def roll_up(readings: DataFrame, history: Table, now: datetime, retention: Retention) -> DataFrame:
+def hourly_figures(readings: DataFrame) -> DataFrame:
+    """Per hour, factory and measure: the number of rows, and the number, mean, least and greatest of finite values."""
+    value = finite("measure_double")
+    return readings.groupBy(bin_time("time", HOUR).alias("hour_start"), "factory", "measure_name").agg(
+        F.count("*").alias("row_count"),
+        F.count(value).alias("value_count"),
+        F.avg(value).alias("avg_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+
+
+def roll_up(
+    readings: DataFrame, history: Table, now: datetime, retention: Retention, whole_from: datetime | None = None
+) -> DataFrame:
     """Keep hourly summaries of the rows that are no longer hot, and return the history with its tiers.
 
-    A new summary replaces the stored one unless that covers more rows, as it does once part of
-    its hour has expired.
+    New summaries replace those of their hours. If expiry has removed readings before ``whole_from``, then in the
+    hours that begin before it a stored summary stays if it covers more rows.
     """
 
-    def fullest(rows: DataFrame) -> DataFrame:
+    def replace_hours(rows: DataFrame) -> DataFrame:
+        is_new = F.col("is_new").eqNullSafe(True)
+        is_whole = F.col("hour_start") >= instant(whole_from) if whole_from else F.lit(True)
+        renewed = rows.where(is_new & is_whole).select("hour_start").distinct()
+        rivals = rows.where(is_new).unionByName(rows.where(~is_new).join(renewed, "hour_start", "left_anti"))
         keys = ["hour_start", "factory", "measure_name"]
-        return first_per_key(rows, keys, [F.desc("row_count"), F.desc("is_new")]).drop("is_new")
+        return first_per_key(rivals, keys, [F.desc("row_count"), F.desc("is_new")]).drop("is_new")
 
-    value = finite("measure_double")
-    summaries = (
-        readings.where(F.col("time") < instant(retention.hot_from(now)))
-        .groupBy(bin_time("time", HOUR).alias("hour_start"), "factory", "measure_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count(value).alias("value_count"),
-            F.avg(value).alias("avg_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.lit(True).alias("is_new"),
-        )
-    )
-    history.merge(summaries, fullest)
+    hot_from = retention.hot_from(now)
+    summaries = hourly_figures(readings.where(F.col("time") < instant(hot_from)))
+    history.merge(summaries.withColumn("is_new", F.lit(True)), replace_hours)
+    history.set_properties({_SUMMARISED_BEFORE: hot_from.isoformat()})
     return history.read().withColumn("tier", retention.tier(now, "hour_start"))
 
 
+def summarised_before(history: Table) -> datetime:
+    """The time up to which the last ``roll_up`` has summarised."""
+    return parse_moment(history.properties[_SUMMARISED_BEFORE])
+
+
 def archive_expired(table: Table, archive: str, now: datetime) -> int:
     """Export the expired rows under ``archive``, check the export, and only then remove them.
 
@@ -138,7 +164,9 @@ def archive_expired(table: Table, archive: str, now: datetime) -> int:
     exported = export(expired, _archive_prefix(archive, batch.number))
     if _fingerprint(exported.read()) != expected:
         raise OSError(f"the archive in {exported.folder} does not read back complete; nothing was removed")
+    _close_before(table, cutoff)
     _remove_before(table, cutoff, batch)
+    table.reclaim()
     log.info("archived %d rows of %s in %s", exported.row_count, table.path, exported.folder)
     return exported.row_count
 
@@ -152,14 +180,13 @@ def read_archive(table: Table, archive: str) -> DataFrame:
 
 
 def nightly_upkeep(
-    corrections: DataFrame, table: Table, rejects: Table, archive: str, now: datetime, batch: Batch
+    corrections: DataFrame, table: Table, rejects: Table, ledger: Table, archive: str, now: datetime
 ) -> int:
-    """Merge a night's corrections, then archive and remove what has expired. Returns the rows archived.
+    """Merge the corrections that ``ledger`` has not seen, then archive and remove what has expired.
 
-    ``batch`` names the corrections, so that a rerun cannot bring archived records back.
+    The corrections must be read straight from files. Returns the number of rows archived.
     """
-    if not table.holds(batch):
-        apply_corrections(corrections, table, rejects, batch)
+    Inbox(corrections, "sent_at", ledger).drain(lambda rows, batch: apply_corrections(rows, table, rejects, batch))
     return archive_expired(table, archive, now)
 
 

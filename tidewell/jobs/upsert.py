@@ -1,53 +1,96 @@
-"""Merging versioned writes into a stored table that holds one record per identity."""
+"""Merging versioned writes into a stored table that holds one record per identity.
 
-from datetime import timedelta
+An identity is the time, the measure name and every dimension that the table or the writes have, where a dimension
+that a record lacks is null. A merge stores only the records that it changes.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import finite
+from tidewell.functions.times import instant, parse_moment
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.operators import selection, versions
 from tidewell.operators.binning import with_bin
-from tidewell.operators.columns import spread_columns, spread_pairs
-from tidewell.operators.keyed import join_on
+from tidewell.operators.columns import dimension_columns, spread_pairs
+from tidewell.operators.keyed import first_per_key, join_on
 from tidewell.operators.versions import CORRECTION_RULES, WriteRules
-from tidewell.session import side_by_side
-from tidewell.sources import storage, write_requests
+from tidewell.sources import single_measure_csv, storage, write_requests
+from tidewell.sources.records import Parsed
 from tidewell.sources.table import Batch, Table
 
 RECORD_COLUMNS = ("province", "region", "factory", "measure_name", "time", "version", *VALUE_COLUMNS)
 BIN_KEYS = ("binned_timestamp", "factory", "measure_name")
+EXPIRED_BEFORE = "expired_before"
+
+
+def expired_before(table: Table) -> datetime | None:
+    """The time before which retention has removed the table's records, if it ever ran."""
+    moment = table.properties.get(EXPIRED_BEFORE)
+    return parse_moment(moment) if moment else None
+
+
+def with_identity(writes: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
+    """The writes with null in the dimensions that only the table has, and the columns of their identity."""
+    lacking = [table.schema[name] for name in dimension_columns(table.schema) if name not in writes.columns]
+    nulls = (F.lit(None).cast("string").alias(field.name, metadata=field.metadata) for field in lacking)
+    writes = writes.select("*", *nulls)
+    return writes, ["time", "measure_name", *dimension_columns(writes.schema)]
+
+
+def addressed(table: Table, writes: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The stored records that the writes aim at, in the writes' columns."""
+    stored = storage.no_rows(table.spark, writes.schema)
+    if table.exists:
+        stored = stored.unionByName(table.read_around(writes), allowMissingColumns=True).select(*writes.columns)
+    return versions.addressed_by(stored, writes, identity)
+
+
+def merge_newer(writes: DataFrame, table: Table, order: Sequence[str] = (), batch: Batch | None = None) -> int:
+    """Store the writes that win their identity, and return their number. The others are dropped unreported.
+
+    The highest version wins, then the first by ``order``, then the stored record. So it does not matter how the
+    writes are batched.
+    """
+    writes, identity = with_identity(writes, table)
+    stored = addressed(table, writes, identity).withColumn("_new", F.lit(False))
+    rivals = versions.with_default_version(writes.withColumn("_new", F.lit(True)).unionByName(stored))
+    winners = first_per_key(rivals, identity, [F.desc("version"), *order, "_new"])
+    return table.revise(winners.where("_new").drop("_new"), identity, batch)
 
 
 def store_records(readings: DataFrame, table: Table, batch: Batch | None = None) -> int:
-    """Make ``table`` hold the current record of every identity in a landing log."""
-    return table.overwrite(versions.current_records(readings).select(*RECORD_COLUMNS), batch=batch)
+    """Merge the current record of every identity in a landing log into ``table``. Returns how many it took."""
+    records = versions.current_records(readings).select(*RECORD_COLUMNS)
+    return merge_newer(records, table, batch=batch) if table.folders else table.append(records, batch)
 
 
 def split_corrections(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The corrections with a finite value, and the others."""
-    versioned, value = versions.with_default_version(corrections), finite("measure_double")
-    return versioned.where(value.isNotNull()), versioned.where(value.isNull())
+    """The corrections with a finite value, and the others with the outcome 'bad_value'."""
+    versioned, is_bad = versions.with_default_version(corrections), finite("measure_double").isNull()
+    return versioned.where(~is_bad), versioned.where(is_bad).withColumn("outcome", F.lit("bad_value"))
 
 
 def decide_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
     """``decide_writes`` for corrections. One without a finite value has the outcome 'bad_value'."""
     valid, invalid = split_corrections(corrections)
-    decided = versions.decide_writes(records, valid, CORRECTION_RULES)
-    return decided.unionByName(invalid.withColumn("outcome", F.lit("bad_value")), allowMissingColumns=True)
+    return versions.decide_writes(records, valid, CORRECTION_RULES).unionByName(invalid, allowMissingColumns=True)
 
 
 def apply_corrections(corrections: DataFrame, table: Table, rejects: Table, batch: Batch | None = None) -> DataFrame:
     """Merge corrections into ``table``, keep the refused ones in ``rejects``, and return them all decided."""
-    decided = decide_corrections(_addressed(table, corrections, CORRECTION_RULES), corrections)
-    return _merge(decided, CORRECTION_RULES, table, rejects, batch)
+    valid, invalid = split_corrections(corrections)
+    return _apply(valid, CORRECTION_RULES.values, CORRECTION_RULES.order, table, rejects, batch, invalid)
 
 
-def request_rules(records: DataFrame) -> WriteRules:
-    """The rules for records of write requests, whose identity includes whatever dimension columns they have."""
-    identity = ["time", "measure_name", *spread_columns(records.schema, "dimensions")]
-    return WriteRules(identity, VALUE_COLUMNS, write_requests.SENDING_ORDER)
+def apply_readings(readings: DataFrame, table: Table, rejects: Table, batch: Batch | None = None) -> DataFrame:
+    """As ``apply_corrections``, for the rows of a landing log in the order in which they arrived."""
+    writes = versions.with_default_version(readings)
+    return _apply(writes, VALUE_COLUMNS, ("arrived_at", "reading_id"), table, rejects, batch)
 
 
 def apply_requests(
@@ -58,36 +101,53 @@ def apply_requests(
     Invalid records go to ``quarantine``, and those refused for their version to ``rejects``.
     """
     parsed = write_requests.parse(requests)
-    with storage.cached(parsed.rows):
-        records, _ = side_by_side(
-            table.spark,
-            lambda: spread_pairs(parsed.records, table.schema),
-            lambda: quarantine.append(parsed.rejects, batch),
-        )
-        rules = request_rules(records)
-        decided = versions.decide_writes(_addressed(table, records, rules), records, rules)
-        return _merge(decided, rules, table, rejects, batch)
-
+    return _apply_parsed(parsed, write_requests.SENDING_ORDER, table, quarantine, rejects, batch)
 
-def _addressed(table: Table, writes: DataFrame, rules: WriteRules) -> DataFrame:
-    nearby = _rows_in(table, table.periods_of(writes) if table.exists else None, writes)
-    return versions.addressed_by(nearby, writes, rules)
 
+def apply_lines(
+    lines: DataFrame, table: Table, quarantine: Table, rejects: Table, batch: Batch | None = None
+) -> DataFrame:
+    """As ``apply_requests``, for single-measure CSV. A line has no version, and is sent when its file is loaded."""
+    parsed = single_measure_csv.parse(lines)
+    sending = [F.col("loaded_at").alias("sent_at"), F.lit(versions.DEFAULT_VERSION).cast("long").alias("version")]
+    parsed = replace(parsed, record_columns=[*parsed.record_columns, *sending])
+    return _apply_parsed(parsed, ("sent_at", "file_id", "line_no"), table, quarantine, rejects, batch)
 
-def _rows_in(table: Table, periods: set[int] | None, writes: DataFrame) -> DataFrame:
-    """The stored rows of some periods, with null in the columns that only the writes have."""
-    nothing = storage.no_rows(table.spark, writes.schema)
-    return table.read(periods).unionByName(nothing, allowMissingColumns=True) if table.exists else nothing
 
+def _apply_parsed(
+    parsed: Parsed, order: Sequence[str], table: Table, quarantine: Table, rejects: Table, batch: Batch | None
+) -> DataFrame:
+    parsed = parsed.staged()
+    quarantine.append(parsed.rejects, batch)
+    return _apply(spread_pairs(parsed.records, table.schema), VALUE_COLUMNS, order, table, rejects, batch)
+
+
+def _apply(
+    writes: DataFrame,
+    values: Sequence[str],
+    order: Sequence[str],
+    table: Table,
+    rejects: Table,
+    batch: Batch | None,
+    *refused: DataFrame,
+) -> DataFrame:
+    """Decide the writes one by one, store the outcome, and return them along with those ``refused`` beforehand.
 
-def _merge(decided: DataFrame, rules: WriteRules, table: Table, rejects: Table, batch: Batch | None) -> DataFrame:
-    """Rejects are stored first: after a stop they can be decided again only against the unchanged table."""
+    A write to an expired time is refused, as the version that it would have to beat is gone. Rejects are stored
+    first: after a stop they can be decided again only against the unchanged table.
+    """
+    writes, identity = with_identity(writes, table)
+    if cutoff := expired_before(table):
+        is_expired = F.col("time") < instant(cutoff)
+        refused += (writes.where(is_expired).withColumn("outcome", F.lit("expired")),)
+        writes = writes.where(~is_expired)
+    rules = WriteRules(identity, values, order)
+    decided = versions.decide_writes(addressed(table, writes, identity), writes, rules)
+    for rows in refused:
+        decided = decided.unionByName(rows, allowMissingColumns=True)
     decided = storage.materialize(decided)
-    taken, winners = versions.taken(decided), versions.last_taken(decided, rules)
-    refused = versions.refused(decided).hint("rebalance")
-    periods, _ = side_by_side(table.spark, lambda: table.periods_of(taken), lambda: rejects.append(refused, batch))
-    untouched = join_on(_rows_in(table, periods, winners), taken.select(*rules.identity), rules.identity, "left_anti")
-    table.overwrite(winners.unionByName(untouched, allowMissingColumns=True), periods, batch)
+    rejects.append(versions.refused(decided).hint("rebalance"), batch)
+    table.revise(versions.last_taken(decided, rules), identity, batch)
     return decided
 
 
@@ -105,8 +165,8 @@ def store_bins(records: DataFrame, bins: Table, width: timedelta) -> int:
     return bins.overwrite(_bin_means(records, width))
 
 
-def refresh_bins(corrections: DataFrame, table: Table, bins: Table, width: timedelta) -> None:
-    """After ``corrections`` were applied to ``table``, recompute the bins they changed, and no others.
+def refresh_bins(corrections: DataFrame, table: Table, bins: Table, width: timedelta) -> int:
+    """After ``corrections`` were applied to ``table``, store anew the bins they changed, and return their number.
 
     Records remember the correction that set them, so a refresh can follow a stop or be repeated.
     """
@@ -116,6 +176,4 @@ def refresh_bins(corrections: DataFrame, table: Table, bins: Table, width: timed
     corrected = records.join(corrections.select("correction_id"), "correction_id", "left_semi")
     with storage.temporary_stages(table.spark):
         touched = storage.materialize(with_bin(corrected, width).select(*BIN_KEYS).distinct())
-        periods = bins.periods_of(touched)
-        untouched = join_on(bins.read(periods), touched, BIN_KEYS, "left_anti")
-        bins.overwrite(untouched.unionByName(_bin_means(records, width, only=touched)), periods)
+        return bins.revise(_bin_means(records, width, only=touched), BIN_KEYS)

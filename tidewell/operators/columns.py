@@ -1,12 +1,12 @@
 """Names that arrive in the data, such as dimension names, as columns of a table, and back.
 
-A name keeps its spelling as a column if it is a plain lower-case identifier that is still free.
-Any other gets a similar, unique one. The exact name is kept in the column's metadata.
+Every name gets a column, and every writer gives it the same one. A plain lower-case identifier is its own
+column. Any other name gets a similar one with a digest after two underscores, so ``Factory`` never takes the place
+of ``factory``. The exact name is kept in the column's metadata.
 """
 
+import hashlib
 import re
-from collections.abc import Collection
-from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,87 +16,80 @@ from tidewell.functions.pairs import is_pair_list, pairs_with_value, value_named
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.sources.table import FOLDER_NO, PERIOD
 
-MAX_COLUMNS = 256
+# The dimensions that readings and corrections bring as columns already.
+FIXED_DIMENSIONS = ("factory", "province", "region")
 
 # Names that the data cannot claim for a column, because some job that writes to the table may add them.
 RESERVED_COLUMNS = {
-    *(PERIOD, FOLDER_NO, "version", *VALUE_COLUMNS),
-    *("file_id", "line_no", "text_names", "number_name", "request_id", "record_index", "correction_id", "sent_at"),
+    *(PERIOD, FOLDER_NO, "measure_name", "time", "version", *VALUE_COLUMNS),
+    *("file_id", "line_no", "field_no", "text_names", "number_name", "request_id", "record_index"),
+    *("correction_id", "sent_at", "reading_id", "arrived_at", "export_id", "export_count", "restored"),
     *("outcome", "held", "reason", "existing_version"),
 }
 
+_PLAIN = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
+_TEXT, _NUMBER = "string", "double"
 
-def spread_pairs(rows: DataFrame, stored: StructType, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Replace every list of distinctly named pairs by one column per name, continuing the schema ``stored``.
 
-    A table gets ``max_columns`` such columns at most, the commonest names first. Pairs with further
-    names are not lost: they stay in the list ``other_<list>``, which is otherwise null.
-    """
-    lists = [field.name for field in rows.schema if is_pair_list(field.dataType)]
-    layout = _layout(stored)
-    taken = {column.lower() for column in (*rows.columns, *stored.names, *RESERVED_COLUMNS)}
-    taken |= {f"other_{source}" for source in lists}
-    for source, name in _commonest_names(rows, lists, max_columns):
-        if (source, name) not in layout and len(layout) < max_columns:
-            layout[source, name] = _free_column(name, taken)
-            taken.add(layout[source, name])
-
-    def leftovers(source: str) -> Column:
-        placed = [name for owner, name in layout if owner == source]
-        rest = F.filter(source, lambda pair: pair["value"].isNotNull() & ~pair["name"].isin(placed))
-        return F.when(F.size(rest) > 0, F.sort_array(rest))
-
-    return rows.select(
-        *[column for column in rows.columns if column not in lists],
-        *[
-            value_named(F.col(source), name).alias(column, metadata={"list": source, "name": name})
-            for (source, name), column in layout.items()
-            if source in lists
-        ],
-        *[leftovers(source).alias(f"other_{source}", metadata={"list": source}) for source in lists],
-    )
+def column_for(name: str) -> str:
+    """The column of a name. It depends on nothing else."""
+    if _PLAIN.fullmatch(name) and name not in RESERVED_COLUMNS:
+        return name
+    similar = re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") or "unnamed"
+    return f"{similar}__{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
 
-def gather_pairs(rows: DataFrame) -> DataFrame:
-    """Undo ``spread_pairs``. The lists come back sorted by name, without the pairs whose value is null."""
-    layout = sorted(_layout(rows.schema).items())
-
-    def gathered(source: str) -> Column:
-        placed = [(F.lit(name), F.col(column)) for (owner, name), column in layout if owner == source]
-        rest = F.coalesce(f"other_{source}", F.array())
-        return F.sort_array(F.concat(pairs_with_value(placed), rest) if placed else rest).alias(source)
+def spread_pairs(rows: DataFrame, stored: StructType) -> DataFrame:
+    """Replace every list of distinctly named pairs by one column per name, continuing the schema ``stored``.
 
-    lists = dict.fromkeys(field.metadata["list"] for field in rows.schema if "list" in field.metadata)
-    return rows.select(*[field.name for field in rows.schema if "list" not in field.metadata], *map(gathered, lists))
+    Where a name's column holds something else already, such as text instead of numbers, the type is appended to it.
+    """
+    lists = {
+        field.name: field.dataType.elementType["value"].dataType.simpleString()
+        for field in rows.schema
+        if is_pair_list(field.dataType)
+    }
+    plain = [column for column in rows.columns if column not in lists]
+    layout = {(name, _TEXT): name for name in FIXED_DIMENSIONS} | _layout(stored)
+    taken, spread = {column.lower() for column in (*plain, *stored.names, *FIXED_DIMENSIONS)}, []
+    for source, name in _names(rows, list(lists)):
+        column = column_for(name)
+        column = layout.setdefault((name, lists[source]), f"{column}__{lists[source]}" if column in taken else column)
+        taken.add(column)
+        spread.append(value_named(F.col(source), name).alias(column, metadata={"name": name}))
+    return rows.select(*plain, *spread)
+
+
+def gather_pairs(rows: DataFrame, texts: str = "dimensions", numbers: str = "numbers") -> DataFrame:
+    """Undo ``spread_pairs``. The two lists come back sorted by name, without the pairs whose value is null."""
+    layout = _layout(rows.schema)
+
+    def gathered(kind: str) -> Column:
+        pairs = [(F.lit(name), F.col(column)) for (name, own), column in sorted(layout.items()) if own == kind]
+        return pairs_with_value(pairs) if pairs else F.array().cast(f"array<struct<name:string,value:{kind}>>")
+
+    return rows.withColumns({texts: gathered(_TEXT), numbers: gathered(_NUMBER)}).drop(
+        *(set(layout.values()) - {texts, numbers})
+    )
 
 
-def spread_columns(schema: StructType, source: str) -> list[str]:
-    """The columns that together hold the list ``source``."""
-    return [field.name for field in schema if field.metadata.get("list") == source]
+def dimension_columns(schema: StructType) -> list[str]:
+    """The columns of all names with text values."""
+    return [column for (_, kind), column in _layout(schema).items() if kind == _TEXT]
 
 
-def spread_value(schema: StructType, source: str, name: str) -> Column:
-    """The text under ``name`` in the spread list ``source``, or in a plain column of that name, or null."""
-    if column := _layout(schema).get((source, name)):
-        return F.col(column)
-    if spread_columns(schema, source):
-        return value_named(F.col(f"other_{source}"), name)
-    return F.col(name) if name in schema.names else F.lit(None).cast("string")
+def dimension_value(schema: StructType, name: str) -> Column:
+    """The text under ``name``, null if no record ever had one."""
+    column = _layout(schema).get((name, _TEXT))
+    return F.col(column) if column else F.lit(None).cast(_TEXT)
 
 
 def _layout(schema: StructType) -> dict[tuple[str, str], str]:
-    described = (field for field in schema if {"list", "name"} <= field.metadata.keys())
-    return {(field.metadata["list"], field.metadata["name"]): field.name for field in described}
+    named = (field for field in schema if "name" in field.metadata or field.name in FIXED_DIMENSIONS)
+    return {(field.metadata.get("name", field.name), field.dataType.simpleString()): field.name for field in named}
 
 
-def _commonest_names(rows: DataFrame, lists: list[str], limit: int) -> list[tuple[str, str]]:
+def _names(rows: DataFrame, lists: list[str]) -> list[tuple[str, str]]:
     per_list = rows.select(F.posexplode(F.array(*[f"{source}.name" for source in lists])))
-    names = per_list.select("pos", F.explode("col").alias("name"))
-    commonest = names.groupBy("pos", "name").count().orderBy(F.desc("count"), "pos", "name").limit(limit)
-    return [(lists[row["pos"]], row["name"]) for row in commonest.collect()]
-
-
-def _free_column(name: str, taken: Collection[str]) -> str:
-    """Never starts with an underscore, which leaves such names to the working columns of operators."""
-    plain = re.sub(r"[^a-z0-9_]+", "_", name.lower())[:64].strip("_") or "unnamed"
-    return next(column for column in chain([plain], (f"{plain}_{n}" for n in count(2))) if column not in taken)
+    found = per_list.select("pos", F.explode("col")).distinct().collect()
+    return [(lists[place], name) for place, name in sorted(found)]

@@ -91,9 +91,8 @@ def with_earlier_minimum(
 ) -> DataFrame:
     """Add ``result``: the least ``value`` among the key's seeds and its rows earlier in ``order``.
 
-    ``order`` begins with a time and an integer id, neither ever null. One window does the work if
-    a count shows that no key has over ``task_rows`` rows. Otherwise keys are cut into minutes, and
-    minutes into instants and ranges of ids, and each piece is seeded with the minimum before it.
+    ``order`` begins with a time and an id, neither ever null. Keys are cut into minutes, and minutes into instants
+    and ranges of ``task_rows`` ids, or single ids if they are text. Each piece is seeded with the minimum before it.
     """
 
     def running(rows: DataFrame, seeds: DataFrame, piece: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -103,10 +102,11 @@ def with_earlier_minimum(
         return seeded.withColumn(name, F.min(value).over(earlier)).where(F.col(order[0]).isNotNull())
 
     time, number = order[:2]
-    has_busy_key = not rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > task_rows).isEmpty()
-    cuts = {"_minute": bin_time(time, MINUTE), "_burst": F.struct(time, F.floor(F.col(number) / task_rows))}
+    is_text = rows.schema[number].dataType.simpleString() == "string"
+    ids = F.col(number) if is_text else F.floor(F.col(number) / task_rows)
+    cuts = {"_minute": bin_time(time, MINUTE), "_burst": F.struct(time, ids)}
     piece = list(keys)
-    for name, cut in cuts.items() if has_busy_key else ():
+    for name, cut in cuts.items():
         rows = rows.withColumn(name, cut)
         seeds = running(rows.groupBy(*piece, name).agg(F.min(value).alias(value)), seeds, piece, [name], value)
         piece = [*piece, name]

@@ -89,9 +89,9 @@ def to_multi_measure(readings: DataFrame, dimensions: Sequence[str], measures: M
     )
 
 
-def addressed_by(rows: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
+def addressed_by(rows: DataFrame, writes: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows whose identity some write aims at. No others need to be shuffled to decide the writes."""
-    return join_on(rows, writes.select(*rules.identity).distinct(), rules.identity, "left_semi")
+    return join_on(rows, writes.select(*identity).distinct(), identity, "left_semi")
 
 
 def decide_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
@@ -130,14 +130,9 @@ def refused(decided: DataFrame) -> DataFrame:
     )
 
 
-def winning_writes(writes: DataFrame, rules: WriteRules) -> DataFrame:
-    """Per identity, the write that is held in the end, however the writes were batched or ordered."""
-    return first_per_key(writes, rules.identity, [F.desc("version"), *rules.order])
-
-
 def last_taken(decided: DataFrame, rules: WriteRules) -> DataFrame:
     """The write that each changed identity holds in the end."""
-    return winning_writes(taken(decided).drop("outcome", "held"), rules)
+    return first_per_key(taken(decided).drop("outcome", "held"), rules.identity, [F.desc("version")])
 
 
 def version_history(decided: DataFrame, rules: WriteRules) -> DataFrame:

@@ -51,7 +51,7 @@ def shopping_load_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = ("shop", "customer", "action", "search", "item")
     texts = [multi_measure_csv.text_named(name).alias(name) for name in names]
     amount = multi_measure_csv.number_value().alias("amount")
-    return gather_pairs(exported.read()).select("file_id", "line_no", "time", *texts, amount)
+    return gather_pairs(exported.read(), "texts").select("file_id", "line_no", "time", *texts, amount)
 
 
 def export_series_results(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,11 +19,11 @@ from tidewell.sources.table import Table
 REQUEST_COLUMNS = ("request_id", "record_index", "dimensions", "measure_name", "time", "version", *VALUE_COLUMNS)
 
 
-def _loaded(spark: SparkSession, parsed: Parsed) -> DataFrame:
+def _loaded(spark: SparkSession, parsed: Parsed, texts: str = "dimensions") -> DataFrame:
     """Load into a new table and read the records back from its columns."""
     table = new_table(spark, "records", "time")
     load(parsed, table, new_table(spark, "quarantine"))
-    return gather_pairs(table.read())
+    return gather_pairs(table.read(), texts)
 
 
 def _measure_lines(spark: SparkSession, sf_dir: str) -> Parsed:
@@ -61,7 +61,7 @@ def ingest_csv_single_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_csv_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the single-measure files in a run that stops early and two restarts, and account for each file."""
+    """Load the single-measure files in a run that stops halfway and two restarts, and account for each file."""
     lines = read_table(spark, sf_dir, "measure_lines", fan_out=True)
     folder = storage.work_folder(spark, "resumable")
 
@@ -70,7 +70,10 @@ def ingest_csv_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
         quarantine, ledger = Table(spark, f"{folder}/quarantine"), Table(spark, f"{folder}/ledger")
         return FileLoader(single_measure_csv.parse, records, quarantine, ledger)
 
-    restarted().run(lines, max_files=2)
+    # The first run gets as far as the bad lines of two files, and stores none of their records.
+    stopped = restarted()
+    batch, _ = stopped.claim(lines, max_files=2)
+    stopped.quarantine.append(stopped.parse(stopped.lines_of(batch, lines)).rejects, batch)
     restarted().run(lines)
     restarted().run(lines)
     return restarted().stored_per_file()
@@ -78,7 +81,7 @@ def ingest_csv_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_csv_multi(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the shopping files, each by its own header, into a wide table, and return its records."""
-    return _loaded(spark, _shopping_lines(spark, sf_dir)).select(
+    return _loaded(spark, _shopping_lines(spark, sf_dir), "texts").select(
         "file_id",
         "line_no",
         "measure_name",
@@ -98,7 +101,7 @@ def ingest_csv_multi_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 def multi_to_single_measure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the shopping records as narrow rows, one per measure, for the single-measure analyses."""
     table = new_table(spark, "narrow", "time")
-    narrow = multi_measure_csv.to_single_measure(_shopping_lines(spark, sf_dir).records)
+    narrow = multi_measure_csv.to_single_measure(_shopping_lines(spark, sf_dir).staged().records)
     table.append(spread_pairs(narrow, table.schema))
     columns = ["file_id", "line_no", "field_no", "time", "measure_name", "measure_varchar", "measure_double"]
     return table.read().select(*columns)

@@ -45,7 +45,7 @@ def _record_table(spark: SparkSession, sf_dir: str) -> Table:
 
 def _decided_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     corrections = _corrections(spark, sf_dir)
-    addressed = versions.addressed_by(readings(spark, sf_dir), corrections, CORRECTION_RULES)
+    addressed = versions.addressed_by(readings(spark, sf_dir), corrections, CORRECTION_RULES.identity)
     return upsert.decide_corrections(versions.current_records(addressed), corrections)
 
 
@@ -154,8 +154,8 @@ def correct_archive_expire(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the nightly upkeep, then count the records per tier and measure in the table and in the archive."""
     table, archive = _record_table(spark, sf_dir), storage.work_folder(spark, "archive")
     table.set_properties(Retention().as_properties())
-    rejects = new_table(spark, "rejects")
-    retention.nightly_upkeep(_corrections(spark, sf_dir), table, rejects, archive, now(spark), Batch("corrections"))
+    rejects, ledger = new_table(spark, "rejects"), new_table(spark, "ledger")
+    retention.nightly_upkeep(_corrections(spark, sf_dir), table, rejects, ledger, archive, now(spark))
     return (
         table.read()
         .withColumn("tier", Retention.of(table).tier(now(spark)))

@@ -1,17 +1,19 @@
 """Databases: folders of tables that SQL can address as ``database.table``.
 
-Spark's catalog only ever gets external tables, so dropping an entry deletes no data.
+Spark's catalog only ever gets views and external tables, so dropping an entry deletes no data.
 """
 
 import re
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tidewell.functions.names import quoted
 from tidewell.functions.times import DAY
 from tidewell.sources import storage
-from tidewell.sources.table import FOLDER_NO, PERIOD, Table
+from tidewell.sources.table import FOLDER_NO, PERIOD, WRITTEN, Table
 
 _DESCRIPTION = "Created by tidewell"
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
@@ -29,9 +31,10 @@ def _sql_text(text: str) -> str:
 
 def _unregister(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description != _DESCRIPTION:
+        entry = spark.catalog.getTable(name)
+        if entry.description != _DESCRIPTION:
             raise ValueError(f"the catalog's table {name} belongs to someone else")
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
 
 
 def _register_database(spark: SparkSession, database: str) -> None:
@@ -39,18 +42,19 @@ def _register_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} COMMENT '{_DESCRIPTION}' LOCATION {location}")
 
 
-def register_files(
-    spark: SparkSession, database: str, table: str, path: str, schema: StructType, partitioned_by: str = ""
-) -> str:
-    """Make Parquet files readable by name, where they lie, and return that name."""
-    name = f"{_checked(database)}.{_checked(table)}"
-    _register_database(spark, database)
-    _unregister(spark, name)
-    partitioning = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+def _create_external(spark: SparkSession, name: str, path: str, schema: StructType, partitioning: str = "") -> None:
     spark.sql(
         f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} "
         f"COMMENT '{_DESCRIPTION}' LOCATION {_sql_text(storage.absolute(spark, path))}"
     )
+
+
+def register_files(spark: SparkSession, database: str, table: str, path: str, schema: StructType) -> str:
+    """Make Parquet files readable by name, where they lie, and return that name."""
+    name = f"{_checked(database)}.{_checked(table)}"
+    _register_database(spark, database)
+    _unregister(spark, name)
+    _create_external(spark, name, path, schema)
     return name
 
 
@@ -66,6 +70,7 @@ class Database:
         self.path = f"{storage.absolute(spark, str(root))}/{self.name}"
         self.period = period
         self._open_tables: dict[str, Table] = {}
+        self._registered_files: set[str] = set()
 
     @classmethod
     def all(cls, spark: SparkSession, root: str) -> list["Database"]:
@@ -78,10 +83,11 @@ class Database:
         _register_database(self.spark, self.name)
 
     def table(self, name: str, time_column: str | None = None, period: timedelta | None = None) -> Table:
-        """The table of this name. The other arguments matter only for one that is yet to be written."""
+        """The table of this name, as it is now. The other arguments matter only for one that is yet to be written."""
         name = _checked(name)
         if name not in self._open_tables or not self._open_tables[name].exists:
             self._open_tables[name] = Table(self.spark, f"{self.path}/{name}", time_column, period or self.period)
+        self._open_tables[name].refresh()
         return self._open_tables[name]
 
     def table_names(self) -> list[str]:
@@ -94,22 +100,32 @@ class Database:
         tables = (Table(self.spark, f"{self.path}/{name}") for name in storage.list_names(self.spark, self.path))
         return [folder for table in tables if table.version for folder in table.released_folders()]
 
-    def register(self, name: str) -> str:
-        """Show the table's present version in Spark's catalog, a partition per folder, and return its name."""
-        table = self.table(name)
-        partitioned_by = f"{PERIOD} bigint, {FOLDER_NO} int"
-        registered = register_files(self.spark, self.name, name, table.path, table.schema, partitioned_by)
-        partitions = [
-            f"PARTITION ({PERIOD} = {period or 0}, {FOLDER_NO} = {number}) LOCATION {_sql_text(folder)}"
-            for number, (folder, period) in enumerate(table.folders.items())
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {registered} ADD {' '.join(partitions)}")
-        return registered
+    def files_name(self, name: str) -> str:
+        """The catalog's name for the files of the table's present version, which have a partition per folder."""
+        return f"{self.name}._{_checked(name)}_v{self.table(name).version}"
+
+    def register(self, name: str, periods: Collection[int] | None = None) -> str:
+        """Show the table's present rows, or those of some periods, as a view with its columns. Returns its name."""
+        table, view, files = self.table(name), f"{self.name}.{_checked(name)}", self.files_name(name)
+        if files not in self._registered_files:
+            self.create()
+            self._unregister(name)
+            self._register_folders(table, files)
+        wanted = "true" if periods is None else f"{PERIOD} IN ({', '.join(map(str, periods)) or 'NULL'})"
+        source = f"(SELECT * FROM {files} WHERE {wanted}) own"
+        if table.revisions:
+            # Through a plain equality, Spark passes conditions on the time to the revisions as well.
+            equals = {quoted(key): "=" if key == table.time_column else "<=>" for key in table.keys}
+            same_key = " AND ".join(f"own.{key} {equal} later.{key}" for key, equal in equals.items())
+            source += f""" LEFT ANTI JOIN (SELECT * FROM {files} WHERE {wanted} AND {FOLDER_NO} < 0) later
+                           ON {same_key} AND zeroifnull(own.{WRITTEN}) < later.{WRITTEN}"""
+        columns = ", ".join(map(quoted, table.schema.names))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{_DESCRIPTION}' AS SELECT {columns} FROM {source}")
+        return view
 
     def drop_table(self, name: str) -> None:
-        """Drop the table and its catalog entry, if they exist."""
-        _unregister(self.spark, f"{self.name}.{_checked(name)}")
+        """Drop the table and its catalog entries, if they exist."""
+        self._unregister(name)
         self.table(name).drop()
 
     def drop_if_empty(self) -> None:
@@ -118,3 +134,23 @@ class Database:
         ours = catalog.databaseExists(self.name) and catalog.getDatabase(self.name).description == _DESCRIPTION
         if ours and not self.table_names() and all(table.isTemporary for table in catalog.listTables(self.name)):
             self.spark.sql(f"DROP DATABASE {self.name} RESTRICT")
+
+    def _register_folders(self, table: Table, files: str) -> None:
+        """Revisions get negative folder numbers."""
+        partitioning = f"PARTITIONED BY ({PERIOD} bigint, {FOLDER_NO} int)"
+        _create_external(self.spark, files, table.path, table.schema.add(WRITTEN, "long"), partitioning)
+        revisions = set(table.revisions)
+        partitions = [
+            f"PARTITION ({PERIOD} = {period or 0}, {FOLDER_NO} = {-number if folder in revisions else number}) "
+            f"LOCATION {_sql_text(folder)}"
+            for number, (folder, period) in enumerate(table.folders.items(), 1)
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {files} ADD {' '.join(partitions)}")
+        self._registered_files.add(files)
+
+    def _unregister(self, name: str) -> None:
+        if self.spark.catalog.databaseExists(self.name):
+            entries = self.spark.sql(f"SHOW TABLES IN {self.name} LIKE '{_checked(name)}|_{name}_v[0-9]+'").collect()
+            for entry in sorted((row["tableName"] for row in entries if not row["isTemporary"]), reverse=True):
+                _unregister(self.spark, f"{self.name}.{entry}")

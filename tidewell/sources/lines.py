@@ -14,6 +14,14 @@ from tidewell.operators.numbering import number_pieces
 
 LINE_SPACING = timedelta(milliseconds=50)
 
+_SHARD_LINES = 50_000
+_MAX_SHARDS = 65_536
+
+
+def line_shard() -> Column:
+    """Which part of its file a line is in. Joins by file and shard spread a huge file over many tasks."""
+    return F.pmod(F.floor(F.col("line_no") / _SHARD_LINES), F.lit(_MAX_SHARDS)).alias("shard")
+
 
 def line_time(spacing: timedelta = LINE_SPACING) -> Column:
     """A line's time: ``spacing`` before that of the line above it, which keeps identities apart."""

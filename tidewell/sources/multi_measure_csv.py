@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.pairs import pair_list, pairs_with_value, value_named
 from tidewell.functions.values import non_empty, parse_double
-from tidewell.sources.lines import line_time, split_fields
+from tidewell.sources.lines import line_shard, line_time, split_fields
 from tidewell.sources.records import Parsed, evaluated_once
 
 # The positions of the fields. Field 6, the file's own time, is not used.
@@ -22,9 +22,6 @@ FIELD_COUNT = 11
 
 MEASURE_NAME = "metrics"
 
-_SHARD_LINES = 50_000
-_MAX_SHARDS = 65_536
-
 
 def parse(lines: DataFrame) -> Parsed:
     """Validate numbered lines against line 0 of their file. Fields after the eleventh are ignored.
@@ -50,12 +47,12 @@ def parse(lines: DataFrame) -> Parsed:
         pair_list(zip(_text_names(), [*(fields[position] for position in DIMENSION_FIELDS), *texts])).alias("texts"),
         pair_list([(F.col("number_name"), parse_double(number))]).alias("numbers"),
     ]
-    return Parsed(rows, ["file_id", "line_no", *record], ["file_id", "line_no", "line"], shuffled=True)
+    return Parsed(rows, ["file_id", "line_no", *record], ["file_id", "line_no", "line"])
 
 
 def _with_header(lines: DataFrame) -> DataFrame:
     """Give each data line its file's header. The join runs on shards, so a huge file is not one task."""
-    sharded = lines.withColumn("shard", F.pmod(F.floor(F.col("line_no") / _SHARD_LINES), F.lit(_MAX_SHARDS)))
+    sharded = lines.withColumn("shard", line_shard())
     header = split_fields(F.max(F.when(F.col("line_no") == 0, F.col("line"))), FIELD_COUNT)
 
     def unique(name: Column, at: Column) -> Column:

@@ -6,18 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.sources import storage
+
 
 @dataclass(frozen=True)
 class Parsed:
-    """Validated input. Every row has a ``reason``: null for a record, or why the row is refused.
-
-    ``shuffled`` says that making the rows takes a shuffle, so that they are worth keeping between passes.
-    """
+    """Validated input. Every row has a ``reason``: null for a record, or why the row is refused."""
 
     rows: DataFrame
     record_columns: Sequence[Column | str]
     reject_columns: Sequence[Column | str]
-    shuffled: bool = False
+
+    def staged(self) -> "Parsed":
+        """Parse the input once, into a stage from which records and rejects can each be read alone."""
+        is_valid = F.col("reason").isNull()
+        record = F.when(is_valid, F.struct(*self.record_columns)).alias("record")
+        reject = F.when(~is_valid, F.struct(*self.reject_columns)).alias("reject")
+        rows = storage.materialize(self.rows.select(record, reject, "reason"), partition_by="reason")
+        return Parsed(rows, ["record.*"], ["reject.*"])
 
     @property
     def records(self) -> DataFrame:

@@ -53,6 +53,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -83,10 +89,15 @@ def fresh_folder(parent: str, label: str) -> str:
     return folder
 
 
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a ``fresh_folder`` of this run, or a folder directly in one. Any other path is refused."""
+def is_own(folder: str) -> bool:
+    """Whether this is a ``fresh_folder`` of this run, or a folder directly in one."""
     parent, _, name = folder.rpartition("/")
-    if folder not in _made_in_this_run and (parent not in _made_in_this_run or name.startswith(".")):
+    return folder in _made_in_this_run or (parent in _made_in_this_run and not name.startswith("."))
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made. Any other path is refused."""
+    if not is_own(folder):
         raise PermissionError(f"{folder} was not made by this run")
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
@@ -109,21 +120,21 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return fresh_folder(shared_root(spark), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into shared storage, where they outlive any executor.
 
     Spark then knows their real size, so it broadcasts them in joins only if they are small. They
     stay until the end of the enclosing ``temporary_stages`` block, if there is one.
     """
-    return _write_stage(rows, _stages.get([]))
+    return _write_stage(rows, _stages.get([]), partition_by)
 
 
-def _write_stage(rows: DataFrame, owned: list[str]) -> DataFrame:
+def _write_stage(rows: DataFrame, owned: list[str], partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
     owned.append(folder)
     with default_settings(spark, STAGE_SETTINGS):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,12 +7,16 @@ folders that make up the table::
     <path>/data/write=<id>/period_start=<epoch seconds>/part-*.parquet
     <path>/versions/<number>.json
 
+To change a few rows, a *revision* adds their new forms, and reading leaves out the rows that a later revision has
+a key for. Revisions are folded together, and into the rows they revise, as they pile up.
+
 A table has one writer at a time. A ``Table`` sees the version it was opened at, plus its own changes.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -28,7 +32,11 @@ from tidewell.sources import storage
 
 PERIOD = "period_start"
 FOLDER_NO = "folder_no"
+# Two columns that are in the files but not in the table: the version that stored a row, and its slice of time.
+WRITTEN = "_written"
+_SLICE = "_slice"
 
+FOLD_REVISIONS = 8
 _SLICES_PER_PERIOD = 96
 _PLAIN = "rows"
 
@@ -51,24 +59,30 @@ class _Version:
     folders: _Folders = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    revisions: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
 
 
 class Table:
     """A stored table, created by its first write.
 
     With a ``time_column``, rows are kept in one folder per ``period``, the unit that is skipped
-    by reads and rewritten by merges. An existing table keeps the layout it was created with.
+    by reads and removed by expiry. An existing table keeps the layout it was created with.
     """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None, period: timedelta = DAY):
         self.spark = spark
         self.path = storage.absolute(spark, str(path))
-        # The folders that this object wrote, and when the table stopped using each.
-        self._own_folders: dict[str, datetime | None] = {}
+        # When this object first saw that the table no longer used a folder.
+        self._released_at: dict[str, datetime] = {}
         self._version = _Version(0, time_column, period // SECOND)
-        if number := self._count_versions():
-            latest = _Version(**json.loads(storage.read_text(spark, self._version_path(number))))
-            self._version = latest if latest.schema else replace(self._version, number=number)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the latest version, whoever wrote it."""
+        if (number := self._count_versions()) != self.version:
+            latest = _Version(**json.loads(storage.read_text(self.spark, self._version_path(number))))
+            self._version = latest if latest.schema else _Version(number, self.time_column, self.period // SECOND)
 
     @property
     def exists(self) -> bool:
@@ -99,6 +113,15 @@ class Table:
         """The path of every folder that holds current rows, with its period."""
         return {f"{self.path}/data/{name}": period for name, period in self._version.folders.items()}
 
+    @property
+    def revisions(self) -> list[str]:
+        """Those of the ``folders`` whose rows take the place of earlier ones with the same ``keys``."""
+        return [f"{self.path}/data/{name}" for name in self._version.revisions]
+
+    @property
+    def keys(self) -> list[str]:
+        return list(self._version.keys)
+
     @property
     def periods(self) -> set[int]:
         """The periods that hold rows."""
@@ -135,7 +158,14 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
         folders = self._version.folders.items()
-        return self._scan([name for name, period in folders if periods is None or period in periods])
+        return self._current([name for name, period in folders if periods is None or period in periods]).drop(WRITTEN)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The table's rows in the short slices of time in which ``rows`` fall. Parquet skips the other slices."""
+        slices = rows.select(self.period_column(), self._slice_column()).dropna().distinct().collect()
+        periods, numbers = {period for period, _ in slices}, ", ".join(f"{number}L" for _, number in slices)
+        names = [name for name, period in self._version.folders.items() if period in periods]
+        return self._current(names, f"{_SLICE} IS NULL OR {_SLICE} IN ({numbers or 'NULL'})").drop(WRITTEN)
 
     def read_from(self, moment: datetime) -> DataFrame:
         """The table's rows, skipping the periods that end at or before ``moment``."""
@@ -161,6 +191,14 @@ class Table:
         kept = {} if periods is None else {name: period for name, period in folders if period not in periods}
         return self._write(rows, _widen(self.schema, rows.schema), kept, batch)
 
+    def revise(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> int:
+        """Put rows in the place of those with the same ``keys``, or add them, and return their number.
+
+        Only these rows are written. The keys include the time column, match if null, and differ from row to row.
+        """
+        self._fold_revisions()
+        return self._write(rows, _widen(self.schema, rows.schema), self._version.folders, batch, keys=keys)
+
     def replace(self, rows: DataFrame) -> int:
         """Make the table hold these rows, with their columns and no others, and return their number."""
         return self._write(rows, rows.schema.toNullable(), {})
@@ -190,21 +228,26 @@ class Table:
     def consolidate(self, max_writes: int) -> None:
         """Once a stream has left ``max_writes`` small writes, rewrite them as one. No row is rewritten twice."""
         small = {name for name in self._version.folders if name.startswith(f"write={_PLAIN}")}
+        small -= set(self._version.revisions)
         if len({name.partition("/")[0] for name in small}) >= max_writes:
             kept = {name: period for name, period in self._version.folders.items() if name not in small}
             self._write(self._scan(small), self.schema, kept, kind="consolidated")
 
-    def reclaim(self, grace: timedelta = timedelta(0)) -> None:
-        """Delete the folders that this object wrote and the table stopped using at least ``grace`` ago.
+    def reclaim(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """Delete the folders that this run wrote and the table has not used for ``grace``. Returns those that remain.
 
         Queries that still read those folders will fail, so ``grace`` should outlast them.
         """
-        deadline = datetime.now(UTC) - grace
-        for name in [name for name, released in self._own_folders.items() if released and released <= deadline]:
-            del self._own_folders[name]
-            write = name.partition("/")[0]
-            has_siblings = any(other.startswith(write) for other in self._own_folders)
-            storage.discard(self.spark, f"{self.path}/data/{name if has_siblings else write}")
+        now, remaining = datetime.now(UTC), []
+        for folder in self.released_folders():
+            if storage.is_own(folder) and self._released_at.setdefault(folder, now) <= now - grace:
+                write, _, name = folder.rpartition("/")
+                is_last = name.startswith(PERIOD) and storage.list_names(self.spark, write) == [name]
+                storage.discard(self.spark, write if is_last else folder)
+                del self._released_at[folder]
+            else:
+                remaining.append(folder)
+        return remaining
 
     def released_folders(self) -> list[str]:
         """Folders that are still in storage but no part of the table, for their owner to delete.
@@ -220,10 +263,49 @@ class Table:
             found += {f"{folder}/{name}" if name.startswith(PERIOD) else folder for name in names}
         return sorted(set(found) - self.folders.keys())
 
-    def _scan(self, names: Collection[str]) -> DataFrame:
-        if not names:
-            return storage.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{name}" for name in names])
+    def _scan(self, names: Collection[str], wanted: str = "true") -> DataFrame:
+        stored = self.schema.add(WRITTEN, "long").add(_SLICE, "long")
+        paths = [f"{self.path}/data/{name}" for name in names]
+        rows = self.spark.read.schema(stored).parquet(*paths) if paths else storage.no_rows(self.spark, stored)
+        return rows.where(wanted).drop(_SLICE).fillna(0, [WRITTEN])
+
+    def _current(self, names: Collection[str], wanted: str = "true") -> DataFrame:
+        """The rows of some folders that no revision among them replaces. Periods without one are simply read."""
+        folders, revisions = self._version.folders, set(self._version.revisions).intersection(names)
+        revised = {folders[name] for name in revisions}
+        rows = self._scan([name for name in names if folders[name] not in revised], wanted)
+        if not revisions:
+            return rows
+        # The time is compared on its own as well, since Spark sorts by a plain column much faster than by a struct.
+        lead, key = F.col(self.time_column or self.keys[0]), F.struct(*self.keys)
+        later = self._scan(revisions, wanted).select(lead, key, WRITTEN).toDF("_lead", "_key", "_later")
+        replaced = lead.eqNullSafe(F.col("_lead")) & (key == F.col("_key")) & (F.col(WRITTEN) < F.col("_later"))
+        contested = self._scan([name for name in names if folders[name] in revised], wanted)
+        return rows.union(contested.join(later, replaced, "left_anti"))
+
+    def _fold_revisions(self) -> None:
+        """In periods with many revisions, merge the newest with every older layer that is not much larger.
+
+        A row is thus rewritten a number of times that is logarithmic in the size of its period.
+        """
+        folders, piles, folded = self._version.folders, defaultdict(list), []
+        for name in self._version.revisions:
+            piles[folders[name]].append(name)
+        for period, revisions in piles.items():
+            if len(revisions) >= FOLD_REVISIONS:
+                own = [name for name in folders if folders[name] == period]
+                sizes = {name: storage.folder_bytes(self.spark, f"{self.path}/data/{name}") for name in own}
+                layers = [[name for name in own if name not in revisions], *([name] for name in revisions)]
+                taken = layers.pop() + layers.pop()
+                while layers and sum(map(sizes.get, layers[-1])) <= 2 * sum(map(sizes.get, taken)):
+                    taken += layers.pop()
+                folded += taken
+        if folded:
+            kept = {name: period for name, period in folders.items() if name not in folded}
+            self._write(self._current(folded), self.schema, kept, kind="consolidated", keys=self.keys)
+
+    def _slice_column(self) -> Column:
+        return F.unix_micros(bin_time(self.time_column, self.period / _SLICES_PER_PERIOD))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring together the rows of each short time slice, so that files are few and time filters skip most.
@@ -231,17 +313,24 @@ class Table:
         Rebalancing splits a busy slice over many tasks and merges quiet ones.
         """
         period = F.coalesce(self.period_column(), F.raise_error(f"a stored row needs a {self.time_column}"))
-        time_slice = bin_time(self.time_column, self.period / _SLICES_PER_PERIOD)
-        sliced = rows.withColumns({PERIOD: period, "_slice": time_slice})
-        return sliced.hint("rebalance", "_slice").drop("_slice")
+        return rows.withColumns({PERIOD: period, _SLICE: self._slice_column()}).hint("rebalance", _SLICE)
 
     def _write(
-        self, rows: DataFrame, schema: StructType, kept: _Folders, batch: Batch | None = None, kind: str = _PLAIN
+        self,
+        rows: DataFrame,
+        schema: StructType,
+        kept: _Folders,
+        batch: Batch | None = None,
+        kind: str = _PLAIN,
+        keys: Sequence[str] = (),
     ) -> int:
+        """Commit the ``kept`` folders and new ones with the rows. With ``keys``, the rows revise the kept ones."""
         if self.holds(batch):
             return 0
         folder = storage.fresh_folder(f"{self.path}/data", f"write={kind}-{self.version + 1}")
         write = folder.rpartition("/")[2]
+        if kind == _PLAIN:
+            rows = rows.withColumn(WRITTEN, F.lit(self.version + 1).cast("long"))
         if self.time_column:
             rows = self._arranged(rows)
         written = Observation()
@@ -251,9 +340,14 @@ class Table:
         added = {write: None}
         if self.time_column:
             added = {f"{write}/{name}": int(name.partition("=")[2]) for name in storage.list_names(self.spark, folder)}
-        self._own_folders |= dict.fromkeys(added)
-        batches = self._version.batches | ({batch.writer: batch.number} if batch else {})
-        self._commit(schema=schema.jsonValue(), folders=kept | added, batches=batches)
+        occupied = set(kept.values()) if keys else set()
+        self._commit(
+            schema=schema.jsonValue(),
+            folders=kept | added,
+            batches=self._version.batches | ({batch.writer: batch.number} if batch else {}),
+            revisions=[*self._version.revisions, *(name for name, period in added.items() if period in occupied)],
+            keys=list(keys or self.keys),
+        )
         return written.get["rows"]
 
     def _version_path(self, number: int) -> str:
@@ -270,10 +364,9 @@ class Table:
 
     def _commit(self, **changes) -> None:
         version = replace(self._version, number=self.version + 1, **changes)
+        version = replace(version, revisions=[name for name in version.revisions if name in version.folders])
         storage.publish_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
         self._version = version
-        for name in self._own_folders.keys() - version.folders.keys():
-            self._own_folders[name] = self._own_folders[name] or datetime.now(UTC)
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:

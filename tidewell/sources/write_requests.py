@@ -61,7 +61,7 @@ def parse(requests: DataFrame) -> Parsed:
         **typed_values(F.col("measure_value"), F.col("measure_type")),
     ).withColumn("reason", reject_reason(F.col("identified") & F.col("time").isNotNull(), F.col("measure_type")))
     record = [*SENDING_ORDER, "dimensions", "measure_name", "time", "version", *VALUE_COLUMNS]
-    return Parsed(rows, record, expanded.columns, shuffled=True)
+    return Parsed(rows, record, expanded.columns)
 
 
 def dimension_catalog(requests: DataFrame) -> DataFrame:

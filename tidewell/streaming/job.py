@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidewell.functions.times import DAY, HOUR, SECOND
+from tidewell.functions.times import DAY, HOUR
+from tidewell.operators.keyed import first_per_key
 from tidewell.session import default_settings, is_local
 from tidewell.sources import storage
 from tidewell.sources.table import Batch, Table
@@ -36,8 +37,8 @@ class StreamJob(ABC):
     The tables are partitioned by ``period``. Their small files are merged after ``consolidate_every``
     batches, and files they no longer use are kept for ``reader_grace``, for queries still running.
 
-    By default state is kept for all times, so that no row is ever too late. With a ``horizon``, such
-    as the retention period, state that far behind the newest time is dropped, and so are its late rows.
+    No row is ever too late. Spark's state has at most a row per series and bin; whatever a job must remember of
+    single readings is in its tables.
     """
 
     spark: SparkSession
@@ -45,7 +46,6 @@ class StreamJob(ABC):
     period: timedelta = DAY
     consolidate_every: int = 32
     reader_grace: timedelta = HOUR
-    horizon: timedelta | None = None
 
     output_mode = "update"
 
@@ -62,17 +62,11 @@ class StreamJob(ABC):
         self._tables.append(Table(self.spark, f"{self.folder}/{name}", time_column, self.period))
         return self._tables[-1]
 
-    def live_table(
-        self, name: str, keys: Sequence[str], time_column: str | None = None, *precedence: Column
-    ) -> LiveTable:
+    def live_table(self, name: str, keys: Sequence[str], time_column: str | None = None) -> LiveTable:
         """A table in the job's folder whose rows are revised by key."""
-        self._tables.append(LiveTable(self.spark, f"{self.folder}/{name}", keys, time_column, self.period, precedence))
+        self._tables.append(LiveTable(self.spark, f"{self.folder}/{name}", keys, time_column, self.period))
         return self._tables[-1]
 
-    def expiring(self, stream: DataFrame, time: str) -> DataFrame:
-        """Let the ``horizon``, if there is one, apply to the state that is keyed by the column ``time``."""
-        return stream if self.horizon is None else stream.withWatermark(time, f"{self.horizon // SECOND} seconds")
-
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job: what each batch of input hands to ``store``."""
         return stream
@@ -133,7 +127,8 @@ class StreamJob(ABC):
         if not any(table.holds(batch) for table in self._tables):
             for table in self._tables:
                 table.consolidate(self.consolidate_every)
-                table.reclaim(self.reader_grace)
+                if batch.number % self.consolidate_every == 0:
+                    table.reclaim(self.reader_grace)
         with storage.temporary_stages(self.spark):
             # A stateful stream's session has adaptive execution off. The union moves the rows to ours.
             self.store(storage.no_rows(self.spark, rows.schema).union(rows), batch)
@@ -147,3 +142,31 @@ class StreamJob(ABC):
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(copy)
             storage.publish_text(self.spark, note, copy)
         return storage.read_text(self.spark, note)
+
+
+class OncePerReading(StreamJob):
+    """A job that is given each reading once, however far apart its deliveries come.
+
+    Copies are thinned in every task, and then looked up in a table of the ids seen so far. They share their time,
+    so only the slices of time that the batch touches are read.
+    """
+
+    output_mode = "append"
+
+    def open_tables(self) -> None:
+        self.seen = self.table("seen", "time")
+
+    @abstractmethod
+    def store_new(self, rows: DataFrame, batch: Batch) -> None:
+        """As ``store``, for the rows that no earlier batch had."""
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        if self.seen.holds(batch):
+            return
+        key = ["reading_id", "time"]
+        new = first_per_key(rows, key, ["arrived_at"])
+        if self.seen.exists:
+            new = new.join(self.seen.read_around(rows), key, "left_anti").select(*rows.columns)
+        new = storage.materialize(new)
+        self.store_new(new, batch)
+        self.seen.append(new.select(*key), batch)

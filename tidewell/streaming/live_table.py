@@ -17,21 +17,14 @@ from tidewell.sources.table import Batch, Table
 
 
 class LiveTable:
-    """One current row per ``keys`` and ``time_column``: the first by ``precedence``, then the one written last."""
+    """One current row per ``keys`` and ``time_column``, the one written last. Unlike in a ``Table``, keys can go."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        time_column: str | None = None,
-        period: timedelta = DAY,
-        precedence: Sequence[Column] = (),
+        self, spark: SparkSession, path: str, keys: Sequence[str], time_column: str | None, period: timedelta = DAY
     ):
         self._base = Table(spark, f"{path}/base", time_column, period)
         self._changes = Table(spark, f"{path}/changes")
         self._keys = [time_column, *keys] if time_column else keys
-        self._order = [*precedence, F.desc("_batch"), "_removed"]
 
     @property
     def exists(self) -> bool:
@@ -68,6 +61,10 @@ class LiveTable:
         wanted = F.lit(True) if periods is None else self._base.period_column().isin(*periods)
         return self._resolve(self._base.read(periods) if self._base.exists else None, wanted)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows in the periods in which ``rows`` fall."""
+        return self.read(self._base.periods_of(rows))
+
     def read_from(self, moment: datetime) -> DataFrame:
         """The current rows whose time is at or after ``moment``."""
         wanted = F.col(self._base.time_column) >= instant(moment)
@@ -83,4 +80,4 @@ class LiveTable:
         return self._current(rows.where(wanted)).drop("_batch", "_removed")
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, self._order).where(~F.col("_removed"))
+        return first_per_key(rows, self._keys, [F.desc("_batch"), "_removed"]).where(~F.col("_removed"))

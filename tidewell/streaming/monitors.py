@@ -1,21 +1,24 @@
 """Streaming jobs that keep analyses of the readings up to date. Late rows revise what was stored."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell import analyses
 from tidewell.analyses import FACTORY, LOCATION
 from tidewell.functions.numbers import round_half_away
-from tidewell.functions.times import EPOCH, HOUR, MINUTE, micros, shift
+from tidewell.functions.times import EPOCH, HOUR, MINUTE, bin_time, micros, shift
 from tidewell.operators import binning, fleet, selection, timelines
 from tidewell.operators.interpolate import carry_forward
-from tidewell.operators.keyed import first_per_key
+from tidewell.session import side_by_side
 from tidewell.sources import storage
 from tidewell.sources.table import Batch
-from tidewell.streaming.job import StreamJob
+from tidewell.streaming.job import OncePerReading, StreamJob
+
+_TOTALS = ("total", "value_count")
 
 
 def _points(readings: DataFrame, measure: str, *columns: str) -> DataFrame:
@@ -28,7 +31,7 @@ def _earliest(rows: DataFrame, time: str) -> datetime | None:
 
 
 @dataclass
-class BinnedAverages(StreamJob):
+class BinnedAverages(OncePerReading):
     """Keeps each factory's mean per bin. Repeated deliveries count once, and late ones are set aside.
 
     Lateness is a fact about a row, its arrival ``max_delay`` after its time, so it does not depend
@@ -40,26 +43,33 @@ class BinnedAverages(StreamJob):
     max_delay: timedelta = 10 * MINUTE
 
     def open_tables(self) -> None:
-        self.bins = self.live_table("bins", FACTORY, "binned_timestamp")
+        super().open_tables()
+        self.bins = self.table("bins", "binned_timestamp")
         self.late = self.table("late")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        points = binning.with_bin(_points(stream, self.measure, "factory", "reading_id", "arrived_at"), self.width)
-        once = self.expiring(points, "binned_timestamp").dropDuplicates(["reading_id", "binned_timestamp"])
-        # A late row forms a group of its own, which lets one query feed both tables.
+        return _points(stream, self.measure, "factory", "reading_id", "arrived_at")
+
+    def store_new(self, rows: DataFrame, batch: Batch) -> None:
         is_late = F.col("arrived_at") > shift("time", self.max_delay)
-        late = F.when(is_late, F.struct("reading_id", "time", "arrived_at", "value")).alias("late")
-        return fleet.totals(once, ["factory", "binned_timestamp", late])
+        side_by_side(
+            self.spark,
+            lambda: self.late.append(rows.where(is_late), batch),
+            lambda: self._add_to_bins(binning.with_bin(rows.where(~is_late), self.width), batch),
+        )
 
-    def store(self, rows: DataFrame, batch: Batch) -> None:
+    def result(self) -> DataFrame:
         mean = round_half_away(fleet.own_mean()).alias(f"avg_{self.measure}")
-        with storage.cached(rows):
-            self.late.append(rows.where(F.col("late").isNotNull()).select("factory", "late.*"), batch)
-            on_time = rows.where(F.col("late").isNull())
-            self.bins.upsert(on_time.select("factory", "binned_timestamp", "value_count", mean), batch)
+        return self.bins.read().select("factory", "binned_timestamp", "value_count", mean)
 
-    def result(self) -> DataFrame:
-        return self.bins.read()
+    def _add_to_bins(self, points: DataFrame, batch: Batch) -> None:
+        key = ["binned_timestamp", "factory"]
+        totals = fleet.totals(points, key)
+        if self.bins.exists:
+            held = self.bins.read_around(points).select(*key, F.struct(*_TOTALS).alias("held"))
+            sums = {name: F.col(name) + F.zeroifnull(F.col("held")[name]) for name in _TOTALS}
+            totals = totals.join(held, key, "left").withColumns(sums).drop("held")
+        self.bins.revise(totals, key, batch)
 
 
 @dataclass
@@ -74,7 +84,7 @@ class BinnedPercentiles(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         points = binning.with_bin(_points(stream, self.measure, *LOCATION), self.width)
-        stats = binning.value_stats(self.expiring(points, "binned_timestamp"), ["binned_timestamp", *LOCATION])
+        stats = binning.value_stats(points, ["binned_timestamp", *LOCATION])
         return stats.select(*LOCATION, "binned_timestamp", *analyses.rounded_stats(self.measure), "value_count")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
@@ -102,7 +112,7 @@ class AboveFleet(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         window = F.window("time", f"{micros(self.length)} microseconds", f"{micros(self.slide)} microseconds")
-        totals = fleet.totals(self.expiring(_points(stream, self.measure), "time"), [window, "factory"])
+        totals = fleet.totals(_points(stream, self.measure), [window, "factory"])
         return totals.withColumn("window_start", F.col("window.start")).drop("window")
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
@@ -121,33 +131,46 @@ class AboveFleet(StreamJob):
 class RegularFeed(StreamJob):
     """Keeps each factory's latest value at every grid time, for as long as it is at most ``max_age`` old.
 
-    Every new or revised observation is offered to the grid times it can reach, and the feed keeps
-    the latest observation of each, so no batch has to look up its neighbours.
+    A batch offers each grid time its latest instant. That takes the place of an earlier one, and is pooled with the
+    stored one if it is the same. So nothing is remembered but the feed itself, which has a sum and a count.
     """
 
+    output_mode = "append"
+
     measure: str = analyses.MEASURE
     step: timedelta = analyses.GAPFILL_STEP
     max_age: timedelta = 2 * MINUTE
 
     def open_tables(self) -> None:
-        self.feed = self.live_table("feed", FACTORY, "time", F.desc("observed_at"))
+        self.feed = self.table("feed", "time")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return binning.instant_means(self.expiring(_points(stream, self.measure), "time"), FACTORY)
+        return _points(stream, self.measure)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        self.feed.upsert(carry_forward(rows, FACTORY, self.step, self.max_age), batch)
+        key = ["time", "factory"]
+        instants = fleet.totals(rows, key).select(*key, F.struct(*_TOTALS).alias("value"))
+        offers = carry_forward(instants, FACTORY, self.step, self.max_age).select(*key, "observed_at", "value.*")
+        if self.feed.exists:
+            offers = storage.materialize(offers)
+            held = self.feed.read_around(offers).select(*key, F.struct("observed_at", *_TOTALS).alias("held"))
+            offered, stored = F.col("observed_at"), F.col("held.observed_at")
+            sums = {name: F.col(name) + F.when(offered == stored, F.col("held")[name]).otherwise(0) for name in _TOTALS}
+            current = offers.join(held, key, "left").where(stored.isNull() | (offered >= stored))
+            offers = current.withColumns(sums).drop("held")
+        self.feed.revise(offers, key, batch)
 
     def result(self) -> DataFrame:
-        return self.feed.read().withColumnRenamed("value", self.measure)
+        return self.feed.read().select("factory", "time", fleet.own_mean().alias(self.measure), "observed_at")
 
 
 @dataclass
 class ThresholdAlerts(StreamJob):
     """Raises an alert when a factory's bin mean goes above ``threshold``, and clears it when it comes back.
 
-    A batch redoes each factory's alerts from its earliest changed bin on, starting from the state
-    that its last earlier alert left. So a late row can add alerts or withdraw them.
+    An alert depends on a bin and the one before it, so a late row can add or withdraw two. A batch redoes only the
+    hours of a factory in which bins changed, and the next bin after each. It finds the bins on either side of such
+    an hour in a small table of every hour's first and last bin.
     """
 
     measure: str = analyses.MEASURE
@@ -156,31 +179,42 @@ class ThresholdAlerts(StreamJob):
 
     def open_tables(self) -> None:
         self.bins = self.live_table("bins", FACTORY, "time")
+        self.ends = self.live_table("ends", FACTORY, "slab")
         self.alerts = self.live_table("alerts", FACTORY, "time")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         points = binning.with_bin(_points(stream, self.measure), self.width, "time")
-        means = binning.instant_means(self.expiring(points, "time"), FACTORY)
+        means = binning.instant_means(points, FACTORY)
         return means.withColumn("value", round_half_away("value"))
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         self.bins.upsert(rows, batch)
-        changed = self.bins.written_by(batch)
-        if not self.alerts.exists:
-            self.alerts.upsert(timelines.crossings(changed, FACTORY, self.threshold), batch)
-        elif earliest := _earliest(changed, "time"):
-            starts = changed.groupBy("factory").agg(F.min("time").alias("since"))
-            redone = F.col("time") >= F.col("since")
-            stored = self.alerts.read().join(starts, "factory")
-            standing = first_per_key(stored.where(~redone), FACTORY, [F.desc("time")]).drop("alert")
-            bins = self.bins.read_from(earliest).join(starts, "factory").where(redone)
-            alerts = timelines.crossings(bins.unionByName(standing), FACTORY, self.threshold).where(redone)
-            self.alerts.upsert(alerts.drop("since"), batch, replacing=stored.where(redone).drop("since"))
+        series = storage.materialize(self._changed_slabs(batch))
+        redone = F.col("time") >= F.col("slab")
+        alerts = timelines.crossings(series, ["factory", "slab"], self.threshold).where(redone).drop("slab")
+        stale = None
+        if self.alerts.exists:
+            stale = self.alerts.read_around(series).join(series.where(redone), ["factory", "time"], "left_semi")
+        self.alerts.upsert(alerts, batch, replacing=stale)
 
     def result(self) -> DataFrame:
         mean = F.col("value").alias(f"avg_{self.measure}")
         return self.alerts.read().select("factory", F.col("time").alias("binned_timestamp"), "alert", mean)
 
+    def _changed_slabs(self, batch: Batch) -> DataFrame:
+        """Per factory and ``slab`` of time that a batch changed: its bins, and the one before and after them."""
+        length = timedelta(microseconds=math.gcd(micros(HOUR), micros(self.period)))
+        slab, piece, point = bin_time("time", length).alias("slab"), ["factory", "slab"], F.struct("time", "value")
+        changed = self.bins.written_by(batch)
+        touched = changed.select("factory", slab).distinct()
+        bins = storage.materialize(self.bins.read_around(changed).select("*", slab).join(touched, piece, "left_semi"))
+        self.ends.upsert(bins.groupBy(*piece).agg(F.min(point).alias("first"), F.max(point).alias("last")), batch)
+
+        in_order = Window.partitionBy("factory").orderBy("slab")
+        beside = F.array(F.lag("last").over(in_order), F.lead("first").over(in_order)).alias("beside")
+        ends = self.ends.read().select(*piece, beside).join(touched, piece, "left_semi")
+        return bins.unionByName(ends.select(*piece, F.inline(F.array_compact("beside"))))
+
 
 @dataclass
 class ReportingSessions(StreamJob):

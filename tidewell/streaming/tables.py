@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tidewell.functions.times import utc_date
 from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.jobs.load import load
-from tidewell.jobs.upsert import request_rules, split_corrections
+from tidewell.jobs.upsert import merge_newer, split_corrections
 from tidewell.operators import versions
 from tidewell.operators.columns import spread_pairs
 from tidewell.operators.versions import CORRECTION_RULES
-from tidewell.sources import single_measure_csv, storage, write_requests
+from tidewell.sources import single_measure_csv, write_requests
 from tidewell.sources.exports import Export, export_part
 from tidewell.sources.lines import number_lines
 from tidewell.sources.table import Batch
-from tidewell.streaming.job import StreamJob
+from tidewell.streaming.job import OncePerReading, StreamJob
 
 
 class _RecordJob(StreamJob):
@@ -43,32 +43,26 @@ class CorrectionUpsert(_RecordJob):
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         valid, invalid = split_corrections(rows)
-        self.quarantine.append(invalid.withColumn("reason", F.lit("bad_value")), batch)
-        self.records.merge(valid, lambda writes: versions.winning_writes(writes, CORRECTION_RULES), batch)
+        self.quarantine.append(invalid.withColumnRenamed("outcome", "reason"), batch)
+        merge_newer(valid, self.records, CORRECTION_RULES.order, batch)
 
 
 class RequestUpsert(_RecordJob):
     """Validates raw write requests and merges their records in the same way. New dimensions add columns."""
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        parsed = write_requests.parse(rows)
-        with storage.cached(parsed.rows):
-            self.quarantine.append(parsed.rejects, batch)
-            records = spread_pairs(parsed.records, self.records.schema)
-            self.records.merge(records, lambda writes: versions.winning_writes(writes, request_rules(records)), batch)
+        parsed = write_requests.parse(rows).staged()
+        self.quarantine.append(parsed.rejects, batch)
+        records = spread_pairs(parsed.records, self.records.schema)
+        merge_newer(records, self.records, write_requests.SENDING_ORDER, batch)
 
 
-class DailyExport(StreamJob):
+class DailyExport(OncePerReading):
     """Exports each reading once, as gzipped CSV in a folder per ``event_date``, with a manifest per batch."""
 
-    output_mode = "append"
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        once = self.expiring(stream, "time").dropDuplicates(["reading_id", "time"])
-        return once.withColumn("event_date", utc_date("time"))
-
-    def store(self, rows: DataFrame, batch: Batch) -> None:
-        export_part(rows, f"{self.folder}/export", batch.number, ["event_date"])
+    def store_new(self, rows: DataFrame, batch: Batch) -> None:
+        dated = rows.withColumn("event_date", utc_date("time"))
+        export_part(dated, f"{self.folder}/export", batch.number, ["event_date"])
 
     def result(self) -> DataFrame:
         return Export.open(self.spark, f"{self.folder}/export").read()
