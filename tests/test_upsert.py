@@ -5,14 +5,16 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, frame, raw_rows, run_sql, stop_before_publishing, tuples
+from tests.helpers import assert_rows, at, frame, raw_rows, rows_in_storage, run_sql, stop_before_publishing, tuples
 from tidewell.analyses import MEAN_BIN
 from tidewell.functions.times import DAY, HOUR, MINUTE, instant
 from tidewell.jobs import retention, upsert
-from tidewell.jobs.retention import Retention, TierCounts
+from tidewell.jobs.history import KeptTable
+from tidewell.jobs.retention import ExpiryReport, Retention
 from tidewell.operators import versions
-from tidewell.plans import upkeep_sql
+from tidewell.plans import operating_sql, upkeep_sql
 from tidewell.plans.common import NOW
+from tidewell.sources.catalog import Database
 from tidewell.sources.dataset import read_table
 from tidewell.sources.exports import Export
 from tidewell.sources.table import Batch, Table
@@ -115,6 +117,30 @@ def test_repeating_corrections_and_their_refresh_changes_nothing(open_table, tab
     assert_rows(bins.read(), run_sql(upkeep_sql.UPSERT_REFRESH_BINS, awkward_dir))
 
 
+def test_a_correction_leaves_records_with_further_dimensions_alone(spark, open_table):
+    source = [("province", "p"), ("region", "r"), ("factory", "f")]
+    record = {"measure_name": "m", "measure_value": "1", "measure_type": "DOUBLE", "time": "1704067200000"}
+    records = [{**record, "dimensions": [*source, ("line", line)]} for line in ("L1", "L2", "L3")]
+    table, rejects = open_table("records", "time"), open_table("rejects")
+    upsert.apply_requests(frame(spark, "write_requests", [(1, at(0), None, records)]), table, open_table("bad"), rejects)
+    for version in (2, 3):
+        correction = (version, at(9), "p", "r", "f", "m", at(0), float(version), version)
+        upsert.apply_corrections(frame(spark, "corrections", [correction]), table, rejects)
+    assert_rows(table.read().select("line", "measure_double"), [("L1", 1.0), ("L2", 1.0), ("L3", 1.0), (None, 3.0)])
+
+
+def test_one_correction_a_day_writes_one_row_a_day(spark, open_table, tmp_path):
+    rows = [(0, "p", "r", "f", "m", at(hour * 3600), 1.0) for hour in range(240)]
+    table, bins = open_table("records", "time"), open_table("bins", "binned_timestamp")
+    upsert.store_records(frame(spark, "readings", rows), table)
+    upsert.store_bins(table.read(), bins, MEAN_BIN)
+    corrections = frame(spark, "corrections", [(day, at(0), *rows[24 * day][1:6], 2.0, 2) for day in range(10)])
+    upsert.apply_corrections(corrections, table, open_table("rejects"))
+    upsert.refresh_bins(corrections, table, bins, MEAN_BIN)
+    assert rows_in_storage(tmp_path / "records") == rows_in_storage(tmp_path / "bins") == 240 + 10
+    assert tuples(table.read().agg(F.count("*"), F.sum("measure_double"))) == [(240, 250.0)]
+
+
 def test_compacting_again_keeps_the_same_records(readings):
     once = versions.compact(readings)
     assert tuples(once.agg(F.sum("copies"))) == [(readings.count(),)]
@@ -127,32 +153,62 @@ def test_retention_follows_the_tables_periods_and_frees_storage(spark, open_tabl
     table = open_table("aged", "time")
     table.create(rows.schema, Retention().as_properties())
     table.append(rows)
-    assert retention.expire(table, NOW) == TierCounts(hot=2, cold=2, expired=2)
+    assert retention.expire(table, NOW) == ExpiryReport(hot=2, cold=2, expired=2)
     assert spark.read.parquet(str(tmp_path / "aged" / "data")).count() == 4
-    assert retention.expire(table, NOW) == TierCounts(hot=2, cold=2, expired=0)
+    assert retention.expire(table, NOW) == ExpiryReport(hot=2, cold=2, expired=0)
 
     table.set_properties(Retention(hot_hours=1, cold_days=1).as_properties())
     with stop_before_publishing("versions"):
         retention.expire(open_table("aged"), NOW)
-    assert retention.expire(open_table("aged"), NOW) == TierCounts(hot=1, cold=1, expired=2)
+    assert retention.expire(open_table("aged"), NOW) == ExpiryReport(hot=1, cold=1, expired=2)
     assert_rows(open_table("aged").read(), [(NOW + HOUR,), (NOW - DAY,)])
+    assert rows_in_storage(tmp_path) == 2
 
 
 def test_history_is_neither_doubled_by_a_rerun_nor_shrunk_by_expiry(open_table, readings, awkward_dir):
     history, expected = open_table("history", "hour_start"), run_sql(upkeep_sql.RETENTION_ROLLUP, awkward_dir)
     partly_expired = readings.where(F.col("time") > instant(NOW - 7 * DAY))
-    for rows in (partly_expired, readings, readings, partly_expired):
-        summaries = retention.roll_up(rows, history, NOW, Retention())
+    cut, whole = (partly_expired, NOW - 7 * DAY + MINUTE), (readings, None)
+    for rows, whole_from in (cut, whole, whole, cut):
+        summaries = retention.roll_up(rows, history, NOW, Retention(), whole_from)
     assert_rows(summaries.select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize(("step", "after"), [("records/versions", 0), ("manifest", 0), ("records/versions", 1)])
+def test_a_rerun_replaces_a_cold_hour_that_has_fewer_rows_now(spark, open_table):
+    def roll_up(*values):
+        rows = [(0, "p", "r", factory, "m", NOW - 2 * DAY, value) for factory, value in values]
+        history = open_table("history", "hour_start")
+        summaries = retention.roll_up(frame(spark, "readings", rows), history, NOW, Retention(), NOW - 7 * DAY)
+        return summaries.select("factory", "row_count", "avg_value")
+
+    roll_up(("a", 999.0), ("a", 999.0), ("mistake", 1.0))
+    assert_rows(roll_up(("a", 50.0)), [("a", 1, 50.0)])
+
+
+def test_nights_with_stops_give_the_same_history(spark, readings, corrections, awkward_dir, tmp_path):
+    def kept():
+        return KeptTable(Database(spark, tmp_path, "nights"), "kept")
+
+    def refused():
+        return kept().database.table("kept_rejects").read().where("correction_id IS NOT NULL")
+
+    nights = [(NOW - 2 * DAY, NOW - 2 * DAY), (NOW - DAY, NOW - DAY), (NOW, None)]
+    for night, stop in zip(nights, [("readings_ledger/versions", 1), ("history/versions", 0), ("kept/versions", 1)]):
+        with stop_before_publishing(*stop):
+            kept().run(readings, corrections, *night)
+        assert kept().run(readings, corrections, *night).not_freed == ()
+    expected = run_sql(operating_sql.HISTORY_ACROSS_NIGHTS, awkward_dir)
+    hours = kept().hourly(NOW).withColumnRenamed("row_count", "record_count")
+    assert_rows(hours.select(*expected.column_names), expected)
+    assert 0 < refused().count() == refused().select("correction_id").distinct().count()
+
+
+@pytest.mark.parametrize(("step", "after"), [("records/versions", 0), ("manifest", 0), ("records/versions", 2)])
 def test_nightly_upkeep_loses_and_doubles_nothing(open_table, table, corrections, awkward_dir, tmp_path, step, after):
     archive = str(tmp_path / "archive")
 
     def night(now):
-        records, rejects = open_table("records"), open_table("rejects")
-        return retention.nightly_upkeep(corrections, records, rejects, archive, now, Batch("night"))
+        return retention.nightly_upkeep(corrections, *map(open_table, ("records", "rejects", "ledger")), archive, now)
 
     with stop_before_publishing(step, after):
         night(NOW)

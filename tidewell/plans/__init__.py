@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 TOPICS = (
-    *("standard", "loading", "upkeep", "exporting", "lookups", "summaries"),
+    *("standard", "loading", "upkeep", "operating", "exporting", "lookups", "summaries"),
     *("resampling", "series", "fleet", "timelines", "estimates", "streams"),
 )
 
