@@ -74,7 +74,8 @@ def test_the_stream_has_no_gaps_and_its_beginning_is_mixed_by_weight(mix):
     assert early["a"] == pytest.approx(3 * early["hot"], abs=160)
 
 
-def test_the_mix_does_not_depend_on_the_order_of_rows(spark, mix, rows):
+def test_the_mix_depends_neither_on_the_order_of_rows_nor_on_the_ranges(spark, mix, rows, monkeypatch):
+    monkeypatch.setattr("tidewell.llm.mixing.LEAST_RANGES", 11)
     assert_rows(mix_sources(documents(spark, rows[::-1], partitions=5), [1, 2, 3]).report(), mix.report())
 
 

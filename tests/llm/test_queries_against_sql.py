@@ -1,9 +1,7 @@
-import duckdb
 import pytest
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, run_sql
 from tidewell.llm import queries, queries_sql
-from tidewell.sources.dataset import table_path
 
 
 @pytest.mark.parametrize(
@@ -14,6 +12,4 @@ from tidewell.sources.dataset import table_path
     ],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, statement):
-    with duckdb.connect() as connection:
-        connection.read_parquet(table_path(sample_dir, "documents")).create_view("documents")
-        assert_rows(query(spark, sample_dir), connection.sql(statement).to_arrow_table())
+    assert_rows(query(spark, sample_dir), run_sql(statement, sample_dir))

@@ -19,21 +19,11 @@ def row_hash() -> Column:
     return F.xxhash64(doc_id(), text_bytes()).alias("row_hash")
 
 
-def row_key() -> Column:
-    """The ``doc_id`` and ``row_hash`` columns as one join key, in which null ids match."""
-    return F.struct("doc_id", "row_hash").alias("row_key")
-
-
-def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The verdicts, which name ``doc_id`` and ``row_hash``, each beside its whole row as the struct ``document``."""
-    keyed = docs.select(F.struct(doc_id(), row_hash()).alias("row_key"), F.struct("*").alias("document"))
-    return keyed.join(verdicts.select("*", row_key()), "row_key")
-
-
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` and ``row_hash`` in ``kept``."""
-    found = with_verdicts(docs, kept.select("doc_id", "row_hash").distinct())
-    return found.dropDuplicates(["row_key"]).select("document.*")
+    """One whole row of ``docs`` for each ``doc_id`` and ``row_hash`` in ``kept``. Null ids match."""
+    keyed = docs.select(F.struct(doc_id(), row_hash()).alias("key"), F.struct("*").alias("document"))
+    found = keyed.join(kept.select(F.struct("doc_id", "row_hash").alias("key")), "key", "left_semi")
+    return found.dropDuplicates(["key"]).select("document.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:

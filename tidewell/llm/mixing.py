@@ -112,9 +112,9 @@ def _with_targets(sources: DataFrame, budget_share: float, most_passes: int) ->
     """
     everything = Window.partitionBy()
     supply = F.when(F.col("weight") > 0, F.col("source_size") * most_passes).otherwise(0)
-    in_order = Window.orderBy(F.try_divide(supply, F.col("weight")), "queue")
-    dry_supply = F.sum(supply).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - supply
-    other_weight = F.sum("weight").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    so_far = Window.orderBy(F.try_divide(supply, F.col("weight")), "queue")
+    dry_supply = F.sum(supply).over(so_far) - supply
+    other_weight = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
     return (
         sources.withColumn("budget", F.sum("source_size").over(everything) * float(budget_share))
         .withColumn("level", F.try_divide(F.col("budget") - dry_supply, other_weight))
@@ -128,6 +128,6 @@ def _finish_times(sized: DataFrame, most_passes: int, seed: int, ranges: int) ->
     copies = sized.where((F.col("size") > 0) & (F.col("weight") > 0))
     copies = copies.withColumn("pass_no", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1))))
     copies = copies.withColumn("draw", F.xxhash64("identity", "pass_no", F.lit(seed))).drop("identity")
-    pile = F.col("pass_no").cast("long") * ranges + F.pmod("draw", F.lit(ranges))
+    pile = F.floor((F.col("pass_no") * 2 + F.col("draw") / 2.0**64) * ranges)
     queued = with_running_total(copies, "served", F.col("size"), ["queue"], pile, ["draw", "row_no"])
     return queued.select("row_no", "size", "draw", "budget", (F.col("served") / F.col("weight")).alias("finish"))

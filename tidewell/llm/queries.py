@@ -21,6 +21,7 @@ from tidewell.llm.lattice import read_pieces
 from tidewell.llm.pii_examples import starter_examples
 from tidewell.llm.pii_patterns import PATTERNS
 from tidewell.sources.dataset import table_path
+from tidewell.sources.storage import temporary_stages
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -118,5 +119,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, its share of content, and whether it is worth keeping."""
     docs = read_documents(spark, folder)
-    model = quality.train_line_model(quality.lines_from_document_labels(docs, read_labels(spark, folder)))
+    with temporary_stages(spark):
+        model = quality.train_line_model(quality.lines_from_document_labels(docs, read_labels(spark, folder)))
     return quality.judge_quality(docs, model).drop("content")
