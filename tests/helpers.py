@@ -57,10 +57,8 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL on the raw tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -141,7 +141,8 @@ def test_restoring_from_a_bare_manifest_reports_damaged_files(run, land, tmp_pat
     types["measure_value::double"] = "DOUBLE"
     columns = [{"Name": name, "Type": {"ScalarType": kind}} for name, kind in types.items()]
     manifest = land("manifest.json", [json.dumps({"result_files": urls})])
-    summary, *problems = run("restore", manifest, "--metadata", land("meta.json", [json.dumps({"ColumnInfo": columns})]))
+    metadata = land("metadata.json", [json.dumps({"ColumnInfo": columns})])
+    summary, *problems = run("restore", manifest, "--metadata", metadata)
     assert summary == "2 records restored"
     ends = sorted(line.rpartition("/")[2] for line in problems)
     assert ends == ["cut.gz, problem=broken_file}", "gone.gz, problem=missing_file}"]

@@ -122,7 +122,8 @@ def test_a_correction_leaves_records_with_further_dimensions_alone(spark, open_t
     record = {"measure_name": "m", "measure_value": "1", "measure_type": "DOUBLE", "time": "1704067200000"}
     records = [{**record, "dimensions": [*source, ("line", line)]} for line in ("L1", "L2", "L3")]
     table, rejects = open_table("records", "time"), open_table("rejects")
-    upsert.apply_requests(frame(spark, "write_requests", [(1, at(0), None, records)]), table, open_table("bad"), rejects)
+    request = frame(spark, "write_requests", [(1, at(0), None, records)])
+    upsert.apply_requests(request, table, open_table("bad"), rejects)
     for version in (2, 3):
         correction = (version, at(9), "p", "r", "f", "m", at(0), float(version), version)
         upsert.apply_corrections(frame(spark, "corrections", [correction]), table, rejects)

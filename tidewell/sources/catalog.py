@@ -3,6 +3,7 @@
 Spark's catalog only ever gets views and external tables, so dropping an entry deletes no data.
 """
 
+import hashlib
 import re
 from collections.abc import Collection
 from datetime import timedelta
@@ -70,7 +71,6 @@ class Database:
         self.path = f"{storage.absolute(spark, str(root))}/{self.name}"
         self.period = period
         self._open_tables: dict[str, Table] = {}
-        self._registered_files: set[str] = set()
 
     @classmethod
     def all(cls, spark: SparkSession, root: str) -> list["Database"]:
@@ -102,12 +102,14 @@ class Database:
 
     def files_name(self, name: str) -> str:
         """The catalog's name for the files of the table's present version, which have a partition per folder."""
-        return f"{self.name}._{_checked(name)}_v{self.table(name).version}"
+        table = self.table(name)
+        digest = hashlib.sha256(repr((table.path, table.folders, table.schema)).encode()).hexdigest()
+        return f"{self.name}._{_checked(name)}_{digest[:16]}"
 
     def register(self, name: str, periods: Collection[int] | None = None) -> str:
         """Show the table's present rows, or those of some periods, as a view with its columns. Returns its name."""
         table, view, files = self.table(name), f"{self.name}.{_checked(name)}", self.files_name(name)
-        if files not in self._registered_files:
+        if not self.spark.catalog.tableExists(files):
             self.create()
             self._unregister(name)
             self._register_folders(table, files)
@@ -147,10 +149,10 @@ class Database:
         ]
         if partitions:
             self.spark.sql(f"ALTER TABLE {files} ADD {' '.join(partitions)}")
-        self._registered_files.add(files)
 
     def _unregister(self, name: str) -> None:
         if self.spark.catalog.databaseExists(self.name):
-            entries = self.spark.sql(f"SHOW TABLES IN {self.name} LIKE '{_checked(name)}|_{name}_v[0-9]+'").collect()
+            pattern = f"{_checked(name)}|_{name}_[0-9a-f]{{16}}"
+            entries = self.spark.sql(f"SHOW TABLES IN {self.name} LIKE '{pattern}'").collect()
             for entry in sorted((row["tableName"] for row in entries if not row["isTemporary"]), reverse=True):
                 _unregister(self.spark, f"{self.name}.{entry}")
