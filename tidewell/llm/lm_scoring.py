@@ -12,7 +12,7 @@ to every task, and only the occurrences of the others are shuffled to meet their
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tidewell.llm.documents import doc_id, text_bytes
 from tidewell.llm.lattice import Lattice, PieceTrie
 from tidewell.llm.skew import busy_keys, spread_join
-from tidewell.llm.tasks import PerWorker, map_rows, map_texts
+from tidewell.llm.tasks import PerWorker, chunks, map_rows, map_texts
 from tidewell.sources.storage import materialize, temporary_stages
 
-WORDS_PER_LATTICE = 8192
-MOST_COUNTED_AT_ONCE = 1 << 19
+LATTICE_BYTES = 1 << 17
+MOST_COUNTED_WORDS = 1 << 19
+MOST_COUNTED_BYTES = 1 << 26
 COMMON_WORD_BYTES = 48
 
 _END = b""
@@ -69,7 +70,7 @@ def _tokens(text: bytes) -> list[bytes]:
 
 def _count_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Each token with its counts in training and in all, combined over as many rows as fit in memory."""
-    trained, others = Counter(), Counter()
+    trained, others, counted_bytes = Counter(), Counter(), 0
 
     def flush() -> Iterator[tuple]:
         yield from ((word, count, count + others.pop(word, 0)) for word, count in trained.items())
@@ -79,13 +80,15 @@ def _count_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
 
     for held_out, text in rows:
         (others if held_out else trained).update(_tokens(text))
-        if len(trained) + len(others) > MOST_COUNTED_AT_ONCE:
+        counted_bytes += len(text)
+        if len(trained) + len(others) > MOST_COUNTED_WORDS or counted_bytes > MOST_COUNTED_BYTES:
+            counted_bytes = 0
             yield from flush()
     yield from flush()
 
 
 def _lattices(trie: PerWorker, rows: Iterator[tuple]) -> Iterator[tuple[Lattice, list[tuple]]]:
-    while some := list(islice(rows, WORDS_PER_LATTICE)):
+    for some in chunks(rows, lambda row: len(row[0]) + 2, LATTICE_BYTES):
         yield Lattice(trie.get(), [row[0] for row in some]), some
 
 

@@ -14,7 +14,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +23,15 @@ from xxhash import xxh3_64_intdigest
 
 from tidewell.llm.documents import doc_id, row_hash, text_bytes
 from tidewell.llm.skew import busy_keys, spread_join
-from tidewell.llm.tasks import map_groups, map_rows
+from tidewell.llm.tasks import chunks, map_groups, map_rows
 from tidewell.sources.storage import materialize, temporary_stages
 
 GROUP_SUFFIXES = 2048
 BRANCHING = 8
 WINDOWS_AT_ONCE = 1 << 16
 SUFFIXES_AT_ONCE = 1 << 15
+# A suffix of a periodic text has many places. So many of them take about as much memory as one more suffix.
+PLACES_PER_SUFFIX = 64
 
 # 2 ** 64 divided by the golden ratio: an odd base, which has an inverse, for the rolling hash.
 _BASE = 0x9E3779B97F4A7C15
@@ -136,7 +137,9 @@ def _partition(samples: DataFrame, search: Search, most: int) -> tuple[DataFrame
     while True:
         findings.append(samples.where(F.col("prefix").isNull()))
         suffixes = samples.where(F.col("prefix").isNotNull())
-        crowded = materialize(suffixes.groupBy("prefix").count().where(F.col("count") > most))
+        weight = F.sum(1 + F.floor(F.size("places") / PLACES_PER_SUFFIX)).alias("weight")
+        sizes = suffixes.groupBy("prefix").agg(F.count("*").alias("count"), weight)
+        crowded = materialize(sizes.where((F.col("count") > 1) & (F.col("weight") > most)))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, groups, suffixes), reduce(DataFrame.unionByName, findings)
         counted = spread_join(suffixes, crowded, "prefix", busy_keys(crowded, "prefix"), "row_hash", "left")
@@ -215,7 +218,10 @@ def _lengthen(search: Search, offsets: int, rows: Iterator[tuple]) -> Iterator[_
 
 
 def _thin_stream(search: Search, samples: Iterator[_Sample]) -> Iterator[_Sample]:
-    while some := list(islice(samples, SUFFIXES_AT_ONCE)):
+    def weigh(sample: _Sample) -> int:
+        return min(1 + len(sample.places) // PLACES_PER_SUFFIX, SUFFIXES_AT_ONCE // BRANCHING)
+
+    for some in chunks(samples, weigh, SUFFIXES_AT_ONCE):
         for part in _thin(search, some):
             yield from part
 

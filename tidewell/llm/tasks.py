@@ -83,6 +83,19 @@ def map_groups(
     return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def chunks(items: Iterable, weigh: Callable[..., int], limit: int) -> Iterator[list]:
+    """The items in lists, each of which ends as soon as its weight reaches ``limit``."""
+    chunk, weight = [], 0
+    for item in items:
+        chunk.append(item)
+        weight += weigh(item)
+        if weight >= limit:
+            yield chunk
+            chunk, weight = [], 0
+    if chunk:
+        yield chunk
+
+
 def _slices(values: pa.Array | pa.RecordBatch) -> Iterator:
     if len(values) > 1 and values.nbytes > SLICE_BYTES:
         half = len(values) // 2

@@ -18,6 +18,7 @@ from tidewell.llm.tasks import PerWorker, map_texts
 
 ID_TYPE = np.dtype("<u4")
 MOST_CACHED_WORDS = 1_000_000
+MOST_CACHED_BYTES = 1 << 26
 WORDS_PER_CALL = 4096
 
 # A tokenizer that gives this text the same ids as its separate, lower-cased words is taken to do so for any text.
@@ -61,6 +62,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         # Added tokens are matched, and accents composed, before lower-casing. A text with either is encoded whole.
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._case_matters = [_COMBINING_MARK, *(token.content.encode().lower() for token in added)]
@@ -101,8 +103,8 @@ class Encoder:
         ]
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > MOST_CACHED_WORDS:
-            self._known.clear()
+        if len(self._known) > MOST_CACHED_WORDS or self._known_bytes > MOST_CACHED_BYTES:
+            self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, words))
         new = {word: word.decode(errors="replace") for word, ids in zip(words, found) if ids is None}
         plain = {word: text.translate(self._spellings) for word, text in new.items() if self._letters.issuperset(text)}
@@ -111,6 +113,7 @@ class Encoder:
         others = list(filterfalse(plain.__contains__, new))
         learned.update(zip(others, self._encode_whole(others)))
         self._known.update(learned)
+        self._known_bytes += sum(map(len, chain(learned, learned.values())))
         return [learned[word] if ids is None else ids for word, ids in zip(words, found)]
 
 

@@ -11,7 +11,7 @@ import string
 from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import compress, islice
+from itertools import compress
 from operator import itemgetter
 
 import numpy as np
@@ -23,14 +23,14 @@ from tidewell.llm.block_max import BlockMaxIndex
 from tidewell.llm.bottom_k import shingle_hashes
 from tidewell.llm.crf import minimize
 from tidewell.llm.documents import doc_id, labelled_sample, text_bytes
-from tidewell.llm.tasks import PerWorker, map_rows, map_texts
+from tidewell.llm.tasks import PerWorker, chunks, map_rows, map_texts
 from tidewell.sources.storage import materialize, temporary_stages
 
 THRESHOLD = 0.5
 # A term must be at least this many times commoner in toxic examples than in the others.
 LEAST_LIFT = 3
 STEM_LETTERS = (4, 5, 6)
-EXAMPLES_AT_ONCE = 2000
+BYTES_COUNTED_AT_ONCE = 6 << 20
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _VOTES = """toxic_votes double, clean_votes double, terms array<string>,
@@ -195,13 +195,10 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
 
 def _count_holders(examples: Iterator[tuple]) -> Iterator[tuple]:
     """Terms with the numbers of toxic and of clean examples that have them."""
-    while True:
-        toxic, clean, empty = Counter(), Counter(), True
-        for label, text in islice(examples, EXAMPLES_AT_ONCE):
+    for some in chunks(examples, lambda example: len(example[1]), BYTES_COUNTED_AT_ONCE):
+        toxic, clean = Counter(), Counter()
+        for label, text in some:
             (toxic if label else clean).update(set(_terms(set(_words(text)))))
-            empty = False
-        if empty:
-            return
         yield from ((term, toxic[term], clean[term]) for term in toxic.keys() | clean.keys())
 
 
