@@ -27,17 +27,18 @@ class BlockMaxIndex:
         """The ``k`` vectors with the greatest positive products, and those products. Ties go to the lower number."""
         bounds = weights @ self._greatest[terms]
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        vectors, products, at_once = np.empty(0, np.int64), np.empty(0), 2
+        vectors, products, least, at_once = np.empty(0, np.int64), np.empty(0), 0.0, 2
         while len(waiting):
             blocks, waiting, at_once = waiting[:at_once], waiting[at_once:], 2 * at_once
             found = self._products(terms, weights, blocks)
-            hits = np.flatnonzero(found)
+            hits = np.flatnonzero(found > least)
             vectors = np.append(vectors, blocks[hits // BLOCK_VECTORS] * BLOCK_VECTORS + hits % BLOCK_VECTORS)
             products = np.append(products, found[hits])
             best = np.lexsort((vectors, -products))[:k]
             vectors, products = vectors[best], products[best]
             if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1] - _ROUNDING]
+                least = products[-1] * (1 - _ROUNDING)
+                waiting = waiting[bounds[waiting] > least]
         return vectors, products
 
     def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 A few words make a long text toxic, and over all its words its neighbours would merely share its topic. So the
 vectors have only the terms that the labels tie to toxicity (Yang and Pedersen, 1997). Terms are words and their
-first few letters, which lets rare forms of a word count together. The examples are held in a block-max inverted
-index, which every task gets, so the corpus itself is read but never shuffled.
+first few letters, which lets rare forms of a word count together. A cosine cannot tell one stray hit from a text full
+of them, so the votes are calibrated together with the vector's *density*, its squared length per word of the text.
+
+The examples are held in a block-max inverted index, which every task gets, so the corpus is read but never shuffled.
 """
 
 import math
@@ -33,7 +35,9 @@ STEM_LETTERS = (4, 5, 6)
 BYTES_COUNTED_AT_ONCE = 6 << 20
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_VOTES = """toxic_votes double, clean_votes double, terms array<string>,
+_COUNTS = "terms array<int>, counts array<int>, n_words long, digest long"
+_CURVE_INPUTS = ("votes.toxic_votes", "votes.clean_votes", "votes.density")
+_VOTES = """toxic_votes double, clean_votes double, density double, terms array<string>,
     neighbours array<struct<doc_id:long,similarity:double,toxic:boolean>>"""
 
 
@@ -42,7 +46,7 @@ class ToxicityModel:
     """Indexed examples, and the logistic curve that turns their votes into a probability."""
 
     jury: PerWorker
-    curve: tuple[float, float, float]
+    curve: tuple[float, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, a ``score`` from 0 to 1, and as evidence its ``terms`` and nearest ``neighbours``.
@@ -60,8 +64,8 @@ class ToxicityModel:
         return voted.where(self._probability() < threshold).select("document.*")
 
     def _probability(self) -> Column:
-        base, toxic, clean = self.curve
-        return 1 / (1 + F.exp(-base - toxic * F.log1p("votes.toxic_votes") - clean * F.log1p("votes.clean_votes")))
+        base, *slopes = self.curve
+        return 1 / (1 + F.exp(-base - sum(slope * F.log1p(name) for slope, name in zip(slopes, _CURVE_INPUTS))))
 
 
 def fit_toxicity(
@@ -77,7 +81,7 @@ def fit_toxicity(
     with temporary_stages(spark):
         examples = materialize(_without_near_copies(labelled_sample(docs, labels, "toxic", most_examples)))
         vocabulary = _Vocabulary(_telling_terms(examples, most_terms))
-        counted = map_texts(text_bytes(), vocabulary.count_all, "terms array<int>, counts array<int>, digest long")
+        counted = map_texts(text_bytes(), vocabulary.count_all, _COUNTS)
 
         held = docs.select(counted.alias("own")).select(F.explode(F.array_prepend("own.terms", -1)).alias("term"))
         holders = Counter(dict(held.groupBy("term").count().collect()))
@@ -87,7 +91,7 @@ def fit_toxicity(
         vectors = [tuple(row) for row in vectors.where(F.size("terms") > 0).collect()]
         jury = PerWorker(spark, _Jury, vocabulary.terms, idf, vectors, neighbours)
         tried = examples.select(_votes(jury, without_own=True), "label")
-        curve = _fit_curve(tried.select("votes.toxic_votes", "votes.clean_votes", "label").collect())
+        curve = _fit_curve(tried.select(*_CURVE_INPUTS, "label").collect())
     return ToxicityModel(jury, curve)
 
 
@@ -110,13 +114,13 @@ class _Vocabulary:
         self._head = itemgetter(slice(min(STEM_LETTERS)))
         self._heads = set(map(self._head, terms))
 
-    def count(self, text: bytes) -> tuple[list[int], list[int]]:
-        """The numbers of the terms that a text has, in ascending order, and how often it has each."""
+    def count(self, text: bytes) -> tuple[list[int], list[int], int]:
+        """The numbers of the terms that a text has, in ascending order, how often it has each, and its words."""
         words = _words(text)
         promising = list(compress(words, map(self._heads.__contains__, map(self._head, words))))
         counts = Counter(self._numbers[term] for term in _terms(promising) if term in self._numbers)
         numbers = sorted(counts)
-        return numbers, [counts[number] for number in numbers]
+        return numbers, [counts[number] for number in numbers], len(words)
 
     def count_all(self, texts: list[bytes]) -> list[tuple]:
         return [(*self.count(text), _digest(text)) for text in texts]
@@ -128,8 +132,8 @@ class _Jury:
     def __init__(self, terms: list[str], idf: np.ndarray, examples: list[tuple], neighbours: int):
         self._vocabulary, self._idf, self._neighbours = _Vocabulary(terms), idf, neighbours
         entries = []
-        for example_id, label, numbers, counts, digest in examples:
-            numbers, weights = self._vector(numbers, counts)
+        for example_id, label, *counted, digest in examples:
+            numbers, weights, _ = self._vector(*counted)
             entries.append(((numbers[weights.argmax()], digest, label), (example_id, label, digest), numbers, weights))
         entries.sort(key=lambda entry: entry[0])
         _, self._examples, numbers, weights = zip(*entries) if entries else [()] * 4
@@ -139,21 +143,23 @@ class _Jury:
         self._index = BlockMaxIndex(vectors, *postings, len(terms))
 
     def vote(self, text: bytes, without_own: bool) -> tuple:
-        """The votes on a text, where a neighbour's weight is its squared cosine, and the evidence."""
-        numbers, counts = self._vocabulary.count(text)
+        """The votes on a text, where a neighbour's weight is its squared cosine, its density and the evidence."""
+        numbers, counts, n_words = self._vocabulary.count(text)
         if not numbers:
-            return 0.0, 0.0, [], []
-        places, cosines = self._index.nearest(*self._vector(numbers, counts), self._neighbours + without_own)
+            return 0.0, 0.0, 0.0, [], []
+        *vector, density = self._vector(numbers, counts, n_words)
+        places, cosines = self._index.nearest(*vector, self._neighbours + without_own)
         barred = _digest(text) if without_own else None
         nearest = zip((self._examples[place] for place in places), cosines.tolist())
         voters = [(example_id, cosine, toxic) for (example_id, toxic, digest), cosine in nearest if digest != barred]
         del voters[self._neighbours :]
         votes = (sum(cosine**2 for _, cosine, toxic in voters if toxic == side) for side in (True, False))
-        return *votes, [self._vocabulary.terms[number] for number in numbers], voters
+        return *votes, density, [self._vocabulary.terms[number] for number in numbers], voters
 
-    def _vector(self, numbers: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _vector(self, numbers: list[int], counts: list[int], n_words: int) -> tuple[np.ndarray, np.ndarray, float]:
+        """The terms and weights of the unit vector, and the density."""
         weights = (1 + np.log(counts)) * self._idf[numbers]
-        return np.array(numbers), weights / np.linalg.norm(weights)
+        return np.array(numbers), weights / np.linalg.norm(weights), weights @ weights / n_words
 
 
 def _votes(jury: PerWorker, without_own: bool = False) -> Column:
@@ -202,11 +208,11 @@ def _count_holders(examples: Iterator[tuple]) -> Iterator[tuple]:
         yield from ((term, toxic[term], clean[term]) for term in toxic.keys() | clean.keys())
 
 
-def _fit_curve(votes: list[tuple[float, float, bool]]) -> tuple[float, float, float]:
-    """Logistic regression on the logarithms of the votes. One imagined example without votes is toxic by a quarter."""
-    table = np.array([(0, 0, 0.25), *sorted(votes)])
-    inputs, targets = np.column_stack([np.ones(len(table)), np.log1p(table[:, :2])]), table[:, 2]
-    penalty = np.array([0, 0.1, 0.1])
+def _fit_curve(examples: list[tuple]) -> tuple[float, ...]:
+    """Logistic regression on the logarithms of the inputs. One imagined example without terms is toxic by a quarter."""
+    table = np.array([(0, 0, 0, 0.25), *sorted(examples)])
+    inputs, targets = np.column_stack([np.ones(len(table)), np.log1p(table[:, :-1])]), table[:, -1]
+    penalty = np.array([0, 0.1, 0.1, 0.1])
 
     def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
         odds = inputs @ curve
@@ -214,4 +220,4 @@ def _fit_curve(votes: list[tuple[float, float, bool]]) -> tuple[float, float, fl
         value = surprise.sum() - targets @ odds + penalty @ curve**2 / 2
         return value, (np.exp(odds - surprise) - targets) @ inputs + penalty * curve
 
-    return tuple(minimize(loss, np.zeros(3)).tolist())
+    return tuple(minimize(loss, np.zeros(len(penalty))).tolist())
