@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_rows, frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, utf8
-from tidewell.llm import queries
+from tidewell.llm import near_dedup, queries
 from tidewell.llm.bottom_k import Linker, Similarity
 from tidewell.llm.components import connected_components
 from tidewell.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -55,6 +55,22 @@ def test_components_equal_those_of_all_pairs(spark, threshold, block_shingles):
     assert_rows(found, brute_force(rows, threshold))
 
 
+def test_a_crowd_of_copies_that_are_mostly_too_different_is_not_compared_all_with_all(spark, monkeypatch):
+    rng, seated, compare = random.Random(11), [], near_dedup.map_groups
+    base = prose(rng, 140)
+    rows = [(number, " ".join(edited(rng, base, number and 1 + number % 5))) for number in range(1500)]
+
+    def count_and_compare(seats, *arguments):
+        seated.append(seats.count())
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", count_and_compare)
+    found = find_near_duplicates(documents(spark, rows), Similarity(0.85), block_shingles=4096)
+    in_one_block = Linker(Similarity(0.85)).groups([text.encode() for _, text in rows])
+    assert_rows(found.select("doc_id", "component_id"), enumerate(in_one_block.tolist()))
+    assert sum(seated) < 4 * len(rows)
+
+
 def test_sample_corpus(spark, sample_dir):
     assert_rows(queries.near_duplicates(spark, sample_dir), brute_force(sample_rows(sample_dir), 0.85))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.skew import busy_keys, spread_join
+from tidewell.llm.skew import busy_keys, spread_join, summarize
 from tidewell.sources.storage import materialize
 
 
@@ -14,14 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes that meet become one. The first step orders nodes by id, which folds up stars around a smallest id. Later
     steps order them at random, so that even a chain needs a number of steps that is logarithmic in its length.
     """
-    named = materialize(_contract(materialize(_edges(links.toDF("a", "b"))), 0))
-    sizes = materialize(named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("count")))
+    named = materialize(_contract(materialize(_edges(links)), 0))
+    sizes = summarize(named, "name", F.min("node").alias("component"))
     return spread_join(named, sizes, "name", busy_keys(sizes, "name"), "node").select("node", "component")
 
 
 def _edges(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    proper = links.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
@@ -32,12 +32,12 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
         return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first"))
-    moves = materialize(ends.groupBy("node").agg(F.min("first")["id"].alias("name"), F.count("*").alias("count")))
+    moves = summarize(ends, "node", F.min("first")["id"].alias("name"))
     busy, names = busy_keys(moves, "node"), moves.select("node", "name")
 
     moved = spread_join(edges, names.toDF("a", "new_a"), "a", busy, "b")
     moved = spread_join(moved, names.toDF("b", "new_b"), "b", busy, "a")
-    remaining = materialize(_edges(moved.select("new_a", "new_b").toDF("a", "b")))
+    remaining = materialize(_edges(moved.select("new_a", "new_b")).distinct())
     if remaining.isEmpty():
         return names
     later = _contract(remaining, step + 1).toDF("name", "last_name")

@@ -3,31 +3,49 @@
 1. Every document is sketched, and documents with the same set of shingles go on as one.
 2. Inverted lists of the sketches' values say which documents overlap. A linked pair shares many values, so each
    document stays out of the lists of its commonest ones. Shared boilerplate then brings no documents together.
-3. Each document joins the *family* of the first document, in a random order, of all its lists. Families are compared
-   in blocks, each with a copy of that leader: the sketch of a pair's union filters, and the full sets decide.
-4. What that leaves open is compared too: documents that share a list across families, and the members of a large
-   family that were not connected to its leader.
-
-Pairs are never rows. A block reports one link per document, and a group of mutual near copies costs time in
-proportion to its size. Only documents that are much alike and yet not linked are compared with all of their kind.
+3. A list that is longer than a block is a *crowd* of documents that sketches are too coarse to tell apart. Those get
+   lists of all their shingles instead, in which only the ones close to their common text stay together.
+4. Each document joins the *family* named after the first document, in a random order, of all its lists. A family is
+   compared in blocks, each with a copy of its most typical member, the *head*: the sketch of a pair's union filters,
+   and the full sets decide.
+5. What that leaves open is compared too, in *meetings* of hosts and guests: documents that share a list across two
+   families, and the members of a large family that were not connected to its head with all the others.
+
+Pairs are never rows. A block reports one link per document, and a group of edited copies of one text costs time in
+proportion to its size.
 """
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.llm.bottom_k import Linker, Similarity, shingle_hashes
 from tidewell.llm.components import connected_components
 from tidewell.llm.documents import doc_id, keep_once, row_hash, text_bytes
-from tidewell.llm.skew import busy_keys, spread_join
+from tidewell.llm.skew import busy_keys, spread_join, summarize
 from tidewell.llm.tasks import map_groups, map_texts
 from tidewell.sources.storage import materialize, temporary_stages
 
 # A document counts as at least this many shingles, which bounds the number of documents in a block as well.
 LEAST_LOAD = 256
 
+_LINKS = "doc_id long, linked_id long, row_hash long, n_shingles long, family long, with_host boolean, is_split boolean"
+
+
+class _Seat(NamedTuple):
+    doc_id: int
+    row_hash: int
+    is_host: bool
+    n_shingles: int
+    meeting: list[int]
+    host_block: int
+    guest_block: int
+    guest_blocks: int
+    text: bytes
+
 
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1 << 17
@@ -51,7 +69,7 @@ def drop_near_duplicates(
 def _with_components(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     texts = docs.select(doc_id(), row_hash(), text_bytes())
     with temporary_stages(docs.sparkSession) as keep:
-        sketched = materialize(_sketch(texts, similarity))
+        sketched = materialize(_sketch(texts, similarity.width, similarity.sketch_size))
         linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         first = F.min(F.struct("doc_id", "row_hash", "n_shingles", "sketch")).alias("first")
         sets = linkable.groupBy("digest").agg(first, F.count("*").alias("count"))
@@ -59,7 +77,7 @@ def _with_components(docs: DataFrame, similarity: Similarity, block_shingles: in
 
         copied = sets.where(F.col("count") > 1).select("digest", F.col("doc_id").alias("linked_id"))
         copies = spread_join(linkable.select("digest", "doc_id"), copied, "digest", busy_keys(sets, "digest"), "doc_id")
-        near = _links(_inverted_lists(sets, similarity), texts, Linker(similarity), block_shingles)
+        near = _links(sets, texts, similarity, block_shingles)
         components = connected_components(near.unionByName(copies.drop("digest"))).toDF("doc_id", "component")
 
         component = F.coalesce("component", "doc_id")
@@ -68,9 +86,7 @@ def _with_components(docs: DataFrame, similarity: Similarity, block_shingles: in
         return keep(rows.withColumns(verdicts).drop("component"))
 
 
-def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    width, size = similarity.width, similarity.sketch_size
-
+def _sketch(texts: DataFrame, width: int, size: int | None) -> DataFrame:
     def sketch(batch: list[bytes]) -> Iterator[tuple]:
         for text in batch:
             hashes = shingle_hashes(text.lower().split(), width)
@@ -80,82 +96,114 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", "row_hash", found.alias("found")).select("doc_id", "row_hash", "found.*")
 
 
-def _inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``value``, ``row_hash`` and ``load`` of the postings that can lead to a link.
+def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Pairs of ``doc_id`` and ``linked_id`` that connect whatever sets are linked."""
+    sketched = _inverted_lists(sets, F.lit(similarity.least_shared())[F.size("sketch")])
+    texts = materialize(texts.join(sketched, "row_hash", "semi").dropDuplicates(["row_hash", "doc_id"]))
+
+    is_crowd = F.col("load") > block_shingles
+    crowds = materialize(_sketch(texts.join(sketched.where(is_crowd), "row_hash", "semi"), similarity.width, None))
+    lists = sketched.where(~is_crowd).union(_full_lists(crowds, similarity))
+    lists = materialize(lists.select("value", "first", "row_hash", "n_shingles", "typical"))
+    return _compare_families(lists, texts, Linker(similarity), block_shingles)
 
-    If two sketches share n values, the rarest of those is among the n - 1 commonest values of neither.
+
+def _load() -> Column:
+    return F.greatest("n_shingles", F.lit(LEAST_LOAD))
+
+
+def _inverted_lists(sets: DataFrame, needed: Column) -> DataFrame:
+    """The postings that can lead to a link, given how many values of its sketch a linked document has to share.
+
+    If two sketches share n values, the rarest of those has a ``rank`` of n or more in both, counted from the
+    commonest. A document is the more ``typical`` the commoner its values are. Each posting also has its list's
+    ``first`` document, the size of its ``shortest``, and its total ``load``.
     """
-    needed = F.lit(similarity.least_shared())[F.size("sketch")].alias("needed")
     postings = sets.select(F.explode("sketch").alias("value"), "row_hash")
     shared = materialize(postings.groupBy("value").count().where(F.col("count") > 1))
     counted = spread_join(postings, shared, "value", busy_keys(shared, "value"), "row_hash")
-    facts = sets.select("row_hash", needed, F.greatest("n_shingles", F.lit(LEAST_LOAD)).alias("load"))
-    commonest_first = Window.partitionBy("row_hash").orderBy(F.desc("count"), "value")
-    ranked = counted.join(facts, "row_hash").withColumn("rank", F.row_number().over(commonest_first))
-    return materialize(ranked.where(F.col("rank") >= F.col("needed")).select("value", "row_hash", "load"))
-
-
-def _links(lists: DataFrame, texts: DataFrame, linker: Linker, block_shingles: int) -> DataFrame:
-    """Pairs of ``doc_id`` and ``linked_id`` that connect whatever documents of a list are linked."""
-    leaders = lists.groupBy("value").agg(F.min("row_hash").alias("leader"), F.count("*").alias("count"))
-    leaders = materialize(leaders.where(F.col("count") > 1))
-    long_lists = busy_keys(leaders, "value")
-    led = spread_join(lists, leaders, "value", long_lists, "row_hash")
-    members = materialize(led.groupBy("row_hash", "load").agg(F.min("leader").alias("family")))
-    texts = materialize(texts.join(members, "row_hash", "semi").dropDuplicates(["row_hash", "doc_id"]))
-
-    def seats(rows: DataFrame, other_family: str, is_host) -> DataFrame:
+    facts = sets.select("row_hash", "n_shingles", needed.alias("needed"), F.size("sketch").alias("n_values"))
+    document = Window.partitionBy("row_hash")
+    rank = F.row_number().over(document.orderBy(F.desc("count"), "value"))
+    typical = F.sum("count").over(document) / F.sqrt("n_values")
+    ranked = counted.join(facts, "row_hash").withColumns({"rank": rank, "typical": typical})
+    lists = materialize(ranked.where("rank >= needed").select("value", "row_hash", "n_shingles", "rank", "typical"))
+
+    figures = F.min("row_hash").alias("first"), F.min("n_shingles").alias("shortest"), F.sum(_load()).alias("load")
+    summary = summarize(lists, "value", *figures).where(F.col("count") > 1)
+    return spread_join(lists, summary, "value", busy_keys(summary, "value"), "row_hash")
+
+
+def _full_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Inverted lists of all shingles, whose ranks bound a pair's overlap exactly (Xiao et al., 2008).
+
+    Linked sets of sizes a and b share at least (a + b) * t / (1 + t) shingles. So a document leaves every list in
+    which its rank is too low for that, even with the shortest document there.
+    """
+    above, below = similarity.ratio.as_integer_ratio()
+    lists = _inverted_lists(sets, F.floor(F.col("n_shingles") * above / below))
+    both_sizes = F.col("n_shingles") + F.col("shortest")
+    return lists.where(F.col("rank").cast("long") * (above + below) >= both_sizes * above)
+
+
+def _compare_families(lists: DataFrame, texts: DataFrame, linker: Linker, block_shingles: int) -> DataFrame:
+    """The links within the families of some lists, and those that this leaves open."""
+    own = (F.max(name).alias(name) for name in ("n_shingles", "typical"))
+    members = summarize(lists, "row_hash", F.min("first").alias("family"), *own)
+
+    def seats(rows: DataFrame, other_family: str, is_host: Column | bool) -> DataFrame:
         meeting = F.array_sort(F.array("family", other_family)).alias("meeting")
-        return rows.select(meeting, F.lit(is_host).alias("is_host"), "row_hash", "load")
+        return rows.select(meeting, F.lit(is_host).alias("is_host"), "row_hash", "n_shingles")
 
-    heads = members.select("family", F.col("family").alias("row_hash"), F.lit(1).alias("load")).distinct()
-    within = seats(heads, "family", True).unionByName(seats(members, "family", False))
-    within = _compare(within, texts, linker, block_shingles)
+    heads = members.groupBy("family").agg(F.max(F.struct("typical", "row_hash", "n_shingles")).alias("head"))
+    within = seats(heads.select("family", "head.*"), "family", True).union(seats(members, "family", False))
+    within = _compare(_with_block_counts(within, block_shingles), texts, linker)
 
-    in_large = within.where("is_split").select("family", "row_hash", "load", "with_leader").distinct()
-    listed = lists.join(members.drop("load"), "row_hash")
+    in_large = within.where("is_split").select("family", "row_hash", "n_shingles", "with_host").distinct()
+    listed = lists.join(members.select("row_hash", "family"), "row_hash")
     families = listed.select("value", F.col("family").alias("other")).distinct()
     mixed = families.withColumn("families", F.count("*").over(Window.partitionBy("value"))).where("families > 1")
+    long_lists = busy_keys(summarize(lists, "value"), "value")
     across = spread_join(listed, mixed, "value", long_lists, "row_hash").where(F.col("family") != F.col("other"))
     still_open = (
         seats(across, "other", F.col("family") < F.col("other"))
         .distinct()
-        .unionByName(seats(in_large.where(~F.col("with_leader")), "family", True))
-        .unionByName(seats(in_large, "family", False))
+        .union(seats(in_large.where(~F.col("with_host")), "family", True))
+        .union(seats(in_large, "family", False))
     )
-    return within.unionByName(_compare(still_open, texts, linker, block_shingles)).select("doc_id", "linked_id")
+    rest = _compare(_with_block_counts(materialize(still_open), block_shingles), texts, linker)
+    return within.union(rest).select("doc_id", "linked_id")
 
 
-def _compare(seats: DataFrame, texts: DataFrame, linker: Linker, block_shingles: int) -> DataFrame:
-    """Link the hosts of each ``meeting`` with its guests. Both are cut into blocks, and a task takes one of each."""
-    seats, is_host = materialize(seats), F.col("is_host")
+def _with_block_counts(seats: DataFrame, block_shingles: int) -> DataFrame:
+    """The seats of the meetings that have both sides, with their numbers of ``host_blocks`` and ``guest_blocks``."""
 
-    def blocks(side):
-        return F.least(F.count_if(side), F.ceil(F.sum(F.when(side, F.col("load"))) / block_shingles))
+    def blocks(side: Column) -> Column:
+        return F.least(F.count_if(side), F.ceil(F.sum(F.when(side, _load())) / block_shingles))
+
+    is_host = F.col("is_host")
+    sizes = summarize(seats, "meeting", blocks(is_host).alias("host_blocks"), blocks(~is_host).alias("guest_blocks"))
+    sizes = sizes.where("host_blocks > 0 AND guest_blocks > 0")
+    return spread_join(seats, sizes, "meeting", busy_keys(sizes, "meeting"), "row_hash")
 
-    sizes = seats.groupBy("meeting").agg(
-        blocks(is_host).alias("host_blocks"), blocks(~is_host).alias("guest_blocks"), F.count("*").alias("count")
-    )
-    sizes = materialize(sizes.where("host_blocks > 0 AND guest_blocks > 0"))
-    seated = spread_join(seats, sizes, "meeting", busy_keys(sizes, "meeting"), "row_hash").join(texts, "row_hash")
 
-    def block_numbers(side, total: str):
+def _compare(seats: DataFrame, texts: DataFrame, linker: Linker) -> DataFrame:
+    """Link the hosts of each meeting with its guests. A task takes one block of each at a time."""
+
+    def block_numbers(side: Column, total: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("row_hash"), total))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(total) - 1)))
 
-    tiled = seated.withColumn("host_block", block_numbers(is_host, "host_blocks"))
-    tiled = tiled.withColumn("guest_block", block_numbers(~is_host, "guest_blocks"))
-    tile = ["meeting", "host_block", "guest_block"]
-
     def link(rows: list[tuple]) -> Iterator[tuple]:
-        (family, _), _, _, guest_blocks = rows[0][:4]
-        # A document that is both host and guest sits here twice; the seat with its real load sorts last.
-        documents = list({row[4:6]: row[4:] for row in sorted(rows, key=lambda row: row[4:7])}.values())
-        groups = linker.groups([text for *_, text in documents]).tolist()
-        led = {group for group, (_, own_hash, _, _) in zip(groups, documents) if own_hash == family}
-        for group, (own_id, own_hash, load, _) in zip(groups, documents):
-            yield own_id, documents[group][0], own_hash, load, family, group in led, guest_blocks > 1
-
-    schema = "doc_id long, linked_id long, row_hash long, load long, family long, with_leader boolean, is_split boolean"
-    rows = tiled.select(*tile, "guest_blocks", "doc_id", "row_hash", "load", "text")
-    return materialize(map_groups(rows, tile, link, schema))
+        seated = sorted(map(_Seat._make, rows))
+        # A document that is both host and guest has two seats, of which the host's sorts last and stays.
+        seated = list({(seat.doc_id, seat.row_hash): seat for seat in seated}.values())
+        groups = linker.groups([seat.text for seat in seated]).tolist()
+        hosted = {group for group, seat in zip(groups, seated) if seat.is_host}
+        for group, seat in zip(groups, seated):
+            standing = seat.meeting[0], group in hosted, seat.guest_blocks > 1
+            yield seat.doc_id, seated[group].doc_id, seat.row_hash, seat.n_shingles, *standing
+
+    tiled = seats.join(texts, "row_hash").withColumn("host_block", block_numbers(F.col("is_host"), "host_blocks"))
+    tiled = tiled.withColumn("guest_block", block_numbers(~F.col("is_host"), "guest_blocks"))
+    return materialize(map_groups(tiled.select(*_Seat._fields), ["meeting", "host_block", "guest_block"], link, _LINKS))

@@ -5,8 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewell.sources.storage import materialize
+
 MOST_BUSY_KEYS = 1 << 16
 LEAST_SHARD_ROWS = 128
+PARTITIONS_PER_SUMMARY_FILE = 16
+
+
+def summarize(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Store each key's ``count`` of rows and further aggregates, which every task combines before the shuffle.
+
+    Shuffle partitions are sized for texts. Such a summary is far smaller, and so gets fewer files.
+    """
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_SUMMARY_FILE
+    summary = rows.groupBy(key).agg(F.count("*").alias("count"), *aggregates)
+    return materialize(summary.coalesce(max(files, spark.sparkContext.defaultParallelism)))
 
 
 def busy_keys(counts: DataFrame, key: str) -> DataFrame:
