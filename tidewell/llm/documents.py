@@ -22,7 +22,7 @@ def row_hash() -> Column:
 def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``doc_id`` and ``row_hash`` in ``kept``. Null ids match."""
     keyed = docs.select(F.struct(doc_id(), row_hash()).alias("key"), F.struct("*").alias("document"))
-    found = keyed.join(kept.select(F.struct("doc_id", "row_hash").alias("key")), "key", "left_semi")
+    found = keyed.join(kept.select(F.struct("doc_id", "row_hash").alias("key")).hint("merge"), "key", "left_semi")
     return found.dropDuplicates(["key"]).select("document.*")
 
 

@@ -97,7 +97,8 @@ def with_repeats(docs: DataFrame, search: Search, group_suffixes: int = GROUP_SU
         groups, findings = _partition(_sample(texts, search), search, group_suffixes)
         findings = findings.unionByName(map_groups(groups, ["prefix"], partial(_search_group, search), _SAMPLES))
         bounds = keep(findings.groupBy("order_id", "row_hash").agg(F.flatten(F.collect_set("places")).alias("bounds")))
-    return texts.join(bounds, ["row_hash", "order_id"], "left").select("doc_id", "text", "bounds")
+    # The findings grow with the corpus, and their files understate their size, so they are never broadcast.
+    return texts.join(bounds.hint("merge"), ["row_hash", "order_id"], "left").select("doc_id", "text", "bounds")
 
 
 def merge_spans(bounds: Sequence[int]) -> list[tuple[int, int]]:
