@@ -10,11 +10,12 @@ to every task, and only the occurrences of the others are shuffled to meet their
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from itertools import repeat
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from tidewell.llm.tasks import PerWorker, chunks, map_rows, map_texts
 from tidewell.sources.storage import materialize, temporary_stages
 
 LATTICE_BYTES = 1 << 17
-MOST_COUNTED_WORDS = 1 << 19
-MOST_COUNTED_BYTES = 1 << 26
+BYTES_COUNTED_AT_ONCE = 1 << 24
+ROW_OVERHEAD_BYTES = 128
 COMMON_WORD_BYTES = 48
 
 _END = b""
@@ -64,27 +65,23 @@ def score_documents(
         return keep(summed.select("doc_id", "held_out", "n_tokens", known, "train_tokens", "base_score", "score"))
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), _END]
+def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens of some texts, each token's place among them, and where each text's tokens begin and end."""
+    # After a last space, or in an empty text, splitting finds one empty word, which is the end.
+    ended = pa.array([(text.lower().rstrip() + b" ").lstrip() for text in texts], pa.binary())
+    lists = pc.ascii_split_whitespace(ended.view(pa.string()))
+    tokens = lists.flatten().view(pa.binary()).dictionary_encode()
+    return tokens.dictionary.to_numpy(zero_copy_only=False), tokens.indices.to_numpy(), lists.offsets.to_numpy()
 
 
 def _count_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Each token with its counts in training and in all, combined over as many rows as fit in memory."""
-    trained, others, counted_bytes = Counter(), Counter(), 0
-
-    def flush() -> Iterator[tuple]:
-        yield from ((word, count, count + others.pop(word, 0)) for word, count in trained.items())
-        yield from ((word, 0, count) for word, count in others.items())
-        trained.clear()
-        others.clear()
-
-    for held_out, text in rows:
-        (others if held_out else trained).update(_tokens(text))
-        counted_bytes += len(text)
-        if len(trained) + len(others) > MOST_COUNTED_WORDS or counted_bytes > MOST_COUNTED_BYTES:
-            counted_bytes = 0
-            yield from flush()
-    yield from flush()
+    for some in chunks(rows, lambda row: len(row[1]) + ROW_OVERHEAD_BYTES, BYTES_COUNTED_AT_ONCE):
+        held_out, texts = zip(*some)
+        distinct, places, bounds = _tokens(texts)
+        counts = np.bincount(places)
+        unseen = np.bincount(places[np.repeat(held_out, np.diff(bounds))], minlength=len(counts))
+        yield from zip(distinct.tolist(), (counts - unseen).tolist(), counts.tolist())
 
 
 def _lattices(trie: PerWorker, rows: Iterator[tuple]) -> Iterator[tuple[Lattice, list[tuple]]]:
@@ -141,12 +138,14 @@ class _CommonWords:
         self._numbers = {word: number for number, word in enumerate(words, 1)}
         self._values = np.vstack([np.zeros(len(_SUMS)), values])
 
-    def sum_up(self, text: bytes) -> tuple:
-        """A text's number of tokens, the sums over its common ones, and the others."""
-        tokens = _tokens(text)
-        numbers = np.fromiter(map(self._numbers.get, tokens, repeat(0)), np.int64, len(tokens))
-        rare = [tokens[place] for place in np.flatnonzero(numbers == 0).tolist()]
-        return len(tokens), *self._values.take(numbers, axis=0).sum(axis=0).tolist(), rare
+    def sum_up(self, texts: list[bytes]) -> Iterator[tuple]:
+        """Per text: its number of tokens, the sums over its common ones, and the others."""
+        distinct, places, bounds = _tokens(texts)
+        numbers = np.fromiter(map(self._numbers.get, distinct.tolist(), repeat(0)), np.int64, len(distinct))
+        sums = (np.add.reduceat(own.take(places), bounds[:-1]).tolist() for own in self._values[numbers].T)
+        at = np.flatnonzero((numbers == 0)[places])
+        rare = distinct[places[at]].tolist()
+        return zip(np.diff(bounds).tolist(), *sums, (rare[low:high] for low, high in pairwise(at.searchsorted(bounds))))
 
 
 def _sum_per_row(texts: DataFrame, scored: DataFrame, common_words: int) -> DataFrame:
@@ -155,7 +154,7 @@ def _sum_per_row(texts: DataFrame, scored: DataFrame, common_words: int) -> Data
     common = PerWorker(texts.sparkSession, _CommonWords, words.tolist(), np.column_stack(values))
 
     schema = f"n_tokens long, {' double, '.join(_SUMS)} double, rare array<binary>"
-    own = map_texts(F.col("text"), lambda batch: map(common.get().sum_up, batch), schema).alias("own")
+    own = map_texts(F.col("text"), lambda batch: common.get().sum_up(batch), schema).alias("own")
     rows = texts.select("doc_id", "held_out", own).select("doc_id", "held_out", "own.*")
     rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
