@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from tidewell.llm.documents import doc_id, text_bytes
 from tidewell.llm.lattice import Lattice, PieceTrie
 from tidewell.llm.skew import busy_keys, spread_join
-from tidewell.llm.tasks import PerWorker, chunks, map_rows, map_texts
+from tidewell.llm.tasks import SLICE_BYTES, PerWorker, chunks, map_rows, map_texts
 from tidewell.sources.storage import materialize, temporary_stages
 
 LATTICE_BYTES = 1 << 17
-BYTES_COUNTED_AT_ONCE = 1 << 24
+BYTES_COMBINED_AT_ONCE = 1 << 24
 ROW_OVERHEAD_BYTES = 128
 COMMON_WORD_BYTES = 48
 
@@ -65,23 +65,32 @@ def score_documents(
         return keep(summed.select("doc_id", "held_out", "n_tokens", known, "train_tokens", "base_score", "score"))
 
 
-def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens of some texts, each token's place among them, and where each text's tokens begin and end."""
     # After a last space, or in an empty text, splitting finds one empty word, which is the end.
     ended = pa.array([(text.lower().rstrip() + b" ").lstrip() for text in texts], pa.binary())
     lists = pc.ascii_split_whitespace(ended.view(pa.string()))
     tokens = lists.flatten().view(pa.binary()).dictionary_encode()
-    return tokens.dictionary.to_numpy(zero_copy_only=False), tokens.indices.to_numpy(), lists.offsets.to_numpy()
+    return tokens.dictionary, tokens.indices.to_numpy(), lists.offsets.to_numpy()
 
 
 def _count_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Each token with its counts in training and in all, combined over as many rows as fit in memory."""
-    for some in chunks(rows, lambda row: len(row[1]) + ROW_OVERHEAD_BYTES, BYTES_COUNTED_AT_ONCE):
+    """Each token with its counts in training and in all. Slices of rows are counted, and their counts combined."""
+
+    def count_slice(some: list[tuple]) -> tuple[pa.Array, np.ndarray]:
         held_out, texts = zip(*some)
         distinct, places, bounds = _tokens(texts)
         counts = np.bincount(places)
         unseen = np.bincount(places[np.repeat(held_out, np.diff(bounds))], minlength=len(counts))
-        yield from zip(distinct.tolist(), (counts - unseen).tolist(), counts.tolist())
+        return distinct, np.stack([counts - unseen, counts])
+
+    slices = map(count_slice, chunks(rows, lambda row: len(row[1]) + ROW_OVERHEAD_BYTES, SLICE_BYTES))
+    for some in chunks(slices, lambda counted: counted[0].nbytes + counted[1].nbytes, BYTES_COMBINED_AT_ONCE):
+        distinct, counts = zip(*some)
+        words = pa.concat_arrays(distinct).dictionary_encode()
+        sums = (np.bincount(words.indices.to_numpy(), own).astype(np.int64).tolist() for own in np.hstack(counts))
+        yield from zip(words.dictionary.to_numpy(zero_copy_only=False), *sums)
+    pa.default_memory_pool().release_unused()
 
 
 def _lattices(trie: PerWorker, rows: Iterator[tuple]) -> Iterator[tuple[Lattice, list[tuple]]]:
@@ -141,6 +150,7 @@ class _CommonWords:
     def sum_up(self, texts: list[bytes]) -> Iterator[tuple]:
         """Per text: its number of tokens, the sums over its common ones, and the others."""
         distinct, places, bounds = _tokens(texts)
+        distinct = distinct.to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self._numbers.get, distinct.tolist(), repeat(0)), np.int64, len(distinct))
         sums = (np.add.reduceat(own.take(places), bounds[:-1]).tolist() for own in self._values[numbers].T)
         at = np.flatnonzero((numbers == 0)[places])
