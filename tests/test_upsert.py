@@ -218,6 +218,41 @@ def test_nightly_upkeep_loses_and_doubles_nothing(open_table, table, corrections
     assert_rows(everything.select(*upsert.RECORD_COLUMNS), run_sql(upkeep_sql.UPSERT_VERSIONED, awkward_dir))
 
 
+@pytest.mark.parametrize("ages", [[9 * DAY], [9 * DAY, 7 * DAY]])
+def test_compacting_a_log_again_does_not_bring_back_what_was_archived(spark, open_table, tmp_path, ages):
+    log = frame(spark, "readings", [(0, "p", "r", "f", "m", NOW - age, 1.0) for age in ages])
+    table, archive = open_table("records", "time"), str(tmp_path / "archive")
+    upsert.store_records(log, table)
+    table.set_properties(Retention().as_properties())
+    assert retention.archive_expired(table, archive, NOW) == 1
+
+    at_the_limit = frame(spark, "readings", [(1, "p", "r", "late", "m", NOW - 7 * DAY, 1.0)])
+    assert upsert.store_records(log.union(at_the_limit), table) == 1
+    assert retention.archive_expired(table, archive, NOW) == 0
+
+
+def test_corrections_that_lack_a_time_are_refused_once_and_hold_up_no_others(spark, open_table, tmp_path):
+    def land(*times):
+        rows = [(number, sent_at, "p", "r", "f", "m", time, float(number), number) for number, sent_at, time in times]
+        frame(spark, "corrections", rows).coalesce(1).write.parquet(str(tmp_path / "landed"), mode="append")
+
+    land((1, NOW, NOW), (2, None, NOW), (3, NOW, None))
+    land((4, None, None))
+    table, rejects, ledger = open_table("records", "time"), open_table("rejects"), open_table("ledger")
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    table.create(landed.schema, Retention().as_properties())
+    for _ in range(2):
+        retention.nightly_upkeep(landed, table, rejects, ledger, str(tmp_path / "archive"), NOW)
+    assert_rows(table.read().select("correction_id"), [(1,)])
+    assert_rows(rejects.read().select("correction_id", "reason"), [(number, "missing_time") for number in (2, 3, 4)])
+
+
+def test_a_correction_without_a_sending_time_is_reported(spark, open_table):
+    unsent = frame(spark, "corrections", [(1, None, "p", "r", "f", "m", NOW, 1.0)])
+    decided = upsert.apply_corrections(unsent, open_table("records", "time"), open_table("rejects"))
+    assert_rows(decided.select("outcome"), [("missing_time",)])
+
+
 def test_nothing_is_removed_if_the_archive_reads_back_wrong(table, tmp_path, monkeypatch):
     read, version = Export.read, table.version
     monkeypatch.setattr(Export, "read", lambda export: read(export).withColumn("factory", F.lit("garbled")))

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import instant
@@ -20,7 +20,8 @@ class Inbox:
 
     The ledger knows a file by its path, size and time of change, so new content at an old path is new input. A run
     first enters the span of sending times that it takes from each file, then applies those rows as a numbered batch,
-    and last marks the number finished. A restart repeats an unfinished batch with the same rows.
+    and last marks the number finished. A restart repeats an unfinished batch with the same rows. A row without a
+    sending time counts as sent at the epoch, so it is handed over once like any other.
     """
 
     rows: DataFrame
@@ -39,6 +40,9 @@ class Inbox:
             apply(self._rows_of(batch), batch)
         self.ledger.set_properties({"last_finished": batch.number})
 
+    def _sent_micros(self) -> Column:
+        return F.zeroifnull(F.unix_micros(self.sent))
+
     def _located(self) -> DataFrame:
         changed = F.unix_millis("_metadata.file_modification_time")
         file = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
@@ -46,8 +50,9 @@ class Inbox:
 
     def _pending(self, until: datetime | None) -> DataFrame:
         """Per file with rows to take, the ``first`` and ``last`` sending time of the span, in microseconds."""
-        rows = self._located() if until is None else self._located().where(F.col(self.sent) <= instant(until))
-        sent = F.unix_micros(self.sent)
+        rows, sent = self._located(), self._sent_micros()
+        if until is not None:
+            rows = rows.where(F.isnull(self.sent) | (F.col(self.sent) <= instant(until)))
         spans = rows.groupBy(F.col("_file").alias("file")).agg(F.min(sent).alias("first"), F.max(sent).alias("last"))
         if not self.ledger.exists:
             return spans
@@ -59,7 +64,7 @@ class Inbox:
         spans = self.ledger.read().where(F.col("batch") == batch.number)
         earliest = F.timestamp_micros(F.lit(spans.agg(F.min("first")).first()[0]).cast("long"))
         spans = spans.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(_SHARDS - 1))))
-        rows = self._located().where(F.col(self.sent) >= earliest)
+        rows = self._located().where(F.isnull(self.sent) | (F.col(self.sent) >= earliest))
         same_part = (rows["_file"] == spans["file"]) & (F.pmod(F.hash(rows[self.sent]), _SHARDS) == spans["shard"])
-        in_span = F.unix_micros(rows[self.sent]).between(spans["first"], spans["last"])
+        in_span = self._sent_micros().between(spans["first"], spans["last"])
         return rows.join(spans, same_part & in_span, "left_semi").drop("_file")

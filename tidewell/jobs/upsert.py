@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import finite
@@ -34,6 +34,11 @@ def expired_before(table: Table) -> datetime | None:
     return parse_moment(moment) if moment else None
 
 
+def _is_expired(table: Table) -> Column:
+    cutoff = expired_before(table)
+    return F.col("time") < instant(cutoff) if cutoff else F.lit(False)
+
+
 def with_identity(writes: DataFrame, table: Table) -> tuple[DataFrame, list[str]]:
     """The writes with null in the dimensions that only the table has, and the columns of their identity."""
     lacking = [table.schema[name] for name in dimension_columns(table.schema) if name not in writes.columns]
@@ -64,8 +69,11 @@ def merge_newer(writes: DataFrame, table: Table, order: Sequence[str] = (), batc
 
 
 def store_records(readings: DataFrame, table: Table, batch: Batch | None = None) -> int:
-    """Merge the current record of every identity in a landing log into ``table``. Returns how many it took."""
-    records = versions.current_records(readings).select(*RECORD_COLUMNS)
+    """Merge the current record of every identity in a landing log into ``table``. Returns how many it took.
+
+    Expired times are left out, or a log that still has them would bring them back, to be archived a second time.
+    """
+    records = versions.current_records(readings.where(~_is_expired(table).eqNullSafe(True))).select(*RECORD_COLUMNS)
     return merge_newer(records, table, batch=batch) if table.folders else table.append(records, batch)
 
 
@@ -133,14 +141,16 @@ def _apply(
 ) -> DataFrame:
     """Decide the writes one by one, store the outcome, and return them along with those ``refused`` beforehand.
 
-    A write to an expired time is refused, as the version that it would have to beat is gone. Rejects are stored
-    first: after a stop they can be decided again only against the unchanged table.
+    A write to an expired time is refused, as the version that it would have to beat is gone. So is one without a time
+    or a sending time, which has no place in the table or in the order. Rejects are stored first: after a stop they
+    can be decided again only against the unchanged table.
     """
     writes, identity = with_identity(writes, table)
-    if cutoff := expired_before(table):
-        is_expired = F.col("time") < instant(cutoff)
-        refused += (writes.where(is_expired).withColumn("outcome", F.lit("expired")),)
-        writes = writes.where(~is_expired)
+    lacks_time = F.col("time").isNull() | F.col(order[0]).isNull()
+    is_refused = lacks_time | _is_expired(table)
+    reason = F.when(lacks_time, "missing_time").otherwise("expired")
+    refused += (writes.where(is_refused).withColumn("outcome", reason),)
+    writes = writes.where(~is_refused)
     rules = WriteRules(identity, values, order)
     decided = versions.decide_writes(addressed(table, writes, identity), writes, rules)
     for rows in refused:
