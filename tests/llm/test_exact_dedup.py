@@ -40,6 +40,18 @@ def test_a_stored_index_finds_the_copies_in_a_later_corpus(spark, tmp_path):
     assert_rows(TextIndex(spark, str(tmp_path / "index")).find(later), [(1, 1299, 700), (2, 407, 2)])
 
 
+def test_an_extended_index_equals_one_of_both_corpora_and_its_directory_has_grown(spark):
+    def slots(index):
+        return spark.read.parquet(f"{index.folder}/directory").count()
+
+    earlier, later = ROWS[590:800], [row for row in ROWS if len(row[1] or "") < 100]
+    first = TextIndex.build(documents(spark, earlier), bucket_bytes=10_000)
+    second = first.extended(documents(spark, later), bucket_bytes=10_000)
+    assert_rows(second.groups(), brute_force(earlier + later))
+    assert_rows(first.groups(), brute_force(earlier))
+    assert slots(second) > slots(first)
+
+
 def test_only_overfull_buckets_are_split():
     assert grow_directory(np.array([1, 1, 1, 1, 2, 2, 9, 3]), capacity=5).tolist() == [0, 0, 0, 0, 1, 1, 2, 3]
     assert grow_directory(np.ones(8), capacity=5).tolist() == [0, 1]

@@ -26,6 +26,7 @@ from tidewell.sources import storage
 
 # The directory, which is broadcast, never has more than 2 ** MOST_DEPTH slots. Beyond that, buckets grow instead.
 MOST_DEPTH = 20
+BUCKET_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 64
 PAGES_PER_MERGE = 256
 
@@ -46,7 +47,7 @@ class TextIndex:
         cls,
         docs: DataFrame,
         folder: str | None = None,
-        bucket_bytes: int = 16 << 20,
+        bucket_bytes: int = BUCKET_BYTES,
         hasher: Callable[[Column], Column] = F.xxhash64,
     ) -> "TextIndex":
         """Index the documents in a new folder, by default in the session's shared storage."""
@@ -69,6 +70,15 @@ class TextIndex:
             index._write_levels(rows, max(int(buckets[-1]) + 1, min(full_buckets, 1 << MOST_DEPTH)), pages)
         return index
 
+    def extended(self, docs: DataFrame, folder: str | None = None, bucket_bytes: int = BUCKET_BYTES) -> "TextIndex":
+        """An index, in a new folder, of this one's rows and further documents. The earlier corpus is not needed.
+
+        Hashing spreads any sizeable batch over all buckets, so all are written anew, and those that it overfills are
+        split. This index stays as it is. A row that it has already is counted again, like any repeated row.
+        """
+        known, new = (rows.select(doc_id(), text_bytes()) for rows in (self.groups(), docs))
+        return self.build(known.union(new), folder, bucket_bytes, self.hasher)
+
     def groups(self) -> DataFrame:
         """One row per indexed row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text``."""
         merged = None
