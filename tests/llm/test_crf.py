@@ -26,6 +26,23 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
     assert model.decode(features, LENGTHS).tolist() == [label for own in scores for label in max(own, key=own.get)]
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_decoding_in_stretches_finds_the_same_path(seed, monkeypatch):
+    rng, lengths = np.random.default_rng(seed), np.array([2, 0, 100, 1, 3, 4, 101, 99, 17, 0])
+    model = crf.Crf(rng.normal(size=(600, 3)), rng.normal(size=(3, 3)) + seed * np.eye(3))
+    features = rng.integers(600, size=(lengths.sum(), 2))
+    whole = model.decode(features, lengths).tolist()
+    monkeypatch.setattr(crf, "LONG_SEQUENCE", 1)
+    assert model.decode(features, lengths).tolist() == whole
+
+
+def test_a_small_lead_still_counts_at_the_end_of_a_very_long_sequence():
+    model = crf.Crf(np.array([[100, 0], [0, 0.25]], np.float32), np.zeros((2, 2), np.float32))
+    features = np.zeros((300_000, 1), np.int64)
+    features[[5, -5]] = 1
+    assert np.flatnonzero(model.decode(features, np.array([300_000]))).tolist() == [5, 299_995]
+
+
 def test_no_nearby_field_makes_the_labels_likelier():
     rng = np.random.default_rng(0)
     features, labels = rng.integers(6, size=(16, 2)), rng.integers(3, size=16)

@@ -3,12 +3,16 @@
 A batch is a matrix with one row of feature numbers per item, sequence after sequence, and the sequences' lengths.
 """
 
+import math
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+# A sequence with more items than this is decoded in stretches, side by side.
+LONG_SEQUENCE = 1 << 13
+
 
 @dataclass(frozen=True)
 class Crf:
@@ -19,8 +23,11 @@ class Crf:
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each item's label on the best path of its sequence, by Viterbi. Ties go to the lower label."""
-        chains = _Chains(lengths)
-        best = np.ascontiguousarray(_item_scores(self.weights, features).take(chains.items, axis=0).T)
+        scores, ends, is_long = _item_scores(self.weights, features), lengths.cumsum(), lengths > LONG_SEQUENCE
+        spans = zip((ends - lengths)[is_long], ends[is_long])
+        joints = [start + self._settle_joints(scores[start:end]) for start, end in spans]
+        chains = _Chains(np.diff(np.sort(np.concatenate([ends, *joints])), prepend=0))
+        best = np.ascontiguousarray(scores.take(chains.items, axis=0).T)
         for before, here in chains.steps:
             best[:, here] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
         path = best.argmax(axis=0)
@@ -30,6 +37,35 @@ class Crf:
         labels[chains.items] = path
         return labels
 
+    def _settle_joints(self, scores: np.ndarray) -> np.ndarray:
+        """Find the labels of the best path at evenly spaced items, write them into ``scores``, and return the places.
+
+        The stretches that start there are then independent. Viterbi would otherwise take a step per item, and its
+        sums would grow until single precision could no longer tell paths apart.
+        """
+        size, n_labels = math.isqrt(len(scores)), len(self.transitions)
+        joints, only = np.arange(size, len(scores), size), np.where(np.eye(n_labels), 0, -np.inf)
+        # The best score across each stretch, from a label at its start to a label at the start of the next.
+        across = only[:, :, None]
+        for step in range(size):
+            reached = across + scores[step : joints[-1] : size].T
+            across = (reached[:, :, None] + self.transitions[:, :, None]).max(axis=1)
+
+        best, came_from = np.zeros(n_labels), []
+        for stretch in across.transpose(2, 0, 1):
+            came_from.append((best[:, None] + stretch).argmax(axis=0))
+            best = (best[:, None] + stretch).max(axis=0)
+        rest = np.zeros(n_labels)
+        for item in scores[: joints[-1] : -1]:
+            rest = (rest + item + self.transitions).max(axis=1)
+
+        label = (best + scores[joints[-1]] + rest).argmax()
+        for joint, earlier in zip(reversed(joints), reversed(came_from)):
+            scores[joint] = only[label]
+            scores[joint - 1] += self.transitions[:, label]
+            label = earlier[label]
+        return joints
+
 
 def fit(
     features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, n_features: int, n_labels: int, penalty: float
