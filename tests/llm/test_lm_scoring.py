@@ -56,6 +56,13 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_probabilities(np.log(list(PIECES.values()))) == pytest.approx([50_001 * math.log(0.5 / 251)])
 
 
+def test_a_long_word_falls_into_parts_where_no_piece_spans():
+    lattice, log_weights = Lattice(PieceTrie(list(PIECES)), [b"tateiz" * 100_000]), np.log(list(PIECES.values()))
+    part = math.log(marginal(b"tateiz") / PIECES[b" "])
+    assert lattice.log_probabilities(log_weights) == pytest.approx([math.log(PIECES[b" "]) + 100_000 * part])
+    assert lattice.expected_pieces(log_weights, np.array([2])) @ list(map(len, PIECES)) == pytest.approx(1_200_002)
+
+
 @pytest.mark.parametrize("common_words", [0, 20])
 def test_scores_of_odd_rows_with_and_without_common_words(spark, common_words):
     rng = random.Random(9)

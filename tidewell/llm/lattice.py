@@ -49,15 +49,15 @@ class PieceTrie:
 
 
 class Lattice:
-    """The lattices of some words, side by side: a node between any two bytes, and an edge for every piece that fits."""
+    """The lattices of some words, side by side: a node between any two bytes, and an edge for every piece that fits.
+
+    Every segmentation passes the nodes that no piece spans, so a word falls into independent *parts* there. A sweep
+    takes as many steps as the longest part has bytes, even in a script without spaces or in encoded data.
+    """
 
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]):
         # No piece has a line feed, so one after each word ends every walk through the trie, and is its last node.
         spelled = np.frombuffer(b"".join(b" %b\n" % word for word in words), np.uint8)
-        self._lasts = np.flatnonzero(spelled == ord("\n"))
-        self._firsts = np.flatnonzero(spelled == ord(" "))
-        self._word_of = np.repeat(np.arange(len(words), dtype=np.int32), self._lasts - self._firsts + 1)
-
         edges, size = [], 0
         starts, nodes = np.arange(len(spelled), dtype=np.int32), np.ones(len(spelled), np.int32)
         while len(starts):
@@ -65,30 +65,41 @@ class Lattice:
             starts, nodes = starts[nodes > 0], nodes[nodes > 0]
             pieces = trie.piece_at[nodes]
             edges.append(np.stack([starts, starts + size, pieces])[:, pieces >= 0])
-        self._starts, self._ends, self._pieces = np.concatenate(edges, axis=1)
+        starts, ends, self._pieces = np.concatenate(edges, axis=1)
+
+        spanning = np.bincount(starts + 1, minlength=len(spelled)) - np.bincount(ends, minlength=len(spelled))
+        is_cut = spanning.cumsum() == 0
+        cuts, shift = np.flatnonzero(is_cut), is_cut.cumsum(dtype=np.int32)[starts] - 1
+        # A cut becomes two nodes: the last of one part and the first of the next.
+        parts = np.arange(len(cuts), dtype=np.int32)
+        self._starts, self._ends = starts + shift, ends + shift
+        self._firsts, self._lasts = cuts + parts, np.append(cuts[1:], len(spelled)) + parts
+        self._part_of = np.repeat(parts, self._lasts - self._firsts + 1)
+        self._word_of_part = (spelled[cuts] == ord(" ")).cumsum() - 1
 
     def log_probabilities(self, log_weights: np.ndarray) -> np.ndarray:
         """Per word, the natural logarithm of the sum over its segmentations of the product of their pieces' weights."""
-        return self._sweep(self._starts, self._ends, self._firsts, log_weights)[self._lasts]
+        forward = self._sweep(self._starts, self._ends, self._firsts, log_weights)
+        return np.bincount(self._word_of_part, forward[self._lasts])
 
     def expected_pieces(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if every word is segmented at random that many times."""
         forward = self._sweep(self._starts, self._ends, self._firsts, log_weights)
         backward = self._sweep(self._ends, self._starts, self._lasts, log_weights)
-        word = self._word_of[self._starts]
-        through = forward[self._starts] + log_weights[self._pieces] + backward[self._ends] - forward[self._lasts][word]
-        return np.bincount(self._pieces, np.exp(through) * word_counts[word], len(log_weights))
+        part = self._part_of[self._starts]
+        through = forward[self._starts] + log_weights[self._pieces] + backward[self._ends] - forward[self._lasts][part]
+        return np.bincount(self._pieces, np.exp(through) * word_counts[self._word_of_part][part], len(log_weights))
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, log_weights: np.ndarray):
-        """The log weight of all paths from a word's origin to each node, for all words at once, a byte at a time."""
-        distance = np.abs(targets - origins[self._word_of[targets]])
-        order = np.argsort(distance * len(self._word_of) + targets)
+        """The log weight of all paths from a part's origin to each node, for all parts at once, a byte at a time."""
+        distance = np.abs(targets - origins[self._part_of[targets]])
+        order = np.argsort(distance * len(self._part_of) + targets)
         sources, targets, weights = sources[order], targets[order], log_weights[self._pieces[order]]
         first_edges = np.flatnonzero(np.diff(targets, prepend=-1))
         nodes, bounds = targets[first_edges], np.append(first_edges, len(order))
         first_nodes = np.flatnonzero(np.diff(distance[order[first_edges]], prepend=-1))
 
-        totals = np.zeros(len(self._word_of))
+        totals = np.zeros(len(self._part_of))
         for low, high in pairwise([*first_nodes.tolist(), len(nodes)]):
             edges = slice(bounds[low], bounds[high])
             arriving = totals[sources[edges]] + weights[edges]
