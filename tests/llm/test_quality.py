@@ -9,6 +9,7 @@ from tidewell.llm import queries
 from tidewell.llm.quality import Rules, judge_quality, lines_from_document_labels, train_line_model
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+EXAMPLES = "text string, boilerplate array<boolean>"
 
 
 def counted(doc_id, text):
@@ -64,6 +65,18 @@ def test_the_share_of_content_decides(spark, model):
     assert not mostly_menus["kept"] and not mostly_menus["base_failed"]
 
 
+def test_a_very_long_example_is_learned_from_to_its_end(spark):
+    lines = [f"Line {number} is plain." for number in range(50_000)] + [f"| {number} |" for number in range(300)]
+    examples = frame(spark, EXAMPLES, [("\n".join(lines), [line.startswith("|") for line in lines]), ("bare", None)])
+    docs = documents(spark, [(1, "\n".join(lines[-310:-290]))])
+    assert dicts(judge_quality(docs, train_line_model(examples)))[0]["content"] == "\n".join(lines[-310:-300])
+
+
+def test_an_example_needs_a_label_for_each_line(spark):
+    with pytest.raises(ValueError, match="one label for each"):
+        train_line_model(frame(spark, EXAMPLES, [("a\nb", [True, False, True])]), example_lines=2)
+
+
 def test_no_labels_and_no_documents(spark):
     docs = documents(spark, [(1, "| a |\n| b |")])
     model = train_line_model(lines_from_document_labels(docs, frame(spark, "doc_id long, quality int", [(1, None)])))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm import crf
 from tidewell.llm.documents import doc_id, labelled_sample, text_bytes
-from tidewell.llm.tasks import PerWorker, map_texts
+from tidewell.llm.tasks import PerWorker, map_rows, map_texts
 from tidewell.sources.storage import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -69,17 +69,23 @@ def lines_from_document_labels(docs: DataFrame, labels: DataFrame, most_examples
     )
 
 
-def train_line_model(examples: DataFrame, most_examples: int = 5000, penalty: float = 1.0) -> crf.Crf:
+def train_line_model(
+    examples: DataFrame, most_examples: int = 5000, penalty: float = 1.0, example_lines: int = 256
+) -> crf.Crf:
     """Fit the field to a table of ``text`` and ``boilerplate``, which has a boolean for each line with a word.
 
-    A larger table is sampled down to ``most_examples`` rows. Without examples, every line is content.
+    A text with more than ``example_lines`` lines gives several examples, and they are all sampled down to
+    ``most_examples``. The two bound the memory and the time of the fit. Without examples, every line is content.
     """
 
-    def describe(texts: list[bytes]) -> list[tuple]:
-        return [(_line_features([_lines(text)]).tobytes(),) for text in texts]
+    def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text, marks in rows:
+            features = _line_features([_lines(text)])
+            for start in range(0, max(len(features), len(marks)), example_lines):
+                yield features[start : start + example_lines].tobytes(), marks[start : start + example_lines]
 
-    described = examples.select(map_texts(text_bytes(), describe, "features binary").alias("lines"), "boilerplate")
-    described = described.select("lines.features", "boilerplate").dropna()
+    marked = examples.select(text_bytes(), "boilerplate").dropna()
+    described = map_rows(marked, describe, "features binary, boilerplate array<boolean>")
     chosen = described.orderBy(F.xxhash64("features", "boilerplate")).limit(most_examples).collect()
     if any(len(own) != _TRAITS * len(marks) for own, marks in chosen):
         raise ValueError("an example needs one label for each of its lines with a word")
