@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.helpers import dicts, tuples
+from tests.helpers import dicts, frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 from tidewell.llm import queries
 from tidewell.llm.packing import assemble, cut_pieces, pack, plan_packing
@@ -71,6 +72,13 @@ def test_documents_can_be_read_back_from_the_sequences(spark, name):
         assert sequences[number][length:] == ([] if length.bit_count() == 1 else [9] * (48 - length))
 
 
+def test_a_document_of_millions_of_tokens_is_cut_whole(spark):
+    ids = np.arange(4_000_001, dtype=ID_TYPE)
+    pieces = cut_pieces(frame(spark, "doc_id long, ids binary", [(1, ids.tobytes())]).repartition(1), 256)
+    expected = [(start, zlib.crc32(ids[start : start + 256])) for start in range(0, len(ids), 256)]
+    assert tuples(pieces.select("start", F.crc32("ids"))) == expected
+
+
 def test_no_documents(spark):
     assert tuples(queries.packing_layout(documents(spark, []))) == []
 

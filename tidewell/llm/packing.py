@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.skew import with_running_total
@@ -45,17 +45,21 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     A piece has doc_id, start (its document's ids before it), length, doc_tokens and ids.
     """
     width = ID_TYPE.itemsize
-    total = (F.length("ids") / width).cast("long")
-    pieces = F.transform(
-        F.sequence(F.lit(0), total - 1, F.lit(capacity)),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.least(total - start, F.lit(capacity)).alias("length"),
-            total.alias("doc_tokens"),
-            F.substring("ids", (start * width + 1).cast("int"), capacity * width).alias("ids"),
-        ),
-    )
-    return tokenized.select("doc_id", F.inline(pieces))
+
+    def pieces(ids: Column) -> Column:
+        total = (F.length(ids) / width).cast("long")
+        return F.transform(
+            F.sequence(F.lit(0), total - 1, F.lit(capacity)),
+            lambda start: F.struct(
+                start.alias("start"),
+                F.least(total - start, F.lit(capacity)).alias("length"),
+                total.alias("doc_tokens"),
+                F.substring(ids, (start * width + 1).cast("int"), capacity * width).alias("ids"),
+            ),
+        )
+
+    # Spark copies a binary column whenever it is read, which would be for every piece. A lambda's argument is not.
+    return tokenized.select("doc_id", F.inline(F.flatten(F.transform(F.array("ids"), pieces))))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
