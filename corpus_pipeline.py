@@ -3,12 +3,20 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return rows of their input with all their columns, whatever those are called. A null text counts as empty, and
 no documents give no rows.
+
+``run`` returns where every piece of a document lies. ``write_sequences``, which is also what this file does as a
+script, stores the token ids themselves and can be resumed.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.llm import exact_dedup, mixing, near_dedup, queries, toxicity
+from tidewell.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
 from tidewell.llm.bottom_k import Similarity
+from tidewell.llm.stages import StageResult, run_stages
+from tidewell.session import build_session
 from tidewell.sources import storage
 
 
@@ -61,3 +69,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             storage.discard(spark, previous)
         docs, previous = spark.read.parquet(folder), folder
     return docs
+
+
+def write_sequences(spark: SparkSession, tables: str, output: str, pad_id: int = 0) -> list[StageResult]:
+    """Store the result of every stage under ``output``. The last has the rows of ``packing.assemble``, to train on.
+
+    Called again after a stop, it goes on after the last stage that was finished.
+    """
+
+    def assemble_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        packed = packing.pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+        return packing.assemble(packed, queries.SEQUENCE_TOKENS, pad_id)
+
+    return run_stages(spark, [*STAGES[:-1], (f"sequences_padded_with_{pad_id}", assemble_sequences)], tables, output)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run ``write_sequences``, and print how many rows each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results; give the same one again to resume")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills up a sequence")
+    args = parser.parse_args(argv)
+    for result in write_sequences(spark or build_session(), args.tables, args.output, args.pad_id):
+        print(f"{result.name}: {result.rows_in} rows in, {result.rows_out} out, in {result.folder}")
+
+
+if __name__ == "__main__":
+    main()

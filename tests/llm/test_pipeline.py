@@ -3,11 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.helpers import dicts, frame, tuples
 from tests.llm.corpus import documents, edited, prose
+from tidewell.llm.tokens import ID_TYPE, vocabulary_file
 from tidewell.sources import storage
 
 
@@ -65,5 +68,20 @@ def test_every_stage_takes_effect_although_shuffle_output_keeps_getting_lost(spa
     assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == ids["packing"]
 
 
+def test_the_script_stores_the_tokens_of_the_documents_that_stay(spark, corpus, capsys, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[1], corpus_pipeline.STAGES[-1]])
+    texts = [" ".join(prose(random.Random(length), length)) for length in (0, 30, 3000)]
+    folder = corpus(enumerate(texts * 2), [])
+    corpus_pipeline.main([folder, f"{folder}/output", "--pad-id", "60000"], spark)
+
+    deduplicated, packed = capsys.readouterr().out.splitlines()
+    assert deduplicated.startswith("exact_dedup: 6 rows in, 3 out")
+    sequences = [np.frombuffer(row["ids"], ID_TYPE) for row in dicts(spark.read.parquet(packed.split()[-1]))]
+    tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
+    expected = [token for text in texts for token in (*tokenizer.encode(text, add_special_tokens=False).ids, 2)]
+    assert {len(ids) for ids in sequences} == {4096}
+    assert Counter(token for ids in sequences for token in ids.tolist() if token != 60000) == Counter(expected)
+
+
 def test_no_documents(spark, corpus):
     assert tuples(corpus_pipeline.run(spark, corpus([], []))) == []

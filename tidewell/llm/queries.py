@@ -89,11 +89,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(read_documents(spark, folder))
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of the documents, in pieces that fit in a training sequence."""
+    tokenized = tokens.tokenize(docs, tokens.vocabulary_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return packing.cut_pieces(tokenized, SEQUENCE_TOKENS)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents, with a checksum in place of their ids."""
-    tokenized = tokens.tokenize(docs, tokens.vocabulary_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    pieces = packing.cut_pieces(tokenized, SEQUENCE_TOKENS)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    digested = token_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digested, SEQUENCE_TOKENS)
 
 
