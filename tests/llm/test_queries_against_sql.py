@@ -8,6 +8,7 @@ from tidewell.llm import queries, queries_sql
     ("query", "statement"),
     [
         pytest.param(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES, id="exact_duplicates"),
+        pytest.param(queries.near_duplicates, queries_sql.NEAR_DUPLICATES, id="near_duplicates"),
         pytest.param(queries.repeated_passages, queries_sql.REPEATED_PASSAGES, id="repeated_passages"),
     ],
 )

@@ -32,3 +32,36 @@ SELECT doc_id,
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+NEAR_DUPLICATES = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'
+           ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id,
+           list_distinct([
+               array_to_string(words[start:start + 4], ' ')
+               FOR start IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
+           ]) AS shingles
+    FROM texts
+), members AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT one.doc_id, other.doc_id AS linked_id
+    FROM members one JOIN members other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS reached_id FROM sets
+    UNION
+    SELECT reached.doc_id, linked_id FROM reached JOIN links ON reached_id = links.doc_id
+), components AS (
+    SELECT doc_id, min(reached_id) AS component_id FROM reached GROUP BY doc_id
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN components USING (doc_id)
+"""
