@@ -63,6 +63,17 @@ def test_a_long_word_falls_into_parts_where_no_piece_spans():
     assert lattice.expected_pieces(log_weights, np.array([2])) @ list(map(len, PIECES)) == pytest.approx(1_200_002)
 
 
+@pytest.mark.parametrize("block_bytes", [5, 8, 33])
+def test_sweeping_in_blocks_gives_the_same_sums(block_bytes, monkeypatch):
+    pieces = [b" ", b"a", b"b", b" a", b"aa", b"ab", b"ba", b"aba", b"aaaaa"]
+    lattice = Lattice(PieceTrie(pieces), [b"a" * 100, b"b", b"ab" * 40 + b"b" + b"aab" * 11, b"a" * 39, b"aaaaa"])
+    log_weights, counts = np.log(np.random.default_rng(0).dirichlet(np.ones(len(pieces)))), np.arange(1, 6)
+    whole = [*lattice.log_probabilities(log_weights), *lattice.expected_pieces(log_weights, counts)]
+    monkeypatch.setattr("tidewell.llm.lattice.BLOCK_BYTES", block_bytes)
+    blocked = [*lattice.log_probabilities(log_weights), *lattice.expected_pieces(log_weights, counts)]
+    assert blocked == pytest.approx(whole, rel=1e-10)
+
+
 @pytest.mark.parametrize("common_words", [0, 20])
 def test_scores_of_odd_rows_with_and_without_common_words(spark, common_words):
     rng = random.Random(9)

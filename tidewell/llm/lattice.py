@@ -6,6 +6,9 @@ from itertools import pairwise
 import numpy as np
 import sentencepiece
 
+# Parts are swept in blocks of this many bytes, side by side. No piece is longer than that.
+BLOCK_BYTES = 4096
+
 _WORD_START = "▁"
 
 
@@ -51,8 +54,8 @@ class PieceTrie:
 class Lattice:
     """The lattices of some words, side by side: a node between any two bytes, and an edge for every piece that fits.
 
-    Every segmentation passes the nodes that no piece spans, so a word falls into independent *parts* there. A sweep
-    takes as many steps as the longest part has bytes, even in a script without spaces or in encoded data.
+    Every segmentation passes the nodes that no piece spans, so a word falls into independent *parts* there. They are
+    short even in a script without spaces or in encoded data.
     """
 
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]):
@@ -91,17 +94,41 @@ class Lattice:
         return np.bincount(self._pieces, np.exp(through) * word_counts[self._word_of_part][part], len(log_weights))
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, log_weights: np.ndarray):
-        """The log weight of all paths from a part's origin to each node, for all parts at once, a byte at a time."""
-        distance = np.abs(targets - origins[self._part_of[targets]])
-        order = np.argsort(distance * len(self._part_of) + targets)
-        sources, targets, weights = sources[order], targets[order], log_weights[self._pieces[order]]
-        first_edges = np.flatnonzero(np.diff(targets, prepend=-1))
-        nodes, bounds = targets[first_edges], np.append(first_edges, len(order))
-        first_nodes = np.flatnonzero(np.diff(distance[order[first_edges]], prepend=-1))
-
-        totals = np.zeros(len(self._part_of))
-        for low, high in pairwise([*first_nodes.tolist(), len(nodes)]):
-            edges = slice(bounds[low], bounds[high])
-            arriving = totals[sources[edges]] + weights[edges]
-            totals[nodes[low:high]] = np.logaddexp.reduceat(arriving, bounds[low:high] - bounds[low])
+        """The log weight of all paths from a part's origin to each node.
+
+        A block is entered from one of the few nodes before it. The paths from each of those are summed in all blocks
+        at once, and the blocks are then chained.
+        """
+        n_nodes, weights = len(self._part_of), log_weights[self._pieces]
+        offsets = np.arange(n_nodes) - origins[self._part_of]
+        block, step = np.divmod(np.abs(offsets) - 1, BLOCK_BYTES)
+        if block.max() < 1:
+            return _sum_paths(np.zeros(n_nodes), sources, targets, weights, step)
+
+        behind = np.abs(targets - sources) - step[targets].astype(np.int32) - 1
+        entries = np.arange(behind.max() + 1)
+        within = np.zeros((n_nodes + len(entries), len(entries)))
+        within[n_nodes:] = np.where(np.eye(len(entries)), 0, -np.inf)
+        _sum_paths(within, np.where(behind < 0, sources, n_nodes + behind), targets, weights[:, None], step)
+
+        totals, by_block = within[:n_nodes, 0].copy(), np.argsort(block, kind="stable")
+        for nodes in np.split(by_block, block[by_block].searchsorted(np.arange(block.max()) + 1))[1:]:
+            before = nodes[:, None] - np.sign(offsets[nodes, None]) * (step[nodes, None] + 1 + entries)
+            totals[nodes] = np.logaddexp.reduce(totals[before] + within[nodes], axis=1)
         return totals
+
+
+def _sum_paths(
+    totals: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """The forward recursion in log space. It fills in the ``totals`` of all targets with the same ``step`` at once."""
+    order = np.argsort(step[targets] * len(step) + targets)
+    sources, targets, weights = sources[order], targets[order], weights[order]
+    first_edges = np.flatnonzero(np.diff(targets, prepend=-1))
+    nodes, bounds = targets[first_edges], np.append(first_edges, len(order))
+    first_nodes = np.flatnonzero(np.diff(step[nodes], prepend=-1))
+    for low, high in pairwise([*first_nodes.tolist(), len(nodes)]):
+        edges = slice(bounds[low], bounds[high])
+        arriving = totals[sources[edges]] + weights[edges]
+        totals[nodes[low:high]] = np.logaddexp.reduceat(arriving, bounds[low:high] - bounds[low])
+    return totals
