@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -128,6 +129,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and return how many pass through shuffles on the way, to three digits for each shuffle."""
+    rows._jdf.queryExecution().toRdd().count()
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+).*\n.*- Exchange", plan_of(rows))
+    return int(sum(map(float, counts)))
+
+
+@contextmanager
+def shuffles_of_writes():
+    """Gives a list that receives the ``shuffled_rows`` of everything that is written as Parquet in the block."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, *args, **options):
+        counts.append(shuffled_rows(writer._df.select("*")))
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield counts
+
+
 def new_process():
     """Within this block, nothing that was written before counts as made by this run."""
     return mock.patch.object(storage, "_made_in_this_run", set())

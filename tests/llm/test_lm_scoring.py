@@ -4,13 +4,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, tuples
+from tests.helpers import assert_rows, shuffles_of_writes, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, utf8
 from tidewell.llm import queries
-from tidewell.llm.lattice import Lattice, PieceTrie, read_pieces
+from tidewell.llm.lattice import Lattice, PieceTrie, ShortLattice, read_pieces
 from tidewell.llm.lm_scoring import score_documents
 from tidewell.llm.tokens import vocabulary_file
 
@@ -107,3 +108,22 @@ def test_nothing_to_learn_from_and_no_documents(spark):
     [(*counts, score)] = tuples(score_documents(documents(spark, [(1, "a")]), PIECES, F.lit(True)))
     assert counts == [1, True, 2, 0, 0, 0.0] and -10 < score < 0
     assert tuples(score_documents(documents(spark, []), PIECES, F.lit(False))) == []
+
+
+@pytest.mark.parametrize("scale", [1, 1e-12])
+def test_short_words_get_the_same_sums_without_logarithms(scale):
+    rng, trie, log_weights = random.Random(3), PieceTrie(list(PIECES)), np.log(np.array([*PIECES.values()]) * scale)
+    longest = ShortLattice.longest_word(log_weights)
+    words = [b"", b"z" * longest, *(bytes(rng.choices(b"atatonei\0\xff", k=size)) for size in range(1, longest + 1))]
+    short, general, counts = ShortLattice(trie, pa.array(words)), Lattice(trie, words), np.arange(len(words)) * 10**9
+    assert short.log_probabilities(log_weights) == pytest.approx(general.log_probabilities(log_weights), rel=1e-12)
+    expected = general.expected_pieces(log_weights, counts)
+    assert short.expected_pieces(log_weights, counts) == pytest.approx(expected, rel=1e-10)
+
+
+def test_rare_words_are_not_shuffled_once_per_occurrence(spark):
+    rows = [(doc_id, f"one tat w{doc_id} {'z' * 60} " * 500) for doc_id in range(20)]
+    with shuffles_of_writes() as shuffled:
+        scored = score_documents(documents(spark, rows), PIECES, F.col("doc_id") == 3, common_words=0)
+    assert 0 < sum(shuffled) < 1000
+    assert_rows(scored.drop("score"), word_model(rows, lambda doc_id: doc_id == 3))

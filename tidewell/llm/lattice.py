@@ -4,11 +4,16 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 # Parts are swept in blocks of this many bytes, side by side. No piece is longer than that.
 BLOCK_BYTES = 4096
+SHORT_WORD_BYTES = 32
 
+# A double keeps its full precision down to a logarithm of -708.
+_LEAST_LOG = -690
 _WORD_START = "▁"
 
 
@@ -118,6 +123,61 @@ class Lattice:
         return totals
 
 
+class ShortLattice:
+    """As ``Lattice``, for words so short that plain products of weights do not underflow.
+
+    The edges are found position by position in all words at once. That is the order of a sweep, so nothing is sorted.
+    """
+
+    def __init__(self, trie: PieceTrie, words: pa.Array):
+        ended = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b"\n", b"")
+        spelled, sizes = np.frombuffer(ended.buffers()[2], np.uint8), pc.binary_length(ended).to_numpy()
+        firsts, steps = sizes.cumsum() - sizes, trie.steps.ravel()
+        self._shape, self._lasts, self._edges = (sizes.max(), len(words)), (sizes - 1, np.arange(len(words))), []
+        for start in range(sizes.max() - 1):
+            owners, end = np.flatnonzero(sizes > start + 1), start + 1
+            nodes = trie.steps[1].take(spelled.take(firsts.take(owners) + start)).astype(np.intp)
+            while len(owners):
+                self._edges.append((start, end, owners, trie.piece_at.take(nodes) + 1))
+                nodes = steps.take(nodes * 256 + spelled.take(firsts.take(owners) + end))
+                alive = np.flatnonzero(nodes > 0)
+                owners, nodes, end = owners.take(alive), nodes.take(alive).astype(np.intp), end + 1
+
+    @staticmethod
+    def longest_word(log_weights: np.ndarray) -> int:
+        """The most bytes that a word may have under these weights."""
+        return min(SHORT_WORD_BYTES, int(_LEAST_LOG / log_weights.min()) - 1)
+
+    def log_probabilities(self, log_weights: np.ndarray) -> np.ndarray:
+        """As ``Lattice.log_probabilities``."""
+        return np.log(self._forward(self._weights(log_weights))[self._lasts])
+
+    def expected_pieces(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """As ``Lattice.expected_pieces``."""
+        weights = self._weights(log_weights)
+        forward, backward, uses = self._forward(weights), np.zeros(self._shape), []
+        backward[self._lasts] = 1
+        totals = forward[self._lasts]
+        for start, end, owners, pieces in reversed(self._edges):
+            onward = weights.take(pieces) * backward[end].take(owners)
+            backward[start][owners] += onward
+            uses.append(forward[start].take(owners) * onward / totals.take(owners) * word_counts.take(owners))
+        pieces = np.concatenate([edge[-1] for edge in reversed(self._edges)])
+        return np.bincount(pieces, np.concatenate(uses), len(weights))[1:]
+
+    @staticmethod
+    def _weights(log_weights: np.ndarray) -> np.ndarray:
+        """Edges count pieces from 1. Those with 0 only lead on to longer pieces, and weigh nothing."""
+        return np.append(0, np.exp(log_weights))
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        totals = np.zeros(self._shape)
+        totals[0] = 1
+        for start, end, owners, pieces in self._edges:
+            totals[end][owners] += totals[start].take(owners) * weights.take(pieces)
+        return totals
+
+
 def _sum_paths(
     totals: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, step: np.ndarray
 ) -> np.ndarray:

@@ -6,32 +6,33 @@ worked out only once. The vocabulary's scores are the starting weights; expectat
 the training documents, without adding or removing a piece.
 
 The table of words grows with the corpus and stays distributed. Its commonest words, up to a fixed number, are sent
-to every task, and only the occurrences of the others are shuffled to meet their scores.
+to every task. Each block of texts asks for any other word once, however often it occurs there.
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.documents import doc_id, text_bytes
-from tidewell.llm.lattice import Lattice, PieceTrie
-from tidewell.llm.skew import busy_keys, spread_join
-from tidewell.llm.tasks import SLICE_BYTES, PerWorker, chunks, map_rows, map_texts
+from tidewell.llm.lattice import Lattice, PieceTrie, ShortLattice
+from tidewell.llm.tasks import SLICE_BYTES, PerWorker, chunks, map_blocks
 from tidewell.sources.storage import materialize, temporary_stages
 
 LATTICE_BYTES = 1 << 17
 BYTES_COMBINED_AT_ONCE = 1 << 24
-ROW_OVERHEAD_BYTES = 128
+TEXT_BLOCK_BYTES = 1 << 23
 COMMON_WORD_BYTES = 48
 
 _END = b""
 _SUMS = ("n_known", "base_score", "score")
+_COUNTED = "word binary, trained long, count long"
+_SUMMED = "doc_id long, held_out boolean, n_tokens long, n_known double, base_score double, score double"
 
 
 def score_documents(
@@ -50,7 +51,7 @@ def score_documents(
     texts = docs.select(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_bytes())
     trie = PerWorker(spark, PieceTrie, list(pieces))
     with temporary_stages(spark) as keep:
-        counts = map_rows(texts.drop("doc_id"), _count_tokens, "word binary, trained long, count long")
+        counts = map_blocks(texts.drop("doc_id"), _count_tokens, _COUNTED, SLICE_BYTES)
         words = materialize(counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("trained", "count"))))
         trained = F.col("trained")
         totals = words.agg(F.sum(trained), F.count_if(trained > 0), F.sum(F.when(F.col("word") == _END, trained)))
@@ -74,28 +75,30 @@ def _tokens(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return tokens.dictionary, tokens.indices.to_numpy(), lists.offsets.to_numpy()
 
 
-def _count_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Each token with its counts in training and in all. Slices of rows are counted, and their counts combined."""
+def _count_tokens(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each token with its counts in training and in all. Blocks of rows are counted, and their counts combined."""
 
-    def count_slice(some: list[tuple]) -> tuple[pa.Array, np.ndarray]:
-        held_out, texts = zip(*some)
-        distinct, places, bounds = _tokens(texts)
-        counts = np.bincount(places)
+    def count_block(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        distinct, places, bounds = _tokens(block["text"].to_pylist())
+        counts, held_out = np.bincount(places), block["held_out"].to_numpy(zero_copy_only=False)
         unseen = np.bincount(places[np.repeat(held_out, np.diff(bounds))], minlength=len(counts))
         return distinct, np.stack([counts - unseen, counts])
 
-    slices = map(count_slice, chunks(rows, lambda row: len(row[1]) + ROW_OVERHEAD_BYTES, SLICE_BYTES))
-    for some in chunks(slices, lambda counted: counted[0].nbytes + counted[1].nbytes, BYTES_COMBINED_AT_ONCE):
+    for some in chunks(map(count_block, blocks), lambda own: own[0].nbytes + own[1].nbytes, BYTES_COMBINED_AT_ONCE):
         distinct, counts = zip(*some)
         words = pa.concat_arrays(distinct).dictionary_encode()
-        sums = (np.bincount(words.indices.to_numpy(), own).astype(np.int64).tolist() for own in np.hstack(counts))
-        yield from zip(words.dictionary.to_numpy(zero_copy_only=False), *sums)
-    pa.default_memory_pool().release_unused()
+        sums = (np.bincount(words.indices.to_numpy(), own).astype(np.int64) for own in np.hstack(counts))
+        yield words.dictionary, *sums
 
 
-def _lattices(trie: PerWorker, rows: Iterator[tuple]) -> Iterator[tuple[Lattice, list[tuple]]]:
-    for some in chunks(rows, lambda row: len(row[0]) + 2, LATTICE_BYTES):
-        yield Lattice(trie.get(), [row[0] for row in some]), some
+def _lattices(trie: PieceTrie, words: pa.Array, log_weights: np.ndarray) -> Iterator[tuple]:
+    """Lattices that hold all the words between them, each with the places of its own."""
+    sizes = pc.binary_length(words).to_numpy()
+    is_short = sizes <= ShortLattice.longest_word(log_weights)
+    if is_short.any():
+        yield ShortLattice(trie, words.filter(is_short)), np.flatnonzero(is_short)
+    for places in chunks(np.flatnonzero(~is_short).tolist(), lambda place: int(sizes[place]) + 2, LATTICE_BYTES):
+        yield Lattice(trie, words.take(places).to_pylist()), places
 
 
 def _fit_weights(
@@ -113,23 +116,27 @@ def _fit_weights(
 
 
 def _expected_uses(trained: DataFrame, trie: PerWorker, log_weights: np.ndarray) -> np.ndarray:
-    def expect(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def expect(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         uses = np.zeros(len(log_weights))
-        for lattice, some in _lattices(trie, rows):
-            uses += lattice.expected_pieces(log_weights, np.array([count for _, count in some]))
-        return zip(np.flatnonzero(uses).tolist(), uses[uses > 0].tolist())
+        for block in blocks:
+            for lattice, places in _lattices(trie.get(), block["word"], log_weights):
+                uses += lattice.expected_pieces(log_weights, block["trained"].to_numpy()[places])
+        yield np.flatnonzero(uses), uses[uses > 0]
 
-    found = map_rows(trained, expect, "piece long, uses double").groupBy("piece").sum("uses").toArrow()
+    found = map_blocks(trained, expect, "piece long, uses double", SLICE_BYTES).groupBy("piece").sum("uses").toArrow()
     return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(log_weights))
 
 
 def _score_words(words: DataFrame, trie: PerWorker, log_weights: np.ndarray, log_end: float) -> DataFrame:
-    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for lattice, some in _lattices(trie, rows):
-            for row, own in zip(some, lattice.log_probabilities(log_weights).tolist()):
-                yield *row, (log_end if row[0] == _END else own) / math.log(10)
+    def score(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for block in blocks:
+            scores = np.empty(len(block))
+            for lattice, places in _lattices(trie.get(), block["word"], log_weights):
+                scores[places] = lattice.log_probabilities(log_weights)
+            scores[pc.equal(block["word"], _END).to_numpy(zero_copy_only=False)] = log_end
+            yield *block.columns, scores / math.log(10)
 
-    return map_rows(words, score, "word binary, trained long, count long, score double")
+    return map_blocks(words, score, f"{_COUNTED}, score double", SLICE_BYTES)
 
 
 def _least_common_count(words: DataFrame, most: int) -> int:
@@ -143,33 +150,54 @@ def _least_common_count(words: DataFrame, most: int) -> int:
 
 
 class _CommonWords:
-    def __init__(self, words: list[bytes], values: np.ndarray):
-        self._numbers = {word: number for number, word in enumerate(words, 1)}
-        self._values = np.vstack([np.zeros(len(_SUMS)), values])
+    def __init__(self, spelled: bytes, sizes: np.ndarray, values: np.ndarray):
+        buffers = map(pa.py_buffer, (np.append(0, sizes.cumsum()).astype(np.int32), spelled))
+        self._words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, *buffers])
+        self._values = np.vstack([values, np.zeros(len(_SUMS))])
+
+    def sum_up(self, texts: list[bytes]) -> list:
+        """Columns with each text's number of tokens, the sums over its common ones, and what it needs of the others.
 
-    def sum_up(self, texts: list[bytes]) -> Iterator[tuple]:
-        """Per text: its number of tokens, the sums over its common ones, and the others."""
+        Those are numbered as they first appear. A text has the numbers of all its rare tokens, the words that are
+        new in it, and the number of the first of these.
+        """
         distinct, places, bounds = _tokens(texts)
-        distinct = distinct.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, distinct.tolist(), repeat(0)), np.int64, len(distinct))
-        sums = (np.add.reduceat(own.take(places), bounds[:-1]).tolist() for own in self._values[numbers].T)
-        at = np.flatnonzero((numbers == 0)[places])
-        rare = distinct[places[at]].tolist()
-        return zip(np.diff(bounds).tolist(), *sums, (rare[low:high] for low, high in pairwise(at.searchsorted(bounds))))
+        known = pc.index_in(distinct, self._words).fill_null(-1).to_numpy()
+        sums = [np.add.reduceat(own.take(places), bounds[:-1]) for own in self._values[known].T]
+        is_rare = known < 0
+        at = np.flatnonzero(is_rare[places])
+        numbers, edges = (is_rare.cumsum(dtype=np.int32) - 1)[places[at]], at.searchsorted(bounds)
+        firsts = np.append(0, np.maximum.accumulate(numbers) + 1)[edges]
+        rare, new = pa.ListArray.from_arrays(edges, numbers), pa.ListArray.from_arrays(firsts, distinct.filter(is_rare))
+        return [np.diff(bounds), *sums, rare, new, firsts[:-1]]
+
+
+def _add_rare(rows: pa.Table, words: pa.Table) -> pa.Table:
+    """Complete the sums of one block's rows, given the values of its rare words."""
+    rare, order = rows["rare"].combine_chunks(), np.argsort(words["number"].to_numpy())
+    owners, places = rare.value_parent_indices().to_numpy(), order[rare.flatten().to_numpy()]
+    result = rows.select(["doc_id", "held_out", "n_tokens"])
+    for name in _SUMS:
+        rest = np.bincount(owners, words[name].to_numpy()[places], len(rows))
+        result = result.append_column(name, pa.array(rows[name].to_numpy() + rest))
+    return result
 
 
 def _sum_per_row(texts: DataFrame, scored: DataFrame, common_words: int) -> DataFrame:
     is_common = (F.col("count") >= _least_common_count(scored, common_words)) & (F.length("word") <= COMMON_WORD_BYTES)
     words, *values = (column.to_numpy() for column in scored.where(is_common).select("word", *_SUMS).toArrow().columns)
-    common = PerWorker(texts.sparkSession, _CommonWords, words.tolist(), np.column_stack(values))
-
-    schema = f"n_tokens long, {' double, '.join(_SUMS)} double, rare array<binary>"
-    own = map_texts(F.col("text"), lambda batch: common.get().sum_up(batch), schema).alias("own")
-    rows = texts.select("doc_id", "held_out", own).select("doc_id", "held_out", "own.*")
-    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-
-    rare, occurrences = scored.where(~is_common), rows.select("row_no", F.explode("rare").alias("word"))
-    met = spread_join(occurrences, rare.select("word", *_SUMS), "word", busy_keys(rare, "word"), "row_no")
-    rest = met.groupBy("row_no").agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("rest"))
-    totals = {name: F.col(name) + F.zeroifnull(F.col("rest")[name]) for name in _SUMS}
-    return rows.join(rest, "row_no", "left").withColumns(totals)
+    sizes = np.fromiter(map(len, words), np.int32, len(words))
+    common = PerWorker(texts.sparkSession, _CommonWords, b"".join(words), sizes, np.column_stack(values))
+
+    def sum_common(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+            own = common.get().sum_up(block["text"].to_pylist())
+            yield block["doc_id"], block["held_out"], *own, np.full(len(block), number)
+
+    schema = f"{_SUMMED}, rare array<int>, new array<binary>, first_new int, block long"
+    rows = materialize(map_blocks(texts, sum_common, schema, TEXT_BLOCK_BYTES))
+    asked = rows.select(F.col("block").alias("asker"), "first_new", F.posexplode("new").alias("place", "word"))
+    asked = asked.select("asker", (F.col("first_new") + F.col("place")).alias("number"), "word")
+    # Both sides grow with the corpus, and their files understate their size, so neither is broadcast.
+    met = asked.join(scored.where(~is_common).hint("merge"), "word").select("asker", "number", *_SUMS)
+    return rows.drop("new", "first_new").groupBy("block").cogroup(met.groupBy("asker")).applyInArrow(_add_rare, _SUMMED)

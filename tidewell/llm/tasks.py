@@ -70,6 +70,20 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
     return rows.mapInArrow(run, schema)
 
 
+def map_blocks(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str, block_bytes: int
+) -> DataFrame:
+    """Stream each partition through ``work`` in Arrow blocks. It yields whole columns, so no row becomes an object."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(block for batch in batches for block in _slices(batch, block_bytes)):
+            yield from pa.table(list(columns), schema=arrow_schema).to_batches(BATCH_ROWS)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[list[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -96,11 +110,11 @@ def chunks(items: Iterable, weigh: Callable[..., int], limit: int) -> Iterator[l
         yield chunk
 
 
-def _slices(values: pa.Array | pa.RecordBatch) -> Iterator:
-    if len(values) > 1 and values.nbytes > SLICE_BYTES:
+def _slices(values: pa.Array | pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator:
+    if len(values) > 1 and values.nbytes > most_bytes:
         half = len(values) // 2
-        yield from _slices(values.slice(0, half))
-        yield from _slices(values.slice(half))
+        yield from _slices(values.slice(0, half), most_bytes)
+        yield from _slices(values.slice(half), most_bytes)
     elif len(values):
         yield values
 
