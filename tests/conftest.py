@@ -39,3 +39,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write(folder)
     return str(folder)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins are planned as for large tables, where Spark broadcasts neither side unless it is told to."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, tuples
+from tests.helpers import assert_rows, shuffled_rows, shuffles_of_writes, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, utf8
 from tidewell.llm import queries, sampled_suffixes
 from tidewell.llm.deep_shallow import sort_suffixes
@@ -115,3 +115,19 @@ def test_internal_nodes_are_the_branching_repeats():
     tree = build_tree(["banana"[start:] for start in range(6)])
     found = {node.path[: node.depth]: node.leaves for node in internal_nodes(tree)}
     assert found == {"a": [1, 3, 5], "ana": [1, 3], "na": [2, 4]}
+
+
+def test_one_crowded_prefix_does_not_shuffle_the_other_suffixes(spark, no_broadcasts):
+    search = sampled_suffixes.Search(4, False, bytes, bytes, None, None)
+    samples = spark.range(10_000, 20_000).selectExpr(
+        "greatest(id, 10049) AS prefix",
+        "id AS order_id",
+        "id AS row_hash",
+        "array(0) AS places",
+        "0 AS lead",
+        "binary(right(string(id), 4)) AS context",
+    )
+    with shuffles_of_writes() as shuffled:
+        groups, _ = sampled_suffixes._partition(samples, search, 10)
+    assert sum(shuffled[1:]) + shuffled_rows(groups) < 1000
+    assert_rows(groups.drop("prefix"), samples.drop("prefix"))

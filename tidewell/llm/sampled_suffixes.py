@@ -24,6 +24,7 @@ from xxhash import xxh3_64_intdigest
 from tidewell.llm.documents import doc_id, row_hash, text_bytes
 from tidewell.llm.skew import busy_keys, spread_join
 from tidewell.llm.tasks import chunks, map_groups, map_rows
+from tidewell.operators.keyed import split_by_keys
 from tidewell.sources.storage import materialize, temporary_stages
 
 GROUP_SUFFIXES = 2048
@@ -143,8 +144,9 @@ def _partition(samples: DataFrame, search: Search, most: int) -> tuple[DataFrame
         crowded = materialize(sizes.where((F.col("count") > 1) & (F.col("weight") > most)))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, groups, suffixes), reduce(DataFrame.unionByName, findings)
-        counted = spread_join(suffixes, crowded, "prefix", busy_keys(crowded, "prefix"), "row_hash", "left")
-        groups.append(counted.where(F.col("count").isNull()).select(*_Sample._fields))
+        suspects, others = split_by_keys(suffixes, crowded, ["prefix"])
+        counted = spread_join(suspects, crowded, "prefix", busy_keys(crowded, "prefix"), "row_hash", "left")
+        groups += [others, counted.where(F.col("count").isNull()).select(*_Sample._fields)]
 
         pile = F.pmod(F.xxhash64("row_hash"), F.ceil(F.col("count") / SUFFIXES_AT_ONCE))
         piled = counted.where(F.col("count").isNotNull()).repartition("prefix", pile).sortWithinPartitions("prefix")

@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A filter of keys has at most this many words of 64 bits, however many keys there are, so it is safe to broadcast.
+FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 4
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
@@ -15,6 +19,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``others``, and those whose key is certainly not, without shuffling ``rows``.
+
+    Only the first need to enter a join. They are picked by a Bloom filter, which lets about 1% of the other rows
+    through at five million keys, and more beyond that. Both inputs must give the same rows whenever they are read.
+    """
+    digest, one = F.col("_digest"), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(digest, 32), FILTER_WORDS)
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), [F.call_function("shiftleft", one, at) for at in places])
+
+    # Equal values hash alike only if they have the same type.
+    common = rows.select(*keys).union(others.select(*keys)).schema
+    hashed = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common))).alias("_digest")
+    words = others.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", hashed).join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop("_digest", "_word", "_bits") for side in (passes, ~passes))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:
