@@ -17,7 +17,7 @@ from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.operators import selection, versions
 from tidewell.operators.binning import with_bin
 from tidewell.operators.columns import dimension_columns, spread_pairs
-from tidewell.operators.keyed import first_per_key, join_on
+from tidewell.operators.keyed import first_per_key, join_on, split_by_keys, split_repeated
 from tidewell.operators.versions import CORRECTION_RULES, WriteRules
 from tidewell.sources import single_measure_csv, storage, write_requests
 from tidewell.sources.records import Parsed
@@ -47,12 +47,24 @@ def with_identity(writes: DataFrame, table: Table) -> tuple[DataFrame, list[str]
     return writes, ["time", "measure_name", *dimension_columns(writes.schema)]
 
 
-def addressed(table: Table, writes: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The stored records that the writes aim at, in the writes' columns."""
+def _nearby(table: Table, writes: DataFrame) -> DataFrame:
     stored = storage.no_rows(table.spark, writes.schema)
     if table.exists:
         stored = stored.unionByName(table.read_around(writes), allowMissingColumns=True).select(*writes.columns)
-    return versions.addressed_by(stored, writes, identity)
+    return stored
+
+
+def addressed(table: Table, writes: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The stored records that the writes aim at, in the writes' columns."""
+    return versions.addressed_by(_nearby(table, writes), writes, identity)
+
+
+def _sort_out(table: Table, writes: DataFrame, identity: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``addressed`` records, the writes that may have a rival, and the lone ones, which are simply inserted."""
+    nearby = _nearby(table, writes)
+    contested, lone = split_repeated(writes, identity, split_by_keys(nearby, writes, identity)[0])
+    contested = storage.materialize(contested)
+    return versions.addressed_by(nearby, contested, identity), contested, lone
 
 
 def merge_newer(writes: DataFrame, table: Table, order: Sequence[str] = (), batch: Batch | None = None) -> int:
@@ -149,16 +161,17 @@ def _apply(
     lacks_time = F.col("time").isNull() | F.col(order[0]).isNull()
     is_refused = lacks_time | _is_expired(table)
     reason = F.when(lacks_time, "missing_time").otherwise("expired")
-    refused += (writes.where(is_refused).withColumn("outcome", reason),)
-    writes = writes.where(~is_refused)
     rules = WriteRules(identity, values, order)
-    decided = versions.decide_writes(addressed(table, writes, identity), writes, rules)
-    for rows in refused:
-        decided = decided.unionByName(rows, allowMissingColumns=True)
-    decided = storage.materialize(decided)
+    with storage.temporary_stages(table.spark) as keep:
+        writes = storage.materialize(writes)
+        stored, contested, lone = _sort_out(table, writes.where(~is_refused), identity)
+        decided = versions.decide_writes(stored, contested, rules)
+        for rows in (*refused, writes.where(is_refused).withColumn("outcome", reason)):
+            decided = decided.unionByName(rows, allowMissingColumns=True)
+        decided, lone = keep(decided), keep(lone)
     rejects.append(versions.refused(decided).hint("rebalance"), batch)
-    table.revise(versions.last_taken(decided, rules), identity, batch)
-    return decided
+    table.revise(versions.last_taken(decided, rules).unionByName(lone, allowMissingColumns=True), identity, batch)
+    return decided.unionByName(lone.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True)
 
 
 def _bin_means(records: DataFrame, width: timedelta, only: DataFrame | None = None) -> DataFrame:

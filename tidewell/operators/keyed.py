@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewell.sources.storage import materialize
+
 # A filter of keys has at most this many words of 64 bits, however many keys there are, so it is safe to broadcast.
 FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 4
@@ -39,6 +41,17 @@ def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tu
     return tuple(probed.where(side).drop("_digest", "_word", "_bits") for side in (passes, ~passes))
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str], *others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur again, among them or in ``others``, and those that certainly have theirs alone.
+
+    Only a hash of each key is shuffled, and the repeated ones are materialized. Keys have the same types throughout.
+    """
+    digest = F.xxhash64(*keys).alias("_key_hash")
+    hashes = reduce(DataFrame.union, [own.select(digest) for own in (rows, *others)])
+    repeated = materialize(hashes.groupBy("_key_hash").count().where(F.col("count") > 1).drop("count"))
+    return tuple(side.drop("_key_hash") for side in split_by_keys(rows.select("*", digest), repeated, ["_key_hash"]))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:
