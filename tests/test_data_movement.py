@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import START, assert_rows, shuffles_of_writes
+from tests.helpers import START, assert_rows, at, frame, shuffles_of_writes
+from tidewell.functions.times import SECOND
 from tidewell.jobs import upsert
+from tidewell.operators import interpolate, keyed
 from tidewell.sources.table import Table
 
 ROWS = 20_000
@@ -43,3 +45,16 @@ def test_readings_without_a_rival_are_not_shuffled_to_be_decided(spark, tmp_path
     assert ROWS <= sum(shuffled) < 2.1 * ROWS
     assert_rows(decided.groupBy("outcome").count(), [("inserted", ROWS), ("unchanged", 5), ("updated", 5)])
     assert_rows(table.read().groupBy("version").count(), [(1, ROWS - 5), (2, 5)])
+
+
+def largest_task(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
+def test_a_long_grid_is_aligned_in_bounded_portions(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 2000)
+    ends = [("a", name, at(seconds), float(seconds)) for name in "xy" for seconds in (0, ROWS)]
+    points = frame(spark, "factory string, measure_name string, time timestamp, value double", ends)
+    aligned = interpolate.align_measures(points, ["factory"], ["x", "y"], SECOND)
+    assert largest_task(aligned) < 1000
+    assert_rows(aligned, [("a", at(seconds), seconds, seconds) for seconds in range(ROWS + 1)])

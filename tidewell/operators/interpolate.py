@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.numbers import on_line
 from tidewell.functions.times import bin_time, instant, micros_between, next_tick, shift, step_micros
+from tidewell.operators.keyed import in_portions
 from tidewell.operators.ordering import SLAB, with_neighbours
 from tidewell.operators.spline import CHUNK_POINTS, spline_value, with_curvature
 
@@ -163,13 +164,15 @@ def align_measures(points: DataFrame, keys: Sequence[str], measures: Sequence[st
     """A column per measure, interpolated linearly on one epoch-aligned grid over each key's whole span.
 
     ``points`` has a ``measure_name``, and distinct times per key and measure. A measure is null
-    outside its own span.
+    outside its own span. The grid can be far larger than the points, so its size is measured first.
     """
     spans = points.groupBy(*keys).agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
     shared_grid = with_ticks(spans, next_tick("first_time", step), F.col("last_time"), step, "time")
+    ticks = spans.agg(F.sum(F.floor(micros_between("first_time", "last_time") / step_micros(step)) + 1)).first()[0] or 0
+    cells = resample(points, [*keys, "measure_name"], Grid(step, epoch_aligned=True))
+    cells = cells.unionByName(shared_grid.select(*keys, "time"), allowMissingColumns=True)
     return (
-        resample(points, [*keys, "measure_name"], Grid(step, epoch_aligned=True))
-        .unionByName(shared_grid.select(*keys, "time"), allowMissingColumns=True)
+        in_portions(cells, [*keys, "time"], ticks * (len(measures) + 1))
         .groupBy(*keys, "time")
         .agg(*[F.max(F.when(F.col("measure_name") == name, F.col("value"))).alias(name) for name in measures])
     )

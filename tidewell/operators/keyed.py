@@ -13,6 +13,8 @@ from tidewell.sources.storage import materialize
 FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 4
 
+TASK_ROWS = 250_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
@@ -52,6 +54,11 @@ def split_repeated(rows: DataFrame, keys: Sequence[str], *others: DataFrame) ->
     return tuple(side.drop("_key_hash") for side in split_by_keys(rows.select("*", digest), repeated, ["_key_hash"]))
 
 
+def in_portions(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Deal out about ``count`` rows by key, so that grouping them takes more tasks as they grow, not larger ones."""
+    return rows.repartition(max(-(-count // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:
