@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import START, assert_rows, at, frame, shuffles_of_writes
+from tests.helpers import START, assert_rows, at, frame, shuffled_rows, shuffles_of_writes
 from tidewell.functions.times import SECOND
 from tidewell.jobs import upsert
-from tidewell.operators import interpolate, keyed
+from tidewell.operators import interpolate, keyed, versions
 from tidewell.sources.table import Table
 
 ROWS = 20_000
@@ -31,6 +31,20 @@ def readings(spark, no_broadcasts):
     )
 
 
+@pytest.fixture
+def corrections(readings):
+    """A second version of every hundredth reading."""
+    sent = ["reading_id AS correction_id", "arrived_at AS sent_at", "2D AS measure_double", "2L AS version"]
+    return readings.where("reading_id % 100 = 0").selectExpr(*versions.READING_IDENTITY, *sent)
+
+
+@pytest.fixture
+def table(spark, tmp_path, readings):
+    table = Table(spark, tmp_path / "records", "time")
+    upsert.store_records(readings, table)
+    return table
+
+
 @pytest.fixture
 def rejects(spark, tmp_path):
     return Table(spark, tmp_path / "rejects")
@@ -58,3 +72,11 @@ def test_a_long_grid_is_aligned_in_bounded_portions(spark, monkeypatch):
     aligned = interpolate.align_measures(points, ["factory"], ["x", "y"], SECOND)
     assert largest_task(aligned) < 1000
     assert_rows(aligned, [("a", at(seconds), seconds, seconds) for seconds in range(ROWS + 1)])
+
+
+def test_reading_a_table_shuffles_only_its_revised_records(readings, corrections, table, rejects):
+    upsert.apply_readings(readings.withColumn("region", F.lit("other")), table, rejects)
+    upsert.apply_corrections(corrections, table, rejects)
+    assert 0 < shuffled_rows(table.read()) < ROWS / 10
+    assert_rows(table.read().groupBy("version").count(), [(1, 2 * ROWS - 200), (2, 200)])
+    assert not [name for name in table.read().columns if name.startswith("_")]

@@ -21,7 +21,7 @@ from tidewell.operators.keyed import first_per_key, join_on, split_by_keys, spli
 from tidewell.operators.versions import CORRECTION_RULES, WriteRules
 from tidewell.sources import single_measure_csv, storage, write_requests
 from tidewell.sources.records import Parsed
-from tidewell.sources.table import Batch, Table
+from tidewell.sources.table import ADDED, Batch, Table
 
 RECORD_COLUMNS = ("province", "region", "factory", "measure_name", "time", "version", *VALUE_COLUMNS)
 BIN_KEYS = ("binned_timestamp", "factory", "measure_name")
@@ -67,6 +67,10 @@ def _sort_out(table: Table, writes: DataFrame, identity: Sequence[str]) -> tuple
     return versions.addressed_by(nearby, contested, identity), contested, lone
 
 
+def _with_added(winners: DataFrame, lone: DataFrame) -> DataFrame:
+    return winners.unionByName(lone.withColumn(ADDED, F.lit(True)), allowMissingColumns=True)
+
+
 def merge_newer(writes: DataFrame, table: Table, order: Sequence[str] = (), batch: Batch | None = None) -> int:
     """Store the writes that win their identity, and return their number. The others are dropped unreported.
 
@@ -170,7 +174,7 @@ def _apply(
             decided = decided.unionByName(rows, allowMissingColumns=True)
         decided, lone = keep(decided), keep(lone)
     rejects.append(versions.refused(decided).hint("rebalance"), batch)
-    table.revise(versions.last_taken(decided, rules).unionByName(lone, allowMissingColumns=True), identity, batch)
+    table.revise(_with_added(versions.last_taken(decided, rules), lone), identity, batch)
     return decided.unionByName(lone.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewell.functions.times import DAY, SECOND, bin_time, epoch_micros, micros
+from tidewell.operators.keyed import split_by_keys
 from tidewell.session import default_settings
 from tidewell.sources import storage
 
@@ -35,6 +36,8 @@ FOLDER_NO = "folder_no"
 # Two columns that are in the files but not in the table: the version that stored a row, and its slice of time.
 WRITTEN = "_written"
 _SLICE = "_slice"
+# A third, which revisions may have. It is true for a row whose key the table did not hold.
+ADDED = "_added"
 
 FOLD_REVISIONS = 8
 _SLICES_PER_PERIOD = 96
@@ -195,9 +198,10 @@ class Table:
         """Put rows in the place of those with the same ``keys``, or add them, and return their number.
 
         Only these rows are written. The keys include the time column, match if null, and differ from row to row.
+        A caller who knows a key to be new can say so in the column ``ADDED``, which spares reads the search for it.
         """
         self._fold_revisions()
-        return self._write(rows, _widen(self.schema, rows.schema), self._version.folders, batch, keys=keys)
+        return self._write(rows, _widen(self.schema, rows.drop(ADDED).schema), self._version.folders, batch, keys=keys)
 
     def replace(self, rows: DataFrame) -> int:
         """Make the table hold these rows, with their columns and no others, and return their number."""
@@ -264,10 +268,10 @@ class Table:
         return sorted(set(found) - self.folders.keys())
 
     def _scan(self, names: Collection[str], wanted: str = "true") -> DataFrame:
-        stored = self.schema.add(WRITTEN, "long").add(_SLICE, "long")
+        stored = self.schema.add(WRITTEN, "long").add(_SLICE, "long").add(ADDED, "boolean")
         paths = [f"{self.path}/data/{name}" for name in names]
         rows = self.spark.read.schema(stored).parquet(*paths) if paths else storage.no_rows(self.spark, stored)
-        return rows.where(wanted).drop(_SLICE).fillna(0, [WRITTEN])
+        return rows.where(wanted).drop(_SLICE, ADDED).fillna(0, [WRITTEN])
 
     def _current(self, names: Collection[str], wanted: str = "true") -> DataFrame:
         """The rows of some folders that no revision among them replaces. Periods without one are simply read."""
@@ -278,10 +282,12 @@ class Table:
             return rows
         # The time is compared on its own as well, since Spark sorts by a plain column much faster than by a struct.
         lead, key = F.col(self.time_column or self.keys[0]), F.struct(*self.keys)
-        later = self._scan(revisions, wanted).select(lead, key, WRITTEN).toDF("_lead", "_key", "_later")
+        replacing = self._scan(revisions, f"({wanted}) AND {ADDED} IS NOT TRUE")
+        later = replacing.select(lead, key, WRITTEN).toDF("_lead", "_key", "_later")
         replaced = lead.eqNullSafe(F.col("_lead")) & (key == F.col("_key")) & (F.col(WRITTEN) < F.col("_later"))
-        contested = self._scan([name for name in names if folders[name] in revised], wanted)
-        return rows.union(contested.join(later, replaced, "left_anti"))
+        layered = self._scan([name for name in names if folders[name] in revised], wanted)
+        contested, untouched = split_by_keys(layered, replacing, self.keys)
+        return rows.union(untouched).union(contested.join(later, replaced, "left_anti"))
 
     def _fold_revisions(self) -> None:
         """In periods with many revisions, merge the newest with every older layer that is not much larger.
