@@ -80,3 +80,11 @@ def test_reading_a_table_shuffles_only_its_revised_records(readings, corrections
     assert 0 < shuffled_rows(table.read()) < ROWS / 10
     assert_rows(table.read().groupBy("version").count(), [(1, 2 * ROWS - 200), (2, 200)])
     assert not [name for name in table.read().columns if name.startswith("_")]
+
+
+def test_neither_pass_of_corrections_shuffles_the_table(corrections, table, rejects):
+    for outcome in ("updated", "unchanged"):
+        with shuffles_of_writes() as shuffled:
+            decided = upsert.apply_corrections(corrections, table, rejects)
+        assert 0 < sum(shuffled) < ROWS / 2
+        assert_rows(decided.groupBy("outcome").count(), [(outcome, 200)])

@@ -43,6 +43,11 @@ def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tu
     return tuple(probed.where(side).drop("_digest", "_word", "_bits") for side in (passes, ~passes))
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``others``. Few of the remaining rows are shuffled."""
+    return join_on(split_by_keys(rows, others, keys)[0], others.select(*keys).distinct(), keys, "left_semi")
+
+
 def split_repeated(rows: DataFrame, keys: Sequence[str], *others: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur again, among them or in ``others``, and those that certainly have theirs alone.
 

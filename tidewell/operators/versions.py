@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.names import column
 from tidewell.functions.values import VALUE_COLUMNS
-from tidewell.operators.keyed import first_per_key, join_on
+from tidewell.operators.keyed import first_per_key, matching
 from tidewell.operators.ordering import with_earlier_minimum
 
 DEFAULT_VERSION = 1
@@ -91,7 +91,7 @@ def to_multi_measure(readings: DataFrame, dimensions: Sequence[str], measures: M
 
 def addressed_by(rows: DataFrame, writes: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows whose identity some write aims at. No others need to be shuffled to decide the writes."""
-    return join_on(rows, writes.select(*identity).distinct(), identity, "left_semi")
+    return matching(rows, writes, identity)
 
 
 def decide_writes(stored: DataFrame, writes: DataFrame, rules: WriteRules) -> DataFrame:
