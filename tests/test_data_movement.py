@@ -88,3 +88,13 @@ def test_neither_pass_of_corrections_shuffles_the_table(corrections, table, reje
             decided = upsert.apply_corrections(corrections, table, rejects)
         assert 0 < sum(shuffled) < ROWS / 2
         assert_rows(decided.groupBy("outcome").count(), [(outcome, 200)])
+
+
+def test_a_landing_log_is_stored_with_one_shuffle_of_its_rows(spark, tmp_path, readings):
+    table = Table(spark, tmp_path / "landed", "time")
+    resent = readings.where("reading_id < 5").withColumn("version", F.lit(2))
+    unversioned = readings.withColumn("version", F.lit(None).cast("long"))
+    with shuffles_of_writes() as shuffled:
+        assert upsert.store_records(unversioned.union(resent), table) == ROWS
+    assert ROWS <= shuffled[-1] < 1.1 * ROWS
+    assert_rows(table.read().groupBy("version").count(), [(1, ROWS - 5), (2, 5)])

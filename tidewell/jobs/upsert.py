@@ -89,8 +89,13 @@ def store_records(readings: DataFrame, table: Table, batch: Batch | None = None)
 
     Expired times are left out, or a log that still has them would bring them back, to be archived a second time.
     """
-    records = versions.current_records(readings.where(~_is_expired(table).eqNullSafe(True))).select(*RECORD_COLUMNS)
-    return merge_newer(records, table, batch=batch) if table.folders else table.append(records, batch)
+    unexpired = readings.where(~_is_expired(table).eqNullSafe(True))
+    with storage.temporary_stages(table.spark):
+        repeated, lone = split_repeated(unexpired, versions.READING_IDENTITY)
+        records = versions.current_records(repeated).union(versions.with_default_version(lone)).select(*RECORD_COLUMNS)
+        if table.folders:
+            return merge_newer(storage.materialize(records), table, batch=batch)
+        return table.append(records, batch)
 
 
 def split_corrections(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
