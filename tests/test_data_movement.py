@@ -98,3 +98,13 @@ def test_a_landing_log_is_stored_with_one_shuffle_of_its_rows(spark, tmp_path, r
         assert upsert.store_records(unversioned.union(resent), table) == ROWS
     assert ROWS <= shuffled[-1] < 1.1 * ROWS
     assert_rows(table.read().groupBy("version").count(), [(1, ROWS - 5), (2, 5)])
+
+
+def test_a_refresh_shuffles_only_the_records_of_touched_bins(spark, tmp_path, corrections, table, rejects):
+    bins = Table(spark, tmp_path / "bins", "binned_timestamp")
+    upsert.store_bins(table.read(), bins, 20 * SECOND)
+    upsert.apply_corrections(corrections, table, rejects)
+    with shuffles_of_writes() as shuffled:
+        assert upsert.refresh_bins(corrections, table, bins, 20 * SECOND) == 200
+    assert 0 < sum(shuffled) < ROWS / 2
+    assert_rows(bins.read().groupBy("refreshed", "avg_value").count(), [(True, 1.5, 200), (False, 1.0, 9800)])

@@ -17,7 +17,7 @@ from tidewell.functions.values import VALUE_COLUMNS
 from tidewell.operators import selection, versions
 from tidewell.operators.binning import with_bin
 from tidewell.operators.columns import dimension_columns, spread_pairs
-from tidewell.operators.keyed import first_per_key, join_on, split_by_keys, split_repeated
+from tidewell.operators.keyed import first_per_key, matching, split_by_keys, split_repeated
 from tidewell.operators.versions import CORRECTION_RULES, WriteRules
 from tidewell.sources import single_measure_csv, storage, write_requests
 from tidewell.sources.records import Parsed
@@ -186,7 +186,7 @@ def _apply(
 def _bin_means(records: DataFrame, width: timedelta, only: DataFrame | None = None) -> DataFrame:
     points = with_bin(selection.points(records, ["factory", "measure_name"]), width)
     if only is not None:
-        points = join_on(points, only, BIN_KEYS, "left_semi")
+        points = matching(points, only, BIN_KEYS)
     return points.groupBy("factory", "measure_name", "binned_timestamp").agg(
         F.count("*").alias("value_count"), F.avg("value").alias("avg_value"), F.lit(only is not None).alias("refreshed")
     )
