@@ -108,3 +108,12 @@ def test_a_refresh_shuffles_only_the_records_of_touched_bins(spark, tmp_path, co
         assert upsert.refresh_bins(corrections, table, bins, 20 * SECOND) == 200
     assert 0 < sum(shuffled) < ROWS / 2
     assert_rows(bins.read().groupBy("refreshed", "avg_value").count(), [(True, 1.5, 200), (False, 1.0, 9800)])
+
+
+def test_a_large_merge_compares_only_the_records_that_both_sides_have(spark, tmp_path, readings, corrections):
+    live = Table(spark, tmp_path / "live", "time")
+    upsert.merge_newer(corrections, live)
+    with shuffles_of_writes() as shuffled:
+        assert upsert.merge_newer(readings, live) == ROWS - 200
+    assert 0 < shuffled[-1] < 1.1 * ROWS and shuffled_rows(live.read()) < ROWS / 10
+    assert_rows(live.read().groupBy("version").count(), [(1, ROWS - 200), (2, 200)])

@@ -78,10 +78,11 @@ def merge_newer(writes: DataFrame, table: Table, order: Sequence[str] = (), batc
     writes are batched.
     """
     writes, identity = with_identity(writes, table)
-    stored = addressed(table, writes, identity).withColumn("_new", F.lit(False))
-    rivals = versions.with_default_version(writes.withColumn("_new", F.lit(True)).unionByName(stored))
-    winners = first_per_key(rivals, identity, [F.desc("version"), *order, "_new"])
-    return table.revise(winners.where("_new").drop("_new"), identity, batch)
+    with storage.temporary_stages(table.spark):
+        stored, contested, lone = map(versions.with_default_version, _sort_out(table, writes, identity))
+        rivals = contested.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+        winners = first_per_key(rivals, identity, [F.desc("version"), *order, "_new"])
+        return table.revise(_with_added(winners.where("_new").drop("_new"), lone), identity, batch)
 
 
 def store_records(readings: DataFrame, table: Table, batch: Batch | None = None) -> int:
