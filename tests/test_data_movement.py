@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import START, assert_rows, at, frame, shuffled_rows, shuffles_of_writes
-from tidewell.functions.times import SECOND
-from tidewell.jobs import upsert
+from tidewell.functions.times import DAY, SECOND
+from tidewell.jobs import retention, upsert
 from tidewell.operators import interpolate, keyed, versions
 from tidewell.sources.table import Table
 
@@ -117,3 +117,14 @@ def test_a_large_merge_compares_only_the_records_that_both_sides_have(spark, tmp
         assert upsert.merge_newer(readings, live) == ROWS - 200
     assert 0 < shuffled[-1] < 1.1 * ROWS and shuffled_rows(live.read()) < ROWS / 10
     assert_rows(live.read().groupBy("version").count(), [(1, ROWS - 200), (2, 200)])
+
+
+def test_nightly_upkeep_does_not_shuffle_the_table(spark, tmp_path, corrections, table, rejects):
+    corrections.write.parquet(str(tmp_path / "sent"))
+    sent, ledger = spark.read.parquet(str(tmp_path / "sent")), Table(spark, tmp_path / "ledger")
+    table.set_properties(retention.Retention().as_properties())
+    with shuffles_of_writes() as shuffled:
+        assert retention.nightly_upkeep(sent, table, rejects, ledger, str(tmp_path / "old"), START + 9 * DAY) == ROWS
+    assert 0 < sum(shuffled) < ROWS / 2
+    archived = retention.read_archive(table, str(tmp_path / "old"))
+    assert_rows(archived.groupBy("version").count(), [(1, ROWS - 200), (2, 200)])
