@@ -128,3 +128,11 @@ def test_nightly_upkeep_does_not_shuffle_the_table(spark, tmp_path, corrections,
     assert 0 < sum(shuffled) < ROWS / 2
     archived = retention.read_archive(table, str(tmp_path / "old"))
     assert_rows(archived.groupBy("version").count(), [(1, ROWS - 200), (2, 200)])
+
+
+def test_wide_records_are_made_in_bounded_portions_and_a_retry_storm_is_thinned(spark, readings, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 800)
+    storm = readings.where("reading_id = 0").withColumn("version", F.explode(F.sequence(F.lit(1), F.lit(ROWS))))
+    wide = versions.to_multi_measure(readings.union(storm), ["factory"], {"still_water": "measure_double"})
+    assert largest_task(wide) < 1000 and shuffled_rows(wide) < 1.1 * ROWS
+    assert_rows(wide, readings.select("factory", "time", "measure_double"))

@@ -14,6 +14,7 @@ FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 4
 
 TASK_ROWS = 250_000
+_BUCKETS = 4096
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,6 +65,19 @@ def in_portions(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(max(-(-count // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def reduce_small_groups(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Aggregate by keys that mostly have few rows, where combining before the shuffle costs memory and saves little.
+
+    The rows are first counted by bucket of keys. Only those of a bucket with a busy key are combined where they lie.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
+    loads = dict(rows.groupBy(bucket).count().collect())
+    total = sum(loads.values())
+    is_busy = bucket.isin([number for number, load in loads.items() if load > total / _BUCKETS + TASK_ROWS])
+    parts = in_portions(rows.where(~is_busy), keys, total), rows.where(is_busy)
+    return reduce(DataFrame.union, [part.groupBy(*keys).agg(*aggregates) for part in parts])
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:

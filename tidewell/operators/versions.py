@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.names import column
 from tidewell.functions.values import VALUE_COLUMNS
-from tidewell.operators.keyed import first_per_key, matching
+from tidewell.operators.keyed import first_per_key, matching, reduce_small_groups
 from tidewell.operators.ordering import with_earlier_minimum
 
 DEFAULT_VERSION = 1
@@ -80,13 +80,10 @@ def to_multi_measure(readings: DataFrame, dimensions: Sequence[str], measures: M
     def winning(measure: str, source: str) -> Column:
         return F.min(F.when(F.col("measure_name") == measure, reading_claim(source)))[source].alias(measure)
 
-    return (
-        with_default_version(readings)
-        .where(F.col("measure_name").isin(*measures))
-        .groupBy("time", *dimensions)
-        .agg(*[winning(measure, source) for measure, source in measures.items()])
-        .select(*dimensions, "time", *map(column, measures))
-    )
+    wanted = with_default_version(readings).where(F.col("measure_name").isin(*measures))
+    winners = [winning(measure, source) for measure, source in measures.items()]
+    wide = reduce_small_groups(wanted, ["time", *dimensions], winners)
+    return wide.select(*dimensions, "time", *map(column, measures))
 
 
 def addressed_by(rows: DataFrame, writes: DataFrame, identity: Sequence[str]) -> DataFrame:
