@@ -7,7 +7,8 @@ from tests.helpers import START, assert_rows, at, frame, shuffled_rows, shuffles
 from tidewell.functions.times import DAY, SECOND
 from tidewell.jobs import retention, upsert
 from tidewell.operators import interpolate, keyed, versions
-from tidewell.sources.table import Table
+from tidewell.sources.table import Batch, Table
+from tidewell.streaming.monitors import RegularFeed
 
 ROWS = 20_000
 
@@ -136,3 +137,15 @@ def test_wide_records_are_made_in_bounded_portions_and_a_retry_storm_is_thinned(
     wide = versions.to_multi_measure(readings.union(storm), ["factory"], {"still_water": "measure_double"})
     assert largest_task(wide) < 1000 and shuffled_rows(wide) < 1.1 * ROWS
     assert_rows(wide, readings.select("factory", "time", "measure_double"))
+
+
+def test_a_feed_joins_only_the_grid_times_that_batches_share(spark, tmp_path, readings):
+    whole, batched = RegularFeed(spark, tmp_path / "whole"), RegularFeed(spark, tmp_path / "batched")
+    is_late = (F.col("factory") < "5") | (F.col("reading_id") % 1000 == 9)
+    whole.store(whole.changes(readings), Batch("stream", 0))
+    batched.store(batched.changes(readings.where(~is_late)), Batch("stream", 0))
+    with shuffles_of_writes() as shuffled:
+        batched.store(batched.changes(readings.where(is_late)), Batch("stream", 1))
+    size = whole.result().count()
+    assert 0 < shuffled[-1] < 0.6 * size and shuffled_rows(batched.result()) < size / 10
+    assert_rows(batched.result(), whole.result())

@@ -13,9 +13,10 @@ from tidewell.functions.numbers import round_half_away
 from tidewell.functions.times import EPOCH, HOUR, MINUTE, bin_time, micros, shift
 from tidewell.operators import binning, fleet, selection, timelines
 from tidewell.operators.interpolate import carry_forward
+from tidewell.operators.keyed import split_by_keys
 from tidewell.session import side_by_side
 from tidewell.sources import storage
-from tidewell.sources.table import Batch
+from tidewell.sources.table import ADDED, Batch
 from tidewell.streaming.job import OncePerReading, StreamJob
 
 _TOTALS = ("total", "value_count")
@@ -152,17 +153,26 @@ class RegularFeed(StreamJob):
         instants = fleet.totals(rows, key).select(*key, F.struct(*_TOTALS).alias("value"))
         offers = carry_forward(instants, FACTORY, self.step, self.max_age).select(*key, "observed_at", "value.*")
         if self.feed.exists:
-            offers = storage.materialize(offers)
-            held = self.feed.read_around(offers).select(*key, F.struct("observed_at", *_TOTALS).alias("held"))
-            offered, stored = F.col("observed_at"), F.col("held.observed_at")
-            sums = {name: F.col(name) + F.when(offered == stored, F.col("held")[name]).otherwise(0) for name in _TOTALS}
-            current = offers.join(held, key, "left").where(stored.isNull() | (offered >= stored))
-            offers = current.withColumns(sums).drop("held")
+            offers = self._against_feed(storage.materialize(offers), key)
         self.feed.revise(offers, key, batch)
 
     def result(self) -> DataFrame:
         return self.feed.read().select("factory", "time", fleet.own_mean().alias(self.measure), "observed_at")
 
+    def _against_feed(self, offers: DataFrame, key: list[str]) -> DataFrame:
+        """The offers that change the feed. Only the stretches of a factory's time that both may have are joined."""
+        stretch, near = bin_time("time", max(self.max_age, self.step)).alias("stretch"), ["stretch", "factory"]
+        held = self.feed.read_around(offers).select(*key, F.struct("observed_at", *_TOTALS).alias("held"), stretch)
+        offers = offers.select("*", stretch)
+        held = storage.materialize(split_by_keys(held, offers, near)[0])
+        contested, lone = split_by_keys(offers, held, near)
+        met = contested.join(held.drop("stretch"), key, "left").unionByName(lone, allowMissingColumns=True)
+
+        offered, stored = F.col("observed_at"), F.col("held.observed_at")
+        sums = {name: F.col(name) + F.when(offered == stored, F.col("held")[name]).otherwise(0) for name in _TOTALS}
+        current = met.where(stored.isNull() | (offered >= stored))
+        return current.withColumns({**sums, ADDED: stored.isNull()}).drop("held", "stretch")
+
 
 @dataclass
 class ThresholdAlerts(StreamJob):
