@@ -121,7 +121,7 @@ def test_short_words_get_the_same_sums_without_logarithms(scale):
     assert short.expected_pieces(log_weights, counts) == pytest.approx(expected, rel=1e-10)
 
 
-def test_rare_words_are_not_shuffled_once_per_occurrence(spark):
+def test_rare_words_are_not_shuffled_once_per_occurrence(spark, no_broadcasts):
     rows = [(doc_id, f"one tat w{doc_id} {'z' * 60} " * 500) for doc_id in range(20)]
     with shuffles_of_writes() as shuffled:
         scored = score_documents(documents(spark, rows), PIECES, F.col("doc_id") == 3, common_words=0)
