@@ -131,6 +131,28 @@ def test_nightly_upkeep_does_not_shuffle_the_table(spark, tmp_path, corrections,
     assert_rows(archived.groupBy("version").count(), [(1, ROWS - 200), (2, 200)])
 
 
+def test_writes_to_quiet_identities_are_decided_in_one_shuffle(readings, corrections):
+    decided = upsert.decide_corrections(readings.where("reading_id % 100 = 0"), corrections)
+    # The writes as hashes, and then together with their records.
+    assert 0 < shuffled_rows(decided) <= 3 * 200
+    assert_rows(decided.groupBy("outcome").count(), [("updated", 200)])
+
+
+def test_repeated_keys_are_counted_in_bounded_portions(readings, monkeypatch):
+    materialize, tasks = keyed.materialize, []
+
+    def count_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr(keyed, "TASK_ROWS", 500)
+    monkeypatch.setattr(keyed, "materialize", count_tasks)
+    sent, stored = readings.union(readings.where("reading_id = 1")), readings.where("reading_id = 2")
+    repeated, lone = keyed.split_repeated(sent, versions.READING_IDENTITY, stored)
+    assert tasks[0] >= ROWS / 500 and lone.count() == ROWS - 2
+    assert_rows(repeated.select("reading_id"), [(1,), (1,), (2,)])
+
+
 def test_wide_records_are_made_in_bounded_portions_and_a_retry_storm_is_thinned(spark, readings, monkeypatch):
     monkeypatch.setattr(keyed, "TASK_ROWS", 800)
     storm = readings.where("reading_id = 0").withColumn("version", F.explode(F.sequence(F.lit(1), F.lit(ROWS))))

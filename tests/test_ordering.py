@@ -40,6 +40,15 @@ def test_the_earlier_minimum_is_the_same_however_finely_keys_are_cut(spark, task
     assert "_burst" in plan_of(actual)
 
 
+def test_busy_and_quiet_keys_both_meet_their_seeds_of_another_type(spark):
+    sizes = {1: 9, 2: 3, None: 2}
+    rows = [(key, at(40 * n), n, -n) for key, size in sizes.items() for n in range(size)]
+    sent = frame(spark, "factory int, sent_at timestamp, id bigint, value int", rows)
+    held = frame(spark, "factory bigint, value int", [(key, -1) for key in sizes])
+    actual = with_earlier_minimum(sent, held, KEY, ["sent_at", "id"], "value", "least", task_rows=3)
+    assert_rows(actual, [(*row, min(-1, 1 - row[2])) for row in rows])
+
+
 def test_as_of_join_takes_the_latest_report_within_the_tolerance(spark):
     rng = random.Random(5)
     reports = {(key, rng.randrange(120) * 30): rng.choice("abc") for key in (None, "x") for _ in range(9)}

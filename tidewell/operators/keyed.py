@@ -53,10 +53,12 @@ def split_repeated(rows: DataFrame, keys: Sequence[str], *others: DataFrame) ->
     """The rows whose key may occur again, among them or in ``others``, and those that certainly have theirs alone.
 
     Only a hash of each key is shuffled, and the repeated ones are materialized. Keys have the same types throughout.
+    Tasks are sized by ``rows``, so ``others`` should not be much larger or have a busy key.
     """
     digest = F.xxhash64(*keys).alias("_key_hash")
-    hashes = reduce(DataFrame.union, [own.select(digest) for own in (rows, *others)])
-    repeated = materialize(hashes.groupBy("_key_hash").count().where(F.col("count") > 1).drop("count"))
+    hashes, *further = (own.select(digest) for own in (rows, *others))
+    counts = reduce_small_groups(hashes, ["_key_hash"], [F.count("*").alias("count")], *further)
+    repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
     return tuple(side.drop("_key_hash") for side in split_by_keys(rows.select("*", digest), repeated, ["_key_hash"]))
 
 
@@ -65,15 +67,19 @@ def in_portions(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(max(-(-count // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def reduce_small_groups(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+def reduce_small_groups(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], *uncounted: DataFrame
+) -> DataFrame:
     """Aggregate by keys that mostly have few rows, where combining before the shuffle costs memory and saves little.
 
     The rows are first counted by bucket of keys. Only those of a bucket with a busy key are combined where they lie.
+    ``uncounted`` rows are aggregated with them, but are read only once and have no say in the size of tasks.
     """
     bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
     loads = dict(rows.groupBy(bucket).count().collect())
     total = sum(loads.values())
     is_busy = bucket.isin([number for number, load in loads.items() if load > total / _BUCKETS + TASK_ROWS])
+    rows = reduce(DataFrame.union, uncounted, rows)
     parts = in_portions(rows.where(~is_busy), keys, total), rows.where(is_busy)
     return reduce(DataFrame.union, [part.groupBy(*keys).agg(*aggregates) for part in parts])
 

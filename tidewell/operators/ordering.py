@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.names import quoted
 from tidewell.functions.times import MINUTE, bin_time, shift
+from tidewell.operators.keyed import split_by_keys
 
 SLAB = 5 * MINUTE
 
@@ -91,8 +92,9 @@ def with_earlier_minimum(
 ) -> DataFrame:
     """Add ``result``: the least ``value`` among the key's seeds and its rows earlier in ``order``.
 
-    ``order`` begins with a time and an id, neither ever null. Keys are cut into minutes, and minutes into instants
-    and ranges of ``task_rows`` ids, or single ids if they are text. Each piece is seeded with the minimum before it.
+    ``order`` begins with a time and an id, neither ever null. A key with up to ``task_rows`` rows is ordered whole,
+    in one shuffle. Busier keys are cut into minutes, and minutes into instants and ranges of ``task_rows`` ids, or
+    single ids if they are text. Each piece is seeded with the minimum before it.
     """
 
     def running(rows: DataFrame, seeds: DataFrame, piece: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -105,12 +107,25 @@ def with_earlier_minimum(
     is_text = rows.schema[number].dataType.simpleString() == "string"
     ids = F.col(number) if is_text else F.floor(F.col(number) / task_rows)
     cuts = {"_minute": bin_time(time, MINUTE), "_burst": F.struct(time, ids)}
+    (busy, quiet), (busy_seeds, quiet_seeds) = _split_busy(rows, seeds, keys, task_rows)
     piece = list(keys)
     for name, cut in cuts.items():
-        rows = rows.withColumn(name, cut)
-        seeds = running(rows.groupBy(*piece, name).agg(F.min(value).alias(value)), seeds, piece, [name], value)
+        busy = busy.withColumn(name, cut)
+        minima = busy.groupBy(*piece, name).agg(F.min(value).alias(value))
+        busy_seeds = running(minima, busy_seeds, piece, [name], value)
         piece = [*piece, name]
-    return running(rows, seeds, piece, order, result).drop(*cuts)
+    in_pieces = running(busy, busy_seeds, piece, order, result).drop(*cuts)
+    return running(quiet, quiet_seeds, keys, order, result).unionByName(in_pieces)
+
+
+def _split_busy(rows: DataFrame, seeds: DataFrame, keys: Sequence[str], most: int) -> list[list[DataFrame]]:
+    """Split rows and seeds alike: those whose key may have more than ``most`` rows, and those whose key has not."""
+    # Equal values hash alike only if they have the same type.
+    common = rows.select(*keys).union(seeds.select(*keys)).schema
+    digest = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common))).alias("_key_hash")
+    busy = rows.groupBy(digest).count().where(F.col("count") > most)
+    splits = (split_by_keys(own.select("*", digest), busy, ["_key_hash"]) for own in (rows, seeds))
+    return [[side.drop("_key_hash") for side in sides] for sides in splits]
 
 
 def _slabs_within(reach: timedelta) -> Column:
